@@ -1,0 +1,28 @@
+"""Everything the jobs know about the crawled sites. Pass another :class:`Site` to harvest elsewhere."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from gleanery.functions.markup import Selector
+from gleanery.functions.urls import AddressPattern, Escaping
+
+
+@dataclass(frozen=True)
+class Site:
+    """Addresses, and the tags and classes under which the pages show each field."""
+
+    addresses: AddressPattern = AddressPattern("https://papers.example/")
+    escaping: Escaping = "spaces"
+    """How terms are written in search addresses. Only ``"full"`` gets ``&`` and ``#`` through to a server."""
+    glossary_entry: Selector = Selector("p", inside="div.max-w-md-lg mx-auto")
+    glossary_navigation: tuple[str, ...] = ("Browse dictionary by letter",)
+    code_entry: Selector = Selector("li", containing="a.identifier")
+    article_id: Selector = Selector(".docsum-pmid")
+    title: Selector = Selector("h1.heading-title", first=True)
+    author: Selector = Selector("a.full-name")
+    identifier: Selector = Selector("a.id-link", first=True)
+    abstract_paragraph: Selector = Selector("p", inside="div.abstract-content selected")
+
+
+DEFAULT_SITE = Site()
