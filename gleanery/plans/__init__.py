@@ -4,3 +4,26 @@ The folder is only read. A query that loads or rewrites tables does so on its ow
 folder; :mod:`gleanery.jobs` does the same to a real store. Where plain SQL can state a result, the module
 ``<subject>_sql`` beside the query holds that statement, in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+SUBJECTS = ("loading", "storage", "extraction", "crawl_health", "keywords", "literature", "authors", "streams", "steps")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name, which is that of its function."""
+    modules = [import_module(f"{__name__}.{subject}") for subject in SUBJECTS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators import monitoring, search
-from gleanery.schemas import FETCH_TABLES
+from gleanery.plans.inputs import read_fetch_tables
 from gleanery.sources.parquet import read_table, read_tables
 
 
-def _fetch_tables(spark: SparkSession, folder: str, names: Iterable[str] = FETCH_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in names}
-
-
 def crawl_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each glossary and code run with its extent and the first page that failed in it."""
-    return monitoring.run_report(_fetch_tables(spark, folder, ["glossary_pages", "code_pages"]))
+    return monitoring.run_report(read_fetch_tables(spark, folder, ["glossary_pages", "code_pages"]))
 
 
 def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,17 +21,17 @@ def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How close each host came, hour by hour, to the limit of five requests a second."""
-    return monitoring.request_rates(_fetch_tables(spark, folder))
+    return monitoring.request_rates(read_fetch_tables(spark, folder))
 
 
 def fetch_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which a host gave only transient failures, and when it recovered."""
-    return monitoring.outages(_fetch_tables(spark, folder))
+    return monitoring.outages(read_fetch_tables(spark, folder))
 
 
 def approx_page_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The daily spread of page sizes, which shows storage needs and cut-off or bloated answers."""
-    return monitoring.page_size_quantiles(_fetch_tables(spark, folder))
+    return monitoring.page_size_quantiles(read_fetch_tables(spark, folder))
 
 
 def selector_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,21 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators import keywords, segments, vocabulary
-from gleanery.operators.articles import abstract_texts
 from gleanery.operators.keyword_stage import KeywordExtractor
 from gleanery.operators.keywords import KeywordSettings
+from gleanery.plans.inputs import read_abstracts, read_stop_words
 from gleanery.sources.parquet import read_table
 
 
-def read_abstracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each article's text, as a document."""
-    return abstract_texts(read_table(spark, folder, "articles"))
-
-
-def read_stop_words(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    return keywords.stop_word_list(read_table(spark, folder, "stop_words"))
-
-
 def _by_pmid(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr("doc_id AS pmid", *columns)
 

@@ -49,7 +49,7 @@ def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     table = store.table("article_queue")
     for batch in (queue.where("ranyn"), queue):
         tables.insert_if_absent(batch, table)
-    pending = tables.scan_where(table, "ranyn", False)
+    pending = tables.scan_where(table.read(), "ranyn", False)
     return table.read().selectExpr("'all' AS scan", "*").unionByName(pending.selectExpr("'pending' AS scan", "*"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.keys import new_rows
 from gleanery.operators.keywords import KeywordSettings
-from gleanery.plans.keywords import read_stop_words
+from gleanery.plans.inputs import read_fetch_tables, read_stop_words
 from gleanery.plans.loading import ARTICLE_TABLES
 from gleanery.sources.parquet import read_table, scratch_store
 from gleanery.sources.tables import Store
@@ -64,14 +64,10 @@ def stream_keywords(spark: SparkSession, folder: str) -> DataFrame:
     return keywords.current_keywords(store)
 
 
-def _request_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in ("search_pages", "article_pages")}
-
-
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly outcomes of search and article requests after they have landed in any order."""
-    store = scratch_store(spark)
-    replay(spark, _request_tables(spark, folder), lambda streams, at: monitors.stream_fetch_health(streams, store, at))
+    store, tables = scratch_store(spark), read_fetch_tables(spark, folder, ["search_pages", "article_pages"])
+    replay(spark, tables, lambda streams, checkpoint: monitors.stream_fetch_health(streams, store, checkpoint))
     return monitors.current_fetch_health(store)
 
 
@@ -82,5 +78,5 @@ def stream_discovery_lag(spark: SparkSession, folder: str) -> DataFrame:
     def start(streams: dict[str, DataFrame], checkpoint: str) -> StreamingQuery:
         return monitors.stream_discovery_lag(streams["search_pages"], streams["article_pages"], store, checkpoint)
 
-    replay(spark, _request_tables(spark, folder), start)
+    replay(spark, read_fetch_tables(spark, folder, ["search_pages", "article_pages"]), start)
     return monitors.current_discovery_lag(store)

@@ -38,9 +38,9 @@ class Store(ABC):
         return self.table(name).read()
 
 
-def scan_where(table: Table, column: str, value: object) -> DataFrame:
+def scan_where(scan: DataFrame, column: str, value: object) -> DataFrame:
     """The rows in which ``column`` equals ``value``. The file reader or the database applies the filter."""
-    return table.read().where(F.col(column) == F.lit(value))
+    return scan.where(F.col(column) == F.lit(value))
 
 
 def insert_if_absent(
