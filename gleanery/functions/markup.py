@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -22,16 +23,18 @@ MATCH_FIELDS = ("text", "href", "child_text", "child_href")
 # The void elements of the HTML standard, which hold nothing and have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _UNQUOTED_LAST_VALUE = re.compile(r"""=\s*[^\s"']+\Z""", re.ASCII)
 # Every branch may end with the body, so that a page cut short is still read in linear time.
 _MARKUP = re.compile(
-    rf"""<(?: (script|style)(?=[\s/>]) {_ATTRIBUTES} .*? (?:</\1\s*>|\Z)
-            | (/?[a-z][^\s/>]*+) ({_ATTRIBUTES}) >?
-            | !-- .*? (?:-->|\Z)
-            | [!?/] [^>]*+ >? )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"""<(?: (?i: script(?=[\s/>]) [^<]*+ (?:<(?!/script\s*>)[^<]*+)*+ [^>]*+
+                 | style(?=[\s/>]) [^<]*+ (?:<(?!/style\s*>)[^<]*+)*+ [^>]*+ )
+            | (/?[A-Za-z][^\s/>]*+) ({_ATTRIBUTES})
+            | !-- .*? (?:--(?=>)|\Z)
+            | [!?/] [^>]*+
+         ) >?""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 
 
@@ -50,90 +53,113 @@ class Selector(NamedTuple):
     first: bool = False
 
 
+def _parse_attributes(raw: str) -> dict[str, str]:
+    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(raw)}
+
+
 class _Page:
     """A body cut into tags and the text between them. An element is known by the index of its start tag."""
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, parse_attributes: Callable[[str], dict[str, str]] = _parse_attributes):
         pieces = _MARKUP.split(html)
-        self.text_after = pieces[4::4]
-        self.tags = [tag and tag.lower() for tag in pieces[2::4]]
-        self.attributes = pieces[3::4]
-        self.ends = self._pair_tags()
-
-    def _pair_tags(self) -> list[int]:
-        tags, attributes = self.tags, self.attributes
-        ends = [len(tags)] * len(tags)
-        stack, n_open = [], dict.fromkeys(tags, 0)
-        for index, tag in enumerate(tags):
+        self.tags = [tag and tag.lower() for tag in pieces[1::3]]
+        self.raw_attributes = pieces[2::3]
+        self.text_after = pieces[3::3]
+        self.parse_attributes = parse_attributes
+        self.classes = [
+            (index, parse_attributes(raw).get("class", "").split())
+            for index, raw in enumerate(self.raw_attributes)
+            if raw and "class" in raw.lower()
+        ]
+        self.ends: dict[int, int] = {}
+
+    def texts(self, selector: Selector) -> list[str]:
+        return [self._text(element) for element, _ in self._select(selector)]
+
+    def matches(self, selector: Selector) -> list[tuple]:
+        return [(*self._describe(element), *self._describe(child)) for element, child in self._select(selector)]
+
+    def _select(self, selector: Selector) -> list[tuple[int, int | None]]:
+        elements = self._find(selector.pattern)
+        if selector.inside:
+            spans = [range(container + 1, self._end(container)) for container in self._find(selector.inside)[:1]]
+            elements = [element for span in spans for element in elements if element in span]
+        if selector.containing:
+            children = [*self._find(selector.containing), len(self.tags)]
+            following = ((element, children[bisect_right(children, element)]) for element in elements)
+            found = [(element, child) for element, child in following if child < self._end(element)]
+        else:
+            found = [(element, None) for element in elements]
+        return found[:1] if selector.first else found
+
+    def _find(self, pattern: str) -> list[int]:
+        name, _, wanted = pattern.partition(".")
+        name = name.lower()
+        if not wanted:
+            return [index for index, tag in enumerate(self.tags) if tag == name]
+        classed = [index for index, own in self.classes if wanted in own or wanted == " ".join(own)]
+        return [index for index in classed if self.tags[index] == (name or self.tags[index].lstrip("/"))]
+
+    def _describe(self, element: int | None) -> tuple[str | None, str | None]:
+        if element is None:
+            return None, None
+        return self._text(element), self.parse_attributes(self.raw_attributes[element]).get("href")
+
+    def _text(self, element: int) -> str:
+        pieces = self.text_after[element : self._end(element)]
+        text = "".join(pieces)
+        return "".join(map(unescape, pieces)) if "&" in text else text
+
+    def _end(self, element: int) -> int:
+        if element not in self.ends:
+            self._pair_tags(only=element)
+        return self.ends[element]
+
+    def _pair_tags(self, only: int | None = None) -> None:
+        """Record where each element ends: on the whole page, or within one element if its tags balance."""
+        tags, ends, stack, n_open = self.tags, self.ends, [], {}
+        for index in range(only or 0, len(tags)):
+            tag, raw = tags[index], self.raw_attributes[index]
             if not tag:
                 continue
             if tag[0] == "/":
                 name, closed = tag[1:], None
+                if only is not None and not n_open.get(name):
+                    return self._pair_tags()
                 while closed != name and n_open.get(name):
                     start = stack.pop()
                     ends[start], closed = index, tags[start]
                     n_open[closed] -= 1
-            elif tag in _VOID_TAGS or (
-                attributes[index].endswith("/") and not _UNQUOTED_LAST_VALUE.search(attributes[index])
-            ):
+            elif tag in _VOID_TAGS or (raw[-1:] == "/" and not _UNQUOTED_LAST_VALUE.search(raw)):
                 ends[index] = index
             else:
                 stack.append(index)
-                n_open[tag] += 1
-        return ends
-
-    def text(self, element: int) -> str:
-        return "".join(map(unescape, self.text_after[element : self.ends[element]]))
-
-    def attribute(self, element: int, wanted: str) -> str | None:
-        for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(self.attributes[element])):
-            if name.lower() == wanted:
-                return unescape(double_quoted or single_quoted or bare)
-        return None
-
-    def find(self, pattern: str) -> list[int]:
-        name, _, classes = pattern.partition(".")
-        name, wanted = name.lower(), classes.split()
-        if not wanted:
-            return [index for index, tag in enumerate(self.tags) if tag == name]
-        likely = [index for index, raw in enumerate(self.attributes) if raw and (wanted[0] in raw or "&" in raw)]
-        named = [index for index in likely if self.tags[index] == (name or self.tags[index].lstrip("/"))]
-        return [index for index in named if self._has_classes(index, wanted)]
-
-    def _has_classes(self, element: int, wanted: list[str]) -> bool:
-        classes = (self.attribute(element, "class") or "").split()
-        return wanted[0] in classes if len(wanted) == 1 else wanted == classes
-
-    def select(self, selector: Selector) -> list[tuple]:
-        elements = self.find(selector.pattern)
-        if selector.inside:
-            containers = self.find(selector.inside)[:1]
-            elements = [element for start in containers for element in elements if start < element < self.ends[start]]
-        children = [*self.find(selector.containing), len(self.tags)] if selector.containing else None
-        matches = []
-        for element in elements:
-            of_child = (None, None)
-            if children:
-                child = children[bisect_right(children, element)]
-                if child >= self.ends[element]:
-                    continue
-                of_child = (self.text(child), self.attribute(child, "href"))
-            matches.append((self.text(element), self.attribute(element, "href"), *of_child))
-            if selector.first:
+                n_open[tag] = n_open.get(tag, 0) + 1
+            if only is not None and not stack:
                 break
-        return matches
+        for start in stack:
+            ends[start] = len(tags)
+
 
+def find_elements(html: Column | str, selectors: Mapping[str, Selector], text_only: bool = False) -> Column:
+    """A struct with, for each named selector, the array of its matches in page order. Each body is read once.
 
-def find_elements(html: Column | str, selectors: Mapping[str, Selector]) -> Column:
-    """A struct with, for each named selector, the array of its matches in page order. Each body is read once."""
-    arrow_matches = pa.list_(pa.struct([(field, pa.string()) for field in MATCH_FIELDS]))
-    arrow_type = pa.struct([(name, arrow_matches) for name in selectors])
-    spark_matches = ArrayType(StructType([StructField(field, StringType()) for field in MATCH_FIELDS]))
-    spark_type = StructType([StructField(name, spark_matches) for name in selectors])
+    A match is a struct of ``MATCH_FIELDS``, or with ``text_only`` just its text.
+    """
+    if text_only:
+        read, arrow_match, spark_match = _Page.texts, pa.string(), StringType()
+    else:
+        read, arrow_match = _Page.matches, pa.struct([(field, pa.string()) for field in MATCH_FIELDS])
+        spark_match = StructType([StructField(field, StringType()) for field in MATCH_FIELDS])
+    arrow_type = pa.struct([(name, pa.list_(arrow_match)) for name in selectors])
+    spark_type = StructType([StructField(name, ArrayType(spark_match)) for name in selectors])
     wanted = tuple(selectors.values())
 
     def parse_pages(bodies: pa.Array) -> pa.Array:
-        return pa.array([tuple(map(_Page(body.as_py() or "").select, wanted)) for body in bodies], arrow_type)
+        # The pages of a site repeat the same start tags over and over.
+        parse_attributes = lru_cache(maxsize=4096)(_parse_attributes)
+        pages = (_Page(body.as_py() or "", parse_attributes) for body in bodies)
+        return pa.array([tuple(read(page, selector) for selector in wanted) for page in pages], arrow_type)
 
     # Unless it is marked so, Spark repeats the call in every filter that it pushes down.
     return F.arrow_udf(parse_pages, spark_type).asNondeterministic()(html)

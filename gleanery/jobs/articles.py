@@ -11,16 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from gleanery.operators.articles import project_articles, requested_articles
-from gleanery.operators.authors import distinct_authors, link_authors, new_authors
-from gleanery.operators.keys import count_per_key
+from gleanery.operators.authors import distinct_authors, link_authors, new_authors, with_unique_ids
+from gleanery.operators.keys import new_rows
 from gleanery.operators.queue import next_batch, pending_articles, unstored_articles
 from gleanery.scratch import materialize
 from gleanery.site import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store, insert_if_absent
-
-
-class AuthorIdConflict(RuntimeError):
-    """Two names have one id, which happens if two loads write to a store at once."""
+from gleanery.sources.tables import Store
 
 
 class ArticleLoad(NamedTuple):
@@ -33,20 +29,21 @@ class ArticleLoad(NamedTuple):
 
 
 def store_authors(records: DataFrame, store: Store) -> DataFrame:
+    """Add the unseen names. Stored names keep their ids."""
     authors = store.table("authors")
     return authors.append(new_authors(distinct_authors(records), authors.read(), store.read("publications")))
 
 
 def store_links(records: DataFrame, store: Store) -> DataFrame:
-    authors = store.read("authors")
-    shared = count_per_key(authors, ["authorid"], "n_names").where("n_names > 1").selectExpr("min(authorid)").first()[0]
-    if shared is not None:
-        raise AuthorIdConflict(f"Several names have the author id {shared}; no links were stored.")
-    return insert_if_absent(link_authors(records, authors).drop("authorname"), store.table("publications"))
+    """Add the missing links. Fails if two names have one id, as when two loads write to a store at once."""
+    links = link_authors(records, with_unique_ids(store.read("authors")))
+    publications = store.table("publications")
+    return publications.append(new_rows(links, publications.read(), publications.schema.keys))
 
 
 def store_articles(records: DataFrame, store: Store) -> DataFrame:
-    return insert_if_absent(project_articles(records), store.table("articles"))
+    """Add the articles, which were chosen because the table lacks them."""
+    return store.table("articles").append(project_articles(records))
 
 
 WRITES = (store_authors, store_links, store_articles)

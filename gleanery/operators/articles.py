@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.outcomes import is_ok, is_transient
 from gleanery.functions.text import default_if_missing, has_content, join_paragraphs, strip_text
-from gleanery.operators.elements import with_elements
+from gleanery.operators.elements import with_texts
 from gleanery.operators.fetches import apply_fetch_policy, only_fetches
 from gleanery.operators.graph import along_edges, breadth_first
-from gleanery.operators.keys import last_per_key
+from gleanery.operators.keys import first_per_key, last_per_key
 from gleanery.operators.ordering import OrderedScan
 from gleanery.operators.skew import skew_join
-from gleanery.scratch import materialize
+from gleanery.scratch import materialize, materialize_counted
 from gleanery.site import DEFAULT_SITE, Site
 
 ARTICLE_FIELDS = ("title", "website_url", "abstract", "joi")
@@ -25,7 +25,7 @@ def extract_articles(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     Fields are empty where the page lacks them and null where it did not arrive. Names are kept as written,
     repeats included. ``url`` becomes ``website_url``.
     """
-    parsed = with_elements(
+    parsed = with_texts(
         apply_fetch_policy(pages, "keep"),
         title=site.title,
         authors=site.author,
@@ -33,10 +33,9 @@ def extract_articles(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
         abstract=site.abstract_paragraph,
     )
     fields = {
-        "title": default_if_missing(strip_text(F.get("title.text", 0)), is_ok()),
-        "authors": F.col("authors.text"),
-        "joi": default_if_missing(strip_text(F.get("joi.text", 0)), is_ok()),
-        "abstract": default_if_missing(join_paragraphs("abstract.text"), is_ok()),
+        "title": default_if_missing(strip_text(F.get("title", 0)), is_ok()),
+        "joi": default_if_missing(strip_text(F.get("joi", 0)), is_ok()),
+        "abstract": default_if_missing(join_paragraphs("abstract"), is_ok()),
     }
     return parsed.withColumns(fields).withColumnRenamed("url", "website_url")
 
@@ -52,9 +51,9 @@ def requested_articles(requests: DataFrame, pages: DataFrame, site: Site = DEFAU
     The fetch is chosen from the narrow columns, so only one page per request is parsed.
     """
     answers = pages.where(~is_transient()).groupBy("url").agg(F.expr("min(seq) AS seq"))
-    chosen = only_fetches(pages.select("seq", "url", "status", "html"), answers.join(requests, "url", "left_semi"))
-    records = extract_articles(chosen, site).drop("seq", "status").dropDuplicates(["website_url"])
-    return requests.withColumnRenamed("url", "website_url").join(records, "website_url")
+    answered, n_answered = materialize_counted(first_per_key(skew_join(requests, answers, ["url"]), ["pmid"], ["seq"]))
+    chosen = only_fetches(pages.select("seq", "url", "status", "html"), answered, n_answered)
+    return answered.join(extract_articles(chosen, site).dropDuplicates(["seq"]), "seq").drop("seq", "url", "status")
 
 
 def titled_records(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -108,8 +107,8 @@ def article_revisions(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
 
 def follow_similar_articles(queue: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The unqueued articles to which chains of "similar article" links lead from queued ones."""
-    parsed = with_elements(apply_fetch_policy(pages, "skip"), similar=site.article_id)
-    links = materialize(parsed.selectExpr("pmid AS source", "explode(similar.text) AS target").distinct())
+    parsed = with_texts(apply_fetch_policy(pages, "skip"), similar=site.article_id)
+    links = materialize(parsed.selectExpr("pmid AS source", "explode(similar) AS target").distinct())
     reached = breadth_first(queue.selectExpr("pmid AS node"), along_edges(links.withColumn("via", F.col("source"))))
     return reached.where("hops > 0").selectExpr("node AS pmid", "hops", "via")
 

@@ -41,6 +41,12 @@ def new_authors(names: DataFrame, authors: DataFrame, publications: DataFrame) -
     return in_series.withColumn("offset", offset).select(authorid.alias("authorid"), "authorname")
 
 
+def with_unique_ids(authors: DataFrame) -> DataFrame:
+    """The same rows, but reading them fails if any id has two names."""
+    counted = authors.selectExpr("*", "count(*) OVER (PARTITION BY authorid) AS n_names")
+    return counted.where("assert_true(n_names = 1, 'Several names have the author id ' || authorid) IS NULL").drop("n_names")
+
+
 def link_authors(records: DataFrame, authors: DataFrame) -> DataFrame:
     """``pmid``, ``authorname`` and ``authorid`` for each name on a record that ``authors`` holds."""
     return skew_join(article_authors(records), authors, ["authorname"]).select("pmid", "authorname", "authorid")

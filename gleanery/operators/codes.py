@@ -51,7 +51,7 @@ def _first_fetches(pages: DataFrame) -> DataFrame:
 
 
 def _index_fetches(pages: DataFrame) -> DataFrame:
-    return pages.groupBy("run_id").agg(F.expr("min(seq) AS seq"))
+    return first_per_key(pages.select("run_id", "seq", "url", "status"), ["run_id"], ["seq"])
 
 
 def list_codes(pages: DataFrame, site: Site = DEFAULT_SITE) -> CodeListing:
@@ -60,10 +60,10 @@ def list_codes(pages: DataFrame, site: Site = DEFAULT_SITE) -> CodeListing:
     Descriptions on the second level lose their periods. A run is complete if its index and every page that the
     index links to have arrived.
     """
-    on_index = extract_code_links(only_fetches(pages, _index_fetches(pages)), site).drop("seq", "page_url")
+    indexes, n_runs = materialize_counted(_index_fetches(pages))
+    on_index = extract_code_links(only_fetches(pages, indexes, n_runs), site).drop("seq", "page_url")
     roots, n_roots = materialize_counted(skew_join(on_index, _first_fetches(pages), ["run_id", "url"], "left"))
 
-    indexes = first_per_key(pages.select("run_id", "seq", "url", "status"), ["run_id"], ["seq"])
     needed = indexes.selectExpr("run_id", "-1 AS pos", "url", "seq AS target", "status").unionByName(
         roots.where("url IS NOT NULL").select("run_id", "pos", "url", "target", "status")
     )
@@ -73,8 +73,7 @@ def list_codes(pages: DataFrame, site: Site = DEFAULT_SITE) -> CodeListing:
 
     # A page that several index entries link to is listed under the first; a later place could never win a key.
     linked = roots.where("target IS NOT NULL").groupBy(F.expr("target AS seq")).agg(F.expr("min(pos) AS root_pos"))
-    linked = broadcast_if_small(linked, n_roots)
-    children = extract_code_links(pages.join(linked, "seq", "left_semi"), site).join(linked, "seq")
+    children = extract_code_links(only_fetches(pages, linked, n_roots), site).join(linked, "seq")
     children = children.withColumn("description", remove_periods("description"))
 
     entry = ("code", "url", "description")

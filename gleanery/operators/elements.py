@@ -1,4 +1,4 @@
-"""Pulling elements out of a table of pages. Bodies are parsed where they are read and then dropped."""
+"""Pulling elements out of a table of pages. A large crawl's bodies are parsed where they are read, then dropped."""
 
 from __future__ import annotations
 
@@ -10,10 +10,23 @@ from pyspark.sql import functions as F
 from gleanery.functions.markup import Selector, find_elements
 
 
+def _parse(pages: DataFrame, selectors: Mapping[str, Selector], text_only: bool = False) -> DataFrame:
+    # A file with one row group is read by one task. Parsing costs far more than moving a page, so the pages of a
+    # table with fewer files than the cluster has cores are dealt out first.
+    n_cores = pages.sparkSession.sparkContext.defaultParallelism
+    if not pages.isStreaming and len(pages.inputFiles()) < n_cores:
+        pages = pages.repartition(n_cores)
+    return pages.withColumn("html", find_elements("html", selectors, text_only))
+
+
 def with_elements(pages: DataFrame, **selectors: Selector) -> DataFrame:
     """Replace ``html`` by one array of matches per selector, in columns named like the arguments."""
-    others = [name for name in pages.columns if name != "html"]
-    return pages.withColumn("html", find_elements("html", selectors)).select(*others, "html.*")
+    return _parse(pages, selectors).selectExpr("* EXCEPT (html)", "html.*")
+
+
+def with_texts(pages: DataFrame, **selectors: Selector) -> DataFrame:
+    """Like :func:`with_elements`, but each match is just its text."""
+    return _parse(pages, selectors, text_only=True).selectExpr("* EXCEPT (html)", "html.*")
 
 
 def select_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
@@ -23,8 +36,7 @@ def select_elements(pages: DataFrame, selectors: Mapping[str, Selector]) -> Data
     ``child_text`` and ``child_href``.
     """
     others = [name for name in pages.columns if name != "html"]
-    parsed = pages.withColumn("html", find_elements("html", selectors))
     named = [F.struct(F.lit(name).alias("selector"), F.col("html")[name].alias("matches")) for name in selectors]
-    by_selector = parsed.select(*others, F.inline(F.array(*named)))
+    by_selector = _parse(pages, selectors).select(*others, F.inline(F.array(*named)))
     matches = by_selector.select(*others, "selector", F.posexplode("matches").alias("pos", "match"))
     return matches.select(*others, "selector", "pos", "match.*")

@@ -12,7 +12,6 @@ from gleanery.functions.outcomes import is_failed, is_ok
 from gleanery.functions.times import SECOND, floor_time, format_log_time
 from gleanery.operators.keys import first_per_key, union_records
 from gleanery.operators.skew import broadcast_if_small
-from gleanery.scratch import materialize_counted
 
 
 def apply_fetch_policy(pages: DataFrame, on_error: Literal["fail", "skip", "keep"]) -> DataFrame:
@@ -31,13 +30,12 @@ def apply_fetch_policy(pages: DataFrame, on_error: Literal["fail", "skip", "keep
     raise ValueError(f"Unknown policy {on_error!r}.")
 
 
-def only_fetches(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The pages whose ``seq`` is in ``wanted``.
+def only_fetches(pages: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The pages whose ``seq`` is among the at most ``n_wanted`` rows of ``wanted``.
 
-    The wanted numbers are counted first. If they are few they go to the pages, and no body is shuffled.
+    If those are few enough they go to the pages, and the join shuffles no body.
     """
-    numbers, n_numbers = materialize_counted(wanted.select("seq"))
-    return pages.join(broadcast_if_small(numbers, n_numbers), "seq", "left_semi")
+    return pages.join(broadcast_if_small(wanted.select("seq"), n_wanted), "seq", "left_semi")
 
 
 def all_fetches(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:

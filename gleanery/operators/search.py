@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import urls
 from gleanery.functions.text import has_content
-from gleanery.operators.elements import with_elements
+from gleanery.operators.elements import with_texts
 from gleanery.operators.fetches import apply_fetch_policy
 from gleanery.operators.glossary import ENTRY_ORDER
 from gleanery.operators.keys import count_per_key, first_per_key
@@ -36,14 +36,14 @@ def build_search_urls(
 def extract_search_hits(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each hit on each result page row: the article's ``pmid`` and ``url``, and the search that showed it."""
     results = apply_fetch_policy(pages, "skip").where(F.col("url").contains(site.addresses.term_marker))
-    searches = with_elements(results, hits=site.article_id).withColumns(
+    searches = with_texts(results, hits=site.article_id).withColumns(
         {
             "searched": urls.searched_text("url", site.addresses),
             "term": urls.term_from_url("url", site.addresses, site.escaping),
             "page": urls.page_from_url("url", site.addresses),
         }
     )
-    hits = searches.selectExpr("seq", "fetched_at", "searched", "term", "page", "posexplode(hits.text) AS (pos, pmid)")
+    hits = searches.selectExpr("seq", "fetched_at", "searched", "term", "page", "posexplode(hits) AS (pos, pmid)")
     return hits.withColumn("url", urls.article_url("pmid", site.addresses))
 
 

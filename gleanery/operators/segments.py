@@ -17,6 +17,8 @@ from gleanery.operators.skew import spread
 CONTEXT_CHARS = "()?!.,"
 
 _WORD = r"\A\p{L}++(?:[-']\p{L}++)*+\z"
+# Printable ASCII is ruled out first, which is much quicker than the full test.
+_UNUSUAL_SPACE = f"[^ -~](?<={SPACE})"
 _SO_FAR = "OVER (PARTITION BY doc_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
 
 
@@ -47,14 +49,14 @@ def tokenize(docs: DataFrame, context_chars: str = CONTEXT_CHARS) -> DataFrame:
     breaks = "".join(f"\\x{{{ord(char):x}}}" for char in " " + context_chars)
     token_and_spaces = F.lit(f"\\G *+(?:[^{breaks}](?:[^ ]*[^{breaks}])?|[^ ]) *+")
 
-    plain = spread(docs, "doc_id").withColumn("text", F.regexp_replace("text", f"[{SPACE}&&[^ ]]", " "))
+    plain = spread(docs, "doc_id").withColumn("text", F.regexp_replace("text", _UNUSUAL_SPACE, " "))
     pieces = plain.selectExpr("*", "regexp_count(text, '[.?!] ++(?=[^ ])') + 1 AS n_sentences").select(
         "doc_id", "n_sentences", F.posexplode(F.regexp_extract_all("text", token_and_spaces, 0)).alias("pos", "piece")
     )
     tokens = pieces.selectExpr("*", "trim(piece) AS token", "length(piece) AS width").withColumns(
         {
             "word": F.when(F.regexp_like("token", F.lit(_WORD)), F.lower("token")),
-            "closes": F.expr("int(endswith(piece, ' ') AND right(token, 1) IN ('.', '?', '!'))"),
+            "closes": F.expr("int(endswith(piece, ' ') AND (token LIKE '%.' OR token LIKE '%?' OR token LIKE '%!'))"),
         }
     )
     placed = tokens.selectExpr(
