@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from gleanery.operators.articles import project_articles, requested_articles
 from gleanery.operators.authors import distinct_authors, link_authors, new_authors, with_unique_ids
 from gleanery.operators.keys import new_rows
-from gleanery.operators.queue import next_batch, pending_articles, unstored_articles
+from gleanery.operators.queue import pending_articles, unstored_articles
 from gleanery.scratch import materialize
 from gleanery.site import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store
@@ -49,28 +49,23 @@ def store_articles(records: DataFrame, store: Store) -> DataFrame:
 WRITES = (store_authors, store_links, store_articles)
 
 
-def read_records(requests: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Parse the requested articles once, for all of ``WRITES``."""
-    return materialize(requested_articles(requests, pages, site))
-
-
-def _load(requests: DataFrame, pages: DataFrame, store: Store, site: Site) -> ArticleLoad:
-    records = read_records(requests, pages, site)
-    return ArticleLoad(records, *(write(records, store) for write in WRITES))
+def _load(records: DataFrame, store: Store) -> ArticleLoad:
+    parsed = materialize(records)
+    return ArticleLoad(parsed, *(write(parsed, store) for write in WRITES))
 
 
 def load_articles(
     queue: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
 ) -> ArticleLoad:
-    """Load the pending articles, or only the first ``batch_size`` of them.
+    """Load the pending articles whose pages have landed, or only the first ``batch_size`` of them.
 
     An article whose page is gone for good is stored with null fields, so that it is not asked for again. One that
     has met only transient failures stays pending.
     """
     pending = pending_articles(queue, store.read("articles"))
-    return _load(pending if batch_size is None else next_batch(pending, batch_size), pages, store, site)
+    return _load(requested_articles(pending, pages, site, batch_size), store)
 
 
 def backfill_articles(queue: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE) -> ArticleLoad:
     """Load every queued article that is not stored, even where its flag says that it is done."""
-    return _load(unstored_articles(queue, store.read("articles")), pages, store, site)
+    return _load(requested_articles(unstored_articles(queue, store.read("articles")), pages, site), store)

@@ -29,10 +29,8 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Partition by ``keys`` over the whole cluster, for rows that are small but cause much work.
+    """Partition by ``keys`` into all shuffle partitions, for rows that are small but cause much work.
 
     The explicit number of partitions stops adaptive execution from merging them by their size in bytes.
     """
-    spark = rows.sparkSession
-    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(n_partitions, *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

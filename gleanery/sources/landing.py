@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.schemas import TableSchema
 
@@ -21,11 +22,11 @@ def read_json_lines(spark: SparkSession, folder: str, schema: TableSchema) -> Da
     """One row per line of the folder's files.
 
     ``bad_line`` is null for a sound line. For one that is no JSON object, has a value of the wrong type or lacks
-    a required field, it holds the line's content.
+    a required field, it holds the line as it landed.
     """
-    lines = spark.read.json(
-        folder, schema=f"{schema.ddl}, _unreadable string", mode="PERMISSIVE", columnNameOfCorruptRecord="_unreadable"
-    )
-    incomplete = " OR ".join(f"`{name}` IS NULL" for name in schema.required) or "false"
-    content = f"to_json(struct({', '.join(schema.columns)}), map('timestampFormat', \"{_TIME_FORMAT}\"))"
-    return lines.selectExpr(*schema.columns, f"coalesce(_unreadable, if({incomplete}, {content}, NULL)) AS bad_line")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+    record = F.from_json("value", f"{schema.ddl}, _unreadable string", options)
+    # Unpacking through a generator keeps later filters from parsing the line again for each field they use.
+    lines = spark.read.text(folder).where("trim(value) != ''").select("value", F.inline(F.array(record)))
+    is_bad = " OR ".join(["_unreadable IS NOT NULL", *(f"`{name}` IS NULL" for name in schema.required)])
+    return lines.selectExpr(*schema.columns, f"if({is_bad}, value, NULL) AS bad_line")

@@ -1,5 +1,6 @@
 """Pages as trees, built with the standard library's parser."""
 
+from functools import cache
 from html.parser import HTMLParser
 
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -55,6 +56,7 @@ class TreeBuilder(HTMLParser):
             self.open[-1].children.append(data)
 
 
+@cache
 def tree(html):
     builder = TreeBuilder()
     builder.feed(html or "")
