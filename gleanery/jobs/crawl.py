@@ -48,7 +48,8 @@ class Crawler:
         level = landed = self._land("code_pages", books.withColumn("run_id", run_id), ["run_id"])
         for _ in range(depth - 1):
             links = extract_code_links(level, self.site).where("url IS NOT NULL")
-            links = first_per_key(links.selectExpr("run_id", "url", "struct(seq, pos) AS at"), ["run_id", "url"], ["at"])
+            placed = links.selectExpr("run_id", "url", "struct(seq, pos) AS at")
+            links = first_per_key(placed, ["run_id", "url"], ["at"])
             level = self._land("code_pages", new_rows(links, landed, ["run_id", "url"]), ["at"])
             if level.isEmpty():
                 break
@@ -73,7 +74,8 @@ class Crawler:
 
     def _land(self, name: str, requests: DataFrame, order_by: Sequence[str]) -> DataFrame:
         table = self.archive.table(name)
-        numbered = number_rows(requests, [], order_by, "seq").withColumn("seq", F.col("seq") + self._highest(name, "seq"))
+        seq = F.col("number") + self._highest(name, "seq")
+        numbered = number_rows(requests, [], order_by, "number").withColumn("seq", seq)
         return table.append(self.source(numbered.select(*(c for c in table.schema.columns if c in numbered.columns))))
 
 
@@ -90,7 +92,8 @@ def crawl_and_harvest(
     site = crawler.site
     glossary_pages = crawler.glossaries(glossary_seeds)
     entries = complete_run_entries(glossary_pages, site)
-    search_pages = crawler.searches(entries if terms_per_run is None else first_terms(entries, terms_per_run), result_pages)
+    searched = entries if terms_per_run is None else first_terms(entries, terms_per_run)
+    search_pages = crawler.searches(searched, result_pages)
     run_discovery(glossary_pages, crawler.code_books(code_indexes), search_pages, store, site)
 
     queue = store.read("article_queue")

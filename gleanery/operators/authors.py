@@ -44,7 +44,8 @@ def new_authors(names: DataFrame, authors: DataFrame, publications: DataFrame) -
 def with_unique_ids(authors: DataFrame) -> DataFrame:
     """The same rows, but reading them fails if any id has two names."""
     counted = authors.selectExpr("*", "count(*) OVER (PARTITION BY authorid) AS n_names")
-    return counted.where("assert_true(n_names = 1, 'Several names have the author id ' || authorid) IS NULL").drop("n_names")
+    check = "assert_true(n_names = 1, 'Several names have the author id ' || authorid) IS NULL"
+    return counted.where(check).drop("n_names")
 
 
 def link_authors(records: DataFrame, authors: DataFrame) -> DataFrame:

@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.markup import Selector, find_elements
+from gleanery.sources.folders import total_bytes
+
+# Spark does not cut a scan into pieces smaller than this, although such a piece holds thousands of pages.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Compressed pages of this size take about as long to parse as a task takes to start.
+SMALLEST_TASK_BYTES = 2**17
+
+
+def _on_all_cores(pages: DataFrame) -> DataFrame:
+    """Deal out the pages of a table too small to give each core a split. Parsing costs far more than moving them."""
+    spark = pages.sparkSession
+    n_cores = spark.sparkContext.defaultParallelism
+    files = [] if pages.isStreaming else pages.inputFiles()
+    n_bytes = total_bytes(spark, files) if len(files) < n_cores else 0
+    n_tasks = min(n_cores, n_bytes // SMALLEST_TASK_BYTES)
+    return pages.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * SMALLEST_SPLIT_BYTES else pages
 
 
 def _parse(pages: DataFrame, selectors: Mapping[str, Selector], text_only: bool = False) -> DataFrame:
-    # A file with one row group is read by one task. Parsing costs far more than moving a page, so the pages of a
-    # table with fewer files than the cluster has cores are dealt out first.
-    n_cores = pages.sparkSession.sparkContext.defaultParallelism
-    if not pages.isStreaming and len(pages.inputFiles()) < n_cores:
-        pages = pages.repartition(n_cores)
-    return pages.withColumn("html", find_elements("html", selectors, text_only))
+    return _on_all_cores(pages).withColumn("html", find_elements("html", selectors, text_only))
 
 
 def with_elements(pages: DataFrame, **selectors: Selector) -> DataFrame:

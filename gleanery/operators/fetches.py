@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.outcomes import is_failed, is_ok
 from gleanery.functions.times import SECOND, floor_time, format_log_time
 from gleanery.operators.keys import first_per_key, union_records
-from gleanery.operators.skew import broadcast_if_small
+from gleanery.operators.skew import MAX_BROADCAST_ROWS
 
 
 def apply_fetch_policy(pages: DataFrame, on_error: Literal["fail", "skip", "keep"]) -> DataFrame:
@@ -33,9 +33,12 @@ def apply_fetch_policy(pages: DataFrame, on_error: Literal["fail", "skip", "keep
 def only_fetches(pages: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
     """The pages whose ``seq`` is among the at most ``n_wanted`` rows of ``wanted``.
 
-    If those are few enough they go to the pages, and the join shuffles no body.
+    If those are few enough they go to the pages, and no body is shuffled. Otherwise copies are dropped on the way
+    to the shuffle, so that they cannot pile up in one task.
     """
-    return pages.join(broadcast_if_small(wanted.select("seq"), n_wanted), "seq", "left_semi")
+    if n_wanted <= MAX_BROADCAST_ROWS:
+        return pages.join(F.broadcast(wanted.select("seq")), "seq", "left_semi")
+    return pages.dropDuplicates(["seq"]).join(wanted, "seq", "left_semi")
 
 
 def all_fetches(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:

@@ -28,7 +28,7 @@ class KeywordExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritable
     topK = Param(Params._dummy(), "topK", "phrases kept per text", TypeConverters.toInt)
     window = Param(Params._dummy(), "window", "words of context on either side of a word", TypeConverters.toInt)
     stopWords = Param(
-        Params._dummy(), "stopWords", "lower-case stop words; Spark's English list if unset", TypeConverters.toListString
+        Params._dummy(), "stopWords", "in lower case; Spark's English list if unset", TypeConverters.toListString
     )
 
     @keyword_only

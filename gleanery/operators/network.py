@@ -6,18 +6,18 @@ authors to articles and back, so an article costs as much as its byline is long
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.graph import Step, breadth_first, connected_components
+from gleanery.operators.graph import breadth_first, connected_components
 from gleanery.operators.keys import count_per_key
 from gleanery.operators.sets import member_pairs
-from gleanery.operators.skew import skew_join, spread
-from gleanery.scratch import materialize, materialize_measured
+from gleanery.operators.skew import broadcast_if_small, skew_join, spread
+from gleanery.scratch import materialize, materialize_counted, materialize_measured
 
 LINKS_PER_SHARD = 50_000
 ITERATIONS_PER_TABLE = 4
@@ -68,11 +68,21 @@ def author_influence(
     publications: DataFrame, iterations: int = 20, damping: float = 0.85, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """PageRank ``score`` of each author on the walk from authors to their articles and on to those authors."""
-    links = distinct_links(publications)
-    authors = count_per_key(links, ["authorid"], "n_articles")
+    pairs = publications.select("pmid", "authorid").distinct()
+    # Articles are numbered once, so that the many joins compare integers.
+    numbered = count_per_key(pairs, ["pmid"], "degree").withColumn("article", F.monotonically_increasing_id())
+    articles, of_articles = materialize_measured(numbered, max_degree=F.max("degree"))
+    authors, of_authors = materialize_measured(
+        count_per_key(pairs, ["authorid"], "degree"), max_degree=F.max("degree"), n=F.count("*")
+    )
+    links = materialize(skew_join(pairs, articles, ["pmid"]).select("article", "authorid"))
+
+    def shard_size(measured: dict) -> int | None:
+        return links_per_shard if (measured["max_degree"] or 0) > links_per_shard else None
+
     with (
-        _handing_on(links, "authorid", "pmid", links_per_shard) as to_articles,
-        _handing_on(links, "pmid", "authorid", links_per_shard) as to_authors,
+        _handing_on(links, authors, "authorid", "article", shard_size(of_authors)) as to_articles,
+        _handing_on(links, articles, "article", "authorid", shard_size(of_articles)) as to_authors,
     ):
         # Masses average 1 and are divided by the number of authors only at the end.
         masses = authors.selectExpr("authorid", "1D AS mass")
@@ -81,30 +91,29 @@ def author_influence(
             masses = received.selectExpr("authorid", f"1 - {damping}D + {damping}D * mass AS mass")
             if iteration % ITERATIONS_PER_TABLE == 0 or iteration == iterations:
                 masses = materialize(masses)
-    score = F.col("mass") / masses.selectExpr("count(*)").scalar()
-    return masses.join(authors, "authorid").select("authorid", score.alias("score"), "n_articles")
+    scores = masses.join(authors, "authorid")
+    return scores.selectExpr("authorid", f"mass / {of_authors['n']} AS score", "degree AS n_articles")
 
 
 @contextmanager
-def _handing_on(links: DataFrame, giver: str, taker: str, links_per_shard: int) -> Iterator[Step]:
+def _handing_on(
+    links: DataFrame, degrees: DataFrame, giver: str, taker: str, shard_size: int | None
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """The step in which each ``giver`` divides its ``mass`` equally among the ``taker`` ends of its links.
 
-    The links are partitioned once, so each step shuffles masses only. The links of a giver that has too many for
-    one task are cut into shards, and its mass is sent to each.
+    The links are partitioned once, so each step shuffles masses only. With a ``shard_size``, the links of a giver
+    that has more are cut into shards, and its mass is sent to each.
     """
-    degrees, measured = materialize_measured(
-        count_per_key(links, [giver], "degree").selectExpr("*", f"ceil(degree / {links_per_shard:d}) AS n_shards"),
-        n_hot=F.expr("count_if(n_shards > 1)"),
-    )
-    keys = [giver, "shard"] if measured["n_hot"] else [giver]
-    shares = skew_join(links, degrees, [giver]).selectExpr(
-        giver, taker, "degree", f"pmod(xxhash64({taker}), n_shards) AS shard"
-    )
+    keys, shares = [giver], skew_join(links, degrees.select(giver, "degree"), [giver])
+    if shard_size:
+        n_shards = f"ceil(degree / {shard_size:d})"
+        keys, shares = [giver, "shard"], shares.selectExpr("*", f"pmod(xxhash64({taker}), {n_shards}) AS shard")
+        hot, n_hot = materialize_counted(degrees.selectExpr(giver, f"{n_shards} AS n_shards").where("n_shards > 1"))
     shares = spread(shares, *keys).persist(StorageLevel.MEMORY_AND_DISK)
 
     def step(masses: DataFrame) -> DataFrame:
-        if measured["n_hot"]:
-            masses = masses.join(degrees.where("n_shards > 1"), giver, "left").selectExpr(
+        if shard_size:
+            masses = masses.join(broadcast_if_small(hot, n_hot), giver, "left").selectExpr(
                 giver, "mass", "explode(sequence(0, coalesce(n_shards, 1) - 1)) AS shard"
             )
         handed = shares.join(masses.hint("shuffle_hash"), keys)

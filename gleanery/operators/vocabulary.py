@@ -31,7 +31,9 @@ def keywords_per_term(keywords: DataFrame, queue: DataFrame, n: int = 10) -> Dat
     labelled = keywords.join(queue.selectExpr("pmid AS doc_id", "term"), "doc_id")
     # Each article has exactly one phrase of rank 1, so counting those counts the articles.
     phrases = materialize(
-        labelled.groupBy("term", "keywords").agg(F.expr("count(*) AS n_articles"), F.expr("count_if(rank = 1) AS n_led"))
+        labelled.groupBy("term", "keywords").agg(
+            F.expr("count(*) AS n_articles"), F.expr("count_if(rank = 1) AS n_led")
+        )
     )
     totals = phrases.groupBy("term").agg(F.expr("sum(n_led) AS n_all"))
     best = top_per_key(phrases, ["term"], [F.desc("n_articles"), "keywords"], n)
@@ -80,6 +82,9 @@ def frequent_phrases(docs: DataFrame, settings: KeywordSettings, one_in: int = 2
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {n_tracked:d}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = groups.selectExpr(f"approx_top_k_combine(sketch, {n_tracked:d}) AS sketch", "sum(n) AS total")
+    # Grouping by a constant gives no row where there is no sketch, which could not be combined.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_tracked:d}) AS sketch"), F.expr("sum(n) AS total")
+    )
     counts = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in:d}))", "total")
     return counts.toDF("phrase", "approx_count", "total").where(f"approx_count * {one_in:d} >= total")

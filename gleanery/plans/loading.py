@@ -15,7 +15,6 @@ from gleanery.operators.glossary import complete_run_entries
 from gleanery.operators.keys import union_records
 from gleanery.operators.queue import pending_articles
 from gleanery.operators.skew import skew_join
-from gleanery.schemas import TABLES
 from gleanery.scratch import materialize
 from gleanery.session import side_by_side
 from gleanery.sources.parquet import read_table, read_tables, scratch_store
@@ -54,20 +53,12 @@ def append_search_hits(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_discovery(spark: SparkSession, folder: str, n_cycles: int = 2) -> DataFrame:
     """Table sizes around each of two discovery cycles over the same pages. The second should add nothing."""
     store = scratch_store(spark).copy_from(folder, *DISCOVERY_TABLES)
-
-    def size(name: str) -> int:
-        return store.read(name).count()
-
-    account, before = [], side_by_side(spark, [partial(size, name) for name in DISCOVERY_TABLES])
+    accounts = []
     for cycle in range(1, n_cycles + 1):
+        before = {name: store.read(name) for name in DISCOVERY_TABLES}
         harvest.discovery_cycle(folder, store)
-        after = side_by_side(spark, [partial(size, name) for name in DISCOVERY_TABLES])
-        account += [f"({cycle}, '{name}', {old}L, {new}L)" for name, old, new in zip(DISCOVERY_TABLES, before, after)]
-        before = after
-    return spark.sql(
-        f"""SELECT cycle, table_name, rows_before, rows_after - rows_before AS rows_added, rows_after
-            FROM VALUES {", ".join(account)} AS account(cycle, table_name, rows_before, rows_after)"""
-    )
+        accounts.append(harvest.growth_since(before, store).withColumn("cycle", F.lit(cycle)))
+    return union_records(*accounts).select("cycle", "table_name", "rows_before", "rows_added", "rows_after")
 
 
 def load_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,29 +91,15 @@ def resume_article_load(spark: SparkSession, folder: str) -> DataFrame:
 
     def drill(stop_after: int) -> DataFrame:
         store = scratch_store(spark).copy_from(folder, *ARTICLE_TABLES)
-        given = [store.read(name).selectExpr(f"'{name}' AS table_name") for name in ARTICLE_TABLES]
-
-        records = materialize(requested_articles(pending_articles(queue, store.read("articles")), pages))
+        given = {name: store.read(name) for name in ARTICLE_TABLES}
+        records = materialize(requested_articles(pending_articles(queue, given["articles"]), pages))
         for write in article_jobs.WRITES[:stop_after]:
             write(records, store)
         article_jobs.load_articles(queue, pages, store)
-
-        final = [
-            store.read(name).select(F.lit(name).alias("table_name"), F.to_json(F.struct(*TABLES[name].keys)).alias("key"))
-            for name in ARTICLE_TABLES
-        ]
-        return union_records(*given, *final).withColumn("stop_after", F.lit(stop_after))
+        return harvest.growth_since(given, store).withColumn("stop_after", F.lit(stop_after))
 
     drills = side_by_side(spark, [partial(drill, stop_after) for stop_after in range(1, len(article_jobs.WRITES))])
-    return (
-        union_records(*drills)
-        .groupBy("stop_after", "table_name")
-        .agg(
-            F.expr("count(key) AS n_rows"),
-            F.expr("count(key) - count_if(key IS NULL) AS rows_added"),
-            F.expr("count(DISTINCT key) AS n_keys"),
-        )
-    )
+    return union_records(*drills).selectExpr("stop_after", "table_name", "rows_after AS n_rows", "rows_added", "n_keys")
 
 
 def load_request_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.keys import last_per_key
+from gleanery.operators.fetches import only_fetches
+from gleanery.operators.keys import union_records
 from gleanery.operators.skew import skew_join
 from gleanery.schemas import ANSWER_COLUMNS
+from gleanery.scratch import materialize_counted
 
 
 def attach_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """Answer each row's ``url`` with its latest fetch in ``archive``, as :func:`fetch_pages` would from the web.
 
     An address that was never fetched gets status 404, and ``found`` is false. Requests without a ``seq`` of their
-    own take that of the stored fetch.
+    own take that of the stored fetch. Fetches are chosen by their narrow columns; only then are bodies read.
     """
-    latest = last_per_key(archive.select("url", "seq", *ANSWER_COLUMNS), ["url"], ["fetched_at", "seq"])
-    if "seq" in requests.columns:
-        latest = latest.drop("seq")
-    served = skew_join(requests, latest.withColumn("found", F.lit(True)), ["url"], "left")
-    return served.withColumns({"status": F.expr("if(found, status, 404)"), "found": F.expr("found IS TRUE")})
+    latest = archive.groupBy("url").agg(F.expr("max_by(seq, struct(fetched_at, seq)) AS stored_seq"))
+    matched, n_matched = materialize_counted(skew_join(requests, latest, ["url"], "left"))
+    chosen = only_fetches(archive.select("seq", *ANSWER_COLUMNS), matched.selectExpr("stored_seq AS seq"), n_matched)
+
+    served = matched.join(chosen.dropDuplicates(["seq"]).withColumnRenamed("seq", "stored_seq"), "stored_seq")
+    missed = matched.where("stored_seq IS NULL").withColumn("status", F.lit(404))
+    answered = union_records(served, missed).selectExpr("*", "stored_seq IS NOT NULL AS found")
+    return answered.drop("stored_seq") if "seq" in requests.columns else answered.withColumnRenamed("stored_seq", "seq")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, which need not exist yet."""
+    """A folder or single file, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -18,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path(self.path))
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths below this folder that match ``pattern``, sorted."""
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
@@ -38,3 +43,8 @@ class Folder:
         """Make the folder ``source`` appear here under ``name``, with all its files at once."""
         if not self._files.rename(self._hadoop_path(source), self._hadoop_path(f"{self.path}/{name}")):
             raise OSError(f"Could not move {source} into {self.path}.")
+
+
+def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
+    """The size of files named as ``DataFrame.inputFiles`` names them."""
+    return sum(Folder(spark, unquote(uri)).size() for uri in file_uris)

@@ -11,11 +11,10 @@ from gleanery.schemas import TableSchema
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def write_json_lines(fetches: DataFrame, folder: str, min_files: int = 1) -> None:
-    """Write ``fetches`` into a new folder, one JSON object per line. Only too few partitions are reshuffled."""
-    if fetches.rdd.getNumPartitions() < min_files:
-        fetches = fetches.repartition(min_files, "seq")
-    fetches.write.json(folder, timestampFormat=_TIME_FORMAT)
+def write_json_lines(rows: DataFrame, folder: str, min_files: int = 1) -> None:
+    """Write ``rows`` into a new folder, one JSON object per line, in at least ``min_files`` files if they suffice."""
+    rows_per_file = max(rows.count() // min_files, 1) if min_files > 1 else 0
+    rows.write.option("maxRecordsPerFile", rows_per_file).json(folder, timestampFormat=_TIME_FORMAT)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:

@@ -110,7 +110,8 @@ def resume_article_load(tables):
 
 
 def hourly_discovery(tables):
-    for name, load in (("healthterms", load_glossary), ("condition_codes", load_codes), ("article_queue", discover_articles)):
+    steps = {"healthterms": load_glossary, "condition_codes": load_codes, "article_queue": discover_articles}
+    for name, load in steps.items():
         before, after = len(getattr(tables, name)), len(load(tables))
         yield 1, name, before, after - before, after
         yield 2, name, after, 0, after

@@ -47,7 +47,8 @@ def hits_on(page):
     term = rest.partition("&page=")[0].replace("%20", " ")
     number = search(r"&page=([0-9]{1,9})\Z", page.url)
     pmids = ids_on(page) if marker else []
-    return [Hit(page.seq, pos, pmid, f"{BASE}{pmid}/", term, number and int(number[1])) for pos, pmid in enumerate(pmids)]
+    result_page = number and int(number[1])
+    return [Hit(page.seq, pos, pmid, f"{BASE}{pmid}/", term, result_page) for pos, pmid in enumerate(pmids)]
 
 
 def record_on(page):
@@ -68,7 +69,8 @@ def record_on(page):
 def complete_runs(tables):
     """The entries of each glossary run without a failure, by run."""
     runs = sorted(grouped(fetches(tables.glossary_pages), "run_id").items())
-    return {run: [term for page in pages for term in terms_on(page)] for run, pages in runs if not any(map(failed, pages))}
+    complete = {run: pages for run, pages in runs if not any(map(failed, pages))}
+    return {run: [term for page in pages for term in terms_on(page)] for run, pages in complete.items()}
 
 
 def extract_glossary(tables):
@@ -123,7 +125,8 @@ def glossary_history(tables):
         times = [*(time for time, _ in visits), None]
         for term in {term for _, entries in visits for term in entries}:
             start = version = 0
-            for definition, same in groupby(entries[term].definition if term in entries else None for _, entries in visits):
+            wordings = [entries[term].definition if term in entries else None for _, entries in visits]
+            for definition, same in groupby(wordings):
                 length = len(list(same))
                 if definition is not None:
                     version += 1
@@ -160,7 +163,8 @@ def crawl_code_tree(tables):
             listing = [url for url in hops if any(entry.code == code for entry in entries[url])]
             least = min(hops[url] for url in listing)
             nearest = {url for url in listing if hops[url] == least}
-            parents = [entry.code for url in hops if hops[url] == least - 1 for entry in entries[url] if entry.url in nearest]
+            above = [entry for url in hops if hops[url] == least - 1 for entry in entries[url]]
+            parents = [entry.code for entry in above if entry.url in nearest]
             yield run, code, least + 1, min(parents, default=None), len(listing)
 
 
@@ -211,7 +215,8 @@ def selector_drift(tables):
         before = [record for age in range(1, 8) for record in days.get(day - timedelta(age), [])]
         missing = [sum(not getattr(record, field) for record in records) for field in Record._fields[3:]]
         alert = bool(before) and miss_rate(records) * 2 > miss_rate(before) * 3
-        yield day, len(records), *missing, float(miss_rate(records)), float(miss_rate(before)) if before else None, alert
+        baseline = float(miss_rate(before)) if before else None
+        yield day, len(records), *missing, float(miss_rate(records)), baseline, alert
 
 
 def search_term_funnel(tables):
@@ -221,7 +226,8 @@ def search_term_funnel(tables):
     for term, hits in grouped(extract_search_hits(tables), "term").items():
         found = {hit.pmid for hit in hits}
         credited = sum(queued.get(pmid) == term for pmid in found)
-        yield term, len(hits), len(found), len(found & queued.keys()), credited, len(found & stored), len(found & written)
+        n_queued, n_stored, n_written = (len(found.intersection(pmids)) for pmids in (queued, stored, written))
+        yield term, len(hits), len(found), n_queued, credited, n_stored, n_written
 
 
 def search_term_overlap(tables):
@@ -246,4 +252,5 @@ def distinct_authors(tables):
 
 def link_authors(tables):
     ids = {row.authorname: row.authorid for row in tables.authors}
-    return {(record.pmid, name, ids[name]) for record in extract_articles(tables) for name in record.authors if name in ids}
+    bylines = {(record.pmid, name) for record in extract_articles(tables) for name in record.authors}
+    return [(pmid, name, ids[name]) for pmid, name in bylines if name in ids]

@@ -49,7 +49,8 @@ def test_every_answer_and_error_becomes_a_row_and_replays_alike(spark):
 
 
 def test_no_host_gets_more_than_five_requests_in_any_second(spark):
-    addresses = [(host.lower(), f"https://{host}/{n}") for host in ("a.example", "A.example", "b.example") for n in range(8)]
+    hosts = ("a.example", "A.example", "b.example")
+    addresses = [(host.lower(), f"https://{host}/{n}") for host in hosts for n in range(8)]
     fetched = rows_of(fetch_pages(frame(spark, "host string, url string", addresses), transport_for({})))
     assert len(fetched) == len(addresses)
     for rows in grouped(fetched, "host").values():
@@ -78,7 +79,8 @@ def test_a_crawl_goes_from_seeds_to_bylines(spark, store):
     indexes = frame(spark, "url string", [(f"{BOOK}all",)])
     crawl_and_harvest(crawler, seeds, indexes, store, terms_per_run=2, result_pages=[1, 2])
 
-    assert_same_rows(store.read("code_pages").select("seq", "run_id", "url"), [(1, 1, f"{BOOK}all"), (2, 1, f"{BOOK}a/")])
+    code_requests = store.read("code_pages").select("seq", "run_id", "url")
+    assert_same_rows(code_requests, [(1, 1, f"{BOOK}all"), (2, 1, f"{BOOK}a/")])
     assert_same_rows(store.read("condition_codes").select("code"), [("A",), ("A.1",), ("A again",), ("Top",)])
     assert (store.read("healthterms").count(), store.read("search_pages").count()) == (3, 4)
     assert_same_rows(store.read("articles").select("pmid", "title"), [("1", "One"), ("2", None), ("3", "Three")])

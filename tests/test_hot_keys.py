@@ -1,17 +1,16 @@
 """The operators that split large groups, run with so many partitions that the groups really are split."""
 
 import random
-from collections import defaultdict
 from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators import graph, network, sets
+from gleanery.operators import fetches, graph, network, sets
 from gleanery.operators.keys import count_per_key
 from gleanery.operators.ordering import SLICE, OrderedScan
 from gleanery.operators.skew import skew_join
-from gleanery.plans import crawl_health, crawl_health_sql, extraction
+from gleanery.plans import crawl_health, crawl_health_sql, extraction, storage, storage_sql
 from tests.expected import network as expected_network
 from tests.expected import pages
 from tests.expected.helpers import distances, grouped
@@ -45,7 +44,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     )
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 4 > 0, 0, id) AS key", "xxhash64(id) AS value")
     sized = skew_join(rows, count_per_key(rows, ["key"], "n"), ["key"])
-    largest = sized.groupBy("key", "n").agg(F.max("value").alias("value")).where("value != n").orderBy(F.desc("n")).limit(1)
+    regrouped = sized.groupBy("key").agg(F.max("n").alias("n"), F.max("value"))
+    largest = regrouped.orderBy(F.desc("n")).limit(1)
     assert largest.collect()[0].n == 45_001
     assert "skew=true" in largest._jdf.queryExecution().executedPlan().toString()
 
@@ -57,7 +57,8 @@ def test_ordered_scans_carry_values_across_slices(spark):
     scan = OrderedScan(["key"], ["n"])
     scanned = scan.slice(frame(spark, "key string, n int, value int", rows))
     scanned = scan.with_next(scan.with_previous(scanned, "before", F.col("value")), "after", F.col("value"))
-    groups = grouped(rows_of(scan.with_running_sum(scanned, "total", F.col("n")).withColumnRenamed(SLICE, "part")), "key")
+    scanned = scan.with_running_sum(scanned, "total", F.col("n"))
+    groups = grouped(rows_of(scanned.withColumnRenamed(SLICE, "part")), "key")
 
     assert sum(map(len, groups.values())) == len(rows) and len({row.part for row in groups["hot"]}) >= 4
     for group in map(sorted, groups.values()):
@@ -101,17 +102,21 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert found == [[-(2**62), 2**62], [-1, *range(1000, 1100)], list(range(151)), [500]]
 
 
-def test_breadth_first_search_goes_to_any_depth(spark):
-    edges = [(n, n + 1) for n in range(20)] + [(5, 2), (3, 3), (1, 4), (0, 30), (30, 4), (99, 0)]
-    onward = defaultdict(list)
-    for source, target in edges:
-        onward[source].append(target)
-    hops = distances([0], onward.__getitem__)
+def test_breadth_first_search_takes_the_least_of_the_shortest_ways(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LEVELS_PER_TABLE", 3)
+    edges = [(n, n + 1) for n in range(9)] + [(5, 2), (3, 3), (1, 4), (0, 30), (30, 4), (99, 0)]
+    hops = distances([0], lambda node: [target for source, target in edges if source == node])
+    via = {b: a for a, b in sorted(edges, reverse=True) if a in hops and hops[a] + 1 == hops[b]}
+
     step = graph.along_edges(frame(spark, "source int, target int", edges).selectExpr("*", "source AS via"))
-    assert_same_rows(
-        graph.breadth_first(frame(spark, "node int", [(0,)]), step),
-        [(node, n, min((a for a, b in edges if b == node and hops.get(a) == n - 1), default=None)) for node, n in hops.items()],
-    )
+    reached = graph.breadth_first(frame(spark, "node int", [(0,)]), step)
+    assert_same_rows(reached, [(node, n, via.get(node)) for node, n in hops.items()])
+
+
+def test_pages_are_picked_alike_when_too_many_are_wanted_to_broadcast(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(fetches, "MAX_BROADCAST_ROWS", 0)
+    served = storage.attach_stored_pages(spark, awkward_tables.folder)
+    assert_same_rows(served, awkward_tables.sql(storage_sql.ATTACH_STORED_PAGES))
 
 
 def test_chains_end_or_loop(spark):

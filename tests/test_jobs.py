@@ -1,5 +1,6 @@
 """What the jobs promise beyond one clean run. All pages and the damaged lines are made up for the tests."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -92,7 +93,8 @@ def test_upkeep_logging_and_export_can_be_repeated(spark, store, awkward_tables,
 
 
 def test_lines_that_do_not_fit_are_quarantined_once(store, tmp_path):
-    good = '{"seq": 1, "pmid": "1", "url": "u", "status": 200, "html": "x", "fetched_at": "2024-03-01T00:00:00.000001Z"}'
+    record = {"seq": 1, "pmid": "1", "url": "u", "status": 200, "html": "x"}
+    good = json.dumps({**record, "fetched_at": "2024-03-01T00:00:00.000001Z"})
     bad = ["no JSON", "no JSON", good[:30], good.replace("200", '"fine"'), '{"seq": 2}']
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "part.json").write_text("\n".join([good, *bad, good]))

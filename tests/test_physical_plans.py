@@ -23,7 +23,7 @@ def steps(plan, name):
 
 
 @pytest.mark.parametrize("query", ["extract_articles", "article_revisions", "selector_drift"])
-def test_a_table_of_many_files_is_parsed_once_and_its_bodies_are_not_shuffled(spark, awkward_tables, tmp_path, plan, query):
+def test_many_files_are_parsed_once_and_no_body_is_shuffled(spark, awkward_tables, tmp_path, plan, query):
     pages = read_table(spark, awkward_tables.folder, "article_pages")
     pages.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "article_pages.parquet"))
     explained = plan(query, tmp_path)

@@ -69,7 +69,8 @@ def test_a_stop_between_the_writes_loses_and_doubles_nothing(spark, store, landi
 def test_a_stream_on_a_timer_goes_on_from_a_single_run(store, landing, checkpoint):
     pages = landing("search_pages")
     pages.deliver(search_page(1, "a", ["1"]))
-    main(["stream", "search_pages", "--landing", str(pages.folder), "--store", store.folder, "--checkpoint", checkpoint])
+    folders = ["--landing", str(pages.folder), "--store", store.folder, "--checkpoint", checkpoint]
+    main(["stream", "search_pages", *folders])
     pages.deliver(search_page(2, "b", ["1", "2"]))
     query = loads.stream_discovery(pages.stream, store, checkpoint, every="100 milliseconds")
     try:

@@ -31,7 +31,8 @@ def any_store(request):
 def test_the_first_write_wins_and_null_keys_never_conflict(spark, any_store):
     table = any_store.table("notes", NOTES)
     table.append(frame(spark, NOTES.ddl, [("a", 0)]))
-    batch = frame(spark, "value int, key string", [(1, "a"), (3, "b"), (2, "b"), (4, "B"), (5, None), (5, None), (7, "a ")])
+    offered = [(1, "a"), (3, "b"), (2, "b"), (4, "B"), (5, None), (5, None), (7, "a ")]
+    batch = frame(spark, "value int, key string", offered)
     added = [("b", 2), ("B", 4), (None, 5), (None, 5), ("a ", 7)]
 
     assert_same_rows(insert_if_absent(batch, table, order_by=["value"]), added)
