@@ -14,7 +14,7 @@ from gleanery.jobs import articles, crawl, harvest, ingest, upkeep
 from gleanery.plans import all_queries
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.session import start_session
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.database import Database, DatabaseStore
 from gleanery.sources.parquet import ParquetStore, read_table
 from gleanery.sources.tables import Store
@@ -101,9 +101,8 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_tidy(spark: SparkSession, args: Namespace) -> None:
-    """Clear out repeated articles and links, and flag the finished queue rows."""
-    store = ParquetStore(spark, args.store)
-    upkeep.mark_queue_done(upkeep.compact_articles(store), store)
+    """Clear out repeated articles and links, flag the finished queue rows, and merge small files."""
+    upkeep.tidy(ParquetStore(spark, args.store))
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:

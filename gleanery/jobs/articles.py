@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame
 
 from gleanery.operators.articles import project_articles, requested_articles
 from gleanery.operators.authors import distinct_authors, link_authors, new_authors, with_unique_ids
-from gleanery.operators.keys import new_rows
 from gleanery.operators.queue import pending_articles, unstored_articles
 from gleanery.scratch import materialize
-from gleanery.site import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store
+from gleanery.sites import DEFAULT_SITE, Site
+from gleanery.sources.tables import Store, absent_from
 
 
 class ArticleLoad(NamedTuple):
@@ -38,7 +37,7 @@ def store_links(records: DataFrame, store: Store) -> DataFrame:
     """Add the missing links. Fails if two names have one id, as when two loads write to a store at once."""
     links = link_authors(records, with_unique_ids(store.read("authors")))
     publications = store.table("publications")
-    return publications.append(new_rows(links, publications.read(), publications.schema.keys))
+    return publications.append(absent_from(publications, links))
 
 
 def store_articles(records: DataFrame, store: Store) -> DataFrame:

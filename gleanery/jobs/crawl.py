@@ -17,7 +17,7 @@ from gleanery.operators.glossary import ENTRY_ORDER, complete_run_entries, first
 from gleanery.operators.keys import first_per_key, new_rows
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.queue import next_batch, pending_articles
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store
 from gleanery.sources.web import fetch_pages
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.operators.articles import fullest_versions, lake_records, merge_newest
 from gleanery.operators.queue import flag_stored
 from gleanery.session import side_by_side
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.parquet import ParquetStore, read_tables
 
 
@@ -27,6 +27,13 @@ def compact_articles(store: ParquetStore) -> DataFrame:
     return side_by_side(store.spark, rewrites)[0]
 
 
+def tidy(store: ParquetStore) -> None:
+    """Compact the articles and flag the queue. The other tables are rewritten too, to merge their many small files."""
+    mark_queue_done(compact_articles(store), store)
+    for table in map(store.table, ("healthterms", "condition_codes", "authors", "failed_runs")):
+        table.replace(table.read())
+
+
 def refresh_articles(pages: DataFrame, store: ParquetStore, site: Site = DEFAULT_SITE) -> DataFrame:
     """Upsert each article's newest real page. Returns the articles, with the ``action`` taken on each."""
     articles = store.table("articles")

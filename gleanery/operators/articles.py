@@ -15,7 +15,7 @@ from gleanery.operators.ordering import OrderedScan
 from gleanery.operators.queue import next_batch
 from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize, materialize_counted
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 
 ARTICLE_FIELDS = ("title", "website_url", "abstract", "joi")
 

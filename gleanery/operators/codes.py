@@ -21,7 +21,7 @@ from gleanery.operators.graph import along_edges, ancestor_paths, breadth_first
 from gleanery.operators.keys import count_per_key, first_per_key
 from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize, materialize_counted
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 
 LISTING_ORDER = ("run_id", "root_pos", "child_pos")
 

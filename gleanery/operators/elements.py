@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.markup import Selector, find_elements
-from gleanery.sources.folders import total_bytes
+from gleanery.sources.folders import input_bytes
 
 # Spark does not cut a scan into pieces smaller than this, although such a piece holds thousands of pages.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -18,12 +18,11 @@ SMALLEST_TASK_BYTES = 2**17
 
 def _on_all_cores(pages: DataFrame) -> DataFrame:
     """Deal out the pages of a table too small to give each core a split. Parsing costs far more than moving them."""
-    spark = pages.sparkSession
-    n_cores = spark.sparkContext.defaultParallelism
-    files = [] if pages.isStreaming else pages.inputFiles()
-    n_bytes = total_bytes(spark, files) if len(files) < n_cores else 0
-    n_tasks = min(n_cores, n_bytes // SMALLEST_TASK_BYTES)
-    return pages.repartition(n_tasks) if n_tasks > 1 and n_bytes < n_cores * SMALLEST_SPLIT_BYTES else pages
+    n_cores = pages.sparkSession.sparkContext.defaultParallelism
+    n_bytes = 0 if pages.isStreaming else input_bytes(pages)
+    if 2 * SMALLEST_TASK_BYTES <= n_bytes < n_cores * SMALLEST_SPLIT_BYTES:
+        return pages.repartition(min(n_cores, n_bytes // SMALLEST_TASK_BYTES))
+    return pages
 
 
 def _parse(pages: DataFrame, selectors: Mapping[str, Selector], text_only: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from gleanery.operators.fetches import all_fetches, apply_fetch_policy
 from gleanery.operators.keys import count_per_key
 from gleanery.operators.ordering import OrderedScan, number_rows
 from gleanery.operators.skew import skew_join
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 
 
 def run_report(tables: Mapping[str, DataFrame]) -> DataFrame:

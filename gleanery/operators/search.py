@@ -15,7 +15,7 @@ from gleanery.operators.glossary import ENTRY_ORDER
 from gleanery.operators.keys import count_per_key, first_per_key
 from gleanery.operators.sets import overlapping_sets
 from gleanery.operators.skew import skew_join
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 
 HIT_ORDER = ("seq", "pos")
 DISCOVERY_ORDER = ("term_order", "page", *HIT_ORDER)

@@ -7,7 +7,7 @@ the document's partition, where every later step that is keyed by ``doc_id`` fin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import SPACE, WHITE_SPACE, has_content, strip_text
@@ -16,10 +16,10 @@ from gleanery.operators.skew import spread
 # The punctuation that is split off the edges of a word.
 CONTEXT_CHARS = "()?!.,"
 
-_WORD = r"\A\p{L}++(?:[-']\p{L}++)*+\z"
+_WORD = r"\A *+\p{L}++(?:[-']\p{L}++)*+\z"
 # Printable ASCII is ruled out first, which is much quicker than the full test.
 _UNUSUAL_SPACE = f"[^ -~](?<={SPACE})"
-_SO_FAR = "OVER (PARTITION BY doc_id ORDER BY pos ROWS UNBOUNDED PRECEDING)"
+_SENTENCE_END = f"(?<=[.?!])(?={SPACE})"
 
 
 def assemble_documents(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -33,40 +33,62 @@ def split_sentences(docs: DataFrame) -> DataFrame:
     A sentence ends at ``.``, ``?`` or ``!`` before white space. A line break alone ends nothing, because
     abstracts are often wrapped.
     """
-    cut = F.split(F.rtrim("text", F.lit(WHITE_SPACE)), f"(?<=[.?!])(?={SPACE})")
-    pieces = spread(docs, "doc_id").select("doc_id", F.posexplode(cut).alias("pos", "piece"))
-    placed = pieces.withColumns({"text": strip_text("piece"), "end": F.expr(f"int(sum(length(piece)) {_SO_FAR}) - 1")})
-    return placed.selectExpr("doc_id", "pos AS sentence", "end - length(text) + 1 AS begin", "end", "text")
+    cut = F.split(F.rtrim("text", F.lit(WHITE_SPACE)), _SENTENCE_END)
+    pieces = spread(docs, "doc_id").select("doc_id", F.posexplode(cut).alias("sentence", "piece"))
+    placed = pieces.withColumns({"text": strip_text("piece"), "end": F.expr(_end_of_piece("sentence"))})
+    return placed.selectExpr("doc_id", "sentence", "end - length(text) + 1 AS begin", "end", "text")
 
 
-def tokenize(docs: DataFrame, context_chars: str = CONTEXT_CHARS) -> DataFrame:
+def tokenize(docs: DataFrame, context_chars: str = CONTEXT_CHARS, n_before: int = 0, n_after: int = 0) -> DataFrame:
     """``doc_id``, ``pos``, ``sentence``, ``token``, ``begin`` and ``end`` of each token.
 
     Text is split at white space, and each of ``context_chars`` at either edge of a piece is a token by itself.
-    ``word`` is the token in lower case if it is letters, perhaps joined by hyphens or apostrophes, and else null.
-    ``opens_sentence`` and the document's ``n_sentences`` come along for scoring.
+    Further columns serve scoring, and need no sorting as ``pos`` and the offsets do:
+
+    - ``word``: the token in lower case if it is letters, perhaps joined by hyphens or apostrophes; else null.
+    - ``before_1``, ``after_1`` and so on: the ``word`` of the tokens around it in its sentence.
+    - ``place``: a number that grows through the text, by 1 within a sentence and by far more between two.
+    - ``opens_sentence``, and the document's ``n_sentences``.
     """
     breaks = "".join(f"\\x{{{ord(char):x}}}" for char in " " + context_chars)
-    token_and_spaces = F.lit(f"\\G *+(?:[^{breaks}](?:[^ ]*[^{breaks}])?|[^ ]) *+")
+    spaces_and_token = F.lit(f" *+(?:[^{breaks}](?:[^ ]*[^{breaks}])?|[^ ])")
 
-    plain = spread(docs, "doc_id").withColumn("text", F.regexp_replace("text", _UNUSUAL_SPACE, " "))
-    pieces = plain.selectExpr("*", "regexp_count(text, '[.?!] ++(?=[^ ])') + 1 AS n_sentences").select(
-        "doc_id", "n_sentences", F.posexplode(F.regexp_extract_all("text", token_and_spaces, 0)).alias("pos", "piece")
-    )
-    tokens = pieces.selectExpr("*", "trim(piece) AS token", "length(piece) AS width").withColumns(
-        {
-            "word": F.when(F.regexp_like("token", F.lit(_WORD)), F.lower("token")),
-            "closes": F.expr("int(endswith(piece, ' ') AND (token LIKE '%.' OR token LIKE '%?' OR token LIKE '%!'))"),
-        }
+    def as_word(piece: Column) -> Column:
+        return F.when(piece.rlike(_WORD), F.lower(F.ltrim(piece)))
+
+    cut = F.split(F.rtrim(F.regexp_replace("text", _UNUSUAL_SPACE, " ")), _SENTENCE_END)
+    # A plain posexplode would make Spark add a filter that cuts every text a second time.
+    sentences = (
+        spread(docs, "doc_id")
+        .select("doc_id", cut.alias("cut"))
+        .selectExpr("*", "size(cut) AS n_sentences")
+        .selectExpr("doc_id", "n_sentences", "posexplode_outer(cut) AS (sentence, text)")
+        .withColumn("piece", F.regexp_extract_all("text", spaces_and_token, 0))
+        .withColumn("word", F.transform("piece", as_word))
     )
-    placed = tokens.selectExpr(
+    shifted = {
+        f"before_{distance}": f"slice(concat(array_repeat(NULL, {distance}), word), 1, size(word))"
+        for distance in range(1, n_before + 1)
+    } | {f"after_{distance}": f"slice(word, {distance + 1}, size(word))" for distance in range(1, n_after + 1)}
+    zipped = F.arrays_zip("piece", "word", *(F.expr(words).alias(name) for name, words in shifted.items()))
+
+    tokens = sentences.select("doc_id", "n_sentences", "sentence", F.posexplode(zipped)).selectExpr(
         "doc_id",
-        "pos",
-        f"int(sum(closes) {_SO_FAR}) - closes AS sentence",
-        "token",
-        f"int(sum(width) {_SO_FAR}) - length(ltrim(piece)) AS begin",
-        "word",
-        "lag(closes, 1, 1) OVER (PARTITION BY doc_id ORDER BY pos) = 1 AS opens_sentence",
         "n_sentences",
+        "sentence",
+        "col.*",
+        "ltrim(col.piece) AS token",
+        "shiftleft(bigint(sentence), 32) + pos AS place",
+        "pos = 0 AS opens_sentence",
     )
-    return placed.selectExpr("*", "begin + length(token) - 1 AS end")
+    placed = tokens.selectExpr(
+        "*", "row_number() OVER (PARTITION BY doc_id ORDER BY place) - 1 AS pos", f"{_end_of_piece('place')} AS end"
+    )
+    for_scoring = ("word", *shifted, "place", "opens_sentence", "n_sentences")
+    begin = "end - length(token) + 1 AS begin"
+    return placed.selectExpr("doc_id", "pos", "sentence", "token", begin, "end", *for_scoring)
+
+
+def _end_of_piece(order: str) -> str:
+    """Each piece includes the white space before it, so the pieces up to one add up to where it ends."""
+    return f"int(sum(length(piece)) OVER (PARTITION BY doc_id ORDER BY {order} ROWS UNBOUNDED PRECEDING)) - 1"

@@ -67,17 +67,27 @@ def overlapping_sets(members: DataFrame) -> DataFrame:
     return shared.where("n_shared >= 2")
 
 
-def union_sizes(holdings: DataFrame, members: DataFrame) -> DataFrame:
+def union_sizes(holdings: DataFrame, members: DataFrame, large_from: int = 32) -> DataFrame:
     """``n_members`` in the union of each owner's sets, from distinct ``(owner, set, size)`` and ``members`` rows.
 
-    An owner's largest set is counted, never listed. What another set adds to it is worked out once per pair of
-    sets, however many owners hold that pair.
+    An owner's largest set is counted, never listed. What their other large sets add to it is listed once for all
+    owners of a kind, who are those with the same large sets. Only what small sets add is listed owner by owner.
     """
-    largest = holdings.groupBy("owner").agg(F.expr("max(struct(size, set)) AS largest"))
-    smaller = skew_join(holdings, largest, ["owner"]).where("set != largest.set")
-    smaller = materialize(smaller.selectExpr("owner", "set", "largest.set AS base"))
-
-    offered = skew_join(smaller.select("set", "base").distinct(), members, ["set"])
-    additions = offered.join(members.withColumnRenamed("set", "base"), ["base", "member"], "left_anti")
-    added = skew_join(smaller, additions, ["set", "base"]).groupBy("owner").agg(F.expr("count(DISTINCT member) AS n"))
-    return largest.join(added, "owner", "left").selectExpr("owner", "largest.size + coalesce(n, 0) AS n_members")
+    digests = ", ".join(f"bit_xor(if(size >= {large_from:d}, xxhash64({seed}, set), 0))" for seed in (1, 2))
+    owners = holdings.groupBy("owner").agg(
+        F.expr("max(struct(size, set)) AS largest"), F.expr(f"concat_ws(' ', {digests}) AS kind")
+    )
+    others = skew_join(holdings, owners, ["owner"]).where("set != largest.set")
+    others = materialize(others.selectExpr("owner", "kind", "set", "size", "largest.set AS base"))
+    offered = skew_join(others.select("set", "base").distinct(), members, ["set"])
+    beyond_base = offered.join(members.withColumnRenamed("set", "base"), ["base", "member"], "left_anti")
+
+    large = others.where(f"size >= {large_from:d}").select("kind", "set", "base").distinct()
+    from_large = skew_join(large, beyond_base, ["set", "base"]).select("kind", "member").distinct()
+    from_small = skew_join(others.where(f"size < {large_from:d}"), beyond_base, ["set", "base"])
+    from_small = from_small.select("owner", "kind", "member").distinct()
+    only_from_small = skew_join(from_small, from_large, ["member", "kind"], "left_anti")
+
+    counted = owners.join(count_per_key(only_from_small, ["owner"], "n_small"), "owner", "left")
+    counted = skew_join(counted, count_per_key(from_large, ["kind"], "n_large"), ["kind"], "left")
+    return counted.selectExpr("owner", "largest.size + coalesce(n_large, 0) + coalesce(n_small, 0) AS n_members")

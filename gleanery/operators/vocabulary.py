@@ -72,7 +72,7 @@ def frequent_phrases(docs: DataFrame, settings: KeywordSettings, one_in: int = 2
         for n_words, last in enumerate(in_order, 1)
         if n_words >= settings.min_words
     ]
-    starts = words_in_context(docs, settings, settings.max_words - 1).where("NOT is_stop")
+    starts = words_in_context(docs, settings, n_before=0, n_after=settings.max_words - 1).where("NOT is_stop")
     phrases = starts.select(F.explode(F.array(*of_each_length)).alias("phrase")).where("phrase IS NOT NULL")
 
     # A frequent-items sketch that tracks k items errs by at most 2.625 / k of the total.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.functions.markup import Selector
 from gleanery.functions.urls import AddressPattern, term_from_url
 from gleanery.operators import articles, codes, elements, glossary, search
-from gleanery.site import DEFAULT_SITE
+from gleanery.sites import DEFAULT_SITE
 from gleanery.sources.parquet import read_table, read_tables
 
 PAGE_PARTS = {

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.articles import abstract_texts
 from gleanery.operators.keywords import stop_word_list
 from gleanery.schemas import FETCH_TABLES
-from gleanery.sources.parquet import read_table
+from gleanery.sources.parquet import ParquetStore, read_table
 
 
 def read_fetch_tables(spark: SparkSession, folder: str, names: Iterable[str] = FETCH_TABLES) -> dict[str, DataFrame]:
@@ -22,4 +23,7 @@ def read_abstracts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stop_words(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The table ``stop_words``, or Spark's English list if the folder has none."""
+    if not ParquetStore(spark, folder).table("stop_words").folder.exists():
+        return tuple(StopWordsRemover.loadDefaultStopWords("english"))
     return stop_word_list(read_table(spark, folder, "stop_words"))

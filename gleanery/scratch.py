@@ -9,14 +9,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.session import is_single_process
-from gleanery.sources.folders import Folder
+from gleanery.sources.folders import TemporaryFolder
 
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder] = ContextVar("scratch_scope")
 _lock = threading.Lock()
 
 
@@ -37,8 +41,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _own_folders:
-            _own_folders[application] = Folder(spark, shared_folder(spark)).make_temporary_child()
-    return f"{_own_folders[application]}/{label}-{uuid.uuid4().hex}"
+            _own_folders[application] = TemporaryFolder(spark, shared_folder(spark))
+    return f"{_scope.get(_own_folders[application]).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the intermediate tables made within the block when it ends, so that a stream does not pile them up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

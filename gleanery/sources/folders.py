@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+MAX_FILES_MEASURED = 64
 
 
 class Folder:
@@ -20,31 +23,47 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path(self.path))
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path(self.path))
+
     def size(self) -> int:
         return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The full paths below this folder that match ``pattern``, sorted."""
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The full paths below this folder that match ``pattern``, from the last by name to the first."""
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}")) or []
-        return sorted(status.getPath().toString() for status in found)
+        return (status.getPath().toString() for status in reversed(found))
 
     def make(self) -> Folder:
         self._files.mkdirs(self._hadoop_path(self.path))
         return self
 
-    def make_temporary_child(self) -> str:
-        """Make a new, uniquely named folder inside this one. It alone is removed when the application ends."""
-        child = f"{self.path}/gleanery-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._hadoop_path(child))
-        self._files.deleteOnExit(self._hadoop_path(child))
-        return child
-
     def move_in(self, source: str, name: str) -> None:
         """Make the folder ``source`` appear here under ``name``, with all its files at once."""
         if not self._files.rename(self._hadoop_path(source), self._hadoop_path(f"{self.path}/{name}")):
             raise OSError(f"Could not move {source} into {self.path}.")
 
 
-def total_bytes(spark: SparkSession, file_uris: Iterable[str]) -> int:
-    """The size of files named as ``DataFrame.inputFiles`` names them."""
-    return sum(Folder(spark, unquote(uri)).size() for uri in file_uris)
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``, removed at the latest when the application ends.
+
+    It is the only kind of folder that this package ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/gleanery-{uuid.uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._hadoop_path(self.path))
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """The size of the files that ``rows`` is read from: 0 without any, infinite if they are too many to look at."""
+    # DataFrame.inputFiles would fetch every name from the JVM, one call each.
+    uris = rows._jdf.inputFiles()
+    if len(uris) > MAX_FILES_MEASURED:
+        return math.inf
+    return sum(Folder(rows.sparkSession, unquote(uri)).size() for uri in uris)

@@ -36,9 +36,12 @@ class ParquetTable:
 
     def current_folders(self) -> list[str]:
         """The plain Parquet folders that make up the table now, for tools that read it directly."""
-        finished = [marker.removesuffix("/_SUCCESS") for marker in self.folder.glob(f"{_WRITES}/_SUCCESS")]
-        snapshots = [index for index, path in enumerate(finished) if path.endswith(".snapshot")]
-        return finished[max(snapshots, default=0) :]
+        folders = []
+        for marker in self.folder.glob(f"{_WRITES}/_SUCCESS"):
+            folders.append(marker.removesuffix("/_SUCCESS"))
+            if folders[-1].endswith(".snapshot"):
+                break
+        return folders[::-1]
 
     def read(self) -> DataFrame:
         folders = self.current_folders()
@@ -57,10 +60,10 @@ class ParquetTable:
         return self._write(self.schema.conform(rows, also=remarks), "snapshot")
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        earlier = self.folder.glob(_WRITES)
-        if not earlier and self.folder.glob("[^_.]*"):
+        previous = next(self.folder.glob(_WRITES), None)
+        if not previous and (self.folder.is_file() or any(self.folder.glob("[^_.]*"))):
             raise FileExistsError(f"{self.folder.path} holds other data; copy it into a new store instead.")
-        last = int(earlier[-1].rpartition("/")[2].partition(".")[0]) if earlier else 0
+        last = int(previous.rpartition("/")[2].partition(".")[0]) if previous else 0
         path = f"{self.folder.path}/{last + 1:08d}.{kind}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
@@ -94,7 +97,7 @@ def scratch_store(spark: SparkSession) -> ParquetStore:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table, be it a Parquet file, a plain Parquet folder or a store's table. It must exist."""
     table = ParquetStore(spark, folder).table(name)
-    if table.folder.glob(_WRITES):
+    if any(table.folder.glob(_WRITES)):
         return table.read()
     return spark.read.schema(table.schema.ddl).parquet(table.folder.path)
 

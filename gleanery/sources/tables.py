@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.keys import first_per_key, new_rows
 from gleanery.schemas import TableSchema
+from gleanery.scratch import materialize
+from gleanery.sources.folders import input_bytes
+
+LARGE_TABLE_BYTES = 2**30
 
 
 class Table(Protocol):
@@ -43,6 +47,19 @@ def scan_where(scan: DataFrame, column: str, value: object) -> DataFrame:
     return scan.where(F.col(column) == F.lit(value))
 
 
+def absent_from(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Those of ``rows``, which hold each key once, whose key the table lacks.
+
+    Against a large table the rows are written out first. Spark then knows their size, and if they are few it sends
+    their keys to the table's scan instead of shuffling every key that the table holds.
+    """
+    keys, stored = list(keys or table.schema.keys), table.read()
+    if input_bytes(stored) > LARGE_TABLE_BYTES:
+        rows = materialize(rows)
+        stored = stored.select(*keys).distinct().join(rows, keys, "left_semi")
+    return new_rows(rows, stored, keys)
+
+
 def insert_if_absent(
     rows: DataFrame, table: Table, keys: Sequence[str] | None = None, order_by: Sequence[Column | str] = ()
 ) -> DataFrame:
@@ -58,7 +75,7 @@ def insert_if_absent(
 
     def unseen(keyed: DataFrame) -> DataFrame:
         firsts = first_per_key(keyed, keys, order_by) if order_by else keyed.dropDuplicates(keys)
-        return new_rows(firsts, table.read(), keys)
+        return absent_from(table, firsts, keys)
 
     nullable = [key for key in keys if key not in table.schema.required]
     if not nullable:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.schemas import TABLES
+from gleanery.scratch import scratch_scope
 
 
 def read_landed(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -29,6 +30,11 @@ def for_each_batch(
 
     After a stop the last micro-batch may be handed over again, so ``job`` must be safe to repeat.
     """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            job(batch)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: job(batch)).start()
+    return writer.foreachBatch(run).start()

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.jobs.articles import load_articles
 from gleanery.jobs.discovery import load_codes, load_glossary, queue_search_hits
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store
 from gleanery.streaming.files import for_each_batch
 

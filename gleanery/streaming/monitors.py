@@ -17,7 +17,7 @@ from gleanery.operators.fetches import all_fetches, apply_fetch_policy
 from gleanery.operators.keys import union_records
 from gleanery.operators.search import extract_search_hits
 from gleanery.operators.skew import skew_join
-from gleanery.site import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store
 from gleanery.streaming.files import for_each_batch
 

@@ -1,6 +1,7 @@
 """What the loads must leave in the store, worked out row by row."""
 
 import re
+from collections import Counter
 
 from tests.expected import pages
 from tests.expected.helpers import failed, fetches, first_by, grouped, transient
@@ -93,8 +94,9 @@ def bylines(tables):
 
 
 def stream_articles(tables):
-    linked = [pmid for pmid, _ in set(tables.publications)] + [pmid for pmid, *_, is_new in bylines(tables) if is_new]
-    return [(*row, linked.count(row[0])) for row in load_articles(tables)]
+    linked = Counter(pmid for pmid, _ in set(tables.publications))
+    linked.update(pmid for pmid, *_, is_new in bylines(tables) if is_new)
+    return [(*row, linked[row[0]]) for row in load_articles(tables)]
 
 
 def resume_article_load(tables):

@@ -1,7 +1,7 @@
 """Building small DataFrames, reading tables without Spark, and comparing rows."""
 
 import math
-from collections import namedtuple
+from collections import Counter, namedtuple
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -52,6 +52,10 @@ class Tables:
             return pa.table(connection.sql(statement).arrow())
 
 
+def _hashable(row):
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def _order(row):
     return [repr(value) for value in row if not isinstance(value, float)], repr(row)
 
@@ -65,9 +69,10 @@ def _alike(value, wanted):
 def assert_same_rows(actual, expected):
     """The same rows the same number of times, in any order. Floats may differ in their last digits."""
     actual, expected = (
-        sorted(map(tuple, rows_of(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows), key=_order)
+        Counter(map(_hashable, rows_of(rows) if isinstance(rows, (DataFrame, pa.Table)) else rows))
         for rows in (actual, expected)
     )
+    actual, expected = (sorted(rest.elements(), key=_order) for rest in (actual - expected, expected - actual))
     for row, wanted in zip(actual, expected):
         assert len(row) == len(wanted) and all(map(_alike, row, wanted)), f"got {row}, expected {wanted}"
     assert len(actual) == len(expected), f"surplus {actual[len(expected) :][:3]}, missing {expected[len(actual) :][:3]}"

@@ -10,7 +10,7 @@ from requests.adapters import HTTPAdapter
 
 from gleanery.jobs.crawl import Crawler, crawl_and_harvest
 from gleanery.jobs.harvest import who_wrote_what
-from gleanery.site import Site
+from gleanery.sites import Site
 from gleanery.sources.archive import attach_pages
 from gleanery.sources.web import HttpTransport, fetch_pages
 from tests.awkward import BOOK, SITE, article, code_list, dictionary, hits

@@ -89,8 +89,9 @@ def test_union_sizes_are_exact(spark, families):
     chance = random.Random(3)
     held = {owner: chance.sample(sorted(families), chance.randint(1, 6)) for owner in range(40)}
     holdings = [(owner, name, len(families[name])) for owner, names in held.items() for name in names]
+    holdings = frame(spark, "owner int, set int, size bigint", holdings)
     assert_same_rows(
-        sets.union_sizes(frame(spark, "owner int, set int, size bigint", holdings), members_of(spark, families)),
+        sets.union_sizes(holdings, members_of(spark, families), large_from=5),
         [(owner, len(set().union(*map(families.get, names)))) for owner, names in held.items()],
     )
 

@@ -8,8 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from gleanery.schemas import TableSchema
-from gleanery.scratch import materialize_counted, shared_folder
-from gleanery.sources.database import Database, DatabaseStore, DatabaseTable
+from gleanery.scratch import materialize, materialize_counted, scratch_scope, shared_folder
+from gleanery.session import side_by_side
+from gleanery.sources import tables
+from gleanery.sources.database import Database, DatabaseStore, DatabaseTable, scan_table
 from gleanery.sources.parquet import ParquetStore, read_table
 from gleanery.sources.tables import insert_if_absent, scan_where
 from tests.support import assert_same_rows, frame
@@ -119,6 +121,25 @@ def test_a_task_that_runs_again_after_its_commit_doubles_nothing(spark, database
     assert_same_rows(database.table("notes", NOTES).read(), rows)
 
 
+def test_any_database_table_can_be_scanned_in_ranges(spark, database):
+    rows = [(number, f"name {number}") for number in range(-5, 40)]
+    database.table("authors").append(frame(spark, "authors", rows))
+    scan = scan_table(spark, database.database, '"authors"', split_by='"authorid"')
+    assert_same_rows(scan.select("authorid", "authorname"), rows)
+    assert scan.selectExpr("spark_partition_id()").distinct().count() == database.database.max_connections
+
+
+def test_the_keys_of_a_small_batch_go_to_a_large_table(spark, store, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    table = store.table("notes", NOTES)
+    table.append(frame(spark, NOTES.ddl, [("a", 0), ("a", 0), ("z", 0)]))
+    absent = tables.absent_from(table, frame(spark, NOTES.ddl, [("a", 1), ("b", 2)]))
+    assert_same_rows(absent, [("b", 2)])
+    absent.explain()
+    below_the_shuffle = capsys.readouterr().out.rpartition("hashpartitioning")[2]
+    assert "BroadcastHashJoin" in below_the_shuffle and "LeftSemi" in below_the_shuffle
+
+
 def test_connection_settings_come_from_the_environment():
     settings = {"DB_HOST": "db.example", "DB_NAME": "papers", "DB_USER": "someone", "DB_PASSWORD": "made-up"}
     database = Database.from_environment(settings)
@@ -142,3 +163,12 @@ def test_intermediate_tables_are_counted_into_the_shared_folder(spark, n_rows):
     stored, counted = materialize_counted(spark.range(n_rows).distinct())
     assert counted == stored.count() == n_rows
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+
+
+def test_a_scope_drops_its_own_intermediate_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (dropped,) = side_by_side(spark, [lambda: materialize(spark.range(3))])
+        assert dropped.count() == 3
+    assert kept.count() == 3
+    assert not any(Path(uri.removeprefix("file:")).exists() for uri in dropped.inputFiles())
