@@ -19,8 +19,10 @@ SETTINGS = {
     # A zone with an odd offset exposes any result that depends on the session's.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # On tables this small, compiling code takes far longer than running it.
     "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     "spark.sql.codegen.cache.maxEntries": "10000",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }

@@ -4,14 +4,14 @@ import re
 
 import pytest
 
+from gleanery.operators import elements
 from gleanery.plans import all_queries
-from gleanery.sources.parquet import read_table
 
 
 @pytest.fixture
 def plan(spark, awkward_tables, capsys):
-    def explain(query, folder=awkward_tables.folder):
-        all_queries()[query](spark, str(folder)).explain("formatted")
+    def explain(query):
+        all_queries()[query](spark, awkward_tables.folder).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -23,14 +23,18 @@ def steps(plan, name):
 
 
 @pytest.mark.parametrize("query", ["extract_articles", "article_revisions", "selector_drift"])
-def test_many_files_are_parsed_once_and_no_body_is_shuffled(spark, awkward_tables, tmp_path, plan, query):
-    pages = read_table(spark, awkward_tables.folder, "article_pages")
-    pages.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(str(tmp_path / "article_pages.parquet"))
-    explained = plan(query, tmp_path)
+def test_a_large_table_is_parsed_once_and_no_body_is_shuffled(plan, query, monkeypatch):
+    monkeypatch.setattr(elements, "input_bytes", lambda pages: 2**40)
+    explained = plan(query)
     assert len(steps(explained, "ArrowEvalPython")) == 1
     assert steps(explained, "Exchange") and not any("html" in step for step in steps(explained, "Exchange"))
 
 
+def test_a_table_of_one_split_is_parsed_on_all_cores(spark, plan, monkeypatch):
+    monkeypatch.setattr(elements, "input_bytes", lambda pages: elements.SMALLEST_SPLIT_BYTES)
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in plan("extract_articles")
+
+
 @pytest.mark.parametrize("query", ["score_keywords", "keyword_report", "document_keywords"])
 def test_key_phrases_need_one_shuffle_and_no_python(plan, query):
     explained = plan(query)
