@@ -53,8 +53,16 @@ class Selector(NamedTuple):
     first: bool = False
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a character number of thousands of digits. One such page must not stop the job.
+        return text
+
+
 def _parse_attributes(raw: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(raw)}
+    return {name.lower(): _decode("".join(value)) for name, *value in _ATTRIBUTE.findall(raw)}
 
 
 class _Page:
@@ -108,7 +116,7 @@ class _Page:
     def _text(self, element: int) -> str:
         pieces = self.text_after[element : self._end(element)]
         text = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in text else text
+        return "".join(map(_decode, pieces)) if "&" in text else text
 
     def _end(self, element: int) -> int:
         if element not in self.ends:
@@ -162,4 +170,4 @@ def find_elements(html: Column | str, selectors: Mapping[str, Selector], text_on
         return pa.array([tuple(read(page, selector) for selector in wanted) for page in pages], arrow_type)
 
     # Unless it is marked so, Spark repeats the call in every filter that it pushes down.
-    return F.arrow_udf(parse_pages, spark_type).asNondeterministic()(html)
+    return F.arrow_udf(parse_pages, spark_type).asNondeterministic()(F.make_valid_utf8(html))

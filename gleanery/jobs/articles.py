@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gleanery.operators.articles import project_articles, requested_articles
+from gleanery.operators.articles import answered_requests, parse_answers, project_articles
 from gleanery.operators.authors import distinct_authors, link_authors, new_authors, with_unique_ids
-from gleanery.operators.queue import pending_articles, unstored_articles
+from gleanery.operators.queue import next_batch, open_requests
 from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store, absent_from
@@ -48,9 +48,19 @@ def store_articles(records: DataFrame, store: Store) -> DataFrame:
 WRITES = (store_authors, store_links, store_articles)
 
 
-def _load(records: DataFrame, store: Store) -> ArticleLoad:
-    parsed = materialize(records)
-    return ArticleLoad(parsed, *(write(parsed, store) for write in WRITES))
+def read_records(
+    requests: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
+) -> DataFrame:
+    """Parse the requested articles that have an answer and are not stored yet, once for all of ``WRITES``.
+
+    ``batch_size`` counts answered requests, so an article that keeps failing cannot block the head of the queue.
+    """
+    wanted = absent_from(store.table("articles"), answered_requests(requests, pages))
+    return materialize(parse_answers(wanted if batch_size is None else next_batch(wanted, batch_size), pages, site))
+
+
+def _store(records: DataFrame, store: Store) -> ArticleLoad:
+    return ArticleLoad(records, *(write(records, store) for write in WRITES))
 
 
 def load_articles(
@@ -61,10 +71,9 @@ def load_articles(
     An article whose page is gone for good is stored with null fields, so that it is not asked for again. One that
     has met only transient failures stays pending.
     """
-    pending = pending_articles(queue, store.read("articles"))
-    return _load(requested_articles(pending, pages, site, batch_size), store)
+    return _store(read_records(open_requests(queue), pages, store, site, batch_size), store)
 
 
 def backfill_articles(queue: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE) -> ArticleLoad:
     """Load every queued article that is not stored, even where its flag says that it is done."""
-    return _load(requested_articles(unstored_articles(queue, store.read("articles")), pages, site), store)
+    return _store(read_records(queue, pages, store, site), store)

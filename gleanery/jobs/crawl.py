@@ -16,7 +16,7 @@ from gleanery.operators.codes import extract_code_links
 from gleanery.operators.glossary import ENTRY_ORDER, complete_run_entries, first_terms
 from gleanery.operators.keys import first_per_key, new_rows
 from gleanery.operators.ordering import number_rows
-from gleanery.operators.queue import next_batch, pending_articles
+from gleanery.operators.queue import pending_articles
 from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store
 from gleanery.sources.web import fetch_pages
@@ -64,10 +64,18 @@ class Crawler:
         return self._land("search_pages", requests, [*ENTRY_ORDER, "page"])
 
     def articles(self, pending: DataFrame, batch_size: int | None = None) -> DataFrame:
-        """Fetch the queue rows for which the archive has no lasting answer yet, or the first ``batch_size``."""
-        unanswered = new_rows(pending, self.archive.read("article_pages").where(~is_transient()), ["url"])
-        batch = unanswered if batch_size is None else next_batch(unanswered, batch_size)
-        return self._land("article_pages", batch.select("pmid", "url").distinct(), ["pmid", "url"])
+        """Fetch the queue rows for which the archive has no lasting answer yet, or ``batch_size`` of them.
+
+        A batch takes those asked for least often, so articles that keep failing do not crowd out the rest.
+        """
+        history = (
+            self.archive.read("article_pages")
+            .groupBy("url")
+            .agg(F.count("*").alias("n_attempts"), F.bool_or(~is_transient()).alias("answered"))
+        )
+        due = pending.select("pmid", "url").distinct().join(history, "url", "left").where("answered IS NOT TRUE")
+        batch = due if batch_size is None else due.orderBy("n_attempts", "pmid").limit(batch_size)
+        return self._land("article_pages", batch, ["pmid", "url"])
 
     def _highest(self, name: str, column: str) -> int:
         return self.archive.read(name).agg(F.max(column)).first()[0] or 0

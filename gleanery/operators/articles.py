@@ -12,7 +12,6 @@ from gleanery.operators.fetches import apply_fetch_policy, only_fetches
 from gleanery.operators.graph import along_edges, breadth_first
 from gleanery.operators.keys import first_per_key, last_per_key
 from gleanery.operators.ordering import OrderedScan
-from gleanery.operators.queue import next_batch
 from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize, materialize_counted
 from gleanery.sites import DEFAULT_SITE, Site
@@ -46,17 +45,15 @@ def project_articles(records: DataFrame) -> DataFrame:
     return records.select("pmid", *ARTICLE_FIELDS)
 
 
-def requested_articles(
-    requests: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE, batch_size: int | None = None
-) -> DataFrame:
-    """Add to each queue row the record of the first lasting answer for its ``url``; drop rows still without one.
-
-    The fetch is chosen from the narrow columns, so only one page per request is parsed. ``batch_size`` counts
-    answered rows, so that an article that keeps failing cannot block the head of the queue.
-    """
+def answered_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """One queue row per ``pmid`` whose ``url`` has had a lasting answer, with the ``seq`` of the first such answer."""
     answers = pages.where(~is_transient()).groupBy("url").agg(F.expr("min(seq) AS seq"))
-    answered = first_per_key(skew_join(requests, answers, ["url"]), ["pmid"], ["seq"])
-    answered, n_answered = materialize_counted(answered if batch_size is None else next_batch(answered, batch_size))
+    return first_per_key(skew_join(requests, answers, ["url"]), ["pmid"], ["seq"])
+
+
+def parse_answers(answered: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Add its page's record to each row of :func:`answered_requests`. No other page is parsed."""
+    answered, n_answered = materialize_counted(answered)
     chosen = only_fetches(pages.select("seq", "url", "status", "html"), answered, n_answered)
     return answered.join(extract_articles(chosen, site).dropDuplicates(["seq"]), "seq").drop("seq", "url", "status")
 

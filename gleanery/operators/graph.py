@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.keys import union_records
 from gleanery.operators.skew import skew_join
-from gleanery.scratch import materialize, materialize_counted, materialize_measured
+from gleanery.scratch import materialize, materialize_counted, materialize_measured, scratch_path
 
 Step = Callable[[DataFrame], DataFrame]
 """Takes distinct ``node`` rows and gives the ``node`` rows one hop on, each with the ``via`` that led there."""
 
-LEVELS_PER_TABLE = 16
 BATCHES_PER_MERGE = 100
 
 
@@ -29,16 +27,18 @@ def along_edges(edges: DataFrame) -> Step:
 
 def breadth_first(seeds: DataFrame, step: Step) -> DataFrame:
     """Each ``node`` reachable from the distinct ``seeds``: its least ``hops``, and the least ``via`` among those."""
-    frontier = reached = materialize(seeds.selectExpr("node", "0 AS hops"))
-    for hops in count(1):
+    spark = seeds.sparkSession
+    levels = scratch_path(spark, "levels")
+    frontier = reached = materialize(seeds.selectExpr("node", "0 AS hops"), f"{levels}/0")
+    hops, n_unseen = 0, None
+    while n_unseen != 0:
+        hops += 1
         arrivals = step(frontier.select("node")).groupBy("node").agg(F.expr("min(via) AS via"))
-        unseen = arrivals.join(reached, "node", "left_anti")
-        frontier, n_unseen = materialize_counted(unseen.withColumn("hops", F.lit(hops)))
-        reached = union_records(reached, frontier)
-        if not n_unseen:
-            return reached
-        if hops % LEVELS_PER_TABLE == 0:
-            reached = materialize(reached)
+        unseen = arrivals.join(reached, "node", "left_anti").selectExpr("node", f"{hops} AS hops", "via")
+        frontier, n_unseen = materialize_counted(unseen, f"{levels}/{hops}")
+        # All levels are read as one table, so the plan stays the same size however deep the search goes.
+        reached = spark.read.schema(frontier.schema).parquet(levels, recursiveFileLookup=True)
+    return reached
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from gleanery.operators.keys import new_rows
 from gleanery.operators.ordering import number_rows
 
 
-def unstored_articles(queue: DataFrame, articles: DataFrame) -> DataFrame:
-    """The queue rows without a stored article, whatever their flag."""
-    return new_rows(queue, articles, ["pmid"])
+def open_requests(queue: DataFrame) -> DataFrame:
+    """The queue rows whose flag says that they are not done. A null flag says nothing."""
+    return queue.where("ranyn = false")
 
 
 def pending_articles(queue: DataFrame, articles: DataFrame) -> DataFrame:
     """The queue rows still to load. The flag may lag behind, so a stored article counts as done too."""
-    return unstored_articles(queue.where("ranyn = false"), articles)
+    return new_rows(open_requests(queue), articles, ["pmid"])
 
 
 def cut_into_batches(pending: DataFrame, batch_size: int) -> DataFrame:

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import articles as article_jobs
 from gleanery.jobs import discovery, harvest
-from gleanery.operators.articles import requested_articles
 from gleanery.operators.authors import link_authors
 from gleanery.operators.glossary import complete_run_entries
 from gleanery.operators.keys import union_records
-from gleanery.operators.queue import pending_articles
+from gleanery.operators.queue import open_requests
 from gleanery.operators.skew import skew_join
-from gleanery.scratch import materialize
 from gleanery.session import side_by_side
 from gleanery.sources.parquet import read_table, read_tables, scratch_store
 
@@ -92,7 +90,7 @@ def resume_article_load(spark: SparkSession, folder: str) -> DataFrame:
     def drill(stop_after: int) -> DataFrame:
         store = scratch_store(spark).copy_from(folder, *ARTICLE_TABLES)
         given = {name: store.read(name) for name in ARTICLE_TABLES}
-        records = materialize(requested_articles(pending_articles(queue, given["articles"]), pages))
+        records = article_jobs.read_records(open_requests(queue), pages, store)
         for write in article_jobs.WRITES[:stop_after]:
             write(records, store)
         article_jobs.load_articles(queue, pages, store)

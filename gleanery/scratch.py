@@ -57,22 +57,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return a scan of the result."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return a scan of the result. A ``path`` must not exist yet."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = path or scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, path: str | None = None, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and also evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), path)
     return stored, observation.get
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the number of rows."""
-    stored, measured = materialize_measured(rows, n_rows=F.count("*"))
+    stored, measured = materialize_measured(rows, path, n_rows=F.count("*"))
     return stored, measured["n_rows"]

@@ -88,3 +88,10 @@ def test_a_crawl_goes_from_seeds_to_bylines(spark, store):
         who_wrote_what(store).drop("authorid"),
         [("1", "a b", "One", "Ada Li"), ("3", "D&C", "Three", "Ada Li"), ("3", "D&C", "Three", "Bo Ek")],
     )
+
+
+def test_an_article_that_keeps_failing_does_not_hold_up_the_queue(spark, store):
+    crawler = Crawler(store, partial(fetch_pages, transport=transport_for(WEB), pause_s=0))
+    pending = frame(spark, "pmid string, url string", [(pmid, f"{SITE}{pmid}/") for pmid in "45"])
+    for expected in ((1, "4", None), (2, "5", 404)):
+        assert_same_rows(crawler.articles(pending, batch_size=1).select("seq", "pmid", "status"), [expected])

@@ -103,8 +103,7 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert found == [[-(2**62), 2**62], [-1, *range(1000, 1100)], list(range(151)), [500]]
 
 
-def test_breadth_first_search_takes_the_least_of_the_shortest_ways(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LEVELS_PER_TABLE", 3)
+def test_breadth_first_search_takes_the_least_of_the_shortest_ways(spark):
     edges = [(n, n + 1) for n in range(9)] + [(5, 2), (3, 3), (1, 4), (0, 30), (30, 4), (99, 0)]
     hops = distances([0], lambda node: [target for source, target in edges if source == node])
     via = {b: a for a, b in sorted(edges, reverse=True) if a in hops and hops[a] + 1 == hops[b]}

@@ -71,3 +71,10 @@ def test_every_selector_is_applied_to_every_page(spark):
             (1, "item", 0, "23", None, "3", None),
         ],
     )
+
+
+def test_broken_bytes_and_endless_character_numbers_stop_nothing(spark):
+    endless = "&#" + "9" * 5000
+    pages = frame(spark, "body binary", [(b"<p>\xff</p>",), (f"<p>{endless}".encode(),)])
+    found = select_elements(pages.selectExpr("string(body) AS html"), {"p": Selector("p")})
+    assert_same_rows(found.select("text"), [("\N{REPLACEMENT CHARACTER}",), (endless,)])
