@@ -23,11 +23,6 @@ LINKS_PER_SHARD = 50_000
 ITERATIONS_PER_TABLE = 4
 
 
-def distinct_links(publications: DataFrame) -> DataFrame:
-    """Each ``(pmid, authorid)`` once, written out for repeated use."""
-    return materialize(publications.select("pmid", "authorid").distinct())
-
-
 def coauthor_pairs(publications: DataFrame) -> DataFrame:
     """Each two authors with an article in common. An article of k authors adds 1 / (k - 1) to their ``strength``."""
     pairs = member_pairs(publications.selectExpr("pmid AS set", "authorid AS member").distinct())
@@ -53,7 +48,7 @@ def coauthor_components(publications: DataFrame) -> DataFrame:
 
 def collaboration_distance(publications: DataFrame) -> DataFrame:
     """Each author's ``distance`` from the most published one, and the least co-author (``via``) one step nearer."""
-    links = distinct_links(publications).withColumnRenamed("authorid", "node")
+    links = materialize(publications.selectExpr("pmid", "authorid AS node").distinct())
     authors = count_per_key(links, ["node"], "n_articles")
 
     def to_coauthors(frontier: DataFrame) -> DataFrame:

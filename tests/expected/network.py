@@ -8,14 +8,21 @@ from tests.expected.helpers import distances
 
 class Network:
     def __init__(self, links):
-        self.teams, self.articles = defaultdict(set), defaultdict(set)
+        self.teams, self.articles, self.circles = defaultdict(set), defaultdict(set), {}
         for pmid, author in links:
             self.teams[pmid].add(author)
             self.articles[author].add(pmid)
 
     def circle(self, author):
         """The author and all their co-authors."""
-        return set().union(*(self.teams[pmid] for pmid in self.articles[author]))
+        if author not in self.circles:
+            self.circles[author] = set().union(*(self.teams[pmid] for pmid in self.articles[author]))
+        return self.circles[author]
+
+    def strangers(self, author):
+        """The co-authors of the author's co-authors with whom the author has not written."""
+        circle = self.circle(author)
+        return set().union(*map(self.circle, circle)) - circle
 
     def components(self):
         least = {}

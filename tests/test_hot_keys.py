@@ -6,7 +6,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators import fetches, graph, network, sets
+from gleanery.operators import collaborators, fetches, graph, network, sets
 from gleanery.operators.keys import count_per_key
 from gleanery.operators.ordering import SLICE, OrderedScan
 from gleanery.operators.skew import skew_join
@@ -143,3 +143,12 @@ def test_sharding_prolific_authors_and_long_bylines_changes_no_score(spark, awkw
         network.author_influence(links, iterations=2, links_per_shard=2),
         expected_network.author_influence(awkward_tables, iterations=2),
     )
+
+
+def test_the_horizon_widens_until_every_author_has_all_strangers(spark):
+    teams = {"a": [1, 2, 3], "b": [1, 2, 3], "c": [1, 2, 3, 4, 5], "d": [3, 4, 5, 6, 7, 8], "e": [8, 9], "f": [1]}
+    links = [(pmid, author) for pmid, team in teams.items() for author in team]
+    known = expected_network.Network(links)
+    suggested = collaborators.recommend_collaborators(frame(spark, "publications", links), n=9, horizon=4)
+    expected = [(author, stranger) for author in known.articles for stranger in known.strangers(author)]
+    assert_same_rows(suggested.select("authorid", "suggested_id"), expected)
