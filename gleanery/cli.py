@@ -15,7 +15,7 @@ from gleanery.plans import all_queries
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.session import start_session
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.database import Database, DatabaseStore
+from gleanery.sources.database import Database, DatabaseStore, scan_table
 from gleanery.sources.parquet import ParquetStore, read_table
 from gleanery.sources.tables import Store
 from gleanery.streaming import loads
@@ -94,6 +94,12 @@ def run_adopt(spark: SparkSession, args: Namespace) -> None:
     ParquetStore(spark, args.store).copy_from(args.tables, *HARVEST_TABLES)
 
 
+def run_import(spark: SparkSession, args: Namespace) -> None:
+    """Set a stored table to the rows that another program keeps in the database named by DB_URL or DB_HOST."""
+    rows = scan_table(spark, Database.from_environment(), args.source, args.split_by)
+    ParquetStore(spark, args.store).table(args.table).replace(rows)
+
+
 def run_refresh(spark: SparkSession, args: Namespace) -> None:
     """Update the stored articles from their newest pages."""
     pages = read_table(spark, args.pages, "article_pages")
@@ -153,6 +159,7 @@ def build_parser() -> ArgumentParser:
         run_stream: [landing, any_store, _folder_option("--checkpoint", "the stream's progress"), site],
         run_ingest: [landing, pages],
         run_adopt: [tables, parquet_store],
+        run_import: [parquet_store],
         run_refresh: [pages, parquet_store, site],
         run_tidy: [parquet_store],
         run_export: [parquet_store, _folder_option("--lake", "where the export goes")],
@@ -171,6 +178,9 @@ def build_parser() -> ArgumentParser:
     parsers[run_crawl].add_argument("--result-pages", type=int, default=1, metavar="N", help="pages to fetch per term")
     parsers[run_stream].add_argument("table", choices=STREAMS)
     parsers[run_stream].add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; else stop when caught up")
+    parsers[run_import].add_argument("table", choices=HARVEST_TABLES)
+    parsers[run_import].add_argument("--source", required=True, metavar="TABLE", help="its name in the database")
+    parsers[run_import].add_argument("--split-by", metavar="COLUMN", help="an integer column to read in ranges of")
     parsers[run_query].add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     parsers[run_query].add_argument("--out", metavar="FOLDER", help="a new folder for the result; else show some rows")
     return parser

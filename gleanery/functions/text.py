@@ -37,6 +37,7 @@ def split_definition(text: Column | str) -> Column:
 
 
 def remove_periods(text: Column | str) -> Column:
+    """The text without any period, be it inside a code or at the end."""
     return F.replace(text, F.lit("."))
 
 

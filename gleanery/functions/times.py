@@ -19,6 +19,7 @@ def floor_time(time: Column | str, unit: int) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
+    """The date on which ``time`` falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))
 
 

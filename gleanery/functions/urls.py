@@ -42,11 +42,13 @@ def encode_term(term: Column | str, escaping: Escaping = "spaces") -> Column:
 
 
 def search_url(term: Column | str, page: Column, pattern: AddressPattern, escaping: Escaping = "spaces") -> Column:
+    """The address of one page of results for a term."""
     prefix = F.lit(pattern.base + pattern.term_marker)
     return F.concat(prefix, encode_term(term, escaping), F.lit(pattern.page_marker), page.cast("string"))
 
 
 def article_url(pmid: Column | str, pattern: AddressPattern) -> Column:
+    """The address of an article's page. The id is used as it was scraped, padding included."""
     return F.concat(F.lit(pattern.base), pmid, F.lit("/"))
 
 
@@ -75,6 +77,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def without_fragment(url: Column | str) -> Column:
+    """The address up to its first ``#``, which is what a server is asked for."""
     return F.substring_index(url, "#", 1)
 
 

@@ -36,6 +36,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order, n: int, r
 
 
 def count_per_key(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each key with its number of rows, in the column ``name``."""
     return rows.groupBy(*keys).agg(F.expr(f"count(*) AS `{name}`"))
 
 

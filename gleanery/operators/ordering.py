@@ -27,6 +27,7 @@ class OrderedScan:
     order_by: Sequence[str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice, in the column ``SLICE``."""
         return rows.repartitionByRange(*self.keys, *self.order_by).withColumn(SLICE, F.spark_partition_id())
 
     def with_previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from gleanery.sources.parquet import ParquetStore, read_table
 
 
 def read_fetch_tables(spark: SparkSession, folder: str, names: Iterable[str] = FETCH_TABLES) -> dict[str, DataFrame]:
+    """The fetch tables by name."""
     return {name: read_table(spark, folder, name) for name in names}
 
 

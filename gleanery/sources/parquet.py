@@ -103,4 +103,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
     return [read_table(spark, folder, name) for name in names]

@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
+from gleanery.cli import main
 from gleanery.schemas import TableSchema
 from gleanery.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from gleanery.session import side_by_side
@@ -129,6 +130,14 @@ def test_any_database_table_can_be_scanned_in_ranges(spark, database):
     assert scan.selectExpr("spark_partition_id()").distinct().count() == database.database.max_connections
 
 
+def test_a_database_table_can_be_imported_into_a_store(spark, store, monkeypatch):
+    url = Database.from_environment({}).url
+    monkeypatch.setenv("DB_URL", url)
+    frame(spark, "definition string, term string", [("an amount", "dose")]).write.jdbc(url, "old_terms")
+    main(["import", "healthterms", "--source", "old_terms", "--store", store.folder])
+    assert_same_rows(store.read("healthterms"), [("dose", "an amount")])
+
+
 def test_the_keys_of_a_small_batch_go_to_a_large_table(spark, store, monkeypatch, capsys):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     table = store.table("notes", NOTES)
@@ -158,6 +167,13 @@ def test_a_cluster_gets_neither_a_local_folder_nor_a_database_in_memory():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
+def test_a_local_session_without_a_shared_folder_sets_its_own():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    local = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(local) == shared_folder(local) and Path(chosen[-1]).is_dir()
+
+
 @pytest.mark.parametrize("n_rows", [0, 5])
 def test_intermediate_tables_are_counted_into_the_shared_folder(spark, n_rows):
     stored, counted = materialize_counted(spark.range(n_rows).distinct())
