@@ -8,25 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.markup import Selector, find_elements
-from gleanery.sources.folders import input_bytes
-
-# Spark does not cut a scan into pieces smaller than this, although such a piece holds thousands of pages.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-# Compressed pages of this size take about as long to parse as a task takes to start.
-SMALLEST_TASK_BYTES = 2**17
-
-
-def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Deal out the pages of a table too small to give each core a split. Parsing costs far more than moving them."""
-    n_cores = pages.sparkSession.sparkContext.defaultParallelism
-    n_bytes = 0 if pages.isStreaming else input_bytes(pages)
-    if 2 * SMALLEST_TASK_BYTES <= n_bytes < n_cores * SMALLEST_SPLIT_BYTES:
-        return pages.repartition(min(n_cores, n_bytes // SMALLEST_TASK_BYTES))
-    return pages
+from gleanery.operators.skew import on_all_cores
 
 
 def _parse(pages: DataFrame, selectors: Mapping[str, Selector], text_only: bool = False) -> DataFrame:
-    return _on_all_cores(pages).withColumn("html", find_elements("html", selectors, text_only))
+    return on_all_cores(pages).withColumn("html", find_elements("html", selectors, text_only))
 
 
 def with_elements(pages: DataFrame, **selectors: Selector) -> DataFrame:

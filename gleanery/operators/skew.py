@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.sources.folders import input_bytes
+
 MAX_BROADCAST_ROWS = 2_000_000
+# Spark does not cut a scan into pieces smaller than this, although such a piece holds thousands of texts.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+# Compressed texts of this size take about as long to parse as a task takes to start.
+SMALLEST_TASK_BYTES = 2**17
 
 
 def skew_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,4 +39,18 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     The explicit number of partitions stops adaptive execution from merging them by their size in bytes.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``rows`` starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal out the rows of a table too small to give each core a split. Parsing costs far more than moving them."""
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_bytes = 0 if texts.isStreaming else input_bytes(texts)
+    if 2 * SMALLEST_TASK_BYTES <= n_bytes < n_cores * SMALLEST_SPLIT_BYTES:
+        return texts.repartition(min(n_cores, n_bytes // SMALLEST_TASK_BYTES))
+    return texts

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gleanery.operators import elements
+from gleanery.operators import skew
 from gleanery.plans import all_queries
 
 
@@ -24,14 +24,14 @@ def steps(plan, name):
 
 @pytest.mark.parametrize("query", ["extract_articles", "article_revisions", "selector_drift"])
 def test_a_large_table_is_parsed_once_and_no_body_is_shuffled(plan, query, monkeypatch):
-    monkeypatch.setattr(elements, "input_bytes", lambda pages: 2**40)
+    monkeypatch.setattr(skew, "input_bytes", lambda pages: 2**40)
     explained = plan(query)
     assert len(steps(explained, "ArrowEvalPython")) == 1
     assert steps(explained, "Exchange") and not any("html" in step for step in steps(explained, "Exchange"))
 
 
 def test_a_table_of_one_split_is_parsed_on_all_cores(spark, plan, monkeypatch):
-    monkeypatch.setattr(elements, "input_bytes", lambda pages: elements.SMALLEST_SPLIT_BYTES)
+    monkeypatch.setattr(skew, "input_bytes", lambda pages: skew.SMALLEST_SPLIT_BYTES)
     assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in plan("extract_articles")
 
 
