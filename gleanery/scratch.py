@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from gleanery.session import is_single_process
 from gleanery.sources.folders import TemporaryFolder
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: dict[str, TemporaryFolder] = {}
 _scope: ContextVar[TemporaryFolder] = ContextVar("scratch_scope")
 _lock = threading.Lock()
@@ -76,3 +78,17 @@ def materialize_counted(rows: DataFrame, path: str | None = None) -> tuple[DataF
     """Like :func:`materialize`, and also return the number of rows."""
     stored, measured = materialize_measured(rows, path, n_rows=F.count("*"))
     return stored, measured["n_rows"]
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+    """Like :func:`materialize_counted` for a job of many steps, of which nothing but the result stays on disk.
+
+    Each step ends in a table, so Spark is told to drop its shuffle files at once, not at some garbage collection.
+    """
+    path, before = scratch_path(spark, "rows"), spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with scratch_scope(spark):
+            return materialize_counted(compute(), path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
