@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -45,6 +47,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def distinct_within(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each list's different items in ascending order, how often each occurs in its list, and the lists' new counts."""
+    items, bounds = items.copy(), bounds_of(counts)
+    for start, end in pairwise(bounds.tolist()):
+        items[start:end].sort()
+    begins = np.ones(len(items) + 1, bool)
+    begins[1:-1] = items[1:] != items[:-1]
+    begins[bounds] = True
+    firsts = np.flatnonzero(begins)
+    return items[firsts[:-1]], np.diff(firsts), np.diff(np.searchsorted(firsts, bounds))
+
+
 def to_binary(items: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One binary value per list. Spark moves these far faster than arrays, which it copies item by item."""
     offsets = pa.array(bounds_of(counts) * items.itemsize, pa.int32())

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.llm.embedding_duplicates import find_embedding_duplicates
+from gleanery.llm.line_dedup import dedup_lines
 from gleanery.llm.mixing import cyclic_weights, plan_mix
+from gleanery.llm.near_duplicates import find_near_duplicates
 from gleanery.llm.packing import pack_documents
 from gleanery.llm.personal_data import find_personal_data
+from gleanery.llm.quality import judge_quality, learn_references
 from gleanery.llm.token_store import read_token_store, with_checksums, write_token_store
 from gleanery.llm.tokens import tokenizer_file
 from gleanery.llm.url_filter import judge_urls, rule_table
@@ -44,6 +48,29 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that resemble an earlier line, and which of its lines those are."""
+    return dedup_lines(read_corpus(spark, folder).select("doc_id", "text")).selectExpr(
+        "row.doc_id", "text", "bigint(size(removed_lines)) AS n_removed_lines", "removed_lines"
+    )
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, its distances from its language as the corpus shows it, and whether it is kept."""
+    documents = read_corpus(spark, folder).select("doc_id", "lang", "text")
+    return judge_quality(documents, learn_references(documents)).selectExpr("row.doc_id", "* EXCEPT (row)")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one that stays."""
+    return find_near_duplicates(read_corpus(spark, folder)).select("doc_id", "class_id", "class_size", "kept")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near copies, its component, and whether it is the one that stays."""
+    return find_embedding_duplicates(read_corpus(spark, folder, "embeddings"))
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of ``documents`` in sequences of 4,096 tokens, each with a checksum ahead of its ids."""
     pieces = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, run_starts, scramble
+from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, run_starts, scramble, to_binary
 
 WORD = r"[^\x20\x09-\x0D]+"
 """A word is a run of anything but ASCII white space."""
 
 SLICE_BYTES = 2**19
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -23,7 +26,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         cuts = [*run_starts(ends // n_bytes), len(batch)]
-        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+        yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
+
+
+def plain(texts: pa.Array) -> pa.Array:
+    """Texts without nulls in lower case, with spaces in place of ASCII punctuation."""
+    content, sizes = from_binary(pc.utf8_lower(texts), np.uint8)
+    spaced = np.frombuffer(content.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8)
+    return to_binary(spaced, sizes).view(pa.string())
 
 
 def eight_bytes(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -37,7 +47,8 @@ class Words:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray):
         content, sizes = from_binary(texts.fill_null(""), np.uint8)
-        self._bytes = np.insert(content, np.cumsum(sizes), ord("\n"))
+        parts = [content[start:end] for start, end in pairwise(bounds_of(sizes).tolist())]
+        self._bytes = np.frombuffer(b"\n".join([*parts, b" " * 8]), np.uint8)
         self._text_bounds = bounds_of(sizes + 1)
         in_word = (self._bytes != 32) & (self._bytes - np.uint8(9) > 4)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
@@ -61,16 +72,20 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        padded = np.append(self._bytes, np.zeros(8, np.uint8))
-        sums = eight_bytes(padded, self._starts, self._lengths) + self._lengths.view(np.uint64) * GOLDEN
+        sums = eight_bytes(self._bytes, self._starts, self._lengths) + self._lengths.view(np.uint64) * GOLDEN
         long = np.flatnonzero(self._lengths > 8)
         if len(long):
             n_more = (self._lengths[long] - 1) >> 3
             word, skipped = np.repeat(long, n_more), ranges(1, n_more) << 3
-            more = eight_bytes(padded, self._starts[word] + skipped, self._lengths[word] - skipped)
+            more = eight_bytes(self._bytes, self._starts[word] + skipped, self._lengths[word] - skipped)
             sums[long] += np.add.reduceat(scramble(more + skipped.view(np.uint64) * GOLDEN), bounds_of(n_more)[:-1])
         return scramble(sums)
 
+    def stem_hashes(self, n_bytes: int) -> np.ndarray:
+        """A hash of each word's first bytes, at most eight. A word no longer than that gets its own hash."""
+        lengths = np.minimum(self._lengths, n_bytes)
+        return scramble(eight_bytes(self._bytes, self._starts, lengths) + lengths.view(np.uint64) * GOLDEN)
+
     def window_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A hash of each run of ``width`` words within a text, and the number of the word that it begins with."""
         first = ranges(bounds_of(self.per_text)[:-1], np.maximum(self.per_text - width + 1, 0))

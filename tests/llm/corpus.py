@@ -65,3 +65,11 @@ ODD_ROWS = [
     (None, prose(9, 70)),
     (None, None, None, None),
 ]
+
+
+def least_reachable(nodes, links):
+    labels = {node: node for node in nodes}
+    while divided := [(a, b) for a, b in links if labels[a] != labels[b]]:
+        for a, b in divided:
+            labels[a] = labels[b] = min(labels[a], labels[b])
+    return labels

@@ -32,7 +32,8 @@ def check_mix(plan):
     for source, target in plain_targets(sizes).items():
         rows = by_source[source]
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in rows)
-        assert all(abs(row.copies - row.rate) < 1 and row.taken == row.copies * row.size <= 2 * row.size for row in rows)
+        assert all(abs(row.copies - row.rate) < 1 for row in rows)
+        assert all(row.taken == row.copies * row.size <= 2 * row.size for row in rows)
         assert sum(row.rate * row.size for row in rows) == pytest.approx(target, rel=1e-3)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 1e-3 * target
         tilts = [math.log(row.rate) / row.size for row in rows if 1e-100 < row.rate < 2]

@@ -45,7 +45,8 @@ def spans_of(spark, texts):
 
 def test_random_soup_gives_the_spans_of_the_plain_patterns(spark):
     draw = random.Random(1)
-    bits = [*"0123456789" * 2, *"..  --@@+()_aZé😀\n", "25", "256.", "1.2.", "a@b.c", "+1 ", "4111 1111 1111 1111", "0000"]
+    bits = [*"0123456789" * 2, *"..  --@@+()_aZé😀\n", "25", "256.", "1.2.", "a@b.c", "+1 ", "0000"]
+    bits.append("4111 1111 1111 1111")
     texts = ["".join(draw.choices(bits, k=60)) for _ in range(600)]
     found = [[span[:3] for span in spans if span[0] in PLAIN] for spans in spans_of(spark, texts)]
     assert found == list(map(plain_spans, texts))
