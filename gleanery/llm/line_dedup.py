@@ -84,8 +84,7 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words:
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(WORD)
-    # A filter would be pushed below the rewriting of the text, and so do it twice.
-    return cleaned.select(F.inline(F.when(~emptied, F.array(row))))
+    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def _later_matches(texts: DataFrame, ratio: Fraction, min_words: int) -> DataFrame:
