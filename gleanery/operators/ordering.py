@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gleanery.scratch import materialize
+
 SLICE = "_slice"
 
 
@@ -39,19 +41,19 @@ class OrderedScan:
         return self._with_neighbour(sliced, name, F.lead(value), outermost="_last")
 
     def with_running_sum(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the sum of ``value`` over the group's rows up to and including this one."""
-        within = self._window(SLICE)
-        local = sliced.withColumns(
-            {
-                "_sum": F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, 0)),
-                "_last": F.isnull(F.lead(SLICE).over(within)),
-            }
-        )
-        earlier_ends = self._window(F.expr(f"if(_last, -1, {SLICE})")).rowsBetween(Window.unboundedPreceding, -1)
-        carried = local.withColumn("_carried", F.expr("sum(if(_last, _sum, NULL))").over(earlier_ends))
-        whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        total = F.coalesce(F.max("_carried").over(whole_slice), F.lit(0)) + F.col("_sum")
-        return carried.withColumn(name, total).drop("_sum", "_last", "_carried")
+        """Add the sum of ``value`` over the group's rows up to and including this one.
+
+        The rows are written out, which fixes their slices, and are then shuffled once. Each slice is headed by one
+        further row that carries the total of the slices before it.
+        """
+        rows = materialize(sliced.withColumn(name, value))
+        totals = rows.groupBy(*self.keys, SLICE).agg(F.sum(name).alias(name))
+        before = Window.partitionBy(*self.keys, F.isnull(SLICE)).orderBy(SLICE)
+        heads = totals.withColumn(name, F.sum(name).over(before.rowsBetween(Window.unboundedPreceding, -1)))
+        headed = rows.withColumn("_is_row", F.lit(True)).unionByName(heads.dropna(subset=name), True)
+        so_far = Window.partitionBy(*self.keys, SLICE).orderBy("_is_row", *self.order_by)
+        summed = headed.withColumn(name, F.sum(name).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
+        return summed.where("_is_row").drop("_is_row")
 
     def _with_neighbour(self, sliced: DataFrame, name: str, neighbour: Column, outermost: str) -> DataFrame:
         within = self._window(SLICE)
