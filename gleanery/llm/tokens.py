@@ -25,7 +25,7 @@ MAX_REMEMBERED_BYTES = 23
 
 # The last but one byte of each white space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
-_TRIAL_TEXT = "It's  a Trial, isn't it.\n\n\tÉté 12,5.  　 naïve... e.g. x.\r\n end "
+_TRIAL_TEXT = "It's  a Trial, isn't it.\n\n\tÉté 12,5.\u00a0 \u3000 naïve... e.g. x.\r\n end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

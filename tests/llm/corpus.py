@@ -56,7 +56,7 @@ ODD_ROWS = [
     (1, None),
     (2, ""),
     (3, " \t\n\r\n"),
-    (4, "Été à l'île, n’est-ce pas? 😀 中文  x  　 ΟΔΟΣ. é <|endoftext|> it's 12,5.\r\n\n end "),
+    (4, "Été à l'île, n’est-ce pas? 😀 中文  x  \u3000 ΟΔΟΣ. é <|endoftext|> it's 12,5.\r\n\n end "),
     (5, prose(5, 30_000)),
     (6, prose(6, 80)),
     (6, prose(6, 80)),

@@ -48,7 +48,7 @@ def encode_all(encoder, texts):
 def test_remembered_words_give_the_ids_of_whole_texts(name, room, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", room)
     draw, encoder = random.Random(2), Encoder(tokenizer_file(name), 7)
-    bits = [*"abs  \n\n..,,'\t\r1É😀Σİ\0\x1c\x85\xa0́   　", "'ll", "<|endoftext|>", "longer" * 4]
+    bits = [*"abs  \n\n..,,'\t\r1É😀Σİ\0\x1c\x85\xa0\u0301   \u3000", "'ll", "<|endoftext|>", "longer" * 4]
     for _ in range(12):
         texts = ["".join(draw.choices(bits, k=draw.randrange(25))) for _ in range(300)]
         assert encode_all(encoder, texts) == [ids_of(name, text, 7) for text in texts]
