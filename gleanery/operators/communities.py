@@ -12,23 +12,26 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.keys import count_per_key
 from gleanery.operators.skew import skew_join
-from gleanery.scratch import materialize_counted, materialize_measured
+from gleanery.scratch import materialize, materialize_counted
 
 
-def author_communities(publications: DataFrame, max_sweeps: int = 8, settled_share: float = 0.1) -> DataFrame:
+def author_communities(publications: DataFrame) -> DataFrame:
     """Each author's ``community``, named after its least member, and its ``n_members``.
 
-    Sweeps end once fewer than ``settled_share`` of the authors change their group in one.
+    Sweeps go on for as long as they raise the modularity.
     """
     pairs = publications.select("pmid", "authorid").distinct()
     teams = count_per_key(pairs, ["pmid"], "size").where("size > 1")
     links, n_links = materialize_counted(skew_join(pairs, teams, ["pmid"]))
 
     labels = count_per_key(links, ["authorid"], "degree").selectExpr("*", "authorid AS label")
-    for _ in range(max_sweeps):
-        labels, measured = materialize_measured(_sweep(links, labels, n_links), moved=F.expr("avg(int(moved))"))
-        if (measured["moved"] or 0) < settled_share:
+    trial, best = labels, -1.0
+    while n_links:
+        labelled = materialize(_labelled_links(links, trial))
+        modularity = _modularity(labelled, n_links)
+        if modularity <= best:
             break
+        labels, best, trial = labelled.select("authorid", "label").distinct(), modularity, _sweep(labelled, n_links)
 
     everyone = pairs.select("authorid").distinct().join(labels, "authorid", "left")
     members = everyone.selectExpr("authorid", "coalesce(label, authorid) AS label")
@@ -36,12 +39,20 @@ def author_communities(publications: DataFrame, max_sweeps: int = 8, settled_sha
     return skew_join(members, groups, ["label"]).select("authorid", "community", "n_members")
 
 
-def _sweep(links: DataFrame, labels: DataFrame, n_links: int) -> DataFrame:
-    """Each article proposes a group, and each author joins the proposed group that gains the most modularity."""
+def _labelled_links(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add to each link its author's ``degree`` and ``label``, and the ``volume`` of all links with that label."""
     volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-    authors = skew_join(labels.select("authorid", "degree", "label"), volumes, ["label"])
-    labelled = skew_join(links, authors, ["authorid"])
+    return skew_join(links, skew_join(labels, volumes, ["label"]), ["authorid"])
+
+
+def _modularity(labelled: DataFrame, n_links: int) -> float:
+    """Each link carries ties of weight 1 in all. The result is rounded, so that noise cannot pass for progress."""
+    present = count_per_key(labelled, ["pmid", "size", "label", "volume"], "n")
+    return round(present.agg(F.expr(f"sum(n * ((n - 1) / (size - 1) - volume / {n_links}))")).first()[0] / n_links, 9)
+
 
+def _sweep(labelled: DataFrame, n_links: int) -> DataFrame:
+    """Each article proposes a group, and each author joins the proposed group that gains the most modularity."""
     # The proposal is the group with the most of the byline beyond chance. Near ties go to the larger group.
     present = count_per_key(labelled, ["pmid", "size", "label", "volume"], "n")
     surplus = f"rint(10 * (n - size * (volume / {n_links})))"
@@ -54,4 +65,4 @@ def _sweep(links: DataFrame, labels: DataFrame, n_links: int) -> DataFrame:
     )
     gain = f"float(weight - degree * ((volume - if(group = label, degree, 0)) / {n_links}))"
     chosen = ties.groupBy("authorid", "degree", "label").agg(F.expr(f"max(struct({gain}, group)).group AS group"))
-    return chosen.selectExpr("authorid", "degree", "group AS label", "group != label AS moved")
+    return materialize(chosen.selectExpr("authorid", "degree", "group AS label"))
