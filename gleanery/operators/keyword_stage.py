@@ -18,7 +18,8 @@ from gleanery.operators.segments import assemble_documents
 class KeywordExtractor(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Turns a table of texts into one row per text and key phrase. It learns nothing, so it needs no fitting.
 
-    The id column is followed by ``keywords``, ``n_occurrences``, ``score``, ``rank`` and ``first_begin``.
+    The id column is followed by ``keywords``, ``n_occurrences``, ``score``, ``rank`` and ``first_begin``. Of several
+    texts under one id, the longest is taken.
     """
 
     idCol = Param(Params._dummy(), "idCol", "the column that tells the texts apart", TypeConverters.toString)

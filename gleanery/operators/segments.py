@@ -23,8 +23,9 @@ _SENTENCE_END = f"(?<=[.?!])(?={SPACE})"
 
 
 def assemble_documents(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of any table that have text, as documents."""
-    return rows.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(has_content("text"))
+    """The texts of any table as documents, one per id: its longest text, and of equally long ones the greatest."""
+    texts = rows.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(has_content("text"))
+    return texts.groupBy("doc_id").agg(F.expr("max(struct(length(text), text)).text AS text"))
 
 
 def split_sentences(docs: DataFrame) -> DataFrame:
