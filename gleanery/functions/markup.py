@@ -65,6 +65,11 @@ def _parse_attributes(raw: str) -> dict[str, str]:
     return {name.lower(): _decode("".join(value)) for name, *value in _ATTRIBUTE.findall(raw)}
 
 
+def attributes_of(html: str, tag: str) -> list[dict[str, str]]:
+    """The attributes of each element with the lower-case name ``tag``, in page order."""
+    return [_parse_attributes(found[2]) for found in _MARKUP.finditer(html) if (found[1] or "").lower() == tag]
+
+
 class _Page:
     """A body cut into tags and the text between them. An element is known by the index of its start tag."""
 

@@ -17,7 +17,8 @@ from gleanery.operators.glossary import ENTRY_ORDER, complete_run_entries, first
 from gleanery.operators.keys import first_per_key, new_rows
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.queue import pending_articles
-from gleanery.sites import DEFAULT_SITE, Site
+from gleanery.scratch import materialize_counted
+from gleanery.sites import LIVE_SITE, Site
 from gleanery.sources.tables import Store
 from gleanery.sources.web import fetch_pages
 
@@ -30,11 +31,13 @@ class Crawler:
     """Asks ``source`` for pages and appends them to the fetch tables of ``archive``.
 
     Each method returns the rows that it landed. ``seq`` and ``run_id`` continue from those already there.
+    Answers are committed after every ``requests_per_commit`` requests, so a failure repeats at most that many.
     """
 
     archive: Store
     source: PageSource = fetch_pages
-    site: Site = DEFAULT_SITE
+    site: Site = LIVE_SITE
+    requests_per_commit: int = 5000
 
     def glossaries(self, seeds: DataFrame) -> DataFrame:
         """Fetch dictionaries, one run each. ``seeds`` has a ``dictionary`` number from 0, ``page`` and ``url``."""
@@ -82,9 +85,12 @@ class Crawler:
 
     def _land(self, name: str, requests: DataFrame, order_by: Sequence[str]) -> DataFrame:
         table = self.archive.table(name)
-        seq = F.col("number") + self._highest(name, "seq")
-        numbered = number_rows(requests, [], order_by, "number").withColumn("seq", seq)
-        return table.append(self.source(numbered.select(*(c for c in table.schema.columns if c in numbered.columns))))
+        last = self._highest(name, "seq")
+        numbered = number_rows(requests, [], order_by, "number").withColumn("seq", F.col("number") + last)
+        due, n_due = materialize_counted(numbered.select(*(c for c in table.schema.columns if c in numbered.columns)))
+        for first in range(last + 1, last + 1 + max(n_due, 1), self.requests_per_commit):
+            table.append(self.source(due.where(F.col("seq").between(first, first + self.requests_per_commit - 1))))
+        return table.read().where(F.col("seq").between(last + 1, last + n_due))
 
 
 def crawl_and_harvest(

@@ -26,3 +26,4 @@ class Site:
 
 
 DEFAULT_SITE = Site()
+LIVE_SITE = Site(escaping="full")

@@ -1,10 +1,11 @@
-"""Fetches as files of JSON lines, the form in which other crawlers hand them over."""
+"""Fetches in the forms in which other crawlers hand them over: files of JSON lines, and bodies as raw bytes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.functions.charsets import decoded
 from gleanery.schemas import TableSchema
 
 # Spark's default format would cut timestamps to milliseconds.
@@ -29,3 +30,9 @@ def read_json_lines(spark: SparkSession, folder: str, schema: TableSchema) -> Da
     lines = spark.read.text(folder).where("trim(value) != ''").select("value", F.inline(F.array(record)))
     is_bad = " OR ".join(["_unreadable IS NOT NULL", *(f"`{name}` IS NULL" for name in schema.required)])
     return lines.selectExpr(*schema.columns, f"if({is_bad}, value, NULL) AS bad_line")
+
+
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Replace each page's binary ``body`` by its ``html``, the ``charset`` that it was read in and its ``n_bytes``."""
+    measured = pages.withColumns({"n_bytes": F.length("body"), "body": decoded("body")})
+    return measured.selectExpr("* EXCEPT (body)", "body.*")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.functions.charsets import decode_page
 from gleanery.functions.urls import host_of
 from gleanery.operators.skew import spread
 from gleanery.schemas import ANSWER_COLUMNS, TableSchema
@@ -46,9 +47,7 @@ class HttpTransport:
 
             def get(url: str) -> tuple[int, str]:
                 response = session.get(url, timeout=self.timeout_s)
-                if "charset" not in response.headers.get("Content-Type", "").lower():
-                    response.encoding = "utf-8"
-                return response.status_code, response.text
+                return response.status_code, decode_page(response.content, response.headers.get("Content-Type", ""))[1]
 
             yield get
 

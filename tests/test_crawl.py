@@ -5,13 +5,16 @@ from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
 
+import pytest
 import requests
 from requests.adapters import HTTPAdapter
 
+from gleanery.cli import build_parser
+from gleanery.functions.charsets import decode_page
 from gleanery.jobs.crawl import Crawler, crawl_and_harvest
 from gleanery.jobs.harvest import who_wrote_what
-from gleanery.sites import Site
 from gleanery.sources.archive import attach_pages
+from gleanery.sources.landing import decode_pages
 from gleanery.sources.web import HttpTransport, fetch_pages
 from tests.awkward import BOOK, SITE, article, code_list, dictionary, hits
 from tests.expected.helpers import grouped
@@ -64,17 +67,17 @@ def test_requests_carry_the_headers_and_the_timeout(monkeypatch):
     def answer(adapter, request, timeout, **options):
         sent.update(request.headers, timeout=timeout)
         response = requests.Response()
-        response.status_code, response.raw = 203, io.BytesIO("Zoë".encode())
+        response.status_code, response.raw = 203, io.BytesIO("<meta charset=latin1>Zoë".encode("latin-1"))
         return response
 
     monkeypatch.setattr(HTTPAdapter, "send", answer)
     with HttpTransport({"User-Agent": "test"}, timeout_s=2)() as get:
-        assert get(SITE) == (203, "Zoë")
+        assert get(SITE) == (203, "<meta charset=latin1>Zoë")
     assert (sent["User-Agent"], sent["timeout"]) == ("test", 2)
 
 
 def test_a_crawl_goes_from_seeds_to_bylines(spark, store):
-    crawler = Crawler(store, partial(fetch_pages, transport=transport_for(WEB), pause_s=0), Site(escaping="full"))
+    crawler = Crawler(store, partial(fetch_pages, transport=transport_for(WEB), pause_s=0))
     seeds = frame(spark, "dictionary int, page int, url string", [(0, n, url) for n, url in enumerate(list(WEB)[:2])])
     indexes = frame(spark, "url string", [(f"{BOOK}all",)])
     crawl_and_harvest(crawler, seeds, indexes, store, terms_per_run=2, result_pages=[1, 2])
@@ -95,3 +98,50 @@ def test_an_article_that_keeps_failing_does_not_hold_up_the_queue(spark, store):
     pending = frame(spark, "pmid string, url string", [(pmid, f"{SITE}{pmid}/") for pmid in "45"])
     for expected in ((1, "4", None), (2, "5", 404)):
         assert_same_rows(crawler.articles(pending, batch_size=1).select("seq", "pmid", "status"), [expected])
+
+
+def test_a_restarted_crawl_fetches_nothing_that_it_has_committed(spark, store):
+    asked = []
+
+    def source(requests):
+        if len(asked) == 2:
+            asked.append(None)
+            raise ConnectionError("The application stops here.")
+        asked.extend(sorted(row.pmid for row in rows_of(requests)))
+        return fetch_pages(requests, transport_for(WEB), pause_s=0)
+
+    crawler = Crawler(store, source, requests_per_commit=2)
+    pending = frame(spark, "pmid string, url string", [(pmid, f"{SITE}{pmid}/") for pmid in "12356"])
+    with pytest.raises(ConnectionError):
+        crawler.articles(pending)
+    crawler.articles(pending)
+    assert asked == ["1", "2", None, "3", "5", "6"]
+    assert_same_rows(store.read("article_pages").select("seq", "pmid"), enumerate("12356", 1))
+
+
+def test_live_searches_are_fully_escaped_by_default():
+    parsed = (build_parser().parse_args([job, "--pages", "p", "--store", "s"]) for job in ("crawl", "discover"))
+    assert [args.escaping for args in parsed] == ["full", "spaces"]
+
+
+@pytest.mark.parametrize(
+    ("markup", "header", "charset", "sign"),
+    [
+        ("", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
+        ("", "text/html; charset=cp1252", "windows-1252", "¤"),
+        ("<META CharSet='ISO-8859-1'><meta charset=iso-8859-15>", "text/html; charset=utf-8", "iso-8859-1", "¤"),
+        ('<meta name=x><meta content="text/html; charset=ISO-8859-15" http-equiv=content-type>', "", "iso-8859-15", "€"),
+        ("<!-- <meta charset=latin1> --><meta content='charset=latin1'><meta charset=l9>", "", "iso-8859-15", "€"),
+        ("<meta charset=nonsense><meta charset=latin1>", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
+        ("<meta charset=utf-16>", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
+        ("<meta charset=unicode_escape>", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
+    ],
+)
+def test_the_first_declared_character_set_decides(markup, header, charset, sign):
+    assert decode_page(markup.encode() + b"\xa4", header) == (charset, markup + sign)
+
+
+def test_landed_bytes_are_decoded_by_the_same_rule(spark):
+    landed = frame(spark, "seq int, body binary", [(1, "é".encode()), (2, b"<meta charset=l1>\xe9"), (3, None)])
+    expected = [(1, 2, "utf-8", "é"), (2, 18, "iso-8859-1", "<meta charset=l1>é"), (3, None, None, None)]
+    assert_same_rows(decode_pages(landed), expected)
