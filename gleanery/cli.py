@@ -14,7 +14,7 @@ from gleanery.jobs import articles, crawl, harvest, ingest, upkeep
 from gleanery.plans import all_queries
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.session import start_session
-from gleanery.sites import DEFAULT_SITE, Site
+from gleanery.sites import DEFAULT_SITE, LIVE_SITE, Site
 from gleanery.sources.database import Database, DatabaseStore, scan_table
 from gleanery.sources.parquet import ParquetStore, read_table
 from gleanery.sources.tables import Store
@@ -30,7 +30,10 @@ STREAMS = {
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
-    return ParquetStore(spark, args.store) if args.store else DatabaseStore(spark, Database.from_environment())
+    if args.store:
+        return ParquetStore(spark, args.store)
+    logs = ParquetStore(spark, args.logs) if args.logs else None
+    return DatabaseStore(spark, Database.from_environment(), dict(args.named), logs)
 
 
 def _site(args: Namespace) -> Site:
@@ -107,7 +110,7 @@ def run_refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_tidy(spark: SparkSession, args: Namespace) -> None:
-    """Clear out repeated articles and links, flag the finished queue rows, and merge small files."""
+    """Clear out repeated articles and links, flag the finished queue rows, and compact every table."""
     upkeep.tidy(ParquetStore(spark, args.store))
 
 
@@ -131,6 +134,13 @@ def _folder_option(name: str, meaning: str) -> ArgumentParser:
     return option
 
 
+def _site_options(default: Site) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--site", default=default.addresses.base, metavar="URL", help="the literature site")
+    options.add_argument("--escaping", default=default.escaping, choices=("spaces", "full"), help="of search terms")
+    return options
+
+
 def build_parser() -> ArgumentParser:
     pages = _folder_option("--pages", "the fetch tables")
     parquet_store = _folder_option("--store", "the stored tables")
@@ -141,16 +151,18 @@ def build_parser() -> ArgumentParser:
     target = any_store.add_mutually_exclusive_group(required=True)
     target.add_argument("--store", metavar="FOLDER", help="the stored tables")
     target.add_argument("--database", action="store_true", help="store in the database named by DB_URL or DB_HOST")
-    site = ArgumentParser(add_help=False)
-    site.add_argument("--site", default=DEFAULT_SITE.addresses.base, metavar="URL", help="the literature site")
-    site.add_argument("--escaping", default=DEFAULT_SITE.escaping, choices=("spaces", "full"), help="of search terms")
+    any_store.add_argument("--logs", metavar="FOLDER", help="create nothing in the database, and keep the logs here")
+    any_store.add_argument(
+        "--named", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="its name in the database"
+    )
+    site = _site_options(DEFAULT_SITE)
     batch = ArgumentParser(add_help=False)
     batch.add_argument("--batch-size", type=int, metavar="N", help="take only the next N pending articles")
 
     parser = ArgumentParser(prog="gleanery", description=__doc__)
     commands = parser.add_subparsers(required=True)
     options = {
-        run_crawl: [pages, any_store, site, batch],
+        run_crawl: [pages, any_store, _site_options(LIVE_SITE), batch],
         run_discover: [pages, any_store, site],
         run_articles: [pages, any_store, site, batch],
         run_backfill: [pages, any_store, site],

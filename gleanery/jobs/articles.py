@@ -11,11 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from gleanery.operators.articles import answered_requests, parse_answers, project_articles
-from gleanery.operators.authors import distinct_authors, link_authors, new_authors, with_unique_ids
+from gleanery.operators.authors import (
+    distinct_authors,
+    highest_author_id,
+    link_authors,
+    number_authors,
+    with_unique_ids,
+)
 from gleanery.operators.queue import next_batch, open_requests
 from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store, absent_from
+from gleanery.sources.tables import Store, absent_from, rows_near, unstored
 
 
 class ArticleLoad(NamedTuple):
@@ -28,35 +34,49 @@ class ArticleLoad(NamedTuple):
 
 
 def store_authors(records: DataFrame, store: Store) -> DataFrame:
-    """Add the unseen names. Stored names keep their ids."""
+    """Add the unseen names. Stored names keep their ids. A table that generates ids gives the new ones theirs."""
     authors = store.table("authors")
-    return authors.append(new_authors(distinct_authors(records), authors.read(), store.read("publications")))
+    unseen = absent_from(authors, distinct_authors(records))
+    if "authorid" in authors.generated:
+        added = authors.append_unseen(unseen, authors.schema.keys)
+        return authors.read().join(added, "authorname", "left_semi").select(added.columns)
+    numbered = number_authors(unseen, highest_author_id(authors.read(), store.read("publications")))
+    return authors.append_unseen(numbered, authors.schema.keys)
 
 
 def store_links(records: DataFrame, store: Store) -> DataFrame:
-    """Add the missing links. Fails if two names have one id, as when two loads write to a store at once."""
-    links = link_authors(records, with_unique_ids(store.read("authors")))
-    publications = store.table("publications")
-    return publications.append(absent_from(publications, links))
+    """Add the missing links. Fails if one of their ids has two names, as when two loads write to a store at once."""
+    authors, publications = store.read("authors"), store.table("publications")
+    named = rows_near(authors, distinct_authors(records), ["authorname"])
+    links = link_authors(records, with_unique_ids(rows_near(authors, named, ["authorid"])))
+    return publications.append_unseen(absent_from(publications, links), publications.schema.keys)
 
 
 def store_articles(records: DataFrame, store: Store) -> DataFrame:
     """Add the articles, which were chosen because the table lacks them."""
-    return store.table("articles").append(project_articles(records))
+    return store.table("articles").append_unseen(project_articles(records), ["pmid"])
 
 
 WRITES = (store_authors, store_links, store_articles)
 
 
-def read_records(
-    requests: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
+def loadable_requests(
+    requests: DataFrame, pages: DataFrame, articles: DataFrame, batch_size: int | None = None
 ) -> DataFrame:
-    """Parse the requested articles that have an answer and are not stored yet, once for all of ``WRITES``.
+    """The requests that a load takes: those that have an answer and are not among the stored ``articles``.
 
     ``batch_size`` counts answered requests, so an article that keeps failing cannot block the head of the queue.
     """
-    wanted = absent_from(store.table("articles"), answered_requests(requests, pages))
-    return materialize(parse_answers(wanted if batch_size is None else next_batch(wanted, batch_size), pages, site))
+    wanted = unstored(answered_requests(requests, pages), articles, ["pmid"])
+    return wanted if batch_size is None else next_batch(wanted, batch_size)
+
+
+def read_records(
+    requests: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
+) -> DataFrame:
+    """Parse the pages of the :func:`loadable_requests`, once for all of ``WRITES``."""
+    wanted = loadable_requests(requests, pages, store.read("articles"), batch_size)
+    return materialize(parse_answers(wanted, pages, site))
 
 
 def _store(records: DataFrame, store: Store) -> ArticleLoad:

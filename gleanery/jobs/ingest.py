@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.outcomes import is_ok
 from gleanery.functions.text import has_content, is_digits
-from gleanery.operators.keys import count_per_key, new_rows
+from gleanery.operators.bloom import count_copies, may_be_among
+from gleanery.operators.keys import new_rows
+from gleanery.scratch import materialize, materialize_counted
 from gleanery.session import side_by_side
 from gleanery.sources.landing import read_json_lines
 from gleanery.sources.parquet import ParquetStore
+from gleanery.sources.tables import Table, rows_near
 
 
 class Intake(NamedTuple):
@@ -38,14 +41,24 @@ def ingest_landed_files(folder: str, store: ParquetStore) -> Intake:
     """Add the usable records in ``folder`` to ``article_pages`` and all other lines to ``quarantine``, each once."""
     pages, quarantine = store.table("article_pages"), store.table("quarantine")
     judged = judge_records(read_json_lines(store.spark, folder, pages.schema))
-    records = count_per_key(judged, judged.columns, "copies")
+    staged = materialize(judged.selectExpr("*", "coalesce(sha2(bad_line, 256), string(seq)) AS record_key"))
+    records = count_copies(staged, "record_key")
 
-    accepted = new_rows(records.where("verdict = 'accepted'"), pages.read(), pages.schema.keys)
-    rejected = records.where("verdict != 'accepted'").selectExpr(
-        "*", "coalesce(sha2(bad_line, 256), string(seq)) AS record_key"
-    )
+    accepted = _unseen(records, staged, "verdict = 'accepted'", pages)
+    rejected = _unseen(records, staged, "verdict != 'accepted'", quarantine)
     writes = [
         lambda: pages.append(accepted, remarks=["copies", "verdict"]),
-        lambda: quarantine.append(new_rows(rejected, quarantine.read(), quarantine.schema.keys)),
+        lambda: quarantine.append(rejected),
     ]
     return Intake(*side_by_side(store.spark, writes))
+
+
+def _unseen(records: DataFrame, staged: DataFrame, condition: str, table: Table) -> DataFrame:
+    """The records for ``table`` that it lacks. Keys are compared first, so that new bodies need no shuffle."""
+    keys, records = list(table.schema.keys), records.where(condition)
+    offered = staged.where(condition).select(*keys).distinct()
+    known, n_known = materialize_counted(rows_near(table.read(), offered, keys).select(*keys).join(offered, keys))
+    if not n_known:
+        return records
+    suspect = may_be_among(known, n_known, keys)
+    return records.where(~suspect).unionByName(new_rows(records.where(suspect), known, keys))

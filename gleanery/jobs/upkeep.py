@@ -2,36 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.operators.articles import fullest_versions, lake_records, merge_newest
+from gleanery.operators.keys import last_per_key
 from gleanery.operators.queue import flag_stored
+from gleanery.schemas import FETCH_TABLES, HARVEST_TABLES, LOG_TABLES, STREAM_TABLES
 from gleanery.session import side_by_side
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.parquet import ParquetStore, read_tables
+from gleanery.sources.parquet import ParquetStore, ParquetTable, read_tables
+from gleanery.streaming.monitors import current_discovery_lag, current_fetch_health, earliest_sightings
+
+# What is worth keeping of the tables in which later rows supersede earlier ones.
+_CURRENT_ROWS = {
+    "article_keywords": lambda store: last_per_key(store.read("article_keywords"), ["pmid"], ["revision"]),
+    "article_sightings": lambda store: earliest_sightings(store.read("article_sightings")),
+    "discovery_lag": current_discovery_lag,
+    "fetch_health": current_fetch_health,
+}
+
+
+def _rewrite(table: ParquetTable, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
+    """Replace the table by ``rows``, laid out by its key or first column so that lookups can skip most files."""
+    return table.replace(rows.orderBy(*(table.schema.keys or rows.columns[:1])), remarks)
 
 
 def mark_queue_done(articles: DataFrame, store: ParquetStore) -> DataFrame:
     """Flag the queue rows of the stored ``articles`` as done. Returns the queue, with what ``changed``."""
     queue = store.table("article_queue")
-    return queue.replace(flag_stored(queue.read(), articles), remarks=["changed"])
+    return _rewrite(queue, flag_stored(queue.read(), articles), remarks=["changed"])
 
 
 def compact_articles(store: ParquetStore) -> DataFrame:
     """Keep only the fullest version of each article and one copy of each link. Returns the articles."""
     articles, links = store.table("articles"), store.table("publications")
     rewrites = [
-        lambda: articles.replace(fullest_versions(articles.read())),
-        lambda: links.replace(links.read().distinct()),
+        lambda: _rewrite(articles, fullest_versions(articles.read())),
+        lambda: _rewrite(links, links.read().distinct()),
     ]
     return side_by_side(store.spark, rewrites)[0]
 
 
 def tidy(store: ParquetStore) -> None:
-    """Compact the articles and flag the queue. The other tables are rewritten too, to merge their many small files."""
-    mark_queue_done(compact_articles(store), store)
-    for table in map(store.table, ("healthterms", "condition_codes", "authors", "failed_runs")):
-        table.replace(table.read())
+    """Compact the articles, flag the queue, and merge the folders of every other table, dropping superseded rows.
+
+    A table has one writer at a time, so stop the store's streams first.
+    """
+    if store.table("articles").current_folders():
+        mark_queue_done(compact_articles(store), store)
+    for name in (*FETCH_TABLES, *HARVEST_TABLES, *LOG_TABLES, *STREAM_TABLES):
+        table = store.table(name)
+        if len(table.current_folders()) > 1:
+            _rewrite(table, _CURRENT_ROWS[name](store) if name in _CURRENT_ROWS else table.read())
 
 
 def refresh_articles(pages: DataFrame, store: ParquetStore, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.outcomes import is_ok, is_transient
 from gleanery.functions.text import default_if_missing, has_content, join_paragraphs, strip_text
 from gleanery.operators.elements import with_texts
-from gleanery.operators.fetches import apply_fetch_policy, only_fetches
+from gleanery.operators.fetches import apply_fetch_policy, likely_fetches
 from gleanery.operators.graph import along_edges, breadth_first
 from gleanery.operators.keys import first_per_key, last_per_key
 from gleanery.operators.ordering import OrderedScan
@@ -52,9 +52,9 @@ def answered_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def parse_answers(answered: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Add its page's record to each row of :func:`answered_requests`. No other page is parsed."""
+    """Add its page's record to each row of :func:`answered_requests`. Hardly any other page is parsed."""
     answered, n_answered = materialize_counted(answered)
-    chosen = only_fetches(pages.select("seq", "url", "status", "html"), answered, n_answered)
+    chosen = likely_fetches(pages.where(~is_transient()).select("seq", "url", "status", "html"), answered, n_answered)
     return answered.join(extract_articles(chosen, site).dropDuplicates(["seq"]), "seq").drop("seq", "url", "status")
 
 

@@ -28,16 +28,26 @@ def distinct_authors(records: DataFrame) -> DataFrame:
 
 
 def new_authors(names: DataFrame, authors: DataFrame, publications: DataFrame) -> DataFrame:
-    """Give each of the distinct ``names`` that ``authors`` lacks an id above all ids in use.
+    """Give each of the distinct ``names`` that ``authors`` lacks an id above all ids in use."""
+    return number_authors(names.join(authors, "authorname", "left_anti"), highest_author_id(authors, publications))
 
-    Ids that only ``publications`` holds count as used, or a new author would inherit a stranger's articles.
+
+def highest_author_id(authors: DataFrame, publications: DataFrame) -> int:
+    """Ids that only ``publications`` holds count too, or a new author would inherit a stranger's articles.
+
+    Only higher ones are asked for there, so the files' statistics spare reading nearly all of the links.
     """
-    in_use = authors.select("authorid").union(publications.select("authorid"))
-    highest = in_use.agg(F.expr("coalesce(max(authorid), 0)")).scalar()
-    unseen = names.join(authors, "authorname", "left_anti")
+    highest = 0
+    for table in (authors, publications):
+        highest = table.where(F.col("authorid") > highest).agg(F.max("authorid")).first()[0] or highest
+    return highest
+
+
+def number_authors(unseen: DataFrame, highest: int) -> DataFrame:
+    """Give each distinct ``authorname`` an ``authorid`` above ``highest``."""
     in_series = unseen.selectExpr("authorname", f"pmod(xxhash64(authorname), {ID_SERIES}) AS series")
     offset = F.expr(f"(row_number() OVER (PARTITION BY series ORDER BY authorname) - 1) * {ID_SERIES}L + series + 1")
-    authorid = F.coalesce(F.try_add(highest, "offset"), F.raise_error("No author ids are left."))
+    authorid = F.coalesce(F.try_add(F.lit(highest), "offset"), F.raise_error("No author ids are left."))
     return in_series.withColumn("offset", offset).select(authorid.alias("authorid"), "authorname")
 
 

@@ -14,6 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.keys import count_per_key
+from gleanery.scratch import materialize_counted
+
 KEYS_PER_WORD = 4
 BITS_PER_KEY = 5
 MAX_WORDS = 2**21
@@ -54,3 +57,16 @@ def may_be_among(wanted: DataFrame, n_wanted: int, keys: Sequence[str]) -> Colum
     """A condition that holds for every row whose ``keys`` occur in ``wanted``, with equal types, and for few others."""
     bloom, digest = BloomFilter.sized_for(n_wanted), F.xxhash64(*keys)
     return bloom.holds(bloom.build(wanted, digest).scalar(), digest)
+
+
+def count_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of the rows under each ``key``, which are all alike, with their number as ``copies``.
+
+    For wide rows that are cheap to read again: only the keys are shuffled, and the rows that have copies.
+    """
+    copied, n_copied = materialize_counted(count_per_key(rows, [key], "copies").where("copies > 1"))
+    if not n_copied:
+        return rows.selectExpr("*", "1L AS copies")
+    suspect, others = may_be_among(copied, n_copied, [key]), F.struct(*rows.drop(key).columns)
+    merged = rows.where(suspect).groupBy(key).agg(F.first(others).alias("row"), F.count("*").alias("copies"))
+    return rows.where(~suspect).selectExpr("*", "1L AS copies").unionByName(merged.select(key, "row.*", "copies"))

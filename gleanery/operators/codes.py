@@ -16,14 +16,15 @@ from gleanery.functions.outcomes import is_failed
 from gleanery.functions.text import remove_periods, strip_text
 from gleanery.functions.urls import resolve_link, without_fragment
 from gleanery.operators.elements import with_elements
-from gleanery.operators.fetches import apply_fetch_policy, only_fetches
+from gleanery.operators.fetches import apply_fetch_policy, likely_fetches
 from gleanery.operators.graph import along_edges, ancestor_paths, breadth_first
-from gleanery.operators.keys import count_per_key, first_per_key
+from gleanery.operators.keys import count_per_key, first_per_key, new_rows, union_records
 from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize, materialize_counted
 from gleanery.sites import DEFAULT_SITE, Site
 
 LISTING_ORDER = ("run_id", "root_pos", "child_pos")
+_ENTRY = ("code", "url", "description")
 
 
 class CodeListing(NamedTuple):
@@ -54,16 +55,25 @@ def _index_fetches(pages: DataFrame) -> DataFrame:
     return first_per_key(pages.select("run_id", "seq", "url", "status"), ["run_id"], ["seq"])
 
 
-def list_codes(pages: DataFrame, site: Site = DEFAULT_SITE) -> CodeListing:
-    """Each index entry followed by the entries on its page, in ``LISTING_ORDER``. Deeper pages are not parsed.
+def _two_levels(pages: DataFrame, site: Site) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each run's index fetch, its entries with the ``target`` fetch that each leads to, and the entries on those.
 
-    Descriptions on the second level lose their periods. A run is complete if its index and every page that the
-    index links to have arrived.
+    The last may hold entries of other pages too. Their descriptions lose their periods. Deeper pages are not parsed.
     """
     indexes, n_runs = materialize_counted(_index_fetches(pages))
-    on_index = extract_code_links(only_fetches(pages, indexes, n_runs), site).drop("seq", "page_url")
-    roots, n_roots = materialize_counted(skew_join(on_index, _first_fetches(pages), ["run_id", "url"], "left"))
+    on_index = extract_code_links(likely_fetches(pages, indexes, n_runs), site).join(indexes, "seq", "left_semi")
+    leading = skew_join(on_index.drop("seq", "page_url"), _first_fetches(pages), ["run_id", "url"], "left")
+    roots, n_roots = materialize_counted(leading)
+    below = extract_code_links(likely_fetches(pages, roots.selectExpr("target AS seq"), n_roots), site)
+    return indexes, roots, below.withColumn("description", remove_periods("description"))
+
+
+def list_codes(pages: DataFrame, site: Site = DEFAULT_SITE) -> CodeListing:
+    """What a load takes from the top two levels of the complete runs, in ``LISTING_ORDER``.
 
+    A run is complete if its index and every page that the index links to have arrived.
+    """
+    indexes, roots, below = _two_levels(pages, site)
     needed = indexes.selectExpr("run_id", "-1 AS pos", "url", "seq AS target", "status").unionByName(
         roots.where("url IS NOT NULL").select("run_id", "pos", "url", "target", "status")
     )
@@ -73,16 +83,33 @@ def list_codes(pages: DataFrame, site: Site = DEFAULT_SITE) -> CodeListing:
 
     # A page that several index entries link to is listed under the first; a later place could never win a key.
     linked = roots.where("target IS NOT NULL").groupBy(F.expr("target AS seq")).agg(F.expr("min(pos) AS root_pos"))
-    children = extract_code_links(only_fetches(pages, linked, n_roots), site).join(linked, "seq")
-    children = children.withColumn("description", remove_periods("description"))
-
-    entry = ("code", "url", "description")
-    listing = roots.selectExpr("run_id", "pos AS root_pos", "-1 AS child_pos", *entry).unionByName(
-        children.selectExpr("run_id", "root_pos", "pos AS child_pos", *entry)
+    listing = roots.selectExpr("run_id", "pos AS root_pos", "-1 AS child_pos", *_ENTRY).unionByName(
+        below.join(linked, "seq").selectExpr("run_id", "root_pos", "pos AS child_pos", *_ENTRY)
     )
     return CodeListing(skew_join(listing, failed, ["run_id"], "left_anti"), failed)
 
 
+def code_hierarchy(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """The top two levels of every run: in ``LISTING_ORDER``, each index entry is followed by the entries on its page.
+
+    ``book`` is the address of the index. ``page`` says whether an index entry's page has ``arrived``, has ``failed``
+    with ``page_status`` or is ``missing``. An index that gives no entry has a row of depth 0 that says the same of it.
+    """
+    indexes, roots, below = _two_levels(pages, site)
+    outcome = F.when(F.isnull("target"), "missing").when(is_failed(), "failed").otherwise("arrived")
+    fate = {"page": F.when(F.isnotnull("url"), outcome), "page_status": F.col("status"), "child_pos": F.lit(-1)}
+    barren = new_rows(indexes, roots, ["run_id"]).selectExpr("*", "seq AS target", "-1 AS root_pos", "0 AS depth")
+    roots = roots.distinct().withColumnRenamed("pos", "root_pos")
+    parents = roots.selectExpr("target AS seq", "root_pos", "code AS parent_code")
+    listing = union_records(
+        barren.withColumns(fate),
+        roots.withColumns({**fate, "depth": F.lit(1)}),
+        skew_join(below.distinct(), parents, ["seq"]).selectExpr("*", "pos AS child_pos", "2 AS depth"),
+    )
+    in_books = skew_join(listing, indexes.selectExpr("run_id", "url AS book"), ["run_id"])
+    return in_books.select("book", *LISTING_ORDER, "depth", "parent_code", *_ENTRY, "page", "page_status")
+
+
 def code_tree(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """``depth`` and ``parent_code`` of every code that can be reached from a run's index, at any depth.
 

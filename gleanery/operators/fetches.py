@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.outcomes import is_failed, is_ok
 from gleanery.functions.times import SECOND, floor_time, format_log_time
+from gleanery.operators.bloom import may_be_among
 from gleanery.operators.keys import first_per_key, union_records
-from gleanery.operators.skew import MAX_BROADCAST_ROWS
 
 
 def apply_fetch_policy(pages: DataFrame, on_error: Literal["fail", "skip", "keep"]) -> DataFrame:
@@ -30,15 +30,12 @@ def apply_fetch_policy(pages: DataFrame, on_error: Literal["fail", "skip", "keep
     raise ValueError(f"Unknown policy {on_error!r}.")
 
 
-def only_fetches(pages: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
-    """The pages whose ``seq`` is among the at most ``n_wanted`` rows of ``wanted``.
+def likely_fetches(pages: DataFrame, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """The pages whose ``seq`` is among the at most ``n_wanted`` rows of ``wanted``, with their copies and a few others.
 
-    If those are few enough they go to the pages, and no body is shuffled. Otherwise copies are dropped on the way
-    to the shuffle, so that they cannot pile up in one task.
+    This is a filter on the scan, so no body is shuffled. Parse the pages, then join the narrow records exactly.
     """
-    if n_wanted <= MAX_BROADCAST_ROWS:
-        return pages.join(F.broadcast(wanted.select("seq")), "seq", "left_semi")
-    return pages.dropDuplicates(["seq"]).join(wanted, "seq", "left_semi")
+    return pages.where(may_be_among(wanted, n_wanted, ["seq"]))
 
 
 def all_fetches(tables: Mapping[str, DataFrame], *columns: Column | str) -> DataFrame:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.jobs.crawl import Crawler
+from gleanery.jobs.articles import loadable_requests
 from gleanery.operators import authors, codes, fetches, keys, keywords, queue
 from gleanery.operators.articles import extract_articles
 from gleanery.plans.inputs import read_abstracts, read_fetch_tables, read_stop_words
 from gleanery.schemas import FETCH_TABLES
 from gleanery.sources import tables
-from gleanery.sources.archive import attach_pages
-from gleanery.sources.parquet import read_table, read_tables, scratch_store
+from gleanery.sources.parquet import read_table, read_tables
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,8 +28,9 @@ def pending_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_batch(spark: SparkSession, folder: str, batch_size: int = 100) -> DataFrame:
-    """The pending articles that a load limited to one batch takes next."""
-    return queue.next_batch(pending_articles(spark, folder), batch_size)
+    """The pending articles that a load limited to one batch takes next. They all have a lasting answer."""
+    queued, pages, stored = read_tables(spark, folder, "article_queue", "article_pages", "articles")
+    return loadable_requests(queue.open_requests(queued), pages, stored, batch_size).select(queued.columns)
 
 
 def apply_fetch_policy(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,9 +86,5 @@ def keyword_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    """Crawl each code book's top two levels again, from its latest stored pages, and list the entries met."""
-    stored = read_table(spark, folder, "code_pages")
-    indexes = keys.first_per_key(stored.select("run_id", "seq", "url"), ["run_id"], ["seq"])
-    crawler = Crawler(scratch_store(spark), partial(attach_pages, archive=stored))
-    entries = codes.extract_code_links(crawler.code_books(indexes, depth=2))
-    return entries.select("run_id", "page_url", "pos", "code", "url", "description")
+    """The top two levels of every crawl of a code book, each entry with its parent, and every page that let it down."""
+    return codes.code_hierarchy(read_table(spark, folder, "code_pages"))

@@ -7,7 +7,10 @@ SCAN_WHERE = "SELECT * FROM article_queue WHERE ranyn = false"
 
 PENDING_ARTICLES = f"{SCAN_WHERE} AND pmid NOT IN (SELECT pmid FROM articles)"
 
-NEXT_BATCH = f"{PENDING_ARTICLES} ORDER BY pmid LIMIT 100"
+NEXT_BATCH = f"""
+{PENDING_ARTICLES} AND url IN (SELECT url FROM article_pages WHERE status NOT IN (408, 429) AND status < 500)
+ORDER BY pmid LIMIT 100
+"""
 
 APPLY_FETCH_POLICY = """
 SELECT DISTINCT seq, url, status, status IS NOT DISTINCT FROM 200 AND html IS NOT NULL AS is_parsed FROM article_pages

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.jobs import ingest, upkeep
+from gleanery.jobs import discovery, harvest, ingest, upkeep
 from gleanery.operators import audits
+from gleanery.operators.keys import union_records
 from gleanery.operators.queue import cut_into_batches, pending_articles
-from gleanery.scratch import scratch_path
+from gleanery.operators.skew import skew_join
+from gleanery.schemas import HARVEST_TABLES
+from gleanery.scratch import materialize, scratch_path
 from gleanery.sources import tables
 from gleanery.sources.archive import attach_pages
-from gleanery.sources.database import Database, DatabaseStore
 from gleanery.sources.landing import write_json_lines
 from gleanery.sources.parquet import read_table, read_tables, scratch_store
+from gleanery.sources.trial import trial_store, trial_table
 
 
 def pending_article_batches(spark: SparkSession, folder: str, batch_size: int = 100) -> DataFrame:
@@ -45,12 +47,41 @@ def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Load the queue into a new database table in two overlapping batches, and scan it whole and by its flag."""
     queue = read_table(spark, folder, "article_queue")
-    store = DatabaseStore(spark, Database.from_environment(), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
-    table = store.table("article_queue")
-    for batch in (queue.where("ranyn"), queue):
-        tables.insert_if_absent(batch, table)
-    pending = tables.scan_where(table.read(), "ranyn", False)
-    return table.read().selectExpr("'all' AS scan", "*").unionByName(pending.selectExpr("'pending' AS scan", "*"))
+    with trial_table(spark, "article_queue") as table:
+        for batch in (queue.where("ranyn"), queue):
+            tables.insert_if_absent(batch, table)
+        pending = tables.scan_where(table.read(), "ranyn", False).selectExpr("'pending' AS scan", "*")
+        return materialize(table.read().selectExpr("'all' AS scan", "*").unionByName(pending))
+
+
+def append_hits_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a keyless database queue holds each row after all search hits have been appended to it twice."""
+    with trial_store(spark, {"article_queue": read_table(spark, folder, "article_queue")}) as store:
+        queue = store.table("article_queue")
+        for _ in range(2):
+            discovery.append_search_hits(read_table(spark, folder, "search_pages"), queue)
+        counts = F.expr("count(*) AS n_rows"), F.expr("count_if(NOT ranyn) AS n_pending")
+        return materialize(queue.read().groupBy("pmid", "url", "term").agg(*counts))
+
+
+def harvest_into_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the whole harvest adds to database tables which another program laid out, as read back from them.
+
+    ``item`` is a row's first text and ``fields`` are its other ones. Authors and links show the id and the name.
+    """
+    given = {name: read_table(spark, folder, name) for name in HARVEST_TABLES}
+    with trial_store(spark, given) as store:
+        harvest.harvest(folder, store)
+        added = {name: store.read(name).exceptAll(rows) for name, rows in given.items()}
+        added["publications"] = skew_join(added["publications"], store.read("authors"), ["authorid"])
+
+        def described(name: str) -> DataFrame:
+            texts = [column for column, kind in added[name].dtypes if kind == "string" and column != "authorname"]
+            item, fields = F.col(texts[0]) if texts else F.lit(""), F.array(*texts[1:]).cast("array<string>")
+            return added[name].withColumns({"table_name": F.lit(name), "item": item, "fields": fields})
+
+        rows = union_records(*map(described, added)).fillna({"authorname": ""})
+        return materialize(rows.select("table_name", "item", "authorname", "authorid", "fields", "ranyn"))
 
 
 def insert_if_absent(

@@ -140,6 +140,12 @@ STREAM_TABLES = {
             "n_throttled": "bigint",
         }
     ),
+    # The hour is in seconds since 1970, since files keep no statistics of timestamps as Spark writes them by default.
+    "seen_fetches": TableSchema(
+        {"hour": "bigint", "source": "string", "seq": "bigint", "status": "int"},
+        keys=("hour", "source", "seq"),
+        required=("hour", "source", "seq"),
+    ),
     "article_sightings": TableSchema({"pmid": "string", "found_at": "timestamp", "loaded_at": "timestamp"}),
     "discovery_lag": TableSchema({"pmid": "string", "found_at": "timestamp", "loaded_at": "timestamp"}),
 }

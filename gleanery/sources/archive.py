@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.fetches import only_fetches
+from gleanery.operators.bloom import count_copies
+from gleanery.operators.fetches import likely_fetches
 from gleanery.operators.keys import union_records
 from gleanery.operators.skew import skew_join
 from gleanery.schemas import ANSWER_COLUMNS
@@ -20,9 +21,10 @@ def attach_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """
     latest = archive.groupBy("url").agg(F.expr("max_by(seq, struct(fetched_at, seq)) AS stored_seq"))
     matched, n_matched = materialize_counted(skew_join(requests, latest, ["url"], "left"))
-    chosen = only_fetches(archive.select("seq", *ANSWER_COLUMNS), matched.selectExpr("stored_seq AS seq"), n_matched)
+    chosen = likely_fetches(archive.select("seq", *ANSWER_COLUMNS), matched.selectExpr("stored_seq AS seq"), n_matched)
 
-    served = matched.join(chosen.dropDuplicates(["seq"]).withColumnRenamed("seq", "stored_seq"), "stored_seq")
+    answers = count_copies(chosen, "seq").drop("copies").withColumnRenamed("seq", "stored_seq")
+    served = matched.join(answers, "stored_seq")
     missed = matched.where("stored_seq IS NULL").withColumn("status", F.lit(404))
     answered = union_records(served, missed).selectExpr("*", "stored_seq IS NOT NULL AS found")
     return answered.drop("stored_seq") if "seq" in requests.columns else answered.withColumnRenamed("stored_seq", "seq")

@@ -29,6 +29,8 @@ _WRITES = "[0-9]*.{append,snapshot}"
 class ParquetTable:
     """One table of a :class:`ParquetStore`."""
 
+    generated = frozenset()
+
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -51,6 +53,9 @@ class ParquetTable:
         """Add ``rows`` and return them as stored. See :meth:`replace` for ``remarks``."""
         return self._write(self.schema.conform(rows, also=remarks), "append")
 
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self.append(rows)
+
     def replace(self, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 

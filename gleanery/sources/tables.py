@@ -9,9 +9,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.operators.bloom import may_be_among
 from gleanery.operators.keys import first_per_key, new_rows
 from gleanery.schemas import TableSchema
-from gleanery.scratch import materialize
+from gleanery.scratch import materialize, materialize_measured
 from gleanery.sources.folders import input_bytes
 
 LARGE_TABLE_BYTES = 2**30
@@ -21,12 +22,17 @@ class Table(Protocol):
     """A table that can be scanned and added to."""
 
     schema: TableSchema
+    generated: frozenset[str]
+    """The columns whose values the table makes up by itself."""
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add all ``rows`` by column name, creating the table if need be, and return them as stored."""
+        """Add all ``rows`` by column name, repeats too, creating the table if need be, and return them as stored."""
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like :meth:`append` for rows whose ``keys`` should be new. A table that can tell refuses any others."""
 
 
 class Store(ABC):
@@ -47,17 +53,35 @@ def scan_where(scan: DataFrame, column: str, value: object) -> DataFrame:
     return scan.where(F.col(column) == F.lit(value))
 
 
-def absent_from(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Those of ``rows``, which hold each key once, whose key the table lacks.
+def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``stored`` whose ``keys`` occur in ``batch``, among others. Join with this instead of ``stored``.
 
-    Against a large table the rows are written out first. Spark then knows their size, and if they are few it sends
-    their keys to the table's scan instead of shuffling every key that the table holds.
+    Of a large table few others are left, so a small batch shuffles next to nothing of it. Files that lie outside the
+    batch's range of the first key are not even read, which pays once the table is laid out by that key.
     """
-    keys, stored = list(keys or table.schema.keys), table.read()
-    if input_bytes(stored) > LARGE_TABLE_BYTES:
-        rows = materialize(rows)
-        stored = stored.select(*keys).distinct().join(rows, keys, "left_semi")
-    return new_rows(rows, stored, keys)
+    if not _is_large(stored):
+        return stored
+    measures = {"n": F.count("*"), "least": F.min(keys[0]), "greatest": F.max(keys[0])}
+    wanted, measured = materialize_measured(batch.select(*keys).distinct(), **measures)
+    in_range = F.col(keys[0]).between(F.lit(measured["least"]), F.lit(measured["greatest"]))
+    return stored.where(in_range & may_be_among(wanted, measured["n"], keys))
+
+
+def _is_large(stored: DataFrame) -> bool:
+    return input_bytes(stored) > LARGE_TABLE_BYTES
+
+
+def unstored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows``, which hold each key once, whose ``keys`` are not in ``stored``."""
+    rows = materialize(rows) if _is_large(stored) else rows
+    return new_rows(rows, rows_near(stored, rows, keys), keys)
+
+
+def absent_from(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Those of ``rows``, which hold each key once, whose key the table lacks."""
+    keys = list(keys or table.schema.keys)
+    typed = rows.withColumns({key: F.col(key).cast(table.schema.columns[key]) for key in keys})
+    return unstored(typed, table.read(), keys)
 
 
 def insert_if_absent(
@@ -79,6 +103,6 @@ def insert_if_absent(
 
     nullable = [key for key in keys if key not in table.schema.required]
     if not nullable:
-        return table.append(unseen(rows))
+        return table.append_unseen(unseen(rows), keys)
     has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in nullable))
-    return table.append(unseen(rows.where(~has_null)).unionByName(rows.where(has_null)))
+    return table.append_unseen(unseen(rows.where(~has_null)).unionByName(rows.where(has_null)), keys)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.jobs.articles import load_articles
 from gleanery.jobs.discovery import load_codes, load_glossary, queue_search_hits
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store
+from gleanery.sources.tables import Store, rows_near
 from gleanery.streaming.files import for_each_batch
 
 
@@ -43,6 +43,6 @@ def stream_articles(
     """Load pending articles as their pages land. The queue is read anew each time, so it may grow meanwhile."""
 
     def load(batch: DataFrame) -> None:
-        load_articles(store.read("article_queue"), batch, store, site)
+        load_articles(rows_near(store.read("article_queue"), batch, ["url"]), batch, store, site)
 
     return for_each_batch(pages, load, checkpoint, every)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.functions.times import HOUR, floor_time
-from gleanery.operators.fetches import all_fetches, apply_fetch_policy
+from gleanery.operators.fetches import apply_fetch_policy
 from gleanery.operators.keys import union_records
 from gleanery.operators.search import extract_search_hits
 from gleanery.operators.skew import skew_join
+from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store
+from gleanery.sources.tables import Store, absent_from, rows_near
 from gleanery.streaming.files import for_each_batch
 
 _OUTCOMES = {
@@ -34,12 +35,21 @@ def stream_fetch_health(
 ) -> StreamingQuery:
     """Count the outcomes of each named stream's requests by hour.
 
-    Spark's state holds one small entry per request, to recognise copies. Keep it in RocksDB for a large crawl.
+    Copies are recognised by the table ``seen_fetches``, so the stream itself keeps no state. A micro-batch counts its
+    own hours afresh from that table, which is written in the order of hours.
     """
-    fetches = all_fetches(streams, floor_time("fetched_at", HOUR).alias("hour"), "status")
+    hour = F.unix_seconds(floor_time("fetched_at", HOUR)).alias("hour")
+    named = (pages.select(hour, F.lit(name).alias("source"), "seq", "status") for name, pages in streams.items())
+    return for_each_batch(union_records(*named), lambda batch: _count_outcomes(batch, store), checkpoint, every)
+
+
+def _count_outcomes(batch: DataFrame, store: Store) -> None:
+    seen, fetches, slot = store.table("seen_fetches"), materialize(batch.distinct()), ["hour", "source"]
+    seen.append(absent_from(seen, fetches).sortWithinPartitions(*seen.schema.keys))
+    touched = skew_join(rows_near(seen.read(), fetches, slot), fetches.select(*slot).distinct(), slot, "left_semi")
     counts = (F.expr(f"count_if({outcome}) AS {name}") for name, outcome in _OUTCOMES.items())
-    hours = fetches.groupBy("source", "hour").agg(*counts)
-    return for_each_batch(hours, store.table("fetch_health").append, checkpoint, every)
+    hours = touched.groupBy("source", F.timestamp_seconds("hour").alias("hour")).agg(*counts)
+    store.table("fetch_health").append(hours)
 
 
 def current_fetch_health(store: Store) -> DataFrame:
@@ -66,10 +76,16 @@ def stream_discovery_lag(
     return for_each_batch(union_records(found, loaded), lambda batch: _match(batch, store), checkpoint, every)
 
 
+def earliest_sightings(events: DataFrame) -> DataFrame:
+    """Each article's first hit and each different arrival of its page, which is all that matching needs."""
+    return events.groupBy("pmid", "loaded_at").agg(F.expr("min(found_at) AS found_at"))
+
+
 def _match(events: DataFrame, store: Store) -> None:
     sightings = store.table("article_sightings")
-    fresh = sightings.append(events.groupBy("pmid", "loaded_at").agg(F.expr("min(found_at) AS found_at")))
-    history = skew_join(sightings.read(), fresh.select("pmid").distinct(), ["pmid"], "left_semi")
+    fresh = sightings.append(earliest_sightings(events))
+    near = rows_near(sightings.read(), fresh, ["pmid"])
+    history = skew_join(near, fresh.select("pmid").distinct(), ["pmid"], "left_semi")
     found = history.groupBy("pmid").agg(F.expr("min(found_at) AS found_at")).where("found_at IS NOT NULL")
     first_load = F.expr("min(if(loaded_at >= found_at, loaded_at, NULL)) AS loaded_at")
     matched = skew_join(history.drop("found_at"), found, ["pmid"]).groupBy("pmid", "found_at").agg(first_load)

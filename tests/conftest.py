@@ -63,6 +63,12 @@ def configure(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def generated_code(configure):
+    """Runs one test as a cluster would, with compiled expressions."""
+    configure({"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"})
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return ParquetStore(spark, tmp_path / "store")

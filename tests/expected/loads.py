@@ -59,6 +59,28 @@ def append_search_hits(tables):
     return [(*row, False) for row in tables.article_queue] + [(*row, True) for row in _all_hits(tables)]
 
 
+def append_hits_to_database(tables):
+    rows = [*tables.article_queue, *_all_hits(tables) * 2]
+    pending = Counter(row[:3] for row in rows if row[3] is False)
+    return [(*hit, n, pending[hit]) for hit, n in Counter(row[:3] for row in rows).items()]
+
+
+def rows_added_by_harvest(tables):
+    """``table_name``, ``item``, ``authorname``, ``fields`` and ``ranyn`` of each row that the stored tables gain."""
+    queue, answers, ids = discover_articles(tables), _answers(tables), {name: id_ for id_, name in tables.authors}
+    for name, rows in (("healthterms", load_glossary(tables)), ("condition_codes", load_codes(tables))):
+        yield from ((name, item, "", fields, None) for item, *fields, is_new in rows if is_new)
+    yield from (("article_queue", pmid, "", fields, ranyn) for pmid, *fields, ranyn, is_new in queue if is_new)
+
+    stored, links, names = {row.pmid for row in tables.articles}, set(tables.publications), set()
+    for pmid, url, _, ranyn, _ in queue:
+        if ranyn is False and pmid not in stored and (record := answers.get(url)):
+            yield "articles", pmid, "", [record.title, url, record.abstract, record.joi], None
+            names.update(byline := set(record.authors or ()))
+            yield from (("publications", pmid, name, [], None) for name in byline if (pmid, ids.get(name)) not in links)
+    yield from (("authors", "", name, [], None) for name in names - ids.keys())
+
+
 def stream_discovery(tables):
     return _first_write_wins(tables.article_queue, _all_hits(tables))
 

@@ -182,12 +182,20 @@ def code_ancestors(tables):
 
 
 def crawl_hierarchy(tables):
-    pages = fetches(tables.code_pages)
-    latest = {page.url: page for page in sorted(pages, key=lambda page: (page.fetched_at, page.seq))}
-    for run, index in enumerate(sorted({page.url for page in first_by(pages, "run_id").values()}), 1):
-        for url in {index, *(entry.url for entry in codes_on(latest[index]))} & latest.keys():
-            for entry in codes_on(latest[url]):
-                yield run, url, entry.pos, entry.code, entry.url, entry.description
+    def fate(page):
+        return ("missing", None) if page is None else ("failed" if failed(page) else "arrived", page.status)
+
+    for run_id, run in grouped(fetches(tables.code_pages), "run_id").items():
+        by_url, book = first_by(run, "url"), run[0].url
+        if not codes_on(run[0]):
+            yield book, run_id, -1, -1, 0, None, None, book, None, *fate(run[0])
+        for root in codes_on(run[0]):
+            page = by_url.get(root.url)
+            shown = (None, None) if root.url is None else fate(page)
+            yield book, run_id, root.pos, -1, 1, None, root.code, root.url, root.description, *shown
+            for child in codes_on(page) if page else []:
+                entry = child.code, child.url, child.description.replace(".", "")
+                yield book, run_id, root.pos, child.pos, 2, root.code, *entry, None, None
 
 
 def follow_similar_articles(tables):

@@ -6,11 +6,11 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from gleanery.operators import collaborators, fetches, graph, network, sets
+from gleanery.operators import bloom, collaborators, graph, network, sets
 from gleanery.operators.keys import count_per_key
 from gleanery.operators.ordering import SLICE, OrderedScan
 from gleanery.operators.skew import skew_join
-from gleanery.plans import crawl_health, crawl_health_sql, extraction, storage, storage_sql
+from gleanery.plans import crawl_health, crawl_health_sql, extraction, steps, storage, storage_sql
 from tests.expected import network as expected_network
 from tests.expected import pages
 from tests.expected.helpers import distances, grouped
@@ -113,10 +113,11 @@ def test_breadth_first_search_takes_the_least_of_the_shortest_ways(spark):
     assert_same_rows(reached, [(node, n, via.get(node)) for node, n in hops.items()])
 
 
-def test_pages_are_picked_alike_when_too_many_are_wanted_to_broadcast(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(fetches, "MAX_BROADCAST_ROWS", 0)
+def test_pages_are_picked_alike_when_the_filter_overflows(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_WORDS", 1)
     served = storage.attach_stored_pages(spark, awkward_tables.folder)
     assert_same_rows(served, awkward_tables.sql(storage_sql.ATTACH_STORED_PAGES))
+    assert_same_rows(steps.crawl_hierarchy(spark, awkward_tables.folder), pages.crawl_hierarchy(awkward_tables))
 
 
 def test_chains_end_or_loop(spark):
@@ -145,10 +146,10 @@ def test_sharding_prolific_authors_and_long_bylines_changes_no_score(spark, awkw
     )
 
 
-def test_the_horizon_widens_until_every_author_has_all_strangers(spark):
+def test_with_enough_lanes_every_author_is_offered_all_strangers(spark):
     teams = {"a": [1, 2, 3], "b": [1, 2, 3], "c": [1, 2, 3, 4, 5], "d": [3, 4, 5, 6, 7, 8], "e": [8, 9], "f": [1]}
     links = [(pmid, author) for pmid, team in teams.items() for author in team]
     known = expected_network.Network(links)
-    suggested = collaborators.recommend_collaborators(frame(spark, "publications", links), n=9, horizon=4)
+    suggested = collaborators.recommend_collaborators(frame(spark, "publications", links), n=9, n_lanes=200)
     expected = [(author, stranger) for author in known.articles for stranger in known.strangers(author)]
     assert_same_rows(suggested.select("authorid", "suggested_id"), expected)

@@ -12,9 +12,11 @@ from gleanery.cli import main
 from gleanery.jobs import articles, harvest, ingest, upkeep
 from gleanery.operators.authors import new_authors
 from gleanery.operators.fetches import apply_fetch_policy
+from gleanery.plans import steps
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.sources.database import Database, DatabaseStore
 from gleanery.sources.parquet import ParquetStore, read_table, read_tables
+from gleanery.sources.trial import trial_store
 from tests.awkward import BOOK
 from tests.expected import loads
 from tests.support import assert_same_rows, frame, rows_of
@@ -63,6 +65,24 @@ def test_batches_drain_the_queue_into_a_database_past_a_stuck_article(spark, awk
     assert_same_rows(store.read("authors"), runs[0].authors)
 
 
+def test_the_next_batch_is_what_a_limited_load_adds(spark, store, awkward_tables):
+    store.copy_from(awkward_tables.folder, "articles")
+    queue, pages = read_tables(spark, awkward_tables.folder, "article_queue", "article_pages")
+    load = articles.load_articles(queue, pages, store, batch_size=3)
+    assert_same_rows(steps.next_batch(spark, awkward_tables.folder, 3).select("pmid"), load.articles.select("pmid"))
+    assert load.articles.count() == 3
+
+
+def test_a_second_harvest_into_existing_tables_changes_nothing(spark, awkward_tables):
+    with trial_store(spark, {name: read_table(spark, awkward_tables.folder, name) for name in HARVEST_TABLES}) as store:
+        harvest.harvest(awkward_tables.folder, store)
+        first = contents(store, HARVEST_TABLES)
+        harvest.harvest(awkward_tables.folder, store)
+        assert contents(store, HARVEST_TABLES) == first
+    with pytest.raises(LookupError):
+        store.read("articles")
+
+
 def test_no_link_is_stored_while_two_names_share_an_id(spark, store):
     store.table("authors").append(frame(spark, "authors", [(1, "Ada Li"), (1, "Bo Ek")]))
     with pytest.raises(SPARK_ERRORS, match="Several names have the author id 1"):

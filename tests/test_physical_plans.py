@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gleanery.operators import skew
 from gleanery.plans import all_queries
+from gleanery.sources import tables
+from tests.expected import loads
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -17,6 +21,23 @@ def plan(spark, awkward_tables, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_at_scale(spark, awkward_tables, configure, monkeypatch, capsys):
+    """Runs a query as if all tables were large. Gives its result, and the plans of that and of all that it writes."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(skew, "input_bytes", lambda pages: 2**40)
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: to._df.explain("formatted") or write(to, path))
+
+    def explain(query):
+        result = all_queries()[query](spark, awkward_tables.folder)
+        result.explain("formatted")
+        return result, capsys.readouterr().out
+
+    return explain
+
+
 def steps(plan, name):
     """The descriptions of the plan's steps of one kind."""
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
@@ -58,3 +79,24 @@ def test_the_best_of_each_group_are_chosen_before_the_shuffle(plan):
 
 def test_an_equality_filter_reaches_the_file_reader(plan):
     assert "PushedFilters: [IsNotNull(ranyn), Not(EqualTo(ranyn,true))]" in plan("scan_where")
+
+
+@pytest.mark.parametrize("query", ["load_articles", "load_codes", "stream_articles"])
+def test_a_large_load_shuffles_no_body_and_stores_the_same(plans_at_scale, awkward_tables, query):
+    result, explained = plans_at_scale(query)
+    assert_same_rows(result, getattr(loads, query)(awkward_tables))
+    assert steps(explained, "Exchange") and not any("html" in step for step in steps(explained, "Exchange"))
+
+
+def test_a_load_filters_each_large_stored_table_at_its_scan(plans_at_scale):
+    scans = [scan for scan in steps(plans_at_scale("load_articles")[1], "Scan") if ".snapshot" in scan]
+    assert len(scans) >= 5 and all(re.search("PushedFilters: .*GreaterThan", scan) for scan in scans)
+
+
+def test_landed_files_are_parsed_once_and_no_body_is_a_grouping_key(plans_at_scale):
+    explained = plans_at_scale("ingest_landed_files")[1]
+    assert len(steps(explained, "Scan text")) == 1 and not re.search("^Keys .*html", explained, re.MULTILINE)
+
+
+def test_numbering_shuffles_its_rows_once_after_slicing_them(plan):
+    assert sum("url" in step for step in steps(plan("pending_article_batches"), "Exchange")) == 1

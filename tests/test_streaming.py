@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gleanery.cli import main
-from gleanery.jobs import articles
+from gleanery.jobs import articles, upkeep
 from gleanery.operators.keywords import KeywordSettings
+from gleanery.sources import tables
 from gleanery.streaming import keywords, loads, monitors
 from gleanery.streaming.files import read_landed
 from tests.awkward import SITE, article, at, hits, write_tables
@@ -110,3 +111,23 @@ def test_only_a_fuller_abstract_replaces_the_phrases(spark, store):
     assert revise(a="longer", b="kept", c="     ", d="top", e=None) == {"a", "c", "d"}
     current = keywords.current_keywords(store).select("pmid", "keywords")
     assert_same_rows(current, [("a", "longer"), ("b", "kept"), ("d", "top")])
+
+
+def test_large_stream_tables_are_compacted_without_changing_what_they_show(store, landing, checkpoint, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    searches, pages = landing("search_pages"), landing("article_pages")
+    for seq, abstract in enumerate(["old", "longer"], 1):
+        searches.deliver(search_page(seq, "a", ["1"], seconds=-seq))
+        pages.deliver(article_page(1, "1"), article_page(seq, "1"))
+        monitors.stream_fetch_health({"pages": pages.stream}, store, f"{checkpoint}/health").awaitTermination()
+        monitors.stream_discovery_lag(searches.stream, pages.stream, store, f"{checkpoint}/lag").awaitTermination()
+        revised = frame(store.spark, "pmid string, abstract string", [("1", abstract)])
+        keywords.revise_keywords(revised, store, KeywordSettings(stop_words=()))
+    upkeep.tidy(store)
+
+    sizes = {"article_keywords": 1, "fetch_health": 1, "seen_fetches": 2, "article_sightings": 2, "discovery_lag": 1}
+    assert {name: store.read(name).count() for name in sizes} == sizes
+    assert all(len(store.table(name).current_folders()) == 1 for name in sizes)
+    assert_same_rows(monitors.current_fetch_health(store), [("pages", at(-3599), 2, 0, 0, 0, 0.0)])
+    assert_same_rows(monitors.current_discovery_lag(store), [("1", at(-2), at(), 2)])
+    assert_same_rows(keywords.current_keywords(store).select("keywords"), [("longer",)])

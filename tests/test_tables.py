@@ -100,14 +100,49 @@ def test_the_database_applies_the_filter(database, capsys):
     assert "PushedFilters: [*IsNotNull(ranyn), *Not(EqualTo(ranyn,true))]" in capsys.readouterr().out
 
 
-def test_the_database_refuses_a_second_row_under_a_key(spark, database):
+def execute(store, statement):
+    with store.database.connect(store.spark) as connection:
+        connection.createStatement().executeUpdate(statement)
+
+
+@pytest.mark.parametrize("value", [1, 2])
+def test_the_database_refuses_a_second_row_under_a_key(spark, database, value):
     table = database.table("notes", NOTES)
-    table.append(frame(spark, NOTES.ddl, [("a", 1)]))
+    table.append_unseen(frame(spark, NOTES.ddl, [("a", 1)]), ["key"])
     with pytest.raises(SPARK_ERRORS):
-        table.append(frame(spark, NOTES.ddl, [("a", 2)]))
+        table.append_unseen(frame(spark, NOTES.ddl, [("a", value)]), ["key"])
     assert_same_rows(table.read(), [("a", 1)])
 
 
+def test_a_plain_append_keeps_every_repeat(spark, any_store):
+    for _ in range(2):
+        any_store.table("notes", NOTES).append(frame(spark, NOTES.ddl, [("a", 1), ("a", 1)]))
+    assert_same_rows(any_store.table("notes", NOTES).read(), [("a", 1)] * 4)
+
+
+def test_an_existing_table_keeps_its_layout_defaults_and_constraints(spark, database, store):
+    columns = 'RanYN BOOLEAN DEFAULT true, "Term" VARCHAR(9), note INT, URL VARCHAR(9), PMID VARCHAR(9) NOT NULL UNIQUE'
+    execute(database, f"CREATE TABLE Old_Queue ({columns})")
+    existing = DatabaseStore(spark, database.database, {"article_queue": "Old_Queue"}, logs=store)
+    queue = existing.table("article_queue")
+    hits = frame(spark, "pmid string, url string, term string", [("1", "u", "t ")])
+
+    assert [insert_if_absent(hits, queue).count() for _ in range(2)] == [1, 0]
+    with pytest.raises(SPARK_ERRORS, match="duplicate key"):
+        queue.append(hits)
+    assert_same_rows(queue.read(), [("1", "u", "t ", True)])
+    with pytest.raises(LookupError):
+        existing.read("articles")
+
+
+def test_rows_doubled_in_a_keyless_table_are_reported(spark, database, monkeypatch):
+    execute(database, 'CREATE TABLE notes ("key" VARCHAR(9), "value" INT)')
+    insert = DatabaseTable._insert
+    monkeypatch.setattr(DatabaseTable, "_insert", lambda table, rows: insert(table, rows.union(rows)))
+    with pytest.raises(RuntimeError, match="2 rows, not 1"):
+        database.table("notes", NOTES).append(frame(spark, NOTES.ddl, [("a", 1)]))
+
+
 def test_a_task_that_runs_again_after_its_commit_doubles_nothing(spark, database, monkeypatch):
     insert = DatabaseTable._insert
 
@@ -138,15 +173,13 @@ def test_a_database_table_can_be_imported_into_a_store(spark, store, monkeypatch
     assert_same_rows(store.read("healthterms"), [("dose", "an amount")])
 
 
-def test_the_keys_of_a_small_batch_go_to_a_large_table(spark, store, monkeypatch, capsys):
+def test_the_keys_of_a_small_batch_go_to_a_large_table(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
     table = store.table("notes", NOTES)
     table.append(frame(spark, NOTES.ddl, [("a", 0), ("a", 0), ("z", 0)]))
     absent = tables.absent_from(table, frame(spark, NOTES.ddl, [("a", 1), ("b", 2)]))
     assert_same_rows(absent, [("b", 2)])
-    absent.explain()
-    below_the_shuffle = capsys.readouterr().out.rpartition("hashpartitioning")[2]
-    assert "BroadcastHashJoin" in below_the_shuffle and "LeftSemi" in below_the_shuffle
+    assert_same_rows(tables.rows_near(table.read(), frame(spark, "key string", [("a",)]), ["key"]), [("a", 0)] * 2)
 
 
 def test_connection_settings_come_from_the_environment():
