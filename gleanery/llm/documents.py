@@ -13,10 +13,13 @@ from gleanery.operators.skew import on_all_cores
 IDENTITY = (f"coalesce(bigint(doc_id), {2**63 - 1}L) AS doc", "xxhash64(text) AS text_hash")
 """Two columns without nulls that name a document and order it: by id, null ids last, then by the hash of the text."""
 
+TEXT = "make_valid_utf8(coalesce(text, '')) AS text"
+"""The text as the operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
+
 
 def texts_of(documents: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, ``text`` with null made empty, and the expressions ``others``, ready for work on every core."""
-    return on_all_cores(documents.selectExpr("bigint(doc_id) AS doc_id", *others, "coalesce(text, '') AS text"))
+    """``doc_id``, ``TEXT`` and the expressions ``others``, ready for work on every core."""
+    return on_all_cores(documents.selectExpr("bigint(doc_id) AS doc_id", *others, TEXT))
 
 
 def whole_rows(documents: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from gleanery.llm.tokens import Encoder
 from gleanery.llm.words import text_slices
 from gleanery.operators.ordering import number_rows
 from gleanery.scratch import materialize
+from gleanery.session import broadcast_with_code
 
 Layout = tuple[Counter, int]
 """How many pieces of each length a sequence holds, and how many such sequences there are."""
@@ -68,7 +69,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _cut_documents(documents: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    shared = broadcast_with_code(documents.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):

@@ -28,6 +28,7 @@ from gleanery.llm.documents import texts_of
 from gleanery.llm.words import Words, plain, text_slices
 from gleanery.operators.skew import on_all_cores
 from gleanery.scratch import materialize, scratch_scope
+from gleanery.session import broadcast_with_code
 
 CLASSES = ("small", "capital", "other letter", "digit", "space", "punctuation", "symbol", "other sign", "unprintable")
 SPACES, SYMBOLS, PUNCTUATION = " \t\n\v\f\r", "#*$%&|<>", ".,;:?!'\"()-"
@@ -114,14 +115,14 @@ def judge_quality(documents: DataFrame, references: Mapping[str, Reference], rul
     none was taken. A null text counts as empty, and texts of any length are read whole. Rows are judged one by one,
     so repeated rows and null ids pass through, and an empty table gives no rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((_class_table(), dict(references)))
+    shared = broadcast_with_code(documents.sparkSession, (_class_table(), dict(references)))
 
     def report(langs: pa.Array, texts: pa.Array) -> pa.Array:
         parts = text_slices([pa.record_batch({"lang": langs, "text": texts})])
         return pa.concat_arrays([_report(part, *shared.value, rules) for part in parts])
 
     judge = F.arrow_udf(report, _REPORT)
-    verdict = judge(F.expr("coalesce(string(row.lang), '')"), F.expr("coalesce(row.text, '')"))
+    verdict = judge(F.expr("coalesce(string(row.lang), '')"), F.expr("make_valid_utf8(coalesce(row.text, ''))"))
     # Behind a generator, a filter on the verdict cannot make Spark compute it twice.
     return on_all_cores(documents.selectExpr("struct(*) AS row")).select("row", F.inline(F.array(verdict)))
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import bounds_of
-from gleanery.llm.documents import IDENTITY
+from gleanery.llm.documents import IDENTITY, TEXT
 from gleanery.llm.tokens import ID, Encoder
 from gleanery.llm.words import text_slices
 from gleanery.operators.skew import broadcast_if_small
+from gleanery.session import broadcast_with_code
 
 _DOCUMENTS = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, first_doc_id bigint, last_doc_id bigint, n_documents bigint, n_tokens bigint, start bigint"
@@ -41,7 +42,7 @@ def write_token_store(
     empty store. The row index has an entry for every ``index_stride`` documents, which ORC wants to be 1000 or more.
     """
     spark = documents.sparkSession
-    encoder = spark.sparkContext.broadcast(Encoder(tokenizer, end_id))
+    encoder = broadcast_with_code(spark, Encoder(tokenizer, end_id))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_before = 0
@@ -52,7 +53,7 @@ def write_token_store(
             offsets, n_before = n_before + bounds[:-1], n_before + len(ids)
             yield pa.record_batch({"doc_id": part["doc_id"], "offset": offsets, "n_tokens": counts, "ids": lists})
 
-    texts = documents.selectExpr(*IDENTITY, "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    texts = documents.selectExpr(*IDENTITY, "bigint(doc_id) AS doc_id", TEXT)
     ordered = texts.repartitionByRange("doc", "text_hash").sortWithinPartitions("doc", "text_hash")
     encoded = ordered.select("doc_id", "text").mapInArrow(encode, _DOCUMENTS)
     layout = {
