@@ -6,6 +6,7 @@ return the columns that they were given, whatever those are. Every stage turns a
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from gleanery.llm.mixing import mix_documents
 from gleanery.llm.near_duplicates import drop_near_duplicates
 from gleanery.llm.quality import drop_low_quality
 from gleanery.llm.queries import packed_pieces, read_corpus, usual_mix
-from gleanery.scratch import materialize_alone
+from gleanery.scratch import materialize_alone, scratch_scope
+from gleanery.session import start_session
+from gleanery.sources.folders import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs, _ = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def write_stages(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table in ``out``. A rerun skips the stages that were completed."""
+    docs = read_corpus(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        path = f"{out}/{number}_{name}"
+        if not Folder(spark, f"{path}/_SUCCESS").exists():
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="the folder for the stages' tables; remove that of a stage which broke off")
+    args = parser.parse_args()
+    write_stages(start_session(), args.tables, args.out)
