@@ -3,18 +3,19 @@
 from collections import Counter
 
 import corpus_pipeline
-from gleanery.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, f"{prose(n, 60)}\n{prose(n + 500, 60)}", "abc"[n % 3]) for n in range(100, 130)]
     shouting, copy = (200, prose(200, 99).upper()), (201, clean[0][1])
     quoting, reflowed = (202, f"{prose(101, 60)}\n{prose(202, 70)}"), (203, clean[2][1].replace("\n", " "))
-    tables = [documents(spark, [*ODD_ROWS, *clean, shouting, copy, quoting, reflowed])]
-    for _, stage in corpus_pipeline.STAGES:
-        tables.append(materialize(stage(spark, tables[-1], "")))
+    raw = documents(spark, [*ODD_ROWS, *clean, shouting, copy, quoting, reflowed])
+    raw.write.parquet(f"{tmp_path}/documents.parquet")
+    for _ in range(2):
+        corpus_pipeline.write_stages(spark, str(tmp_path), f"{tmp_path}/out")
+    tables = [raw, *(spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").iterdir()))]
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
 
     given, good, unrepeated, distinct, mixed = (Counter(row.doc_id for row in rows_of(table)) for table in tables[:-1])
