@@ -59,11 +59,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` now, once, and return a scan of the result. A ``path`` must not exist yet."""
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` now, once, and return a scan of the result.
+
+    A ``path`` must not exist yet. ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
