@@ -1,4 +1,4 @@
-"""Allow and block rules for addresses, looked up in a cascade of Bloom filters instead of by a join.
+"""Rules and blocklists for addresses, looked up in a cascade of Bloom filters instead of by a join.
 
 The first filter holds the listed keys. The second holds the keys of the corpus that wrongly pass the first, the
 third the listed keys that wrongly pass the second, and so on until none is left (Larisch and others, "CRLite",
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.expressions import let
 from gleanery.operators.bloom import BloomFilter
-from gleanery.scratch import materialize_counted, scratch_scope
+from gleanery.scratch import materialize, materialize_counted, scratch_scope
 
 # A host name has at most 127 labels. With the limit on paths, this bounds the shapes that rules can have.
 MAX_RULE_LABELS, MAX_RULE_PATH = 127, 2048
-MAX_RULES = 16_000_000
+MAX_LISTED = 16_000_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,8 @@ class Cascade:
         """
         levels = []
         (held, n_held), others = materialize_counted(listed), universe
+        if n_held > MAX_LISTED:
+            raise ValueError(f"A cascade holds {MAX_LISTED:,} keys at most, not {n_held:,}.")
         while n_held:
             depth, bloom = len(levels), BloomFilter.sized_for(n_held)
             levels.append((bloom, bloom.build(held, _digest(F.col("key"), depth)).first().words))
@@ -76,34 +78,45 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> Da
     return rows.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """``page_id``, the ``host`` and ``path`` of its ``url``, the ``rule`` that decides, and the ``verdict``.
+def split_urls(pages: DataFrame) -> DataFrame:
+    """``page_id``, and the ``host`` and ``path`` of its ``url``. Both are empty for null or without ``://``.
+
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path on to ``?``
+    or ``#``.
+    """
+    host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
+    return pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None = None, default: str = "allow"
+) -> DataFrame:
+    """The columns of :func:`split_urls`, the ``rule`` that decides, and the ``verdict``.
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its host and all subdomains if the
     address's path starts with the rule's. The longest rule wins, then that with the longer host; a rule listed both
-    ways blocks. Without one, ``rule`` is null and the verdict is ``default``. Malformed rules raise an error.
+    ways blocks. Without one, ``rule`` is null: a page is then blocked if it lies on or below a ``host`` of
+    ``blocklist``, and otherwise gets the ``default``. Malformed rules and hosts raise an error.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the path on to ``?``
-    or ``#``. Both are empty for a null address or one without ``://``. Rows are judged one by one, so repeated rows
-    and null ids pass through. Other columns are ignored, and an empty table gives no rows.
+    Rows are judged one by one, so repeated rows, null ids and addresses of any length pass through. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    parts = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit("")) for group in (1, 2))
-    addresses = pages.select("page_id", _lower_ascii(next(parts)).alias("host"), next(parts).alias("path"))
+    addresses, on_blocklist = split_urls(pages), F.lit(False)
     with scratch_scope(pages.sparkSession):
-        rules, n_rules = materialize_counted(_checked(rules))
-        if n_rules > MAX_RULES:
-            raise ValueError(f"The filters hold {MAX_RULES:,} rules at most, not {n_rules:,}.")
-        keys = _keys_of_shapes(rules.select("n_labels", "n_chars").distinct().collect())
-        listed = Cascade.build(rules.select("key"), addresses.select(F.explode(keys).alias("key")))
+        rules = _checked(rules)
+        fitting = _fitting(rules, addresses)
         blocking = Cascade.build(rules.where("blocks").select("key"), rules.select("key"))
+        if blocklist is not None:
+            whole_hosts = _checked(blocklist.selectExpr("'block' AS verdict", "host", "'' AS path"))
+            on_blocklist = F.size(_fitting(whole_hosts, addresses)) > 0
 
     def precedence(key: Column) -> Column:
         return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
 
-    fitting = F.filter(keys, lambda key: listed.contains(key))
     ruled = addresses.withColumn("rule", F.array_max(F.transform(fitting, precedence))["key"])
-    verdict = F.when(F.isnull("rule"), default).when(blocking.contains(F.col("rule")), "block").otherwise("allow")
-    return ruled.withColumn("verdict", verdict)
+    by_rule = F.when(blocking.contains(F.col("rule")), "block").otherwise("allow")
+    by_list = F.when(on_blocklist, "block").otherwise(default)
+    return ruled.withColumn("verdict", F.when(F.isnull("rule"), by_list).otherwise(by_rule))
 
 
 def _checked(rules: DataFrame) -> DataFrame:
@@ -114,14 +127,20 @@ def _checked(rules: DataFrame) -> DataFrame:
     key = F.when(sound & (n_labels <= MAX_RULE_LABELS) & (n_chars <= MAX_RULE_PATH), F.concat(host, path))
     key = key.otherwise(F.raise_error(F.concat_ws(" ", F.lit("Malformed rule:"), "verdict", "host", "path")))
     keyed = rules.groupBy(key.alias("key"), n_labels.alias("n_labels"), n_chars.alias("n_chars"))
-    return keyed.agg(F.expr("bool_or(verdict = 'block') AS blocks"))
+    return materialize(keyed.agg(F.expr("bool_or(verdict = 'block') AS blocks")))
+
+
+def _fitting(rules: DataFrame, addresses: DataFrame) -> Column:
+    """The keys of the ``rules`` that fit ``host`` and ``path``, for any row of ``addresses``.
+
+    An address is cut to each size of host and path that rules have. Those cuts of all addresses are the universe.
+    """
 
+    def cut(shape: Column) -> Column:
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+        return F.concat(domain, F.left("path", shape[1]))
 
-def _keys_of_shapes(shapes: Sequence[tuple[int, int]]) -> Column:
-    """The rules that would fit ``host`` and ``path``: one for each size of host and path that rules have."""
-    return F.transform(
-        F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>"),
-        lambda shape: F.concat(
-            F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]), F.left("path", shape[1])
-        ),
-    )
+    shapes = rules.select("n_labels", "n_chars").distinct().collect()
+    keys = F.transform(F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>"), cut)
+    listed = Cascade.build(rules.select("key"), addresses.select(F.explode(keys).alias("key")))
+    return F.filter(keys, lambda key: listed.contains(key))

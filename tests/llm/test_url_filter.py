@@ -55,6 +55,13 @@ def test_ties_go_to_the_longer_host_and_then_to_blocking(spark):
     assert [row[3:] for row in sorted(rows_of(judged))] == [("a.b.c/", "allow"), ("d", "block"), (None, "block")]
 
 
+def test_a_blocklist_covers_subdomains_unless_a_rule_fits(spark):
+    blocklist = frame(spark, "host string", [("Bad.org",), ("bad.org",), ("a.b.c",)])
+    urls = ["s://bad.org", "s://m.bad.org/en/", "s://m.bad.org/fr/", "s://notbad.org/", "s://b.c/", None]
+    judged = sorted(rows_of(judge(spark, enumerate(urls), blocklist=blocklist)))
+    assert [row[3:] for row in judged] == [(None, "block")] * 2 + [("org/fr/", "allow")] + [(None, "allow")] * 3
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge(spark, []).count() == 0
     assert_same_rows(judge(spark, [(1, "s://a/")], []), [(1, "a", "/", None, "allow")])
