@@ -1,7 +1,7 @@
 """Ordered scans (row numbers, running sums, neighbouring rows) over groups of any size.
 
 A plain window sends each group to one task. Here the sorted rows are first cut into slices of similar size, so
-a large group spans many. Windows run within a slice, and only the rows at the slices' ends meet, to carry
+a large group spans many. Windows run within a slice, and only the slices' end rows or totals meet, to carry
 values across. Results do not depend on where the cuts fall. The order must have no ties within a group.
 """
 

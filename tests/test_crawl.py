@@ -130,7 +130,7 @@ def test_live_searches_are_fully_escaped_by_default():
         ("", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
         ("", "text/html; charset=cp1252", "windows-1252", "¤"),
         ("<META CharSet='ISO-8859-1'><meta charset=iso-8859-15>", "text/html; charset=utf-8", "iso-8859-1", "¤"),
-        ('<meta name=x><meta content="text/html; charset=ISO-8859-15" http-equiv=content-type>', "", "iso-8859-15", "€"),
+        ('<meta a=b><meta content="text/html; charset=ISO-8859-15" http-equiv=content-type>', "", "iso-8859-15", "€"),
         ("<!-- <meta charset=latin1> --><meta content='charset=latin1'><meta charset=l9>", "", "iso-8859-15", "€"),
         ("<meta charset=nonsense><meta charset=latin1>", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
         ("<meta charset=utf-16>", "", "utf-8", "\N{REPLACEMENT CHARACTER}"),
