@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.arrays import GOLDEN, bounds_of, distinct_within, from_binary, owners, ranges, scramble, to_binary
+from gleanery.llm.arrays import GOLDEN, bounds_of, distinct_within, from_binary, owners, scramble, to_binary
 from gleanery.llm.documents import IDENTITY, texts_of, whole_rows
 from gleanery.llm.tiles import Columns, columns_of, map_tiles, tiled
 from gleanery.llm.words import Words, text_slices
@@ -31,7 +31,8 @@ from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize, materialize_alone, materialize_counted
 
 SIGNATURES_PER_BLOCK = 512
-PIVOT_BLOCK_BYTES, CLASS_BLOCK_BYTES = 2**17, 2**20
+STAR_BLOCK_BYTES, CROWD_BLOCK_BYTES = 2**17, 2**19
+SHINGLES_PER_SHEET = 1024
 # Signatures rule a pair out if they agree this many standard deviations less than those at the threshold do.
 MARGIN = 4.5
 _ROUNDING = 1e-9
@@ -174,75 +175,97 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataF
     wanted = wanted.withColumn("n_bytes", F.octet_length("text"))
     suspects = materialize(suspects.join(wanted, ["text_hash", "n_bytes"]))
 
-    claims = members.where("node != pivot").selectExpr("node", "pivot AS group").distinct()
-    own_groups = pivots.selectExpr("pivot AS node", "pivot AS group").distinct()
-    links = materialize(_verify(claims, own_groups, suspects, PIVOT_BLOCK_BYTES, likeness))
+    stars = members.selectExpr(
+        "pivot AS group", "node", "node AS component", "node != pivot AS probes", "node = pivot AS target"
+    )
+    links = materialize(_verify(stars.distinct(), suspects, STAR_BLOCK_BYTES, likeness))
     components = materialize(connected_components(links))
 
-    claims, n_claims = materialize_counted(_further_claims(members, components, suspects, likeness))
-    if not n_claims:
+    crowds, n_crowded = materialize_counted(_crowds(members, components, suspects, likeness))
+    if not n_crowded:
         return components
-    groups = suspects.join(components, "node", "left").selectExpr("node", "coalesce(component, node) AS group")
-    claimed = groups.join(claims.select("group").distinct(), "group").select("node", "group")
-    further, n_further = materialize_counted(_verify(claims, claimed, suspects, CLASS_BLOCK_BYTES, likeness))
+    further, n_further = materialize_counted(_verify(crowds, suspects, CROWD_BLOCK_BYTES, likeness))
     return connected_components(further.union(components)) if n_further else components
 
 
-def _further_claims(members: DataFrame, components: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``node`` with every other component (``group``) in which it has a bucket mate of a similar signature."""
+def _crowds(members: DataFrame, components: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """The nodes with a bucket mate of a similar signature in another component, in a ``group`` with all such mates.
+
+    The group is the bucket's largest component, so that texts which meet in many bands are compared only once.
+    """
     mates = members.where("node != pivot AND n_nodes > 2").join(components, "node", "left")
     mates = mates.selectExpr("bucket AS group", "node", "coalesce(component, node) AS component")
     parties = mates.groupBy("group", "component").count().groupBy("group")
     divided = parties.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("n_parties"))
-    contested = skew_join(mates, divided.where("n_parties > 1"), ["group"])
-    seats = materialize(
-        contested.selectExpr("group", "node", "component", "component != largest AS probes", "true AS target")
-    )
+    contested = skew_join(mates, divided.where("n_parties > 1").drop("n_parties"), ["group"])
+    seats = materialize(contested.selectExpr("*", "component != largest AS probes", "true AS target"))
 
     threshold, n_registers = likeness.threshold, likeness.n_registers
     least = n_registers * threshold - MARGIN * math.sqrt(n_registers * threshold * (1 - threshold))
 
     def compare(tile: pa.RecordBatch) -> Iterator[Columns]:
-        node, component, probes, target = columns_of(tile, "node", "component", "probes", "target")
+        component, probes, target = columns_of(tile, "component", "probes", "target")
         signatures = from_binary(tile["signature"], np.uint8)[0].reshape(len(tile), -1)
-        theirs, their_component = signatures[target], component[target]
+        theirs, has_mate = signatures[target], np.zeros(len(tile), bool)
         for probe in np.flatnonzero(probes):
             alike = (theirs == signatures[probe]).sum(axis=1, dtype=np.uint16) >= least
-            groups = np.unique(their_component[alike & (their_component != component[probe])])
-            yield np.full(len(groups), node[probe]), groups
+            alike &= component[target] != component[probe]
+            has_mate[target] |= alike
+            has_mate[probe] |= alike.any()
+        yield [column[has_mate] for column in columns_of(tile, "largest", "node", "component")]
 
     tiles = tiled(seats, SIGNATURES_PER_BLOCK).join(suspects.select("node", "signature"), "node")
-    return map_tiles(tiles, compare, "node bigint, group bigint").distinct()
+    crowded = map_tiles(tiles, compare, "group bigint, node bigint, component bigint").distinct()
+    return crowded.selectExpr("*", "component != group AS probes", "true AS target")
 
 
-def _verify(claims: DataFrame, groups: DataFrame, suspects: DataFrame, block: int, likeness: Likeness) -> DataFrame:
-    """For each ``(node, group)`` of ``claims``, a link ``(a, b)`` to one of the group's nodes, if any is similar."""
-    seats = claims.selectExpr("*", "true AS probes", "false AS target").union(groups.selectExpr("*", "false", "true"))
-    seats = materialize(seats.join(suspects.select("node", "n_bytes"), "node"))
-    tiles = tiled(seats, block, weight="n_bytes + 32").join(suspects.select("node", "text"), "node")
+def _verify(seats: DataFrame, suspects: DataFrame, block: int, likeness: Likeness) -> DataFrame:
+    """Links ``(a, b)`` that connect each probing node of a group with all its similar targets, by as few as will do."""
+    sized = materialize(seats.join(suspects.select("node", "n_bytes"), "node"))
+    # Short texts weigh more than their bytes, which bounds the number of rows in a tile.
+    tiles = tiled(sized, block, weight="n_bytes + 512").join(suspects.select("node", "text"), "node")
     return map_tiles(tiles, partial(_links, likeness=likeness), "a bigint, b bigint")
 
 
 def _links(tile: pa.RecordBatch, likeness: Likeness) -> Iterator[Columns]:
-    node, probes, target = columns_of(tile, "node", "probes", "target")
+    node, component, probes, target = columns_of(tile, "node", "component", "probes", "target")
     shingles, weights, counts = weighted_shingles(tile["text"], likeness.shingle_words)
     owner, bounds = owners(counts), bounds_of(counts)
     mass = weights / np.add.reduceat(weights, bounds[:-1])[owner]
-    indexed = np.flatnonzero(target[owner])
-    indexed = indexed[np.argsort(shingles[indexed])]
-    index, least = shingles[indexed], likeness.threshold - _ROUNDING
-
-    for probe in np.flatnonzero(probes):
-        own = slice(bounds[probe], bounds[probe + 1])
-        first = np.searchsorted(index, shingles[own])
-        n_hits = np.searchsorted(index, shingles[own], "right") - first
-        hits = indexed[ranges(first, n_hits)]
-        ours, theirs, holder = np.repeat(mass[own], n_hits), mass[hits], owner[hits]
-        # The mass that two texts have in common bounds their similarity from above.
-        common = np.bincount(holder, np.minimum(ours, theirs))
-        possible = np.flatnonzero(common >= least)
-        for other in possible[np.argsort(-common[possible])]:
-            shared = holder == other
-            if probability_jaccard(ours[shared], theirs[shared]) >= least:
-                yield node[[probe]], node[[other]]
-                break
+    least, targets, links = likeness.threshold - _ROUNDING, np.flatnonzero(target), []
+
+    def similarity(a: int, b: int) -> float:
+        ours, theirs = slice(bounds[a], bounds[a + 1]), slice(bounds[b], bounds[b + 1])
+        places = np.minimum(np.searchsorted(shingles[theirs], shingles[ours]), counts[b] - 1)
+        shared = shingles[theirs][places] == shingles[ours]
+        return probability_jaccard(mass[ours][shared], mass[theirs][places[shared]])
+
+    for probe, at_most in zip(np.flatnonzero(probes), _upper_bounds(shingles, mass, owner, probes, target)):
+        others = targets[at_most >= least]
+        while len(others := others[component[others] != component[probe]]):
+            other, others = others[0], others[1:]
+            if similarity(probe, other) >= least:
+                links.append((probe, other))
+                component = np.where(component == component[other], component[probe], component)
+    yield node[np.array(links, np.int64).reshape(-1, 2).T]
+
+
+def _upper_bounds(
+    shingles: np.ndarray, mass: np.ndarray, owner: np.ndarray, probes: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """For each probe and target, a bound on their similarity, which is exact where no shingle repeats.
+
+    If their common shingles hold the shares ``a`` and ``b`` of two texts, it is ``1 / (1 / a + 1 / b - 1)``.
+    """
+    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+    common = (np.bincount(codes) > 1) & (np.bincount(codes, target[owner]) > 0)
+    cells = np.flatnonzero(common[codes])
+    sheets, columns = np.divmod((np.cumsum(common) - 1)[codes[cells]], SHINGLES_PER_SHEET)
+    a, b = np.full((2, probes.sum(), target.sum()), _ROUNDING)
+    for sheet in range(sheets.max(initial=-1) + 1):
+        here = sheets == sheet
+        masses = np.zeros((len(probes), columns[here].max() + 1))
+        masses[owner[cells[here]], columns[here]] = mass[cells[here]]
+        a += masses[probes] @ np.sign(masses[target]).T
+        b += np.sign(masses[probes]) @ masses[target].T
+    return 1 / (1 / a + 1 / b - 1)

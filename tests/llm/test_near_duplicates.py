@@ -53,7 +53,7 @@ def test_the_sample_has_the_classes_of_comparing_all_pairs(spark):
 
 def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch):
     """All texts share most buckets, whose first texts are seldom their match. Small blocks force tiles."""
-    for name, size in {"SIGNATURES_PER_BLOCK": 16, "PIVOT_BLOCK_BYTES": 9000, "CLASS_BLOCK_BYTES": 9000}.items():
+    for name, size in {"SIGNATURES_PER_BLOCK": 16, "STAR_BLOCK_BYTES": 9000, "CROWD_BLOCK_BYTES": 9000}.items():
         monkeypatch.setattr(near_duplicates, name, size)
     draw, passage = random.Random(5), prose(1, 100)
     ends = [prose(seed, draw.randrange(11, 22)) for seed in range(100, 160)]
