@@ -40,7 +40,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     and null ids are passed on. Pieces of one length take their places by id. Other columns are ignored, and an empty
     table gives no rows.
     """
-    pieces = materialize(_cut_documents(documents, Encoder(tokenizer, end_id), capacity))
+    pieces = materialize(_cut_documents(documents, Encoder(tokenizer, end_id), capacity), compression="zstd")
     counts = np.zeros(capacity + 1, np.int64)
     for length, n_pieces in pieces.groupBy("length").count().collect():
         counts[length] = n_pieces
