@@ -80,7 +80,7 @@ def union_sizes(holdings: DataFrame, members: DataFrame, large_from: int = 32) -
     others = skew_join(holdings, owners, ["owner"]).where("set != largest.set")
     others = materialize(others.selectExpr("owner", "kind", "set", "size", "largest.set AS base"))
     offered = skew_join(others.select("set", "base").distinct(), members, ["set"])
-    beyond_base = offered.join(members.withColumnRenamed("set", "base"), ["base", "member"], "left_anti")
+    beyond_base = skew_join(offered, members.withColumnRenamed("set", "base"), ["base", "member"], "left_anti")
 
     large = others.where(f"size >= {large_from:d}").select("kind", "set", "base").distinct()
     from_large = skew_join(large, beyond_base, ["set", "base"]).select("kind", "member").distinct()
