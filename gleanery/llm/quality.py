@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, owners
 from gleanery.llm.documents import texts_of
+from gleanery.llm.tiles import map_parts
 from gleanery.llm.words import Words, plain, text_slices
 from gleanery.operators.skew import on_all_cores
 from gleanery.scratch import materialize, scratch_scope
@@ -33,6 +34,8 @@ from gleanery.session import broadcast_with_code
 CLASSES = ("small", "capital", "other letter", "digit", "space", "punctuation", "symbol", "other sign", "unprintable")
 SPACES, SYMBOLS, PUNCTUATION = " \t\n\v\f\r", "#*$%&|<>", ".,;:?!'\"()-"
 REPEAT_WINDOW = 3
+# Like texts are a crowd if they are at least one in this many of all texts. So there are no more crowds than this.
+CROWD_ONE_IN = 100_000
 _WORDS_PER_MERGE = 2**19
 
 _REPORT = (
@@ -55,7 +58,8 @@ class Rules:
     """The limits of a text that is kept.
 
     Short texts stray further by chance, so the square of a distance may exceed that of its limit by an allowance
-    divided by the text's number of characters or words.
+    divided by the text's number of characters or words. A text may come near one limit but not near both: on average
+    the two squares may reach ``max_joint_share`` of what is allowed.
     """
 
     min_words: int = 50
@@ -64,30 +68,32 @@ class Rules:
     char_allowance: float = 16.0
     max_word_distance: float = 0.18
     word_allowance: float = 3.0
+    max_joint_share: float = 0.75
 
 
 def learn_references(
     documents: DataFrame, n_common: int = 31, min_words: int = 50, min_documents: int = 5, max_languages: int = 1000
 ) -> dict[str, Reference]:
-    """The reference of each ``lang``, from all its texts of at least ``min_words`` words. Each text weighs the same.
+    """The reference of each ``lang``, from all its texts of at least ``min_words`` words.
 
+    Each text weighs the same, but a crowd of copies or near copies weighs as one, lest it pass for its language.
     A language needs ``min_documents`` such texts; the ``max_languages`` with the most get a reference. Texts without
     a language get one, under ``''``, only if no language does. Class shares are averaged by their square roots, so
     that a minority of junk barely moves them.
     """
     spark = documents.sparkSession
-    table = spark.sparkContext.broadcast(_class_table())
+    texts = texts_of(documents, "coalesce(string(lang), '') AS lang").drop("doc_id")
+    shared = spark.sparkContext.broadcast((_class_table(), _crowd_sizes(texts)))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = []
         for part in text_slices(batches):
-            sums.extend(_shares(part, table.value, min_words))
+            sums.extend(_shares(part, *shared.value, min_words))
             if sum(map(len, sums)) > _WORDS_PER_MERGE:
                 yield from _summed(sums).to_batches()
                 sums = []
         yield from _summed(sums).to_batches() if sums else ()
 
-    texts = texts_of(documents, "coalesce(string(lang), '') AS lang").drop("doc_id")
     shares = texts.mapInArrow(gather, "lang string, item string, share double")
     with scratch_scope(spark):
         totals = materialize(shares.groupBy("lang", "item").agg(F.sum("share").alias("share")))
@@ -167,18 +173,32 @@ def _class_counts(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * len(CLASSES)).reshape(-1, len(CLASSES))
 
 
-def _shares(part: pa.RecordBatch, table: np.ndarray, min_words: int) -> Iterator[pa.Table]:
+def _marks(texts: pa.Array) -> np.ndarray:
+    """Each text's least hash of five words in a row, which most of its near copies share; 0 if it is too short."""
+    words, marks = Words(texts), np.zeros(len(texts), np.int64)
+    windows, first_word = words.window_hashes(5)
+    np.minimum.at(marks, owners(words.per_text)[first_word], windows.view(np.int64))
+    return marks
+
+
+def _crowd_sizes(texts: DataFrame) -> dict[int, int]:
+    marks = map_parts(texts.select("text"), text_slices, lambda part: [[_marks(part["text"])]], "mark bigint")
+    return dict(marks.groupBy("mark").count().where(F.col("count") > max(texts.count() / CROWD_ONE_IN, 1)).collect())
+
+
+def _shares(part: pa.RecordBatch, table: np.ndarray, crowds: dict[int, int], min_words: int) -> Iterator[pa.Table]:
     """What long enough texts add to each ``item`` of their language: a word, ``#`` itself or ``#`` and a class."""
+    weights = np.array([1 / crowds.get(mark, 1) for mark in _marks(part["text"]).tolist()])
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain(part["text"])))
     n_words, langs = pc.list_value_length(words).to_numpy(), part["lang"].dictionary_encode()
     classes = _class_counts(part["text"], table)
     for code, lang in enumerate(langs.dictionary):
         chosen = np.flatnonzero((langs.indices.to_numpy() == code) & (n_words >= max(min_words, 2)))
-        roots = np.sqrt(classes[chosen] / classes[chosen].sum(axis=1, keepdims=True)).sum(axis=0)
+        roots = weights[chosen] @ np.sqrt(classes[chosen] / classes[chosen].sum(axis=1, keepdims=True))
         coded = words.take(chosen).flatten().dictionary_encode()
-        shares = np.bincount(coded.indices.to_numpy(), np.repeat(1 / n_words[chosen], n_words[chosen]))
+        shares = np.bincount(coded.indices.to_numpy(), np.repeat(weights[chosen] / n_words[chosen], n_words[chosen]))
         items = pa.concat_arrays([pa.array(["#", *(f"#{name}" for name in CLASSES)]), coded.dictionary])
-        shares = np.concatenate([[len(chosen)], roots, shares])
+        shares = np.concatenate([[weights[chosen].sum()], roots, shares])
         yield pa.table({"lang": pa.repeat(lang, len(items)), "item": items, "share": shares})
 
 
@@ -214,10 +234,11 @@ def _report(part: pa.RecordBatch, table: np.ndarray, references: dict[str, Refer
         common = _common_word_counts(plain_words, chosen, references[lang].words)
         by_chars = jensen_shannon(classes[chosen], references[lang].class_shares)
         by_words = jensen_shannon(common, references[lang].word_shares)
-        worse = np.maximum(
+        shares = [
             by_chars**2 / (rules.max_char_distance**2 + rules.char_allowance / classes[chosen].sum(axis=1)),
             by_words**2 / (rules.max_word_distance**2 + rules.word_allowance / common.sum(axis=1)),
-        )
+        ]
+        worse = np.max([*shares, np.mean(shares, axis=0) / rules.max_joint_share], axis=0)
         nearer = worse < strain[chosen]
         strain[chosen[nearer]], distances[chosen[nearer]] = worse[nearer], np.column_stack([by_chars, by_words])[nearer]
 

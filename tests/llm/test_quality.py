@@ -46,7 +46,7 @@ def test_counts_on_odd_texts_and_at_the_limits(spark):
 
 def test_each_histogram_catches_its_own_kind_of_junk(spark):
     references = learn_references(documents(spark, [(number, prose(number, 200)) for number in range(30)]))
-    assert references.keys() == {"en"} and set(references["en"].words) < set(COMMON_WORDS)
+    assert references.keys() == {"en"} and set(references["en"].words[:20]) == set(COMMON_WORDS)
 
     text = prose(99, 300)
     rare = " ".join(word for word in text.split() if word not in COMMON_WORDS)
@@ -58,6 +58,12 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark):
     )
 
 
+def test_a_crowd_of_junk_copies_does_not_become_the_language(spark):
+    junk = " | ".join(word.upper() for word in prose(97, 400).split() if word not in COMMON_WORDS)
+    rows = [(n, prose(n, 200)) for n in range(30)] + [(n, f"{junk} {n % 50}") for n in range(30, 330)]
+    assert_same_rows(drop_low_quality(documents(spark, rows)).select("doc_id"), [(n,) for n in range(30)])
+
+
 def test_the_distance_runs_from_zero_to_one():
     distances = jensen_shannon(np.array([[3, 3, 0], [0, 0, 2], [1, 0, 1]]), np.array([0.5, 0.5, 0]))
     assert distances == pytest.approx([0, 1, 0.5**0.5])
