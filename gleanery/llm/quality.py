@@ -236,7 +236,7 @@ def _report(part: pa.RecordBatch, table: np.ndarray, references: dict[str, Refer
         by_words = jensen_shannon(common, references[lang].word_shares)
         shares = [
             by_chars**2 / (rules.max_char_distance**2 + rules.char_allowance / classes[chosen].sum(axis=1)),
-            by_words**2 / (rules.max_word_distance**2 + rules.word_allowance / common.sum(axis=1)),
+            by_words**2 / (rules.max_word_distance**2 + rules.word_allowance / n_words[chosen]),
         ]
         worse = np.max([*shares, np.mean(shares, axis=0) / rules.max_joint_share], axis=0)
         nearer = worse < strain[chosen]
