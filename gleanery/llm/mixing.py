@@ -48,8 +48,9 @@ def plan_mix(
 
     The sources divide ``share`` times the size of the corpus by their ``weight`` in ``weights``. No target exceeds
     ``max_copies`` times its source; the excess goes to the others. A source without a positive weight is left out.
-    Rates are tilted by ``size ** length_power``; 0 measures entropy per word, and gives each source one flat rate.
-    They are rounded up or down so that a source misses its target by about half a document at most.
+    Rates are tilted by ``size ** length_power``, so long documents are the first to be dropped or repeated; a power
+    of 0 measures entropy per word, and gives each source one flat rate. Rates are rounded up or down so that a source
+    misses its target by about half a document at most.
 
     Returns, per row, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``
     (``size`` times ``copies``), then the columns that :func:`mix_documents` joins on. Null is a source of its own.
