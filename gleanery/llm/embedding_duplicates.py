@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.llm.sampling import bounded_sample
 from gleanery.llm.tiles import Columns, columns_of, map_parts, map_tiles, runs, tiled
 from gleanery.operators.graph import connected_components
 from gleanery.operators.skew import shuffle_partitions, skew_join
@@ -196,7 +197,7 @@ def _merge(lists: DataFrame | None, proposals: DataFrame, descent: Descent) -> D
 def _audited_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
     """``n_true``, the number of links by comparison with all vectors, for those of a random sample that have any."""
     vectors = nodes.select("node", "vector", "length")
-    sample = vectors.orderBy(F.xxhash64("vector")).limit(descent.audit_size).toArrow()
+    sample = bounded_sample(vectors, descent.audit_size, "vector").toArrow()
     blocks = [(part["node"].to_numpy(), _units(part["vector"])) for part in _by_length(sample.to_batches())]
     audited = nodes.sparkSession.sparkContext.broadcast(blocks)
 

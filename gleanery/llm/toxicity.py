@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import bounds_of, distinct_within, owners
 from gleanery.llm.documents import texts_of
+from gleanery.llm.sampling import bounded_sample
 from gleanery.llm.tiles import Columns, columns_of, map_parts
 from gleanery.llm.words import Words, plain, text_slices
 from gleanery.operators.skew import broadcast_if_small
@@ -57,7 +58,7 @@ def fit_severity(
     """
     spark = documents.sparkSession
     graded = labels.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id")
-    drawn = graded.agg(F.expr("bigint(max(grade)) AS grade")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    drawn = bounded_sample(graded.agg(F.expr("bigint(max(grade)) AS grade")), max_examples, "doc_id")
     with scratch_scope(spark):
         labelled = texts_of(documents).join(broadcast_if_small(*materialize_counted(drawn)), "doc_id")
         # An id with several texts gives one example, which keeps the sample within its bound.
