@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import bounds_of, distinct_within, from_binary, owners, ranges, run_starts, scramble, to_binary
-from gleanery.llm.documents import IDENTITY, texts_of, whole_rows
+from gleanery.llm.documents import IDENTITY, whole_rows
 from gleanery.llm.expressions import let
 from gleanery.llm.tiles import Columns, columns_of, map_tiles
 from gleanery.llm.words import WORD, Words, text_slices
 from gleanery.operators.bloom import may_be_among
-from gleanery.operators.skew import shuffle_partitions, skew_join
+from gleanery.operators.skew import on_all_cores, shuffle_partitions, skew_join
 from gleanery.scratch import materialize, materialize_alone, materialize_counted, materialize_measured
 
 # Words are counted in this many slots. Any order of words gives the same matches, so sharing a slot costs only time.
@@ -59,7 +59,8 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 1
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    texts = texts_of(documents, *IDENTITY).selectExpr("doc", f"{_TEXT_TAG.format('text_hash')} AS tag", "text")
+    named = on_all_cores(documents.selectExpr(*IDENTITY, "text"))
+    texts = named.selectExpr("doc", f"{_TEXT_TAG.format('text_hash')} AS tag", "text")
 
     def removed_per_document() -> DataFrame:
         removed = _later_matches(texts, ratio, max(min_words, 1)).withColumn("tag", F.expr(_TEXT_TAG.format("line")))
@@ -89,10 +90,7 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words:
 
 def _later_matches(texts: DataFrame, ratio: Fraction, min_words: int) -> DataFrame:
     """``doc`` and ``line`` of all lines with an earlier match."""
-    grouped, _ = materialize_alone(texts.sparkSession, lambda: _mark_equal_sets(_word_sets(texts, ratio, min_words)))
-    matched = [grouped.where("prefix IS NULL").select("doc", "line")]
-    sets = grouped.where("prefix IS NOT NULL")
-
+    sets, *matched = _split_equal_sets(_word_sets(texts, ratio, min_words))
     n_targets = _count_words(sets.select("prefix"), _prefix_words)
     n_probes = np.where(n_targets > 1, n_targets, 0)
     players, reach = sets.withColumn("roles", F.lit(_PROBES | _TARGET)), FIRST_REACH
@@ -185,16 +183,18 @@ def _word_sets(texts: DataFrame, ratio: Fraction, min_words: int) -> DataFrame:
             yield pa.record_batch(described).filter(pa.array(words.per_line[lines] >= min_words))
 
     schema = "digest bigint, doc bigint, line bigint, size bigint, bitmap binary, prefix binary"
-    return materialize(texts.mapInArrow(describe, schema))
+    # Hashes neither repeat nor compress.
+    return materialize(texts.mapInArrow(describe, schema), compression="none", **{"parquet.enable.dictionary": "false"})
 
 
-def _mark_equal_sets(lines: DataFrame) -> DataFrame:
-    """The first line with each set of words as it is, and the later ones with nothing but their place."""
-    by_set = lines.groupBy("digest", "size", "bitmap")
-    sets = materialize(by_set.agg(F.expr("min(struct(doc, line, prefix)) AS first"), F.count("*").alias("n_lines")))
-    repeated = sets.where("n_lines > 1").selectExpr("digest", "bitmap", "struct(first.doc, first.line) AS first")
-    later = lines.join(repeated, ["digest", "bitmap"]).where("struct(doc, line) > first").select("doc", "line")
-    return sets.select("first.*", "size", "bitmap").unionByName(later, allowMissingColumns=True)
+def _split_equal_sets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first line with each set of words, and the places of the later ones. Lines that stand alone stay put."""
+    repeated, n_repeated = materialize_counted(lines.groupBy("digest").count().where("count > 1"))
+    suspect, same_set = may_be_among(repeated, n_repeated, ["digest"]), ["digest", "size", "bitmap"]
+    firsts = materialize(lines.where(suspect).groupBy(*same_set).agg(F.expr("min(struct(doc, line, prefix)) AS first")))
+    later = lines.where(suspect).join(firsts, same_set).where("struct(doc, line) > struct(first.doc, first.line)")
+    sets = lines.where(~suspect).unionByName(firsts.select(*same_set, "first.*"))
+    return sets.drop("digest"), later.select("doc", "line")
 
 
 def _postings(players: DataFrame, n_probes: np.ndarray, n_targets: np.ndarray, reach: int) -> DataFrame:
@@ -308,16 +308,19 @@ def _verify(candidates: DataFrame, texts: DataFrame, ratio: Fraction) -> DataFra
     ends = pairs.selectExpr(
         "struct(*) AS pair", "inline(array(struct(doc, line), struct(match_doc AS doc, match_line AS line)))"
     )
-    lines = texts.select("doc", "tag", F.posexplode(F.split("text", "\n")))
-    lines = lines.selectExpr("doc", "tag + pos AS line", "col AS text")
+    involved = texts.where(may_be_among(ends, 2 * n_pairs, ["doc"]))
+    lines = involved.select("doc", "tag", F.posexplode(F.split("text", "\n")))
+    lines = lines.selectExpr("doc", "tag + pos AS line", "binary(col) AS text")
     lines = lines.where(may_be_among(ends, 2 * n_pairs, ["doc", "line"])).distinct()
 
-    def words(text):
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0))
+    def are_similar(ours: bytes, theirs: bytes) -> bool:
+        a, b = set(ours.split()), set(theirs.split())
+        return len(a & b) * (ratio.numerator + ratio.denominator) >= (len(a) + len(b)) * ratio.numerator
+
+    def compare(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return pa.array(map(are_similar, ours.to_pylist(), theirs.to_pylist()), pa.bool_())
 
     both = skew_join(ends, lines, ["doc", "line"]).groupBy("pair").agg(F.collect_list("text").alias("texts"))
-    sets = both.select("pair.*", words(F.col("texts")[0]).alias("a"), words(F.col("texts")[1]).alias("b"))
-    top, bottom = ratio.as_integer_ratio()
-    similar = f"size(array_intersect(a, b)) * {top + bottom}L >= (size(a) + size(b)) * {top}L"
-    matched = F.expr(f"bool_or((doc != match_doc OR line != match_line) AND {similar}) AS matched")
-    return sets.groupBy("doc", "line").agg(matched, unfinished)
+    similar = F.arrow_udf(compare, "boolean")(F.col("texts")[0], F.col("texts")[1])
+    matched = F.expr("bool_or(similar AND (doc != match_doc OR line != match_line)) AS matched")
+    return both.select("pair.*", similar.alias("similar")).groupBy("doc", "line").agg(matched, unfinished)
