@@ -13,18 +13,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, scramble
+from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, ranges, scramble, to_binary
 from gleanery.llm.words import eight_bytes
 
 ID = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 3 * 2**19
 MAX_REMEMBERED_IDS = 2**23
 MAX_REMEMBERED_BYTES = 23
+WORDS_PER_QUESTION = 100
 
 # The last but one byte of each white space character outside ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_BYTE_LEVEL_SPACE = "Ġ"
 _TRIAL_TEXT = "It's  a Trial, isn't it.\n\n\tÉté 12,5.\u00a0 \u3000 naïve... e.g. x.\r\n end "
 
 
@@ -49,12 +52,31 @@ class Encoder:
         """The ids of all ``texts``, which hold no null, and how many each has."""
         words, first_words = _cut(texts) if self._encodes_words_alone else (texts, np.arange(len(texts) + 1))
         coded = words.dictionary_encode()
-        ids, starts, counts = self._memory.look_up(coded.dictionary, self._ask_tokenizer)
+        ids, starts, counts = self._memory.look_up(coded.dictionary, self._ask_about_words)
         codes = coded.indices.to_numpy().astype(np.int64)
         counts = counts[codes]
         bounds = bounds_of(counts)[first_words]
         return np.insert(ids[ranges(starts[codes], counts)], bounds[1:], self._end_id), np.diff(bounds) + 1
 
+    def _ask_about_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words are strung together, which halves their cost, and told apart by the tokens at their edges."""
+        is_plain = pc.and_(pc.starts_with(words, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(words, 1)))
+        plain, other = (np.flatnonzero(is_plain.to_numpy(zero_copy_only=False) == side) for side in (True, False))
+        if not len(plain) or not self._encodes_words_alone:
+            return self._ask_tokenizer(words)
+        content, sizes = from_binary(words.take(plain), np.uint8)
+        strung = to_binary(content, np.add.reduceat(sizes, np.arange(0, len(sizes), WORDS_PER_QUESTION)))
+        plain_ids, _ = self._ask_tokenizer(strung.view(pa.string()))
+        opens, closes = self._word_edges
+        starts = np.flatnonzero(opens[plain_ids] | np.roll(closes[plain_ids], 1))
+        if len(starts) != len(plain) or starts[0]:
+            return self._ask_tokenizer(words)
+
+        other_ids, other_counts = self._ask_tokenizer(words.take(other))
+        counts = np.concatenate([np.diff(starts, append=len(plain_ids)), other_counts])
+        order = np.argsort(np.concatenate([plain, other]))
+        return np.concatenate([plain_ids, other_ids])[ranges(bounds_of(counts)[order], counts[order])], counts[order]
+
     def _ask_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
         lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
@@ -74,6 +96,16 @@ class Encoder:
         trial = pa.array([_TRIAL_TEXT])
         return np.array_equal(self._ask_tokenizer(trial)[0], self._ask_tokenizer(_cut(trial)[0])[0])
 
+    @cached_property
+    def _word_edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """By id, whether a token opens a word by holding its space, and whether it closes one by its suffix."""
+        n_ids = max(self._tokenizer.get_vocab().values()) + 1
+        tokens = [self._tokenizer.id_to_token(id_) or "" for id_ in range(n_ids)]
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            return np.zeros(len(tokens), bool), np.array([token.endswith(suffix) for token in tokens])
+        return np.array([token.startswith(_BYTE_LEVEL_SPACE) for token in tokens]), np.zeros(len(tokens), bool)
+
     @cached_property
     def _memory(self) -> _WordMemory:
         return _WordMemory()
