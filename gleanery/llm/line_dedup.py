@@ -33,6 +33,8 @@ from gleanery.scratch import materialize, materialize_alone, materialize_counted
 N_SLOTS = 2**22
 POSTINGS_PER_TILE = 200_000
 PAIRS_PER_STEP = 2**19
+# With slices this small, the allocator reuses the working arrays instead of asking the system for new pages.
+SLICE_BYTES = 2**17
 FIRST_REACH, REACH_GROWTH = 2, 32
 
 _PROBES, _TARGET = 1, 2
@@ -119,7 +121,7 @@ def _slots(words: np.ndarray) -> np.ndarray:
 
 
 def _text_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (Words(part["text"]).hashes for part in text_slices(batches))
+    return (Words(part["text"]).hashes for part in text_slices(batches, SLICE_BYTES))
 
 
 def _prefix_words(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -162,7 +164,7 @@ def _word_sets(texts: DataFrame, ratio: Fraction, min_words: int) -> DataFrame:
     commonness = texts.sparkSession.sparkContext.broadcast(np.minimum(2 * np.log2(counts + 1), 63).astype(np.uint8))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, SLICE_BYTES):
             words = Words(part["text"])
             ranked = commonness.value[_slots(words.hashes)].astype(np.uint64) << 58 | words.hashes & 2**58 - 1
             members, _, sizes = distinct_within(ranked, words.per_line)
