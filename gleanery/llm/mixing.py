@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.documents import IDENTITY, texts_of, whole_rows
 from gleanery.llm.words import WORD
+from gleanery.operators.bloom import may_be_among
 from gleanery.operators.ordering import OrderedScan, number_rows
 from gleanery.operators.skew import broadcast_if_small, skew_join
 from gleanery.scratch import materialize, materialize_measured
@@ -54,33 +55,51 @@ def plan_mix(
 
     Returns, per row, ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken``
     (``size`` times ``copies``), then the columns that :func:`mix_documents` joins on. Null is a source of its own.
-    A text without words, null too, is not taken. Rows equal in id, source and text all count, and get the same
-    number of copies. Null ids are allowed, other columns are ignored, and an empty table gives no rows. The result
+    A text without words, null too, is not taken. Rows equal in id, source and text all count, and each is rounded
+    on its own. Null ids are allowed, other columns are ignored, and an empty table gives no rows. The result
     depends on the rows and ``seed``, but not on their order.
     """
     sized = texts_of(documents, "string(source) AS source", *IDENTITY).withColumn(
         "size", F.regexp_count("text", F.lit(WORD)).cast("bigint")
     )
-    units = sized.groupBy("doc_id", "source", "doc", "text_hash", "size").agg(F.count("*").alias("n_rows"))
-    units = materialize(units).select("*", _source_key("source"))
-    histogram = materialize(units.groupBy("source_key", "size").agg(F.expr("sum(size * n_rows) AS words")))
+    rows = _told_apart(sized.drop("text")).select("*", _source_key("source"))
+    histogram = materialize(rows.groupBy("source_key", "size").agg(F.expr("sum(size) AS words")))
 
     targets, n_sources = _targets(histogram, weights, share, max_copies)
     tilts = _solve_tilts(histogram, targets, n_sources, max_copies, length_power)
-    rated = skew_join(units, broadcast_if_small(tilts, n_sources), ["source_key"])
+    rated = skew_join(rows, broadcast_if_small(tilts, n_sources), ["source_key"])
     rounded = _round(rated.withColumn("rate", _rate(max_copies, length_power)), seed)
     return rounded.selectExpr(
         *("doc_id", "source", "size", "source_size", "target", "rate", "copies", "size * copies AS taken"),
-        *("doc", "text_hash", "explode(sequence(1L, n_rows)) AS repeat"),
+        *("doc", "text_hash"),
     )
 
 
 def mix_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``documents``, with all its columns, as many times as the result of :func:`plan_mix` says."""
-    wanted = plan.where("repeat = 1 AND copies > 0").select("doc", "text_hash", _source_key("source"), "copies")
+    """Each row of ``documents``, with all its columns, as many times as the result of :func:`plan_mix` says.
+
+    Where only some of the rows equal in id, source and text were rounded up, a hash of all columns decides which.
+    """
+    identity = ["doc", "text_hash", "source_key"]
+    wanted = plan.groupBy("doc", "text_hash", _source_key("source")).agg(
+        F.expr("min(copies) AS n_each"), F.expr("sum(copies) - count(*) * min(copies) AS n_further")
+    )
+    wanted, measured = materialize_measured(wanted, n_uneven=F.expr("count_if(n_further > 0)"))
     rows = whole_rows(documents).select("*", _source_key("row.source"))
-    taken = rows.join(wanted.hint("shuffle_hash"), ["doc", "text_hash", "source_key"])
-    return taken.selectExpr("row", "explode(sequence(1L, copies))").select("row.*")
+    evenly = rows.join(wanted.where("n_each > 0").hint("shuffle_hash"), identity)
+    taken = evenly.selectExpr("row", "explode(sequence(1L, n_each))").select("row")
+    if measured["n_uneven"]:
+        uneven = wanted.where("n_further > 0")
+        repeats = rows.where(may_be_among(uneven, measured["n_uneven"], identity)).join(uneven, identity)
+        repeats = _told_apart(repeats.withColumn("row_hash", F.expr("xxhash64(string(row))")))
+        numbered = number_rows(repeats, identity, ["row_hash", "row_key"], "number")
+        taken = taken.union(numbered.where("number <= n_further").select("row"))
+    return taken.select("row.*")
+
+
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Add a ``row_key`` that breaks ties between equal rows. It is written out, so a repeated task cannot change it."""
+    return materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies: int) -> tuple[DataFrame, int]:
@@ -155,8 +174,6 @@ def _round(rated: DataFrame, seed: int) -> DataFrame:
     luck = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc", "text_hash"), 12) + 0.5) / 2.0**52
     fraction = F.col("rate") - F.floor("rate")
     turn = F.coalesce(F.try_divide(luck * (1 - fraction), (1 - luck) * fraction), F.lit(math.inf))
-    scan = OrderedScan(["source_key"], ["turn", "doc", "text_hash"])
-    summed = scan.with_running_sum(scan.slice(rated.withColumn("turn", turn)), "reached", F.expr("size * n_rows"))
-    return summed.withColumn(
-        "copies", F.expr("if(reached - size * n_rows / 2 <= words_to_round_up, ceil(rate), floor(rate))")
-    )
+    scan = OrderedScan(["source_key"], ["turn", "doc", "text_hash", "row_key"])
+    summed = scan.with_running_sum(scan.slice(rated.withColumn("turn", turn)), "reached", F.col("size"))
+    return summed.withColumn("copies", F.expr("if(reached - size / 2 <= words_to_round_up, ceil(rate), floor(rate))"))

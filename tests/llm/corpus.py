@@ -16,7 +16,7 @@ SYLLABLES = "ba ce di fo gu la me ni po ru sa te vi wo zu".split()
 # Names that the operators give to columns of their own.
 CLASHING = (
     "row doc text_hash key size rank length ids line node tile kept copies source_key host path spans score "
-    "severity shard offset start n_rows vector words"
+    "severity shard offset start n_rows vector words row_key row_hash number digest mark"
 ).split()
 
 

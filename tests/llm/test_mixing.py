@@ -56,6 +56,19 @@ def test_a_hot_source_is_thinned_alike_in_any_partitioning(spark, configure):
     assert_same_rows(usual_mix(table.repartition(7)), plan)
 
 
+def test_sources_made_of_one_repeated_row_meet_their_targets(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(n, "w " * 10, "a") for n in range(50)] + [(7, "x " * 10, "b")] * 300 + [(None, "y " * 10, "c")] * 450
+    table = documents(spark, rows).selectExpr("*", "map('serial', monotonically_increasing_id()) AS tags")
+    weights = frame(spark, "source string, weight int", [("a", 1), ("b", 5), ("c", 2)])
+    plan = plan_mix(table, weights)
+    assert_same_rows(plan.groupBy("source").sum("taken"), [("a", 1000), ("b", 5000), ("c", 2000)])
+
+    copies = mix_documents(table, plan).groupBy("source", "tags.serial").count().toDF("source", "serial", "copies")
+    expected = [("a", 2, 50), ("b", 1, 100), ("b", 2, 200), ("c", 1, 200)]
+    assert_same_rows(copies.groupBy("source", "copies").count(), expected)
+
+
 def test_flat_rates_and_a_source_without_weight(spark):
     table = documents(spark, [(1, "a b", "x"), (2, "a b c d e f", "x"), (3, "a b c d", "y")])
     plan = plan_mix(table, frame(spark, "source string, weight int", [("x", 1)]), length_power=0)
