@@ -25,17 +25,16 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, owners
 from gleanery.llm.documents import texts_of
-from gleanery.llm.tiles import map_parts
+from gleanery.llm.tiles import Columns, map_parts
 from gleanery.llm.words import Words, plain, text_slices
-from gleanery.operators.skew import on_all_cores
-from gleanery.scratch import materialize, scratch_scope
+from gleanery.operators.bloom import may_be_among
+from gleanery.operators.skew import on_all_cores, skew_join
+from gleanery.scratch import materialize, materialize_counted, scratch_scope
 from gleanery.session import broadcast_with_code
 
 CLASSES = ("small", "capital", "other letter", "digit", "space", "punctuation", "symbol", "other sign", "unprintable")
 SPACES, SYMBOLS, PUNCTUATION = " \t\n\v\f\r", "#*$%&|<>", ".,;:?!'\"()-"
 REPEAT_WINDOW = 3
-# Like texts are a crowd if they are at least one in this many of all texts. So there are no more crowds than this.
-CROWD_ONE_IN = 100_000
 _WORDS_PER_MERGE = 2**19
 
 _REPORT = (
@@ -76,26 +75,26 @@ def learn_references(
 ) -> dict[str, Reference]:
     """The reference of each ``lang``, from all its texts of at least ``min_words`` words.
 
-    Each text weighs the same, but a crowd of copies or near copies weighs as one, lest it pass for its language.
+    Each text weighs the same, but of copies and near copies only one counts, lest they pass for their language.
     A language needs ``min_documents`` such texts; the ``max_languages`` with the most get a reference. Texts without
     a language get one, under ``''``, only if no language does. Class shares are averaged by their square roots, so
     that a minority of junk barely moves them.
     """
     spark = documents.sparkSession
     texts = texts_of(documents, "coalesce(string(lang), '') AS lang").drop("doc_id")
-    shared = spark.sparkContext.broadcast((_class_table(), _crowd_sizes(texts)))
+    shared = spark.sparkContext.broadcast(_class_table())
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = []
         for part in text_slices(batches):
-            sums.extend(_shares(part, *shared.value, min_words))
+            sums.extend(_shares(part, shared.value, min_words))
             if sum(map(len, sums)) > _WORDS_PER_MERGE:
                 yield from _summed(sums).to_batches()
                 sums = []
         yield from _summed(sums).to_batches() if sums else ()
 
-    shares = texts.mapInArrow(gather, "lang string, item string, share double")
     with scratch_scope(spark):
+        shares = _one_per_crowd(texts).mapInArrow(gather, "lang string, item string, share double")
         totals = materialize(shares.groupBy("lang", "item").agg(F.sum("share").alias("share")))
         sizes = totals.where(f"item = '#' AND share >= {min_documents}").orderBy(F.desc("share"), "lang")
         largest = totals.join(F.broadcast(sizes.limit(max_languages).select("lang")), "lang")
@@ -181,24 +180,39 @@ def _marks(texts: pa.Array) -> np.ndarray:
     return marks
 
 
-def _crowd_sizes(texts: DataFrame) -> dict[int, int]:
-    marks = map_parts(texts.select("text"), text_slices, lambda part: [[_marks(part["text"])]], "mark bigint")
-    return dict(marks.groupBy("mark").count().where(F.col("count") > max(texts.count() / CROWD_ONE_IN, 1)).collect())
+def _one_per_crowd(texts: DataFrame) -> DataFrame:
+    """Of each crowd of texts with the same mark, the one with the least digest. Few other texts are shuffled.
+
+    A Bloom filter holds back the members of all crowds. A second one finds among them the chosen texts, and those
+    that were held back by mistake, and a join makes that exact.
+    """
+
+    def mark(part: pa.RecordBatch) -> Iterator[Columns]:
+        yield part["digest"].to_numpy(), _marks(part["text"])
+
+    named = texts.withColumn("digest", F.xxhash64("lang", "text"))
+    marks = materialize(map_parts(named.drop("lang"), text_slices, mark, "digest bigint, mark bigint"))
+    chosen = materialize(marks.groupBy("mark").agg(F.min("digest").alias("digest"), F.count("*").alias("n_texts")))
+    members = skew_join(marks, chosen.where("n_texts > 1"), ["mark"], "left_semi").select("digest").distinct()
+    held_back = may_be_among(*materialize_counted(members), ["digest"])
+
+    owed, n_owed = materialize_counted(chosen.where(held_back).select("digest"))
+    recalled = named.where(may_be_among(owed, n_owed, ["digest"])).distinct().join(owed, "digest", "left_semi")
+    return named.where(~held_back).unionByName(recalled).drop("digest")
 
 
-def _shares(part: pa.RecordBatch, table: np.ndarray, crowds: dict[int, int], min_words: int) -> Iterator[pa.Table]:
+def _shares(part: pa.RecordBatch, table: np.ndarray, min_words: int) -> Iterator[pa.Table]:
     """What long enough texts add to each ``item`` of their language: a word, ``#`` itself or ``#`` and a class."""
-    weights = np.array([1 / crowds.get(mark, 1) for mark in _marks(part["text"]).tolist()])
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain(part["text"])))
     n_words, langs = pc.list_value_length(words).to_numpy(), part["lang"].dictionary_encode()
     classes = _class_counts(part["text"], table)
     for code, lang in enumerate(langs.dictionary):
         chosen = np.flatnonzero((langs.indices.to_numpy() == code) & (n_words >= max(min_words, 2)))
-        roots = weights[chosen] @ np.sqrt(classes[chosen] / classes[chosen].sum(axis=1, keepdims=True))
+        roots = np.sqrt(classes[chosen] / classes[chosen].sum(axis=1, keepdims=True)).sum(axis=0)
         coded = words.take(chosen).flatten().dictionary_encode()
-        shares = np.bincount(coded.indices.to_numpy(), np.repeat(weights[chosen] / n_words[chosen], n_words[chosen]))
+        shares = np.bincount(coded.indices.to_numpy(), np.repeat(1 / n_words[chosen], n_words[chosen]))
         items = pa.concat_arrays([pa.array(["#", *(f"#{name}" for name in CLASSES)]), coded.dictionary])
-        shares = np.concatenate([[weights[chosen].sum()], roots, shares])
+        shares = np.concatenate([[len(chosen)], roots, shares])
         yield pa.table({"lang": pa.repeat(lang, len(items)), "item": items, "share": shares})
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from gleanery.llm.quality import drop_low_quality, jensen_shannon, judge_quality, learn_references
 from gleanery.llm.queries import quality_report
+from gleanery.operators import bloom
 from tests.llm.corpus import COMMON_WORDS, ODD_ROWS, documents, prose, sample_folder, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -64,6 +65,17 @@ def test_a_crowd_of_junk_copies_does_not_become_the_language(spark):
     assert_same_rows(drop_low_quality(documents(spark, rows)).select("doc_id"), [(n,) for n in range(30)])
 
 
+@pytest.mark.parametrize("keys_per_word", [4, 30])
+def test_copies_leave_the_references_as_they_are_however_full_the_filters(spark, monkeypatch, keys_per_word):
+    monkeypatch.setattr(bloom, "KEYS_PER_WORD", keys_per_word)
+    rows = [(n, prose(n, 60)) for n in range(200)]
+    copies = [(n + 200, text) for n, text in rows[:60]] + [(None, rows[0][1])] * 100
+    learned = learn_references(documents(spark, rows + copies))["en"]
+    counts = Counter(word for _, text in rows for word in text.split())
+    commonest = sorted(counts.values(), reverse=True)
+    assert learned.word_shares[:2] == pytest.approx(np.array([commonest[0], sum(commonest[1:3])]) / counts.total())
+
+
 def test_the_distance_runs_from_zero_to_one():
     distances = jensen_shannon(np.array([[3, 3, 0], [0, 0, 2], [1, 0, 1]]), np.array([0.5, 0.5, 0]))
     assert distances == pytest.approx([0, 1, 0.5**0.5])
