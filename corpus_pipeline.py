@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,20 +65,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_stages(spark: SparkSession, sf_dir: str, out: str) -> DataFrame:
-    """Like :func:`run`, but keep each stage's table in ``out``. A rerun skips the stages that were completed."""
+    """Like :func:`run`, but keep each stage's table in ``out``.
+
+    A rerun skips the stages that were completed. One that broke off is written anew, beside what it left behind.
+    """
     docs = read_corpus(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
-        path = f"{out}/{number}_{name}"
-        if not Folder(spark, f"{path}/_SUCCESS").exists():
+        attempts = (f"{out}/{number}_{name}" + (f"_retry{n}" if n else "") for n in count())
+        path = next(path for path in attempts if _is_complete(spark, path) or not Folder(spark, path).exists())
+        if not _is_complete(spark, path):
             with scratch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, f"{path}/_SUCCESS").exists()
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("out", help="the folder for the stages' tables; remove that of a stage which broke off")
+    parser.add_argument("out", help="the folder for the stages' tables; give the same one to resume a run")
     args = parser.parse_args()
     write_stages(start_session(), args.tables, args.out)
