@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -27,6 +30,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in rows_of(tables[-1]) if row.piece == 0) == mixed
 
 
+def test_a_rerun_skips_complete_stages_and_repeats_the_one_that_broke_off(spark, tmp_path, monkeypatch):
+    documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    conditions = iter(["doc_id > 0", "assert_true(doc_id < 0) IS NULL", "doc_id < 3"])
+
+    def stage(spark, docs, sf_dir):
+        return docs.where(next(conditions))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.write_stages(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        result = corpus_pipeline.write_stages(spark, str(tmp_path), f"{tmp_path}/out")
+        assert sorted(row.doc_id for row in rows_of(result)) == [1, 2]
+    assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["1_first", "2_second", "2_second_retry1"]
+
+
 def test_a_corpus_with_nothing_to_keep_runs_through(spark, tmp_path):
     documents(spark, ODD_ROWS[:3]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
