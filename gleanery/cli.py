@@ -6,6 +6,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +44,9 @@ def _site(args: Namespace) -> Site:
 def run_crawl(spark: SparkSession, args: Namespace) -> None:
     """Fetch dictionaries, code books, searches and articles from the web, and load them."""
     seeds = [(number, page, url) for number, urls in enumerate(args.glossary) for page, url in enumerate(urls)]
+    max_age = timedelta(minutes=args.reuse_searches)
     crawl.crawl_and_harvest(
-        crawl.Crawler(ParquetStore(spark, args.pages), site=_site(args)),
+        crawl.Crawler(ParquetStore(spark, args.pages), site=_site(args), search_max_age=max_age),
         spark.createDataFrame(seeds, "dictionary int, page int, url string"),
         spark.createDataFrame([(url,) for url in args.code_index], "url string"),
         _store(spark, args),
@@ -188,6 +190,9 @@ def build_parser() -> ArgumentParser:
     parsers[run_crawl].add_argument("--code-index", help="the index page of one code book; may repeat", **seeds)
     parsers[run_crawl].add_argument("--terms", type=int, metavar="N", help="search only a dictionary's first N terms")
     parsers[run_crawl].add_argument("--result-pages", type=int, default=1, metavar="N", help="pages to fetch per term")
+    parsers[run_crawl].add_argument(
+        "--reuse-searches", type=float, default=0, metavar="MINUTES", help="repeat no search answered this recently"
+    )
     parsers[run_stream].add_argument("table", choices=STREAMS)
     parsers[run_stream].add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; else stop when caught up")
     parsers[run_import].add_argument("table", choices=HARVEST_TABLES)

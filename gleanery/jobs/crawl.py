@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from gleanery.operators.glossary import ENTRY_ORDER, complete_run_entries, first
 from gleanery.operators.keys import first_per_key, new_rows
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.queue import pending_articles
-from gleanery.scratch import materialize_counted
+from gleanery.scratch import materialize, materialize_counted
 from gleanery.sites import LIVE_SITE, Site
 from gleanery.sources.tables import Store
 from gleanery.sources.web import fetch_pages
@@ -25,6 +26,8 @@ from gleanery.sources.web import fetch_pages
 PageSource = Callable[[DataFrame], DataFrame]
 """Adds the answer to each request row: ``fetch_pages`` from the web, or ``attach_pages`` from a stored crawl."""
 
+_SEARCH_ORDER = (*ENTRY_ORDER, "page")
+
 
 @dataclass(frozen=True)
 class Crawler:
@@ -32,12 +35,14 @@ class Crawler:
 
     Each method returns the rows that it landed. ``seq`` and ``run_id`` continue from those already there.
     Answers are committed after every ``requests_per_commit`` requests, so a failure repeats at most that many.
+    A lasting answer to a search is reused for ``search_max_age``, so a restart goes on where the searches stopped.
     """
 
     archive: Store
     source: PageSource = fetch_pages
     site: Site = LIVE_SITE
     requests_per_commit: int = 5000
+    search_max_age: timedelta = timedelta(0)
 
     def glossaries(self, seeds: DataFrame) -> DataFrame:
         """Fetch dictionaries, one run each. ``seeds`` has a ``dictionary`` number from 0, ``page`` and ``url``."""
@@ -60,11 +65,20 @@ class Crawler:
         return landed
 
     def searches(self, entries: DataFrame, result_pages: Sequence[int] = (1,)) -> DataFrame:
-        """Fetch the ``result_pages`` of each different term among the glossary ``entries``."""
+        """Fetch the ``result_pages`` of each different term among the glossary ``entries``.
+
+        Answers that are reused are returned as well, but not landed again: the archive holds each request once.
+        """
         terms = first_per_key(entries.select("term", *ENTRY_ORDER), ["term"], ENTRY_ORDER)
         url = search_url("term", F.col("page"), self.site.addresses, self.site.escaping)
         requests = terms.withColumn("page", F.explode(F.lit(sorted(set(result_pages))))).withColumn("url", url)
-        return self._land("search_pages", requests, [*ENTRY_ORDER, "page"])
+        if not self.search_max_age:
+            return self._land("search_pages", requests, _SEARCH_ORDER)
+
+        recent = F.col("fetched_at") > F.lit(datetime.now(UTC) - self.search_max_age)
+        answered = self.archive.read("search_pages").where(recent & ~is_transient())
+        reused = materialize(answered.join(requests, "url", "left_semi"))
+        return self._land("search_pages", new_rows(requests, reused, ["url"]), _SEARCH_ORDER).unionByName(reused)
 
     def articles(self, pending: DataFrame, batch_size: int | None = None) -> DataFrame:
         """Fetch the queue rows for which the archive has no lasting answer yet, or ``batch_size`` of them.

@@ -119,6 +119,20 @@ def test_a_restarted_crawl_fetches_nothing_that_it_has_committed(spark, store):
     assert_same_rows(store.read("article_pages").select("seq", "pmid"), enumerate("12356", 1))
 
 
+def test_a_restarted_crawl_repeats_only_searches_without_a_recent_lasting_answer(spark, store):
+    entries = frame(spark, "pos int, term string", [*enumerate("abc")]).selectExpr("*", "1L AS run_id", "1L AS seq")
+
+    def search(terms, statuses, max_age):
+        source = partial(fetch_pages, transport=lambda: nullcontext(lambda url: (statuses[url], hits("1"))), pause_s=0)
+        return Crawler(store, source, search_max_age=max_age).searches(entries.where(terms)).select("seq", "url")
+
+    a, b, c = (f"{SITE}?term={term}&page=1" for term in "abc")
+    search("term < 'c'", {a: 200, b: 503}, timedelta(hours=1))
+    assert_same_rows(search("true", {b: 200, c: 200}, timedelta(hours=1)), [(1, a), (3, b), (4, c)])
+    assert_same_rows(search("term = 'a'", {a: 200}, timedelta(microseconds=1)), [(5, a)])
+    assert_same_rows(store.read("search_pages").select("seq", "status"), enumerate([200, 503, 200, 200, 200], 1))
+
+
 def test_live_searches_are_fully_escaped_by_default():
     parsed = (build_parser().parse_args([job, "--pages", "p", "--store", "s"]) for job in ("crawl", "discover"))
     assert [args.escaping for args in parsed] == ["full", "spaces"]
