@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.keys import first_per_key, last_per_key
 from gleanery.scratch import materialize
 
 SLICE = "_slice"
@@ -22,7 +23,8 @@ SLICE = "_slice"
 class OrderedScan:
     """Scans each group of ``keys`` in the order of ``order_by``.
 
-    Call :meth:`slice` once, then chain the other methods. Slices stay valid for a scan with further keys.
+    Call :meth:`slice` once, then chain the other methods. Slices that were cut by one key or more stay valid for a
+    scan that adds further keys after those.
     """
 
     keys: Sequence[str]
@@ -34,11 +36,11 @@ class OrderedScan:
 
     def with_previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the group's row before, or null."""
-        return self._with_neighbour(sliced, name, F.lag(value), outermost="_first")
+        return self._with_neighbour(sliced, name, value, step=-1)
 
     def with_next(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` of the group's row after, or null."""
-        return self._with_neighbour(sliced, name, F.lead(value), outermost="_last")
+        return self._with_neighbour(sliced, name, value, step=1)
 
     def with_running_sum(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the group's rows up to and including this one.
@@ -55,21 +57,26 @@ class OrderedScan:
         summed = headed.withColumn(name, F.sum(name).over(so_far.rowsBetween(Window.unboundedPreceding, 0)))
         return summed.where("_is_row").drop("_is_row")
 
-    def _with_neighbour(self, sliced: DataFrame, name: str, neighbour: Column, outermost: str) -> DataFrame:
-        within = self._window(SLICE)
-        local = sliced.withColumns(
-            {
-                name: neighbour.over(within),
-                "_first": F.isnull(F.lag(SLICE).over(within)),
-                "_last": F.isnull(F.lead(SLICE).over(within)),
-            }
-        )
-        among_ends = self._window(F.expr(f"if(_first OR _last, -1, {SLICE})"))
-        across = F.when(F.col(outermost), neighbour.over(among_ends)).otherwise(F.col(name))
-        return local.withColumn(name, across).drop("_first", "_last")
-
-    def _window(self, part: Column | str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, part).orderBy(*self.order_by)
+    def _with_neighbour(self, sliced: DataFrame, name: str, value: Column, step: int) -> DataFrame:
+        """Where a group is cut, the row beyond the cut is lent to the slice that needs it. Rows are shuffled once."""
+        rows = materialize(sliced)
+        facing = first_per_key if step > 0 else last_per_key
+        ends = facing(self._near_cuts(rows), [*self.keys, SLICE], self.order_by)
+        across = Window.partitionBy(*self.keys, F.isnull(SLICE)).orderBy(SLICE)
+        lent = ends.withColumn(SLICE, F.lag(SLICE, step).over(across)).dropna(subset=SLICE)
+        widened = rows.withColumn("_is_row", F.lit(True)).unionByName(lent, True)
+        within = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order_by)
+        return widened.withColumn(name, F.lead(value, step).over(within)).where("_is_row").drop("_is_row")
+
+    def _near_cuts(self, rows: DataFrame) -> DataFrame:
+        """The rows whose first key opens or closes their slice. No other group can go on in another slice."""
+        if not self.keys:
+            return rows
+        # In a struct, a null key compares like any other. The broadcast has one row per shuffle partition at most.
+        key = F.struct(self.keys[0])
+        bounds = rows.groupBy(SLICE).agg(F.min(key).alias("_low"), F.max(key).alias("_high"))
+        outermost = (key == F.col("_low")) | (key == F.col("_high"))
+        return rows.join(F.broadcast(bounds), SLICE).where(outermost).drop("_low", "_high")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:

@@ -50,6 +50,17 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert "skew=true" in largest._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("cut_by", "keys"), [([], []), (["key"], ["key"]), (["key"], ["key", "kind"])])
+def test_neighbours_are_found_across_slices_that_a_group_skips(spark, configure, cut_by, keys):
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 'hot' ELSE string(id % 40) END AS key"
+    rows = spark.range(300).selectExpr("id", key, "if(id % 140 < 2, NULL, id % 5) AS kind")
+    scan, plain = OrderedScan(keys, ["id"]), f"OVER (PARTITION BY {', '.join(['id < 0', *keys])} ORDER BY id)"
+    scanned = scan.with_previous(OrderedScan(cut_by, ["id"]).slice(rows), "before", F.col("id"))
+    expected = rows.selectExpr("*", f"lag(id) {plain} AS before", f"lead(id) {plain} AS after")
+    assert_same_rows(scan.with_next(scanned, "after", F.col("id")).drop(SLICE), expected)
+
+
 def test_ordered_scans_carry_values_across_slices(spark):
     chance = random.Random(2)
     rows = [(chance.choice(["hot"] * 8 + ["a", "z", None]), n, chance.choice([None, 1, 5])) for n in range(200)]

@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gleanery.operators import skew
+from gleanery.operators.ordering import OrderedScan
 from gleanery.plans import all_queries
 from gleanery.sources import tables
 from tests.expected import loads
@@ -43,10 +45,16 @@ def steps(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
-@pytest.mark.parametrize("query", ["extract_articles", "article_revisions", "selector_drift"])
-def test_a_large_table_is_parsed_once_and_no_body_is_shuffled(plan, query, monkeypatch):
-    monkeypatch.setattr(skew, "input_bytes", lambda pages: 2**40)
-    explained = plan(query)
+def shuffled_rows(node):
+    """How many rows all shuffles of an executed plan wrote."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+
+
+@pytest.mark.parametrize("query", ["extract_articles", "article_revisions", "glossary_history", "selector_drift"])
+def test_a_large_table_is_parsed_once_and_no_body_is_shuffled(plans_at_scale, query):
+    explained = plans_at_scale(query)[1]
     assert len(steps(explained, "ArrowEvalPython")) == 1
     assert steps(explained, "Exchange") and not any("html" in step for step in steps(explained, "Exchange"))
 
@@ -100,3 +108,12 @@ def test_landed_files_are_parsed_once_and_no_body_is_a_grouping_key(plans_at_sca
 
 def test_numbering_shuffles_its_rows_once_after_slicing_them(plan):
     assert sum("url" in step for step in steps(plan("pending_article_batches"), "Exchange")) == 1
+
+
+def test_looking_at_a_neighbour_shuffles_the_rows_once_after_slicing_them(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    scan = OrderedScan(["key"], ["id"])
+    sliced = scan.slice(spark.range(1000).selectExpr("id", "id % 400 AS key"))
+    scanned = scan.with_previous(sliced, "before", F.col("id"))
+    assert len(scanned.collect()) == 1000
+    assert 1000 <= shuffled_rows(scanned._jdf.queryExecution().executedPlan()) <= 1020
