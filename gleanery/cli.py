@@ -44,9 +44,14 @@ def _site(args: Namespace) -> Site:
 def run_crawl(spark: SparkSession, args: Namespace) -> None:
     """Fetch dictionaries, code books, searches and articles from the web, and load them."""
     seeds = [(number, page, url) for number, urls in enumerate(args.glossary) for page, url in enumerate(urls)]
-    max_age = timedelta(minutes=args.reuse_searches)
+    crawler = crawl.Crawler(
+        ParquetStore(spark, args.pages),
+        site=_site(args),
+        search_max_age=timedelta(minutes=args.reuse_searches),
+        run_max_age=timedelta(minutes=args.resume_runs),
+    )
     crawl.crawl_and_harvest(
-        crawl.Crawler(ParquetStore(spark, args.pages), site=_site(args), search_max_age=max_age),
+        crawler,
         spark.createDataFrame(seeds, "dictionary int, page int, url string"),
         spark.createDataFrame([(url,) for url in args.code_index], "url string"),
         _store(spark, args),
@@ -193,6 +198,9 @@ def build_parser() -> ArgumentParser:
     parsers[run_crawl].add_argument(
         "--reuse-searches", type=float, default=0, metavar="MINUTES", help="repeat no search answered this recently"
     )
+    parsers[run_crawl].add_argument(
+        "--resume-runs", type=float, default=0, metavar="MINUTES", help="finish dictionaries and books begun so lately"
+    )
     parsers[run_stream].add_argument("table", choices=STREAMS)
     parsers[run_stream].add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; else stop when caught up")
     parsers[run_import].add_argument("table", choices=HARVEST_TABLES)

@@ -6,16 +6,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.outcomes import is_transient
+from gleanery.functions.outcomes import is_failed, is_transient
 from gleanery.functions.urls import search_url
 from gleanery.jobs.articles import load_articles
 from gleanery.jobs.discovery import run_discovery
 from gleanery.operators.codes import extract_code_links
 from gleanery.operators.glossary import ENTRY_ORDER, complete_run_entries, first_terms
-from gleanery.operators.keys import first_per_key, new_rows
+from gleanery.operators.keys import first_per_key, last_per_key, new_rows
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.queue import pending_articles
 from gleanery.scratch import materialize, materialize_counted
@@ -36,6 +36,8 @@ class Crawler:
     Each method returns the rows that it landed. ``seq`` and ``run_id`` continue from those already there.
     Answers are committed after every ``requests_per_commit`` requests, so a failure repeats at most that many.
     A lasting answer to a search is reused for ``search_max_age``, so a restart goes on where the searches stopped.
+    Likewise, a dictionary or code book goes on with the last run that began at its first address, if that was within
+    ``run_max_age`` and none of its fetches failed. A run with a failure is never loaded, so it is started anew.
     """
 
     archive: Store
@@ -43,22 +45,24 @@ class Crawler:
     site: Site = LIVE_SITE
     requests_per_commit: int = 5000
     search_max_age: timedelta = timedelta(0)
+    run_max_age: timedelta = timedelta(0)
 
     def glossaries(self, seeds: DataFrame) -> DataFrame:
         """Fetch dictionaries, one run each. ``seeds`` has a ``dictionary`` number from 0, ``page`` and ``url``."""
-        run_id = F.col("dictionary") + self._highest("glossary_pages", "run_id") + 1
-        return self._land("glossary_pages", seeds.withColumn("run_id", run_id), ["run_id", "page", "url"])
+        starts = first_per_key(seeds, ["dictionary"], ["page", "url"])
+        runs = self._with_runs("glossary_pages", starts, F.col("dictionary") + 1).select("dictionary", "run_id")
+        return self._land_in_runs("glossary_pages", seeds.join(runs, "dictionary"), ["run_id", "page", "url"])
 
     def code_books(self, indexes: DataFrame, depth: int = 2) -> DataFrame:
         """Fetch each index ``url`` as a run and follow its entries, level by level, asking for no page twice."""
         books = number_rows(indexes.select("url").distinct(), [], ["url"], "book")
-        run_id = F.col("book") + self._highest("code_pages", "run_id")
-        level = landed = self._land("code_pages", books.withColumn("run_id", run_id), ["run_id"])
+        runs = self._with_runs("code_pages", books, F.col("book"))
+        level = landed = self._land_in_runs("code_pages", runs, ["run_id"])
         for _ in range(depth - 1):
             links = extract_code_links(level, self.site).where("url IS NOT NULL")
             placed = links.selectExpr("run_id", "url", "struct(seq, pos) AS at")
             links = first_per_key(placed, ["run_id", "url"], ["at"])
-            level = self._land("code_pages", new_rows(links, landed, ["run_id", "url"]), ["at"])
+            level = self._land_in_runs("code_pages", new_rows(links, landed, ["run_id", "url"]), ["at"])
             if level.isEmpty():
                 break
             landed = landed.unionByName(level)
@@ -77,8 +81,7 @@ class Crawler:
 
         recent = F.col("fetched_at") > F.lit(datetime.now(UTC) - self.search_max_age)
         answered = self.archive.read("search_pages").where(recent & ~is_transient())
-        reused = materialize(answered.join(requests, "url", "left_semi"))
-        return self._land("search_pages", new_rows(requests, reused, ["url"]), _SEARCH_ORDER).unionByName(reused)
+        return self._land_missing("search_pages", requests, _SEARCH_ORDER, answered, ["url"])
 
     def articles(self, pending: DataFrame, batch_size: int | None = None) -> DataFrame:
         """Fetch the queue rows for which the archive has no lasting answer yet, or ``batch_size`` of them.
@@ -97,6 +100,33 @@ class Crawler:
     def _highest(self, name: str, column: str) -> int:
         return self.archive.read(name).agg(F.max(column)).first()[0] or 0
 
+    def _with_runs(self, name: str, starts: DataFrame, number: Column) -> DataFrame:
+        """Add the ``run_id`` for each first ``url``: a run to go on with, or else the ``number``-th new one."""
+        new_run = number + self._highest(name, "run_id")
+        if not self.run_max_age:
+            return starts.withColumn("run_id", new_run)
+        runs = (
+            self.archive.read(name)
+            .groupBy("run_id")
+            .agg(F.expr("min(struct(seq, url, fetched_at)) AS first"), F.bool_or(is_failed()).alias("failed"))
+        )
+        last = last_per_key(runs.select("run_id", "failed", "first.*"), ["url"], ["run_id"])
+        sound = last.where(~F.col("failed") & (F.col("fetched_at") > F.lit(datetime.now(UTC) - self.run_max_age)))
+        resumed = starts.join(sound.select("url", "run_id"), "url", "left")
+        return materialize(resumed.withColumn("run_id", F.coalesce("run_id", new_run)))
+
+    def _land_in_runs(self, name: str, requests: DataFrame, order_by: Sequence[str]) -> DataFrame:
+        if not self.run_max_age:
+            return self._land(name, requests, order_by)
+        return self._land_missing(name, materialize(requests), order_by, self.archive.read(name), ["run_id", "url"])
+
+    def _land_missing(
+        self, name: str, requests: DataFrame, order_by: Sequence[str], answered: DataFrame, keys: list[str]
+    ) -> DataFrame:
+        """The answers to all ``requests``. Only those whose ``keys`` are not ``answered`` yet are fetched."""
+        reused = materialize(answered.join(requests, keys, "left_semi"))
+        return self._land(name, new_rows(requests, reused, keys), order_by).unionByName(reused)
+
     def _land(self, name: str, requests: DataFrame, order_by: Sequence[str]) -> DataFrame:
         table = self.archive.table(name)
         last = self._highest(name, "seq")

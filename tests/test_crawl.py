@@ -133,6 +133,39 @@ def test_a_restarted_crawl_repeats_only_searches_without_a_recent_lasting_answer
     assert_same_rows(store.read("search_pages").select("seq", "status"), enumerate([200, 503, 200, 200, 200], 1))
 
 
+@pytest.mark.parametrize("table", ["glossary_pages", "code_pages"])
+def test_a_restarted_crawl_finishes_the_run_that_broke_off(spark, store, table):
+    index, first, second = addresses = [f"{BOOK}{page}" for page in ("all", "b", "a")]
+    web, asked = {index: code_list(("B", "b", "One."), ("A", "a", "Two.")), first: "", second: ""}, []
+
+    def source(requests):
+        if len(asked) == 2:
+            asked.append(None)
+            raise ConnectionError("The application stops here.")
+        asked.extend(row.url for row in rows_of(requests))
+        return fetch_pages(requests, transport_for(web), pause_s=0)
+
+    crawler = Crawler(store, source, requests_per_commit=1, run_max_age=timedelta(hours=1))
+    seeds = frame(spark, "page int, url string", [*enumerate(addresses)]).selectExpr("*", "0 AS dictionary")
+
+    def crawl():
+        return crawler.glossaries(seeds) if table == "glossary_pages" else crawler.code_books(seeds.where("page = 0"))
+
+    with pytest.raises(ConnectionError):
+        crawl()
+    for pages in (crawl(), store.read(table)):
+        assert_same_rows(pages.select("seq", "run_id", "url"), [(1, 1, index), (2, 1, first), (3, 1, second)])
+    assert asked == [index, first, None, second]
+
+
+def test_a_failed_or_old_run_is_started_anew(spark, store):
+    seeds = frame(spark, "dictionary int, page int, url string", [(0, 0, "https://words.example/a")])
+    for web, max_age in (({}, timedelta(hours=1)), (WEB, timedelta(hours=1)), (WEB, timedelta(microseconds=1))):
+        source = partial(fetch_pages, transport=transport_for(web), pause_s=0)
+        Crawler(store, source, run_max_age=max_age).glossaries(seeds)
+    assert_same_rows(store.read("glossary_pages").select("run_id", "status"), [(1, 404), (2, 200), (3, 200)])
+
+
 def test_live_searches_are_fully_escaped_by_default():
     parsed = (build_parser().parse_args([job, "--pages", "p", "--store", "s"]) for job in ("crawl", "discover"))
     assert [args.escaping for args in parsed] == ["full", "spaces"]
