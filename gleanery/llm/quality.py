@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, owners
+from gleanery.llm.arrays import GOLDEN, bounds_of, from_binary, owners, scramble
 from gleanery.llm.documents import texts_of
 from gleanery.llm.tiles import Columns, map_parts
 from gleanery.llm.words import Words, plain, text_slices
@@ -35,6 +35,7 @@ from gleanery.session import broadcast_with_code
 CLASSES = ("small", "capital", "other letter", "digit", "space", "punctuation", "symbol", "other sign", "unprintable")
 SPACES, SYMBOLS, PUNCTUATION = " \t\n\v\f\r", "#*$%&|<>", ".,;:?!'\"()-"
 REPEAT_WINDOW = 3
+_HASHES_PER_MARK = 8
 _WORDS_PER_MERGE = 2**19
 
 _REPORT = (
@@ -173,11 +174,20 @@ def _class_counts(texts: pa.Array, table: np.ndarray) -> np.ndarray:
 
 
 def _marks(texts: pa.Array) -> np.ndarray:
-    """Each text's least hash of five words in a row, which most of its near copies share; 0 if it is too short."""
-    words, marks = Words(texts), np.zeros(len(texts), np.int64)
-    windows, first_word = words.window_hashes(5)
-    np.minimum.at(marks, owners(words.per_text)[first_word], windows.view(np.int64))
-    return marks
+    """A digest of each text's least hashes of five words in a row. Texts of fewer words all get the same.
+
+    Two texts share it with the chance of their Jaccard similarity to the power of ``_HASHES_PER_MARK``, so a common
+    passage is hardly ever enough.
+    """
+    words, marks = Words(texts), np.zeros(len(texts), np.uint64)
+    windows, _ = words.window_hashes(5)
+    n_windows = np.maximum(words.per_text - 4, 0)
+    marked = np.flatnonzero(n_windows)
+    starts = bounds_of(n_windows)[marked]
+    for _ in range(_HASHES_PER_MARK):
+        windows = scramble(windows + GOLDEN)
+        marks[marked] = marks[marked] * GOLDEN + np.minimum.reduceat(windows, starts)
+    return marks.view(np.int64)
 
 
 def _one_per_crowd(texts: DataFrame) -> DataFrame:

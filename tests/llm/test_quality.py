@@ -76,6 +76,14 @@ def test_copies_leave_the_references_as_they_are_however_full_the_filters(spark,
     assert learned.word_shares[:2] == pytest.approx(np.array([commonest[0], sum(commonest[1:3])]) / counts.total())
 
 
+def test_different_texts_with_a_common_passage_all_count(spark):
+    rows = [(n, f"{prose(n, 80)} {prose(1000 + n % 10, 30)}") for n in range(100)]
+    learned = learn_references(documents(spark, rows))["en"]
+    counts = Counter(word for _, text in rows for word in text.split())
+    commonest = sorted(counts.values(), reverse=True)
+    assert learned.word_shares[:2] == pytest.approx(np.array([commonest[0], sum(commonest[1:3])]) / counts.total())
+
+
 def test_the_distance_runs_from_zero_to_one():
     distances = jensen_shannon(np.array([[3, 3, 0], [0, 0, 2], [1, 0, 1]]), np.array([0.5, 0.5, 0]))
     assert distances == pytest.approx([0, 1, 0.5**0.5])
