@@ -12,9 +12,11 @@ from gleanery.llm.near_duplicates import find_near_duplicates
 from gleanery.llm.packing import pack_documents
 from gleanery.llm.personal_data import find_personal_data
 from gleanery.llm.quality import judge_quality, learn_references
+from gleanery.llm.token_counts import count_tokens
 from gleanery.llm.token_store import read_token_store, with_checksums, write_token_store
 from gleanery.llm.tokens import tokenizer_file
 from gleanery.llm.url_filter import judge_urls, rule_table
+from gleanery.llm.whitening import fit_whitening, identity_error, quantize, whiten
 from gleanery.scratch import scratch_path
 
 COUNTED_KINDS = ("email", "ip", "card", "phone")
@@ -105,3 +107,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the usual mix takes from each document, beside its source's size and target."""
     plan = usual_mix(read_corpus(spark, folder))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def token_count_report(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+    """Each document's bytes and tokens, whether it has more tokens than ``limit``, and how it was spliced."""
+    counts = count_tokens(read_corpus(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+    over_limit = f"n_tokens > {limit:d} AS over_limit"
+    return counts.selectExpr("doc_id", "n_bytes", "n_tokens", over_limit, "n_splices", "n_widenings")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per usable embedding and each of the 32 leading components, from codes in steps of 1/64.
+
+    ``explained`` is the component's share of the variance, and ``identity_error`` says how far the covariance of all
+    whitened vectors is from the identity. ``deviation`` is null where it exceeds 64 bits, which takes some 50 million
+    unit vectors; :func:`gleanery.llm.whitening.whiten` gives it to 38 digits.
+    """
+    codes = quantize(read_corpus(spark, folder, "embeddings"), scale=64, zero_point=1_000_000)
+    whitening = fit_whitening(codes, n_components=32)
+    vectors = whiten(codes, whitening)
+    entries = vectors.selectExpr("vec_id", "try_cast(deviation AS bigint) AS deviation", "posexplode(whitened)")
+    return entries.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained).cast("array<double>"), F.col("pos")).alias("explained"),
+        F.lit(identity_error(vectors)).cast("double").alias("identity_error"),
+    )
