@@ -36,6 +36,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from gleanery.llm.documents import texts_of
+from gleanery.llm.tokens import Encoder
 from gleanery.llm.words import text_slices
 from gleanery.operators.skew import spread
 from gleanery.scratch import materialize, materialize_counted
@@ -136,9 +137,7 @@ def _count_sections(sections: DataFrame, vocabulary: Broadcast, chunking: Chunki
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            opens = pc.equal(part["section"], 0)
-            places = zip(part["text"].to_pylist(), opens.to_pylist(), part["is_last"].to_pylist())
-            tallies = pa.array([count_section(*place, vocabulary.value, chunking) for place in places], _TALLY)
+            opens, tallies = pc.equal(part["section"], 0), _tallies(part, vocabulary.value, chunking)
             shared = pc.utf8_slice_codeunits(pc.if_else(opens, "", part["text"]), 0, chunking.size + chunking.overlap)
             n_bytes = pc.subtract(pc.binary_length(part["text"]), pc.binary_length(shared)).cast(pa.int64())
             others = part.drop_columns("text")
@@ -148,6 +147,18 @@ def _count_sections(sections: DataFrame, vocabulary: Broadcast, chunking: Chunki
     return sections.mapInArrow(count, f"{sections.drop('text').schema.toDDL()}, {figures}")
 
 
+def _tallies(part: pa.RecordBatch, vocabulary: Vocabulary, chunking: Chunking) -> pa.StructArray:
+    """Texts of one chunk have nothing to splice and need no offsets, so they are encoded together."""
+    is_whole = pc.and_(pc.equal(part["section"], 0), part["is_last"])
+    is_single = pc.and_(is_whole, pc.less_equal(pc.utf8_length(part["text"]), chunking.size + chunking.overlap))
+    singles = map(Tally, vocabulary.count(part["text"].filter(is_single)))
+    spliced = (
+        count_section(row["text"], row["section"] == 0, row["is_last"], vocabulary, chunking)
+        for row in part.filter(pc.invert(is_single)).to_pylist()
+    )
+    return pa.array([next(singles if single else spliced) for single in is_single.to_pylist()], _TALLY)
+
+
 def count_section(text: str, opens: bool, closes: bool, vocabulary: Vocabulary, chunking: Chunking) -> Tally | None:
     """The tokens that ``text`` adds to its document, which it ``opens`` or ``closes``, or both, or neither.
 
@@ -155,9 +166,6 @@ def count_section(text: str, opens: bool, closes: bool, vocabulary: Vocabulary,
     section cannot be spliced within its own bounds, which is never so for a whole document.
     """
     span = chunking.size + chunking.overlap
-    if opens and closes and len(text) <= span:
-        return Tally(vocabulary.count(text))
-
     left, n_splices, n_widenings, cut = _encode(vocabulary, text, 0, span), 0, 0, None
     n_tokens = len(left.tokens) if opens else 0
     # The splice before this chunk rests on so many of its tokens, which a wider encoding must leave as they are.
@@ -206,9 +214,11 @@ class JsonVocabulary:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
+        self._remembering = Encoder(path, end_id=0)
 
-    def count(self, text: str) -> int:
-        return len(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0])
+    def count(self, texts: pa.Array) -> list[int]:
+        """The number of tokens of each short text. The library is not asked again about a word that it has seen."""
+        return (self._remembering.encode(texts)[1] - 1).tolist() if len(texts) else []
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
         """Each token's id, its span in characters, and whether it opens a word."""
@@ -244,8 +254,8 @@ class PieceVocabulary:
     def __init__(self, path: str):
         self._definition = Path(path).read_bytes()
 
-    def count(self, text: str) -> int:
-        return len(self._processor.encode(text))
+    def count(self, texts: pa.Array) -> list[int]:
+        return [len(self._processor.encode(text)) for text in texts.to_pylist()]
 
     def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
         encoding = self._processor.encode(text, return_type="offset_mapping")

@@ -3,6 +3,7 @@
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +59,7 @@ def expected(rows, name=BYTES):
 def test_any_chunking_gives_the_count_of_the_whole_text(name, repeats, size, overlap):
     text = "".join(fragment * n for fragment, n in repeats)
     assert count_section(text, True, True, vocabulary(name), Chunking(size, overlap))[0] == whole_count(name)(text)
+    assert vocabulary(name).count(pa.array([text, ""])) == [whole_count(name)(text), 0]
 
 
 def test_prose_and_one_long_word_are_spliced_at_every_chunk_without_widening():
