@@ -16,7 +16,8 @@ from gleanery.plans import all_queries
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.session import start_session
 from gleanery.sites import DEFAULT_SITE, LIVE_SITE, Site
-from gleanery.sources.database import Database, DatabaseStore, scan_table
+from gleanery.sources.database import DatabaseStore
+from gleanery.sources.jdbc import Database, scan_table
 from gleanery.sources.parquet import ParquetStore, read_table
 from gleanery.sources.tables import Store
 from gleanery.streaming import loads
@@ -158,7 +159,7 @@ def build_parser() -> ArgumentParser:
     target = any_store.add_mutually_exclusive_group(required=True)
     target.add_argument("--store", metavar="FOLDER", help="the stored tables")
     target.add_argument("--database", action="store_true", help="store in the database named by DB_URL or DB_HOST")
-    any_store.add_argument("--logs", metavar="FOLDER", help="create nothing in the database, and keep the logs here")
+    any_store.add_argument("--logs", metavar="FOLDER", help="keep the logs here, and add no table to the database")
     any_store.add_argument(
         "--named", nargs=2, action="append", default=[], metavar=("TABLE", "NAME"), help="its name in the database"
     )
@@ -205,7 +206,7 @@ def build_parser() -> ArgumentParser:
     parsers[run_stream].add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; else stop when caught up")
     parsers[run_import].add_argument("table", choices=HARVEST_TABLES)
     parsers[run_import].add_argument("--source", required=True, metavar="TABLE", help="its name in the database")
-    parsers[run_import].add_argument("--split-by", metavar="COLUMN", help="an integer column to read in ranges of")
+    parsers[run_import].add_argument("--split-by", metavar="COLUMN", help="read in ranges of this, not of its key")
     parsers[run_query].add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     parsers[run_query].add_argument("--out", metavar="FOLDER", help="a new folder for the result; else show some rows")
     return parser

@@ -2,6 +2,10 @@
 
 No transaction spans the three tables. Instead ``articles`` is written last, since a row there is what makes an
 article done, and each write adds only what is missing. A load that stopped is finished by running it again.
+
+Loads may overlap. Each write skips the keys that another has stored by the time it commits, and links are made from
+the ids that the store then holds, so a name has one id whichever load added it. The stored tables are only looked into
+by key, so a load costs about what its batch holds.
 """
 
 from __future__ import annotations
@@ -9,19 +13,16 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gleanery.operators.articles import answered_requests, parse_answers, project_articles
-from gleanery.operators.authors import (
-    distinct_authors,
-    highest_author_id,
-    link_authors,
-    number_authors,
-    with_unique_ids,
-)
+from gleanery.operators.authors import article_authors, distinct_authors, link_authors, number_authors, with_unique_ids
+from gleanery.operators.keys import count_per_key, new_rows
 from gleanery.operators.queue import next_batch, open_requests
+from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store, absent_from, rows_near, unstored
+from gleanery.sources.tables import Numbering, Store
 
 
 class ArticleLoad(NamedTuple):
@@ -34,26 +35,27 @@ class ArticleLoad(NamedTuple):
 
 
 def store_authors(records: DataFrame, store: Store) -> DataFrame:
-    """Add the unseen names. Stored names keep their ids. A table that generates ids gives the new ones theirs."""
-    authors = store.table("authors")
-    unseen = absent_from(authors, distinct_authors(records))
+    """Add the unseen names. Stored names keep their ids. A table that generates ids gives the new ones theirs.
+
+    Other new ids lie above those in ``publications`` too, or a new author would inherit a stranger's articles.
+    """
+    authors, names = store.table("authors"), distinct_authors(records)
     if "authorid" in authors.generated:
-        added = authors.append_unseen(unseen, authors.schema.keys)
-        return authors.read().join(added, "authorname", "left_semi").select(added.columns)
-    numbered = number_authors(unseen, highest_author_id(authors.read(), store.read("publications")))
-    return authors.append_unseen(numbered, authors.schema.keys)
+        return authors.lookup(authors.append_unseen(names, ["authorname"]), ["authorname"])
+    highest = max(authors.highest("authorid") or 0, store.table("publications").highest("authorid") or 0, 0)
+    return authors.append_unseen(number_authors(names, highest), ["authorname"], Numbering("authorid", highest))
 
 
 def store_links(records: DataFrame, store: Store) -> DataFrame:
-    """Add the missing links. Fails if one of their ids has two names, as when two loads write to a store at once."""
-    authors, publications = store.read("authors"), store.table("publications")
-    named = rows_near(authors, distinct_authors(records), ["authorname"])
-    links = link_authors(records, with_unique_ids(rows_near(authors, named, ["authorid"])))
-    return publications.append_unseen(absent_from(publications, links), publications.schema.keys)
+    """Add the missing links. Fails if one of their ids has two names in a table that was filled by other means."""
+    authors, publications = store.table("authors"), store.table("publications")
+    named = authors.lookup(distinct_authors(records), ["authorname"])
+    links = link_authors(records, with_unique_ids(authors.near(named, ["authorid"])))
+    return publications.append_unseen(links, publications.schema.keys)
 
 
 def store_articles(records: DataFrame, store: Store) -> DataFrame:
-    """Add the articles, which were chosen because the table lacks them."""
+    """Add the articles that the table still lacks."""
     return store.table("articles").append_unseen(project_articles(records), ["pmid"])
 
 
@@ -67,7 +69,7 @@ def loadable_requests(
 
     ``batch_size`` counts answered requests, so an article that keeps failing cannot block the head of the queue.
     """
-    wanted = unstored(answered_requests(requests, pages), articles, ["pmid"])
+    wanted = new_rows(answered_requests(requests, pages), articles, ["pmid"])
     return wanted if batch_size is None else next_batch(wanted, batch_size)
 
 
@@ -75,11 +77,13 @@ def read_records(
     requests: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
 ) -> DataFrame:
     """Parse the pages of the :func:`loadable_requests`, once for all of ``WRITES``."""
-    wanted = loadable_requests(requests, pages, store.read("articles"), batch_size)
+    stored = store.table("articles").near(requests, ["pmid"], columns=["pmid"])
+    wanted = loadable_requests(requests, pages, stored, batch_size)
     return materialize(parse_answers(wanted, pages, site))
 
 
-def _store(records: DataFrame, store: Store) -> ArticleLoad:
+def store_records(records: DataFrame, store: Store) -> ArticleLoad:
+    """Make all of ``WRITES`` from the result of :func:`read_records`, whatever has been stored since."""
     return ArticleLoad(records, *(write(records, store) for write in WRITES))
 
 
@@ -91,9 +95,24 @@ def load_articles(
     An article whose page is gone for good is stored with null fields, so that it is not asked for again. One that
     has met only transient failures stays pending.
     """
-    return _store(read_records(open_requests(queue), pages, store, site, batch_size), store)
+    return store_records(read_records(open_requests(queue), pages, store, site, batch_size), store)
 
 
 def backfill_articles(queue: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE) -> ArticleLoad:
     """Load every queued article that is not stored, even where its flag says that it is done."""
-    return _store(read_records(queue, pages, store, site), store)
+    return store_records(read_records(queue, pages, store, site), store)
+
+
+def look_up_authors(records: DataFrame, store: Store) -> DataFrame:
+    """What the store knows of each name on the ``records``. It is asked by key, and nothing in it changes.
+
+    ``n_pending`` counts the records with the name. ``authorid`` is its least stored id, or null. ``n_links`` counts that
+    id's rows in ``publications``, repeats included, and ``n_articles`` their different articles.
+    """
+    names = materialize(count_per_key(article_authors(records), ["authorname"], "n_pending"))
+    named = store.table("authors").lookup(names, ["authorname"])
+    ids = materialize(named.groupBy("authorname").agg(F.min("authorid").alias("authorid")))
+    links = store.table("publications").lookup(ids, ["authorid"]).groupBy("authorid")
+    counts = links.agg(F.expr("count(*) AS n_links"), F.expr("count(DISTINCT pmid) AS n_articles"))
+    known = names.join(skew_join(ids, counts, ["authorid"], "left"), "authorname", "left")
+    return known.fillna(0, ["n_links", "n_articles"]).select("authorname", "authorid", "n_pending", *counts.columns[1:])

@@ -98,7 +98,7 @@ class Crawler:
         return self._land("article_pages", batch, ["pmid", "url"])
 
     def _highest(self, name: str, column: str) -> int:
-        return self.archive.read(name).agg(F.max(column)).first()[0] or 0
+        return self.archive.table(name).highest(column) or 0
 
     def _with_runs(self, name: str, starts: DataFrame, number: Column) -> DataFrame:
         """Add the ``run_id`` for each first ``url``: a run to go on with, or else the ``number``-th new one."""

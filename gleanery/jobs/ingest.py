@@ -15,7 +15,7 @@ from gleanery.scratch import materialize, materialize_counted
 from gleanery.session import side_by_side
 from gleanery.sources.landing import read_json_lines
 from gleanery.sources.parquet import ParquetStore
-from gleanery.sources.tables import Table, rows_near
+from gleanery.sources.tables import Table
 
 
 class Intake(NamedTuple):
@@ -57,7 +57,7 @@ def _unseen(records: DataFrame, staged: DataFrame, condition: str, table: Table)
     """The records for ``table`` that it lacks. Keys are compared first, so that new bodies need no shuffle."""
     keys, records = list(table.schema.keys), records.where(condition)
     offered = staged.where(condition).select(*keys).distinct()
-    known, n_known = materialize_counted(rows_near(table.read(), offered, keys).select(*keys).join(offered, keys))
+    known, n_known = materialize_counted(table.near(offered, keys, columns=keys).join(offered, keys))
     if not n_known:
         return records
     suspect = may_be_among(known, n_known, keys)

@@ -1,8 +1,11 @@
-"""Jobs that rewrite a Parquet table. Readers see the old rows until the new ones are complete."""
+"""Jobs that rewrite a Parquet table.
+
+Readers see the old rows until the new ones are complete, and loads and streams may go on meanwhile.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,44 +27,48 @@ _CURRENT_ROWS = {
 }
 
 
-def _rewrite(table: ParquetTable, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
-    """Replace the table by ``rows``, laid out by its key or first column so that lookups can skip most files."""
-    return table.replace(rows.orderBy(*(table.schema.keys or rows.columns[:1])), remarks)
+def _rewrite(table: ParquetTable, change: Callable[[DataFrame], DataFrame], remarks: Sequence[str] = ()) -> DataFrame:
+    """A table that is not bucketed is laid out by its key or first column, so that lookups can skip most files."""
+    if table.schema.lookups:
+        return table.rewrite(change, remarks)
+    order = table.schema.keys or list(table.schema.columns)[:1]
+    return table.rewrite(lambda rows: change(rows).orderBy(*order), remarks)
 
 
 def mark_queue_done(articles: DataFrame, store: ParquetStore) -> DataFrame:
     """Flag the queue rows of the stored ``articles`` as done. Returns the queue, with what ``changed``."""
-    queue = store.table("article_queue")
-    return _rewrite(queue, flag_stored(queue.read(), articles), remarks=["changed"])
+    return _rewrite(store.table("article_queue"), lambda queue: flag_stored(queue, articles), remarks=["changed"])
 
 
 def compact_articles(store: ParquetStore) -> DataFrame:
     """Keep only the fullest version of each article and one copy of each link. Returns the articles."""
-    articles, links = store.table("articles"), store.table("publications")
     rewrites = [
-        lambda: _rewrite(articles, fullest_versions(articles.read())),
-        lambda: _rewrite(links, links.read().distinct()),
+        lambda: _rewrite(store.table("articles"), fullest_versions),
+        lambda: _rewrite(store.table("publications"), lambda links: links.distinct()),
     ]
     return side_by_side(store.spark, rewrites)[0]
 
 
 def tidy(store: ParquetStore) -> None:
-    """Compact the articles, flag the queue, and merge the folders of every other table, dropping superseded rows.
+    """Compact the articles, flag the queue, and merge the versions of every other table, dropping superseded rows.
 
-    A table has one writer at a time, so stop the store's streams first.
+    A lookup reads one bucket of each version, so this is what keeps it cheap while streams add small ones.
     """
-    if store.table("articles").current_folders():
+    if store.table("articles").versions():
         mark_queue_done(compact_articles(store), store)
     for name in (*FETCH_TABLES, *HARVEST_TABLES, *LOG_TABLES, *STREAM_TABLES):
-        table = store.table(name)
-        if len(table.current_folders()) > 1:
-            _rewrite(table, _CURRENT_ROWS[name](store) if name in _CURRENT_ROWS else table.read())
+        if len(store.table(name).versions()) > 1:
+            _merge_versions(store, name)
+
+
+def _merge_versions(store: ParquetStore, name: str) -> None:
+    _rewrite(store.table(name), lambda rows: _CURRENT_ROWS[name](store) if name in _CURRENT_ROWS else rows)
 
 
 def refresh_articles(pages: DataFrame, store: ParquetStore, site: Site = DEFAULT_SITE) -> DataFrame:
     """Upsert each article's newest real page. Returns the articles, with the ``action`` taken on each."""
     articles = store.table("articles")
-    return articles.replace(merge_newest(articles.read(), pages, site), remarks=["action"])
+    return articles.rewrite(lambda stored: merge_newest(stored, pages, site), remarks=["action"], adds_keys=True)
 
 
 def export_article_lake(spark: SparkSession, store_folder: str, lake_folder: str) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from gleanery.functions.outcomes import is_ok, is_transient
 from gleanery.functions.text import default_if_missing, has_content, join_paragraphs, strip_text
 from gleanery.operators.elements import with_texts
-from gleanery.operators.fetches import apply_fetch_policy, likely_fetches
+from gleanery.operators.fetches import apply_fetch_policy
 from gleanery.operators.graph import along_edges, breadth_first
 from gleanery.operators.keys import first_per_key, last_per_key
 from gleanery.operators.ordering import OrderedScan
+from gleanery.operators.pruning import FILE, Selection, with_file
 from gleanery.operators.skew import skew_join
-from gleanery.scratch import materialize, materialize_counted
+from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
 
 ARTICLE_FIELDS = ("title", "website_url", "abstract", "joi")
@@ -46,16 +47,21 @@ def project_articles(records: DataFrame) -> DataFrame:
 
 
 def answered_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
-    """One queue row per ``pmid`` whose ``url`` has had a lasting answer, with the ``seq`` of the first such answer."""
-    answers = pages.where(~is_transient()).groupBy("url").agg(F.expr("min(seq) AS seq"))
+    """One queue row per ``pmid`` whose ``url`` has had a lasting answer, with the ``seq`` and file of the first."""
+    lasting = with_file(pages).where(~is_transient())
+    answers = lasting.groupBy("url").agg(F.min("seq").alias("seq"), F.min_by(FILE, "seq").alias(FILE))
     return first_per_key(skew_join(requests, answers, ["url"]), ["pmid"], ["seq"])
 
 
 def parse_answers(answered: DataFrame, pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """Add its page's record to each row of :func:`answered_requests`. Hardly any other page is parsed."""
-    answered, n_answered = materialize_counted(answered)
-    chosen = likely_fetches(pages.where(~is_transient()).select("seq", "url", "status", "html"), answered, n_answered)
-    return answered.join(extract_articles(chosen, site).dropDuplicates(["seq"]), "seq").drop("seq", "url", "status")
+    """Add its page's record to each row of :func:`answered_requests`.
+
+    Bodies are read only from the files that hold those pages, and hardly any other page is parsed.
+    """
+    selection = Selection.of(answered)
+    lasting = with_file(pages).where(~is_transient()).select(FILE, "seq", "url", "status", "html")
+    records = selection.parse(lasting, lambda chosen: extract_articles(chosen, site))
+    return selection.rows.join(records.dropDuplicates(["seq"]), "seq").drop(FILE, "seq", "url", "status")
 
 
 def titled_records(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -34,6 +34,11 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether the files that ``stored`` is read from are within the size up to which the session broadcasts."""
+    return input_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by ``keys`` into all shuffle partitions, for rows that are small but cause much work.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gleanery.operators import monitoring, search
+from gleanery.operators import monitoring, schedule, search
+from gleanery.operators.queue import pending_articles
 from gleanery.plans.inputs import read_fetch_tables
 from gleanery.sources.parquet import read_table, read_tables
 
@@ -19,6 +20,14 @@ def retry_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.retry_backlog(read_table(spark, folder, "article_pages"))
 
 
+def plan_crawl_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The next crawl: each seed, search and pending article once, stalest first, at five requests a second per host."""
+    pending = pending_articles(*read_tables(spark, folder, "article_queue", "articles"))
+    due = schedule.due_addresses(*read_tables(spark, folder, "crawl_seeds", "healthterms"), pending)
+    plan = schedule.plan_cycle(due, read_fetch_tables(spark, folder).values(), per_second=5, cycle_seconds=3600)
+    return plan.withColumnRenamed("fits", "within_hour")
+
+
 def request_rate_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How close each host came, hour by hour, to the limit of five requests a second."""
     return monitoring.request_rates(read_fetch_tables(spark, folder))

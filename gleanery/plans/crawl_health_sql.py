@@ -26,6 +26,20 @@ SELECT url, count(*) AS n_attempts, count(*) FILTER (in_streak) AS n_failures,
 FROM fetches GROUP BY url HAVING bool_or(in_streak)
 """
 
+PLAN_CRAWL_CYCLE = f"""
+WITH due AS (
+    SELECT url, kind FROM crawl_seeds WHERE kind IN ('glossary', 'codes')
+    UNION SELECT 'https://papers.example/?term=' || replace(term, ' ', '%20') || '&page=1', 'search' FROM healthterms
+    UNION SELECT url, 'article' FROM article_queue WHERE NOT ranyn AND pmid NOT IN (SELECT pmid FROM articles)),
+planned AS (
+    SELECT url, arg_min(kind, list_position(['glossary', 'codes', 'search', 'article'], kind)) AS kind,
+        lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host, max(fetched_at) FILTER (status = 200) AS last_fetched_at
+    FROM due LEFT JOIN ({ALL_FETCHES}) USING (url) GROUP BY url)
+SELECT *, row_number() OVER (PARTITION BY host ORDER BY last_fetched_at NULLS FIRST, url) AS "position",
+    CAST(ceil("position" / 5) AS BIGINT) AS start_second, start_second <= 3600 AS within_hour
+FROM planned
+"""
+
 REQUEST_RATE_AUDIT = f"""
 WITH rated AS (
     SELECT host, fetched_at,

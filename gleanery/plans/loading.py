@@ -14,8 +14,10 @@ from gleanery.operators.glossary import complete_run_entries
 from gleanery.operators.keys import union_records
 from gleanery.operators.queue import open_requests
 from gleanery.operators.skew import skew_join
+from gleanery.scratch import materialize
 from gleanery.session import side_by_side
 from gleanery.sources.parquet import read_table, read_tables, scratch_store
+from gleanery.sources.trial import trial_copy
 
 DISCOVERY_TABLES = ("healthterms", "condition_codes", "article_queue")
 ARTICLE_TABLES = ("articles", "authors", "publications")
@@ -100,6 +102,38 @@ def resume_article_load(spark: SparkSession, folder: str) -> DataFrame:
     return union_records(*drills).selectExpr("stop_after", "table_name", "rows_after AS n_rows", "rows_added", "n_keys")
 
 
+def load_articles_in_batches(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
+    """The articles that working off the whole queue in ``n_batches`` limited loads adds, each with its ``batch``.
+
+    Each load reads bodies only from the files of the archive that hold its own articles.
+    """
+    store = scratch_store(spark).copy_from(folder, *ARTICLE_TABLES)
+    queue, pages = read_tables(spark, folder, "article_queue", "article_pages")
+    n_loadable = article_jobs.loadable_requests(open_requests(queue), pages, store.read("articles")).count()
+    load = partial(article_jobs.load_articles, queue, pages, store, batch_size=-(-n_loadable // n_batches))
+    return union_records(*(load().articles.withColumn("batch", F.lit(number)) for number in range(1, n_batches + 1)))
+
+
+def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that one store gains when the article load and the backfill write to it at the same time.
+
+    Both choose their articles before either writes, so each offers much of what the other does. The store still ends
+    as the backfill alone would leave it. It is a database if the environment names one.
+    """
+    queue, pages = read_tables(spark, folder, "article_queue", "article_pages")
+    with trial_copy(spark, folder, *ARTICLE_TABLES) as store:
+        choices = [partial(article_jobs.read_records, wanted, pages, store) for wanted in (open_requests(queue), queue)]
+        chosen = side_by_side(spark, choices)
+        side_by_side(spark, [partial(article_jobs.store_records, records, store) for records in chosen])
+
+        given = {name: read_table(spark, folder, name).drop("abstract") for name in ARTICLE_TABLES}
+        added = {name: store.read(name).select(rows.columns).exceptAll(rows) for name, rows in given.items()}
+        added["publications"] = skew_join(added["publications"], store.read("authors"), ["authorid"])
+        rows = union_records(*(rows.withColumn("table_name", F.lit(name)) for name, rows in added.items()))
+        shown = rows.fillna("", ["pmid", "authorname"]).select("table_name", "pmid", "authorname", "authorid", "title")
+        return materialize(shown)
+
+
 def load_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log table after recording the outcome of every request."""
     store = scratch_store(spark)

@@ -7,17 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gleanery.jobs import articles as article_jobs
 from gleanery.jobs import discovery, harvest, ingest, upkeep
 from gleanery.operators import audits
+from gleanery.operators.articles import parse_answers
 from gleanery.operators.keys import union_records
-from gleanery.operators.queue import cut_into_batches, pending_articles
+from gleanery.operators.queue import cut_into_batches, open_requests, pending_articles
 from gleanery.operators.skew import skew_join
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.scratch import materialize, scratch_path
 from gleanery.sources import tables
 from gleanery.sources.archive import attach_pages
+from gleanery.sources.jdbc import scan_table
 from gleanery.sources.landing import write_json_lines
-from gleanery.sources.parquet import read_table, read_tables, scratch_store
+from gleanery.sources.parquet import read_archive, read_table, read_tables, scratch_store
 from gleanery.sources.trial import trial_store, trial_table
 
 
@@ -29,12 +32,24 @@ def pending_article_batches(spark: SparkSession, folder: str, batch_size: int =
 
 def attach_stored_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What each queued request gets when it is served from the stored crawl instead of the web."""
-    queue, archive = read_tables(spark, folder, "article_queue", "article_pages")
+    queue, archive = read_table(spark, folder, "article_queue"), read_archive(spark, folder, "article_pages")
     return attach_pages(queue.select("pmid", "url"), archive).selectExpr(
         "pmid", "url", "found", "seq", "status", "error", "fetched_at", "length(html) AS html_length"
     )
 
 
+def replay_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article request of the crawl with its status, beside what a replay from a store's archive would answer.
+
+    A stuck article is asked for again and again, so many of the requests meet one page.
+    """
+    archive = scratch_store(spark).copy_from(folder, "article_pages").table("article_pages")
+    requests = archive.read().selectExpr("seq AS request_seq", "url", "status AS first_status").distinct()
+    return attach_pages(requests, archive.read_shelved()).selectExpr(
+        *requests.columns, "seq AS served_seq", "status", "length(html) AS html_length"
+    )
+
+
 def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the article fetches over as JSON files, take them in again, and show the verdict on each."""
     landing = scratch_path(spark, "landing")
@@ -50,7 +65,7 @@ def database_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     with trial_table(spark, "article_queue") as table:
         for batch in (queue.where("ranyn"), queue):
             tables.insert_if_absent(batch, table)
-        pending = tables.scan_where(table.read(), "ranyn", False).selectExpr("'pending' AS scan", "*")
+        pending = tables.scan_where(table, "ranyn", False).selectExpr("'pending' AS scan", "*")
         return materialize(table.read().selectExpr("'all' AS scan", "*").unionByName(pending))
 
 
@@ -84,6 +99,39 @@ def harvest_into_database(spark: SparkSession, folder: str) -> DataFrame:
         return materialize(rows.select("table_name", "item", "authorname", "authorid", "fields", "ranyn"))
 
 
+def _pending_records(spark: SparkSession, folder: str) -> DataFrame:
+    queue, pages, stored = read_tables(spark, folder, "article_queue", "article_pages", "articles")
+    return parse_answers(article_jobs.loadable_requests(open_requests(queue), pages, stored), pages)
+
+
+def lookup_authors_in_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The id and the earlier links of each name on the pending articles' pages, asked of a database by key."""
+    given = {name: read_table(spark, folder, name) for name in ("authors", "publications")}
+    with trial_store(spark, given, indexed=True) as store:
+        return article_jobs.look_up_authors(_pending_records(spark, folder), store)
+
+
+def lookup_authors_in_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The same as :func:`lookup_authors_in_database`, asked of a Parquet store, which reads only the keys' buckets."""
+    store = scratch_store(spark).copy_from(folder, "authors", "publications")
+    return article_jobs.look_up_authors(_pending_records(spark, folder), store)
+
+
+def scan_database_in_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """All links of a database table, each connection reading one range of its index on the text ``pmid``."""
+    with trial_store(spark, {"publications": read_table(spark, folder, "publications")}, indexed=True) as store:
+        scan = scan_table(spark, store.database, store.names["publications"], split_by="pmid")
+        return materialize(scan.toDF(*map(str.lower, scan.columns)))
+
+
+def scan_database_where(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue rows of the commonest search term, the least in a tie, picked by a database that compares the text."""
+    queue = read_table(spark, folder, "article_queue")
+    term = queue.groupBy("term").count().agg(F.expr("min_by(term, struct(-count, term))")).first()[0]
+    with trial_store(spark, {"article_queue": queue}) as store:
+        return materialize(tables.scan_where(store.table("article_queue"), "term", term))
+
+
 def insert_if_absent(
     spark: SparkSession, folder: str, second_batch_from: datetime = datetime(2024, 3, 15, tzinfo=UTC)
 ) -> DataFrame:

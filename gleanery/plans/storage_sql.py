@@ -95,3 +95,17 @@ SELECT pmid, joi,
     CASE kind WHEN 'doi' THEN count(DISTINCT pmid) OVER (PARTITION BY id) END AS n_articles
 FROM cleaned
 """
+
+REPLAY_REQUESTS = """
+SELECT seq AS request_seq, url, status AS first_status, first(seq) OVER latest AS served_seq,
+    first(status) OVER latest AS status, first(html_length) OVER latest AS html_length
+FROM (SELECT DISTINCT seq, url, status, fetched_at, CAST(length(html) AS INTEGER) AS html_length FROM article_pages)
+WINDOW latest AS (PARTITION BY url ORDER BY fetched_at DESC, seq DESC)
+"""
+
+SCAN_DATABASE_IN_RANGES = "SELECT pmid, authorid FROM publications"
+
+SCAN_DATABASE_WHERE = """
+SELECT * FROM article_queue
+WHERE term = (SELECT term FROM article_queue GROUP BY term ORDER BY count(*) DESC, term LIMIT 1)
+"""

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class TableSchema:
-    """Column types by name, the key that loads respect, the columns that are never null, and SQL defaults."""
+    """Column types by name, the key that loads respect, the columns that are never null, and SQL defaults.
+
+    ``lookups`` are the columns by which small batches look for rows. A store buckets or indexes the table by each.
+    """
 
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    lookups: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -34,6 +38,10 @@ class TableSchema:
         casts = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return rows.selectExpr(*casts, *also)
 
+    def with_key_types(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``rows`` with their ``keys`` in the table's types, on which hashes of keys depend."""
+        return rows.withColumns({key: rows[key].cast(self.columns[key]) for key in keys})
+
 
 ANSWER_COLUMNS = {"status": "int", "html": "string", "error": "string", "fetched_at": "timestamp"}
 
@@ -57,27 +65,38 @@ FETCH_TABLES = {
 # What the loads build from the pages.
 HARVEST_TABLES = {
     "healthterms": TableSchema(
-        {"term": "string", "definition": "string"}, keys=("term",), required=("term", "definition")
+        {"term": "string", "definition": "string"}, keys=("term",), required=("term", "definition"), lookups=("term",)
     ),
     "condition_codes": TableSchema(
-        {"code": "string", "url": "string", "description": "string"}, keys=("code",), required=("code", "description")
+        {"code": "string", "url": "string", "description": "string"},
+        keys=("code",),
+        required=("code", "description"),
+        lookups=("code",),
     ),
     "article_queue": TableSchema(
         {"pmid": "string", "url": "string", "term": "string", "ranyn": "boolean"},
         keys=("pmid",),
         required=("pmid", "url", "term"),
         defaults={"ranyn": "false"},
+        lookups=("pmid", "url"),
     ),
     "articles": TableSchema(
         {"pmid": "string", "title": "string", "website_url": "string", "abstract": "string", "joi": "string"},
         keys=("pmid",),
         required=("pmid", "website_url"),
+        lookups=("pmid",),
     ),
     "authors": TableSchema(
-        {"authorid": "bigint", "authorname": "string"}, keys=("authorname",), required=("authorid", "authorname")
+        {"authorid": "bigint", "authorname": "string"},
+        keys=("authorname",),
+        required=("authorid", "authorname"),
+        lookups=("authorname", "authorid"),
     ),
     "publications": TableSchema(
-        {"pmid": "string", "authorid": "bigint"}, keys=("pmid", "authorid"), required=("pmid", "authorid")
+        {"pmid": "string", "authorid": "bigint"},
+        keys=("pmid", "authorid"),
+        required=("pmid", "authorid"),
+        lookups=("pmid", "authorid"),
     ),
 }
 
@@ -128,7 +147,8 @@ STREAM_TABLES = {
             "revision": "int",
             "abstract": "string",
             "phrases": "array<struct<keywords: string, n_occurrences: int, score: double, rank: int>>",
-        }
+        },
+        lookups=("pmid",),
     ),
     "fetch_health": TableSchema(
         {
@@ -146,7 +166,9 @@ STREAM_TABLES = {
         keys=("hour", "source", "seq"),
         required=("hour", "source", "seq"),
     ),
-    "article_sightings": TableSchema({"pmid": "string", "found_at": "timestamp", "loaded_at": "timestamp"}),
+    "article_sightings": TableSchema(
+        {"pmid": "string", "found_at": "timestamp", "loaded_at": "timestamp"}, lookups=("pmid",)
+    ),
     "discovery_lag": TableSchema({"pmid": "string", "found_at": "timestamp", "loaded_at": "timestamp"}),
 }
 
@@ -165,6 +187,7 @@ OTHER_TABLES = {
         keys=("pmid",),
         required=("pmid",),
     ),
+    "crawl_seeds": TableSchema({"seed_id": "bigint", "kind": "string", "url": "string"}),
     "stop_words": TableSchema({"word": "string"}),
     "pages": TableSchema({"page_id": "bigint", "url": "string", "html": "string"}),
     "documents": TableSchema({"doc_id": "bigint", "text": "string"}),

@@ -1,30 +1,77 @@
-"""Answering requests from a stored crawl instead of the web."""
+"""Answering requests from a stored crawl instead of the web. Requests travel to the pages, not pages to requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.bloom import count_copies
-from gleanery.operators.fetches import likely_fetches
-from gleanery.operators.keys import union_records
-from gleanery.operators.skew import skew_join
+from gleanery.operators.bloom import may_be_among
+from gleanery.operators.keys import count_per_key, last_per_key, union_records
+from gleanery.operators.pruning import FILE, Selection, with_file
+from gleanery.operators.skew import fits_broadcast, shuffle_partitions, skew_join
 from gleanery.schemas import ANSWER_COLUMNS
-from gleanery.scratch import materialize_counted
+from gleanery.scratch import materialize, materialize_counted, scratch_path
+from gleanery.sources.folders import is_file_scan
+from gleanery.sources.shelves import PLACE, SHELF, SHELF_SIZE, on_shelves, read_shelves, write_shelves
+
+MAX_REQUESTS_PER_SHELF = 4 * SHELF_SIZE
 
 
 def attach_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
     """Answer each row's ``url`` with its latest fetch in ``archive``, as :func:`fetch_pages` would from the web.
 
     An address that was never fetched gets status 404, and ``found`` is false. Requests without a ``seq`` of their
-    own take that of the stored fetch. Fetches are chosen by their narrow columns; only then are bodies read.
+    own take that of the stored fetch. One stored row is chosen for each by the narrow columns, so copies never
+    multiply a request, and bodies are read only from the files that hold chosen rows.
+
+    Few requests are broadcast. Many are dealt to the buckets of the archive, if it comes from
+    :func:`~gleanery.sources.parquet.read_archive` of a store. Of any other archive, the chosen pages are first written
+    into such buckets by the tasks that read them, so copy a crawl into a store if it is replayed often.
+    """
+    pages = _placed(archive)
+    latest = last_per_key(pages.select("url", "fetched_at", "seq", FILE, SHELF, PLACE), ["url"], ["fetched_at", "seq"])
+    asked = requests.selectExpr("url", "struct(*) AS request")
+    selection = Selection.of(skew_join(asked, latest.drop("fetched_at"), ["url"], "left").drop("url"))
+
+    matched = selection.rows.where("seq IS NOT NULL").drop(FILE)
+    nearby = selection.surroundings(pages).select(SHELF, PLACE, "seq", *ANSWER_COLUMNS)
+    if fits_broadcast(matched) or not selection.n_fetches:
+        served = nearby.drop("seq").join(F.broadcast(matched), [SHELF, PLACE])
+    else:
+        shelved = nearby if SHELF in archive.columns else _bucketed(nearby, matched, selection.n_fetches)
+        served = _join_in_place(shelved.drop("seq"), matched)
+
+    answered = union_records(served, selection.rows.where("seq IS NULL").withColumn("status", F.lit(404)))
+    taken = [] if "seq" in requests.columns else ["seq"]
+    return answered.selectExpr("request.*", *taken, *ANSWER_COLUMNS, "seq IS NOT NULL AS found")
+
+
+def _placed(archive: DataFrame) -> DataFrame:
+    """The fetches with ``FILE``, ``SHELF`` and ``PLACE``. In plain files, a row's place follows from its number."""
+    if SHELF in archive.columns:
+        return with_file(archive)
+    scan = with_file(archive if is_file_scan(archive) else materialize(archive))
+    return on_shelves(scan, F.col(FILE), F.col("_metadata.row_index"))
+
+
+def _bucketed(pages: DataFrame, matched: DataFrame, n_matched: int) -> DataFrame:
+    spark, n_buckets = pages.sparkSession, shuffle_partitions(pages)
+    path = scratch_path(spark, "shelves")
+    write_shelves(pages.where(may_be_among(matched, n_matched, ["seq"])), path, n_buckets)
+    return read_shelves(spark, path, pages.schema.toNullable().toDDL(), n_buckets)
+
+
+def _join_in_place(pages: DataFrame, matched: DataFrame) -> DataFrame:
+    """Join bucketed pages with their requests. Each task holds a bucket's requests and streams its pages past them.
+
+    A shelf with an address that very many requests ask for would overload its task. The few pages of such shelves go
+    through an ordinary join instead, which Spark splits.
     """
-    latest = archive.groupBy("url").agg(F.expr("max_by(seq, struct(fetched_at, seq)) AS stored_seq"))
-    matched, n_matched = materialize_counted(skew_join(requests, latest, ["url"], "left"))
-    chosen = likely_fetches(archive.select("seq", *ANSWER_COLUMNS), matched.selectExpr("stored_seq AS seq"), n_matched)
-
-    answers = count_copies(chosen, "seq").drop("copies").withColumnRenamed("seq", "stored_seq")
-    served = matched.join(answers, "stored_seq")
-    missed = matched.where("stored_seq IS NULL").withColumn("status", F.lit(404))
-    answered = union_records(served, missed).selectExpr("*", "stored_seq IS NOT NULL AS found")
-    return answered.drop("stored_seq") if "seq" in requests.columns else answered.withColumnRenamed("stored_seq", "seq")
+    crowded = count_per_key(matched, [SHELF], "n_requests").where(F.col("n_requests") > MAX_REQUESTS_PER_SHELF)
+    crowded, n_crowded = materialize_counted(crowded)
+    is_crowded = may_be_among(crowded, n_crowded, [SHELF]) if n_crowded else F.lit(False)
+    # Were the places compared by plain equality, Spark would want both sides partitioned by them as well.
+    meets = F.expr(f"page.{SHELF} = asking.{SHELF} AND page.{PLACE} - asking.{PLACE} = 0")
+    calm = pages.alias("page").join(matched.where(~is_crowded).hint("shuffle_hash").alias("asking"), meets)
+    busy = skew_join(matched.where(is_crowded), pages.where(is_crowded), [SHELF, PLACE])
+    return union_records(*(part.select("request", "seq", *ANSWER_COLUMNS) for part in (calm, busy)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,10 +39,41 @@ class Folder:
         self._files.mkdirs(self._hadoop_path(self.path))
         return self
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same wherever it is used."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path(f"{self.path}/{name}"))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._hadoop_path(f"{self.path}/{name}"))) as stream:
+            stream.write(bytearray(text.encode()))
+
     def move_in(self, source: str, name: str) -> None:
         """Make the folder ``source`` appear here under ``name``, with all its files at once."""
-        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(f"{self.path}/{name}")):
+        if not self.claim(source, name):
+            raise FileExistsError(f"{self.path}/{name} exists already.")
+
+    def claim(self, source: str, name: str) -> bool:
+        """Like :meth:`move_in`, but if ``name`` is taken, leave ``source`` where it is and return false.
+
+        Of several writers that claim one name, exactly one gets it, on any file system that renames folders atomically.
+        """
+        origin, target = self._hadoop_path(source), self._hadoop_path(f"{self.path}/{name}")
+        if self._files.exists(target):
+            return False
+        moved = self._files.rename(origin, target)
+        # Whoever comes second finds their folder moved into the winner's.
+        stray = self._hadoop_path(target, origin.getName())
+        if self._files.exists(stray):
+            if not self._files.rename(stray, origin):
+                raise OSError(f"Could not move {source} back.")
+            return False
+        if not moved and not self._files.exists(target):
             raise OSError(f"Could not move {source} into {self.path}.")
+        return moved
 
 
 class TemporaryFolder(Folder):
@@ -50,11 +82,17 @@ class TemporaryFolder(Folder):
     It is the only kind of folder that this package ever removes.
     """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/gleanery-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "gleanery"):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
         self.make()
         self._files.deleteOnExit(self._hadoop_path(self.path))
 
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._files.delete(self._hadoop_path(self.path), True)
         self._files.cancelDeleteOnExit(self._hadoop_path(self.path))
@@ -67,3 +105,11 @@ def input_bytes(rows: DataFrame) -> float:
     if len(uris) > MAX_FILES_MEASURED:
         return math.inf
     return sum(Folder(rows.sparkSession, unquote(uri)).size() for uri in uris)
+
+
+def is_file_scan(rows: DataFrame) -> bool:
+    """Whether each row is one row of a file, at most filtered and projected, so that Spark can say where it lies."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter", "SubqueryAlias"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and step.relation().toString().lower() == "parquet"

@@ -1,88 +1,291 @@
 """Tables kept as Parquet, one folder each.
 
-Every write goes to a new numbered subfolder and counts only once Spark has marked it with ``_SUCCESS``::
+A write is drafted in a hidden folder, and committed by renaming that to the table's next version::
 
-    articles.parquet/00000001.append/    rows added
-    articles.parquet/00000002.snapshot/  the whole table, replacing all before it
-    articles.parquet/00000003.append/
+    authors.parquet/00000001.version/rows/key_bucket=17/          a large write, bucketed by its first lookup column
+    authors.parquet/00000001.version/by_authorid/key_bucket=3/    the same rows, bucketed by a further one
+    authors.parquet/00000002.version/rows/                        a small write
+    authors.parquet/00000002.version/_version.json                what it replaces, its buckets and highest values
 
-A write that stops half way is therefore invisible, a job can rewrite the table it reads, and a DataFrame keeps
-showing the rows it was read with. Nothing is deleted: folders before the last snapshot are left to the owner.
+A write that stops half way is therefore invisible, and a DataFrame keeps showing the rows it was read with. Only one
+writer gets a number. Another finds it taken, checks its draft against the versions that came between, and tries the
+next. This needs a file system that renames folders atomically, as local ones and HDFS do; on others, let one job at a
+time write to a table. No version is ever deleted: those that were replaced are left to the owner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from gleanery.schemas import TABLES, TableSchema
-from gleanery.scratch import scratch_path
+from gleanery.operators.keys import new_rows, union_records
+from gleanery.operators.skew import shuffle_partitions
+from gleanery.schemas import FETCH_TABLES, TABLES, TableSchema
+from gleanery.scratch import materialize, materialize_measured, scratch_path
 from gleanery.session import side_by_side
-from gleanery.sources.folders import Folder
-from gleanery.sources.tables import Store
+from gleanery.sources import shelves, tables
+from gleanery.sources.folders import Folder, TemporaryFolder
+from gleanery.sources.tables import Numbering, Store, Table
 
-_WRITES = "[0-9]*.{append,snapshot}"
+BUCKET_BYTES = 32 * 2**20
+_BUCKET, _FACTS, _SUFFIX = "key_bucket", "_version.json", ".version"
+_VERSIONS = f"[0-9]*{_SUFFIX}"
 
 
-class ParquetTable:
-    """One table of a :class:`ParquetStore`."""
+@dataclass(frozen=True)
+class Version:
+    """One write. Once it has a ``number``, it adds its rows and supersedes all versions up to ``replaces``."""
 
-    generated = frozenset()
+    path: str
+    n_rows: int
+    n_bytes: int
+    n_buckets: int
+    highest: Mapping[str, int | None]
+    number: int = 0
+    replaces: int = 0
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema):
-        self.spark = spark
-        self.folder = Folder(spark, path)
-        self.schema = schema
+    @property
+    def rows(self) -> str:
+        return f"{self.path}/rows"
 
-    def current_folders(self) -> list[str]:
-        """The plain Parquet folders that make up the table now, for tools that read it directly."""
-        folders = []
-        for marker in self.folder.glob(f"{_WRITES}/_SUCCESS"):
-            folders.append(marker.removesuffix("/_SUCCESS"))
-            if folders[-1].endswith(".snapshot"):
+
+class ParquetTable(Table):
+    """One table of a :class:`ParquetStore`."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, bucket_bytes: int = BUCKET_BYTES):
+        self.spark, self.folder, self.schema, self.bucket_bytes = spark, Folder(spark, path), schema, bucket_bytes
+        self._known: dict[str, Version] = {}
+
+    def versions(self) -> list[Version]:
+        """The versions that make up the table now, oldest first."""
+        current, replaced = [], 0
+        for path in self.folder.glob(_VERSIONS):
+            if path not in self._known:
+                self._known[path] = Version(path, **json.loads(Folder(self.spark, path).read_text(_FACTS)))
+            if self._known[path].number <= replaced:
                 break
-        return folders[::-1]
+            current.append(self._known[path])
+            replaced = max(replaced, current[-1].replaces)
+        return current[::-1]
+
+    def current_folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for tools that read it directly."""
+        return [version.rows for version in self.versions()]
 
     def read(self) -> DataFrame:
-        folders = self.current_folders()
-        return self.spark.read.schema(self.schema.ddl).parquet(*folders) if folders else self.schema.empty(self.spark)
+        return self._scan(self.current_folders())
+
+    def near(self, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+        return self._near(self.versions(), batch, keys).select(*(columns or self.schema.columns))
+
+    def where_equal(self, column: str, value: object) -> DataFrame:
+        wanted = self.spark.range(1).select(F.lit(value).alias(column))
+        return tables.scan_where(self.near(wanted, [column]), column, value)
+
+    def highest(self, column: str) -> int | None:
+        return _highest(self.versions(), column)
 
     def append(self, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` and return them as stored. See :meth:`replace` for ``remarks``."""
-        return self._write(self.schema.conform(rows, also=remarks), "append")
-
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return self.append(rows)
+        return self._write(self.schema.conform(rows, also=remarks), replacing=False)
 
     def replace(self, rows: DataFrame, remarks: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored.
+        """Make ``rows`` the whole table and return them as stored. If they derive from the table, :meth:`rewrite` it.
 
         ``remarks`` names further columns that say what happened to each row. They are kept in the files and
         returned here, but are no part of the table.
         """
-        return self._write(self.schema.conform(rows, also=remarks), "snapshot")
+        return self._write(self.schema.conform(rows, also=remarks), replacing=True)
+
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], numbering: Numbering | None = None) -> DataFrame:
+        rows, draft, checked = self.schema.conform(rows), None, 0
+        with self._workspace() as workspace:
+            while True:
+                versions = self.versions()
+                unchecked = [version for version in versions if version.number > checked]
+                if not draft and self._narrows(unchecked, keys):
+                    rows = materialize(rows)
+                stored = self._near(unchecked, rows, keys)
+                if shift := numbering.shift(_highest(unchecked, numbering.column)) if numbering else 0:
+                    rows = rows.withColumn(numbering.column, F.col(numbering.column) + shift)
+                    numbering = numbering._replace(above=numbering.above + shift)
+                # A draft that clashes with nothing is not written again, so that small writers cannot starve a large.
+                if not draft or shift or not stored.join(rows, list(keys), "left_semi").isEmpty():
+                    draft = self.fill(workspace, new_rows(rows, stored, keys).select(*rows.columns))
+                checked = _last_number(versions)
+                if (folders := self._commit(draft, checked + 1)) is not None:
+                    return self._scan(folders)
+                rows = self._scan([draft.rows])
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], remarks: Sequence[str] = (), adds_keys: bool = False
+    ) -> DataFrame:
+        """Replace the rows by ``change(rows)``, and return the new ones. See :meth:`replace` for ``remarks``.
+
+        Rows that others append meanwhile stay as they are. The change is made again if another rewrite came first, or
+        if it ``adds_keys``, which an append may have added too.
+        """
+        with self._workspace() as workspace:
+            while True:
+                versions = self.versions()
+                read = _last_number(versions)
+                rows = self.schema.conform(change(self._scan([version.rows for version in versions])), also=remarks)
+                draft = self.fill(workspace, rows)
+                while not any(version.number > read and (version.replaces or adds_keys) for version in versions):
+                    if (folders := self._commit(draft, _last_number(versions) + 1, replaces=read)) is not None:
+                        return self._scan(folders, rows.schema.toDDL())
+                    versions = self.versions()
+
+    def fill(self, workspace: Folder, rows: DataFrame) -> Version:
+        """Write a draft. Each call has a folder of its own, in which Spark keeps one attempt of each task.
+
+        The size is known only afterwards, so a write of more than one bucket is read back and dealt into its buckets.
+        """
+        plain = self._draft(workspace, rows, 1, lambda observed, path: observed.write.parquet(path))
+        if not self.schema.lookups or not plain.n_rows or plain.n_bytes <= self.bucket_bytes:
+            return plain
+        n_buckets = 2 ** ((plain.n_bytes - 1) // self.bucket_bytes).bit_length()
+        draft = replace(plain, path=_draft_path(workspace), n_buckets=n_buckets)
+        for column in self.schema.lookups:
+            dealt = self._scan([plain.rows], rows.schema.toDDL()).withColumn(_BUCKET, _bucket(column, n_buckets))
+            # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
+            ordered = dealt.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, column)
+            ordered.write.partitionBy(_BUCKET).parquet(self._bucketed_by(draft, column))
+        return draft
+
+    def _draft(
+        self, workspace: Folder, rows: DataFrame, n_buckets: int, write: Callable[[DataFrame, str], None]
+    ) -> Version:
+        path, facts = _draft_path(workspace), Observation()
+        numbers = [name for name, kind in self.schema.columns.items() if kind == "bigint"]
+        write(rows.observe(facts, F.count("*"), *map(F.max, numbers)), f"{path}/rows")
+        n_rows, *highest = facts.get.values()
+        return Version(path, n_rows, Folder(self.spark, path).size(), n_buckets, dict(zip(numbers, highest)))
+
+    def _write(self, rows: DataFrame, replacing: bool) -> DataFrame:
+        with self._workspace() as workspace:
+            draft, folders = self.fill(workspace, rows), None
+            while folders is None:
+                last = _last_number(self.versions())
+                folders = self._commit(draft, last + 1, replaces=last if replacing else 0)
+            return self._scan(folders, rows.schema.toDDL())
+
+    def _commit(self, draft: Version, number: int, replaces: int = 0) -> list[str] | None:
+        """The folders that the table gains, or ``None`` if ``number`` is taken. An empty append needs no version."""
+        if not draft.n_rows and not replaces and number > 1:
+            return []
+        name, facts = f"{number:08d}{_SUFFIX}", asdict(replace(draft, number=number, replaces=replaces))
+        Folder(self.spark, facts.pop("path")).write_text(_FACTS, json.dumps(facts))
+        return [f"{self.folder.path}/{name}/rows"] if self.folder.claim(draft.path, name) else None
+
+    def _workspace(self) -> TemporaryFolder:
+        if not any(self.folder.glob(_VERSIONS)):
+            if self.folder.is_file() or not all(path.endswith(_SUFFIX) for path in self.folder.glob("[^_.]*")):
+                raise FileExistsError(f"{self.folder.path} holds other data; copy it into a new store instead.")
+        return TemporaryFolder(self.spark, self.folder.path, prefix="_drafts")
+
+    def _scan(self, folders: Sequence[str], columns: str | None = None) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], columns).limit(0) if columns else self.schema.empty(self.spark)
+        return self.spark.read.schema(columns or self.schema.ddl).option("recursiveFileLookup", True).parquet(*folders)
+
+    def _near(self, versions: Sequence[Version], batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Only the batch's buckets are read. If those are still large, they are filtered by its keys at the scan."""
+        batch = self.schema.with_key_types(batch, keys).select(*keys)
+        folders, n_bytes = [version.rows for version in versions], sum(version.n_bytes for version in versions)
+        if column := self._bucket_column(versions, keys):
+            touched = F.collect_set(_bucket(column, max(version.n_buckets for version in versions)))
+            batch, measured = materialize_measured(batch.distinct(), buckets=touched)
+            buckets = measured["buckets"]
+            folders = [folder for version in versions for folder in self._bucket_folders(version, column, buckets)]
+            n_bytes = sum(version.n_bytes * min(len(buckets) / version.n_buckets, 1) for version in versions)
+        stored = self._scan(folders)
+        return tables.rows_near(stored, batch, keys) if n_bytes > tables.LARGE_TABLE_BYTES else stored
+
+    def _narrows(self, versions: Sequence[Version], keys: Sequence[str]) -> bool:
+        """Whether :meth:`_near` would read the batch."""
+        is_large = sum(version.n_bytes for version in versions) > tables.LARGE_TABLE_BYTES
+        return is_large or self._bucket_column(versions, keys) is not None
+
+    def _bucket_column(self, versions: Sequence[Version], keys: Sequence[str]) -> str | None:
+        has_buckets = any(version.n_buckets > 1 for version in versions)
+        return next((column for column in self.schema.lookups if column in keys and has_buckets), None)
+
+    def _bucket_folders(self, version: Version, column: str, buckets: Collection[int]) -> list[str]:
+        """Numbers of buckets are powers of two, so a bucket of a larger version lies within one of a smaller."""
+        root, wanted = self._bucketed_by(version, column), {bucket % version.n_buckets for bucket in buckets}
+        if len(wanted) == version.n_buckets:
+            return [root]
+        folders = (f"{root}/{_BUCKET}={bucket}" for bucket in sorted(wanted))
+        return [folder for folder in folders if Folder(self.spark, folder).exists()]
+
+    def _bucketed_by(self, version: Version, column: str) -> str:
+        is_main = version.n_buckets == 1 or column == self.schema.lookups[0]
+        return version.rows if is_main else f"{version.path}/by_{column}"
+
+
+class FetchTable(ParquetTable):
+    """A table of pages, which are kept on :mod:`~gleanery.sources.shelves` in the order in which they land."""
+
+    def fill(self, workspace: Folder, rows: DataFrame) -> Version:
+        n_buckets = shuffle_partitions(rows)
+        write = partial(shelves.write_shelves, n_buckets=n_buckets)
+        return self._draft(workspace, shelves.on_new_shelves(rows), n_buckets, write)
+
+    def read_shelved(self) -> DataFrame:
+        """All rows with their shelves and places, for :func:`~gleanery.sources.archive.attach_pages`.
+
+        Spark joins them in place if they were written with one number of shuffle partitions, or tidied since.
+        """
+        versions, columns = self.versions(), f"{self.schema.ddl}, {shelves.SHELF_COLUMNS}"
+        number = F.expr("try_cast(left(substring_index(_metadata.file_path, '/', -3), 8) AS int)")
+        scans = [
+            shelves.read_shelves(self.spark, self.folder.path, columns, n_buckets).where(
+                number.isin([version.number for version in versions if version.n_buckets == n_buckets])
+            )
+            for n_buckets in {version.n_buckets for version in versions}
+        ]
+        return union_records(*scans) if scans else self._scan([], columns)
+
+
+def _draft_path(workspace: Folder) -> str:
+    return f"{workspace.path}/_{uuid.uuid4().hex}"
+
+
+def _bucket(column: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(n_buckets))
+
 
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        previous = next(self.folder.glob(_WRITES), None)
-        if not previous and (self.folder.is_file() or any(self.folder.glob("[^_.]*"))):
-            raise FileExistsError(f"{self.folder.path} holds other data; copy it into a new store instead.")
-        last = int(previous.rpartition("/")[2].partition(".")[0]) if previous else 0
-        path = f"{self.folder.path}/{last + 1:08d}.{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+def _last_number(versions: Sequence[Version]) -> int:
+    return versions[-1].number if versions else 0
+
+
+def _highest(versions: Sequence[Version], column: str) -> int | None:
+    return max((value for version in versions if (value := version.highest[column]) is not None), default=None)
 
 
 class ParquetStore(Store):
-    """A folder that holds each table as ``<name>.parquet``."""
+    """A folder that holds each table as ``<name>.parquet``.
+
+    Looking up a key reads at most about ``bucket_bytes`` of each current version of its table.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder)
+    def __init__(self, spark: SparkSession, folder: str, bucket_bytes: int = BUCKET_BYTES):
+        self.spark, self.folder, self.bucket_bytes = spark, str(folder), bucket_bytes
+        self._tables: dict[str, ParquetTable] = {}
 
     def table(self, name: str, schema: TableSchema | None = None) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/{name}.parquet", schema or TABLES[name])
+        schema, table = schema or TABLES[name], self._tables.get(name)
+        if not table or table.schema != schema:
+            kind = FetchTable if schema == FETCH_TABLES.get(name) else ParquetTable
+            table = self._tables[name] = kind(self.spark, f"{self.folder}/{name}.parquet", schema, self.bucket_bytes)
+        return table
 
     def copy_from(self, folder: str, *names: str) -> ParquetStore:
         """Set the named tables to the rows that they have in ``folder``."""
@@ -94,19 +297,25 @@ class ParquetStore(Store):
         return self
 
 
-def scratch_store(spark: SparkSession) -> ParquetStore:
+def scratch_store(spark: SparkSession, bucket_bytes: int = BUCKET_BYTES) -> ParquetStore:
     """An empty store that lasts as long as the application, for trying jobs without touching real tables."""
-    return ParquetStore(spark, scratch_path(spark, "store"))
+    return ParquetStore(spark, scratch_path(spark, "store"), bucket_bytes)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table, be it a Parquet file, a plain Parquet folder or a store's table. It must exist."""
     table = ParquetStore(spark, folder).table(name)
-    if any(table.folder.glob(_WRITES)):
+    if any(table.folder.glob(_VERSIONS)):
         return table.read()
     return spark.read.schema(table.schema.ddl).parquet(table.folder.path)
 
 
+def read_archive(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like :func:`read_table` for a fetch table that is to answer requests. A store's comes with its shelves."""
+    table = ParquetStore(spark, folder).table(name)
+    return table.read_shelved() if table.versions() else read_table(spark, folder, name)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, folder, name) for name in names]

@@ -4,35 +4,77 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Protocol
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.bloom import may_be_among
 from gleanery.operators.keys import first_per_key, new_rows
+from gleanery.operators.skew import skew_join
 from gleanery.schemas import TableSchema
-from gleanery.scratch import materialize, materialize_measured
-from gleanery.sources.folders import input_bytes
+from gleanery.scratch import materialize_measured
 
 LARGE_TABLE_BYTES = 2**30
 
 
-class Table(Protocol):
-    """A table that can be scanned and added to."""
+class Numbering(NamedTuple):
+    """A batch has new ids in ``column``, all of which are ``above`` the highest that its writer found in use."""
+
+    column: str
+    above: int
+
+    def shift(self, highest: int | None) -> int:
+        """How far the ids must move up now that the table's highest is ``highest``."""
+        return 0 if highest is None else max(highest - self.above, 0)
+
+
+class Table(ABC):
+    """A table that can be scanned, looked into and added to, by any number of jobs at once.
+
+    A write stores its batch whole or not at all, and once, however often its tasks have to be run.
+    """
 
     schema: TableSchema
-    generated: frozenset[str]
+    generated: frozenset[str] = frozenset()
     """The columns whose values the table makes up by itself."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
 
+    @abstractmethod
+    def near(self, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+        """All rows whose ``keys`` occur in ``batch``, perhaps among others. Join with this instead of the whole table.
+
+        It costs about what the batch holds if one of the keys is among the schema's ``lookups``. ``batch`` may be read
+        here, so it should be cheap to read. Without ``columns``, all are returned.
+        """
+
+    @abstractmethod
+    def highest(self, column: str) -> int | None:
+        """The greatest value of a ``bigint`` column, found without reading the rows."""
+
+    @abstractmethod
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all ``rows`` by column name, repeats too, creating the table if need be, and return them as stored."""
 
-    def append_unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like :meth:`append` for rows whose ``keys`` should be new. A table that can tell refuses any others."""
+    @abstractmethod
+    def append_unseen(self, rows: DataFrame, keys: Sequence[str], numbering: Numbering | None = None) -> DataFrame:
+        """Like :meth:`append` for those of ``rows`` whose ``keys`` the table lacks at the moment of the commit.
+
+        ``rows`` hold each key once, but a key with a null in it conflicts with no other. If another writer has used
+        ids of the ``numbering`` by then, those of the batch all move up beyond them.
+        """
+
+    def lookup(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Exactly the rows whose ``keys`` occur in ``batch``, each as often as it is stored."""
+        wanted = self.schema.with_key_types(batch, keys).select(*keys).distinct()
+        return skew_join(self.near(batch, keys), wanted, keys, "left_semi").select(*self.schema.columns)
+
+    def where_equal(self, column: str, value: object) -> DataFrame:
+        """See :func:`scan_where`."""
+        return scan_where(self.read(), column, value)
 
 
 class Store(ABC):
@@ -48,40 +90,31 @@ class Store(ABC):
         return self.table(name).read()
 
 
-def scan_where(scan: DataFrame, column: str, value: object) -> DataFrame:
-    """The rows in which ``column`` equals ``value``. The file reader or the database applies the filter."""
-    return scan.where(F.col(column) == F.lit(value))
+def scan_where(source: Table | DataFrame, column: str, value: object) -> DataFrame:
+    """The rows in which ``column`` equals ``value`` exactly. The file reader or the database applies the filter.
+
+    Give a database table itself, not its scan: only the table knows how its database compares text.
+    """
+    if isinstance(source, Table):
+        return source.where_equal(column, value)
+    return source.where(F.col(column) == F.lit(value))
 
 
 def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of ``stored`` whose ``keys`` occur in ``batch``, among others. Join with this instead of ``stored``.
+    """All rows of ``stored`` whose ``keys`` occur in ``batch``, and few others, chosen at the scan.
 
-    Of a large table few others are left, so a small batch shuffles next to nothing of it. Files that lie outside the
-    batch's range of the first key are not even read, which pays once the table is laid out by that key.
+    Files that lie outside the batch's range of the first key are not even read, which pays if that key rises with time.
     """
-    if not _is_large(stored):
-        return stored
     measures = {"n": F.count("*"), "least": F.min(keys[0]), "greatest": F.max(keys[0])}
     wanted, measured = materialize_measured(batch.select(*keys).distinct(), **measures)
     in_range = F.col(keys[0]).between(F.lit(measured["least"]), F.lit(measured["greatest"]))
     return stored.where(in_range & may_be_among(wanted, measured["n"], keys))
 
 
-def _is_large(stored: DataFrame) -> bool:
-    return input_bytes(stored) > LARGE_TABLE_BYTES
-
-
-def unstored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows``, which hold each key once, whose ``keys`` are not in ``stored``."""
-    rows = materialize(rows) if _is_large(stored) else rows
-    return new_rows(rows, rows_near(stored, rows, keys), keys)
-
-
 def absent_from(table: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Those of ``rows``, which hold each key once, whose key the table lacks."""
+    """Those of ``rows`` whose key the table lacks now. ``rows`` may be read twice."""
     keys = list(keys or table.schema.keys)
-    typed = rows.withColumns({key: F.col(key).cast(table.schema.columns[key]) for key in keys})
-    return unstored(typed, table.read(), keys)
+    return new_rows(table.schema.with_key_types(rows, keys), table.near(rows, keys, columns=keys), keys)
 
 
 def insert_if_absent(
@@ -89,20 +122,20 @@ def insert_if_absent(
 ) -> DataFrame:
     """Store the first of ``rows`` under each key that the table lacks, and return the rows added.
 
-    Stored rows are never changed, so loading the same batch again adds nothing. As under a unique index, a key
-    with a null in it conflicts with no other. ``keys`` defaults to the table's own. Without ``order_by``, the
-    rows of one key are taken to be alike. A table must have one writer at a time.
+    Stored rows are never changed, so loading the same batch again adds nothing, and a key that another writer stores
+    meanwhile is skipped. As under a unique index, a key with a null in it conflicts with no other. ``keys`` defaults to
+    the table's own. Without ``order_by``, the rows of one key are taken to be alike.
     """
     keys = list(keys or table.schema.keys)
     if not keys:
         raise ValueError("The table has no key; name the key columns, or append instead.")
+    rows = table.schema.with_key_types(rows, keys)
 
-    def unseen(keyed: DataFrame) -> DataFrame:
-        firsts = first_per_key(keyed, keys, order_by) if order_by else keyed.dropDuplicates(keys)
-        return absent_from(table, firsts, keys)
+    def firsts(keyed: DataFrame) -> DataFrame:
+        return first_per_key(keyed, keys, order_by) if order_by else keyed.dropDuplicates(keys)
 
     nullable = [key for key in keys if key not in table.schema.required]
     if not nullable:
-        return table.append_unseen(unseen(rows), keys)
+        return table.append_unseen(firsts(rows), keys)
     has_null = F.expr(" OR ".join(f"`{key}` IS NULL" for key in nullable))
-    return table.append_unseen(unseen(rows.where(~has_null)).unionByName(rows.where(has_null)), keys)
+    return table.append_unseen(firsts(rows.where(~has_null)).unionByName(rows.where(has_null)), keys)

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.articles import abstract_texts
 from gleanery.operators.keywords import KeywordSettings, score_keywords
 from gleanery.sources.parquet import ParquetStore
-from gleanery.sources.tables import rows_near
 from gleanery.streaming.files import for_each_batch
 
 
@@ -21,7 +20,7 @@ def revise_keywords(articles: DataFrame, store: ParquetStore, settings: KeywordS
     """Score those of the ``articles`` whose abstract beats the one last scored, and return the new revisions."""
     table = store.table("article_keywords")
     offered = abstract_texts(articles, keep_blank=True)
-    near = rows_near(table.read(), articles, ["pmid"])
+    near = table.near(articles, ["pmid"])
     earlier = near.withColumnRenamed("pmid", "doc_id").join(offered, "doc_id", "left_semi")
     current = earlier.groupBy("doc_id").agg(
         F.expr("max(revision) AS revision"), F.expr("max_by(abstract, revision) AS abstract")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.jobs.articles import load_articles
 from gleanery.jobs.discovery import load_codes, load_glossary, queue_search_hits
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store, rows_near
+from gleanery.sources.tables import Store
 from gleanery.streaming.files import for_each_batch
 
 
@@ -40,9 +40,13 @@ def stream_discovery(
 def stream_articles(
     pages: DataFrame, store: Store, checkpoint: str, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
-    """Load pending articles as their pages land. The queue is read anew each time, so it may grow meanwhile."""
+    """Load pending articles as their pages land. The queue is read anew each time, so it may grow meanwhile.
+
+    A micro-batch asks the store only for its own addresses, articles, names and links. It therefore reads just their
+    buckets of a Parquet store, and just their rows of a database.
+    """
 
     def load(batch: DataFrame) -> None:
-        load_articles(rows_near(store.read("article_queue"), batch, ["url"]), batch, store, site)
+        load_articles(store.table("article_queue").lookup(batch, ["url"]), batch, store, site)
 
     return for_each_batch(pages, load, checkpoint, every)

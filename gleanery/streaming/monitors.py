@@ -19,7 +19,7 @@ from gleanery.operators.search import extract_search_hits
 from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Store, absent_from, rows_near
+from gleanery.sources.tables import Store, absent_from
 from gleanery.streaming.files import for_each_batch
 
 _OUTCOMES = {
@@ -46,7 +46,7 @@ def stream_fetch_health(
 def _count_outcomes(batch: DataFrame, store: Store) -> None:
     seen, fetches, slot = store.table("seen_fetches"), materialize(batch.distinct()), ["hour", "source"]
     seen.append(absent_from(seen, fetches).sortWithinPartitions(*seen.schema.keys))
-    touched = skew_join(rows_near(seen.read(), fetches, slot), fetches.select(*slot).distinct(), slot, "left_semi")
+    touched = skew_join(seen.near(fetches, slot), fetches.select(*slot).distinct(), slot, "left_semi")
     counts = (F.expr(f"count_if({outcome}) AS {name}") for name, outcome in _OUTCOMES.items())
     hours = touched.groupBy("source", F.timestamp_seconds("hour").alias("hour")).agg(*counts)
     store.table("fetch_health").append(hours)
@@ -84,7 +84,7 @@ def earliest_sightings(events: DataFrame) -> DataFrame:
 def _match(events: DataFrame, store: Store) -> None:
     sightings = store.table("article_sightings")
     fresh = sightings.append(earliest_sightings(events))
-    near = rows_near(sightings.read(), fresh, ["pmid"])
+    near = sightings.near(fresh, ["pmid"])
     history = skew_join(near, fresh.select("pmid").distinct(), ["pmid"], "left_semi")
     found = history.groupBy("pmid").agg(F.expr("min(found_at) AS found_at")).where("found_at IS NOT NULL")
     first_load = F.expr("min(if(loaded_at >= found_at, loaded_at, NULL)) AS loaded_at")

@@ -249,6 +249,16 @@ def all_rows():
         "articles": articles(),
         "authors": authors(),
         "publications": publications(),
+        "crawl_seeds": [
+            (1, "codes", "https://words.example/b#terms"),
+            (2, "glossary", "https://words.example/b#terms"),
+            (3, "glossary", "https://WORDS.example/new"),
+            (4, "codes", f"{BOOK}g"),
+            (5, "codes", f"{SITE}1/"),
+            (6, "codes", "no address"),
+            (7, "search", f"{SITE}unknown-kind"),
+            (8, "Codes", f"{BOOK}unknown-kind"),
+        ],
         "stop_words": [("a",), ("and",), ("in",), ("of",), ("the",)],
         "pages": [
             (1, None, "<h1>a</h1><h1>b</h1><article><p><b>one<br><p>two</p></article><article><p>not first</article>"),

@@ -9,6 +9,8 @@ import pytest
 
 from gleanery.plans import all_queries
 from gleanery.session import start_session
+from gleanery.sources.database import DatabaseStore
+from gleanery.sources.jdbc import Database
 from gleanery.sources.parquet import ParquetStore
 from tests import awkward
 from tests.support import Tables
@@ -74,6 +76,16 @@ def store(spark, tmp_path):
     return ParquetStore(spark, tmp_path / "store")
 
 
+@pytest.fixture
+def database(spark):
+    return DatabaseStore(spark, Database.from_environment({}))
+
+
+@pytest.fixture(params=["store", "database"])
+def any_store(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def open_tables(tmp_path_factory):
     @cache

@@ -1,5 +1,6 @@
 """What the loads must leave in the store, worked out row by row."""
 
+import math
 import re
 from collections import Counter
 
@@ -115,6 +116,27 @@ def bylines(tables):
     ]
 
 
+def rows_added_by_backfill(tables):
+    """``table_name``, ``pmid``, ``authorname`` and ``title`` of each row that the three article tables gain."""
+    ids, links, names = {name: id_ for id_, name in tables.authors}, set(tables.publications), set()
+    for row, record in _loadable(tables, flags=(False, True, None)):
+        yield "articles", row.pmid, "", record.title
+        names.update(byline := set(record.authors))
+        yield from (("publications", row.pmid, name, None) for name in byline if (row.pmid, ids.get(name)) not in links)
+    yield from (("authors", "", name, None) for name in names - ids.keys())
+
+
+def lookup_authors_in_database(tables):
+    links = grouped(tables.publications, "authorid")
+    for (name, authorid), n_pending in Counter(line[1:3] for line in bylines(tables)).items():
+        yield name, authorid, n_pending, len(links.get(authorid, [])), len(set(links.get(authorid, [])))
+
+
+def load_articles_in_batches(tables):
+    rows = sorted(load_articles(tables))
+    return [(*row, number // math.ceil(len(rows) / 3) + 1) for number, row in enumerate(rows)]
+
+
 def stream_articles(tables):
     linked = Counter(pmid for pmid, _ in set(tables.publications))
     linked.update(pmid for pmid, *_, is_new in bylines(tables) if is_new)
@@ -165,3 +187,4 @@ def refresh_articles(tables):
 
 stream_glossary = load_glossary
 stream_codes = load_codes
+lookup_authors_in_store = lookup_authors_in_database

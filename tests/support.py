@@ -8,12 +8,21 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.schemas import TABLES
 
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
+
+def execute(store, statement):
+    with store.database.connect(store.spark) as connection:
+        connection.execute(statement)
+
 
 def frame(spark, schema, rows):
     """A DataFrame of row tuples. ``schema`` is a table's name or a list of columns in DDL."""

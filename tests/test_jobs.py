@@ -14,7 +14,8 @@ from gleanery.operators.authors import new_authors
 from gleanery.operators.fetches import apply_fetch_policy
 from gleanery.plans import steps
 from gleanery.schemas import HARVEST_TABLES
-from gleanery.sources.database import Database, DatabaseStore
+from gleanery.sources.database import DatabaseStore
+from gleanery.sources.jdbc import Database
 from gleanery.sources.parquet import ParquetStore, read_table, read_tables
 from gleanery.sources.trial import trial_store
 from tests.awkward import BOOK

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.operators import skew
 from gleanery.operators.ordering import OrderedScan
-from gleanery.plans import all_queries
+from gleanery.plans import all_queries, storage_sql
 from gleanery.sources import tables
 from tests.expected import loads
 from tests.support import assert_same_rows
@@ -97,10 +97,17 @@ def test_a_large_load_shuffles_no_body_and_stores_the_same(plans_at_scale, awkwa
 
 
 def test_a_load_filters_each_large_stored_table_at_its_scan(plans_at_scale):
-    scans = [scan for scan in steps(plans_at_scale("load_articles")[1], "Scan") if ".snapshot" in scan]
+    scans = [scan for scan in steps(plans_at_scale("load_articles")[1], "Scan") if "00000001.version" in scan]
     assert len(scans) >= 5 and all(re.search("PushedFilters: .*GreaterThan", scan) for scan in scans)
 
 
+@pytest.mark.parametrize("query", ["attach_stored_pages", "replay_requests"])
+def test_a_large_replay_shuffles_no_body_and_serves_the_same(plans_at_scale, awkward_tables, query):
+    result, explained = plans_at_scale(query)
+    assert_same_rows(result, awkward_tables.sql(getattr(storage_sql, query.upper())))
+    assert steps(explained, "Exchange") and not any("html" in step for step in steps(explained, "Exchange"))
+
+
 def test_landed_files_are_parsed_once_and_no_body_is_a_grouping_key(plans_at_scale):
     explained = plans_at_scale("ingest_landed_files")[1]
     assert len(steps(explained, "Scan text")) == 1 and not re.search("^Keys .*html", explained, re.MULTILINE)

@@ -4,31 +4,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 
 from gleanery.cli import main
 from gleanery.schemas import TableSchema
 from gleanery.scratch import materialize, materialize_counted, scratch_scope, shared_folder
 from gleanery.session import side_by_side
 from gleanery.sources import tables
-from gleanery.sources.database import Database, DatabaseStore, DatabaseTable, scan_table
+from gleanery.sources.database import DatabaseStore
+from gleanery.sources.folders import Folder
+from gleanery.sources.jdbc import Database, scan_table
 from gleanery.sources.parquet import ParquetStore, read_table
 from gleanery.sources.tables import insert_if_absent, scan_where
-from tests.support import assert_same_rows, frame
+from tests.support import SPARK_ERRORS, assert_same_rows, execute, frame
 
 NOTES = TableSchema({"key": "string", "value": "int"}, keys=("key",))
-SPARK_ERRORS = (Py4JJavaError, PySparkException)
-
-
-@pytest.fixture
-def database(spark):
-    return DatabaseStore(spark, Database.from_environment({}))
-
-
-@pytest.fixture(params=["store", "database"])
-def any_store(request):
-    return request.getfixturevalue(request.param)
 
 
 def test_the_first_write_wins_and_null_keys_never_conflict(spark, any_store):
@@ -64,8 +54,7 @@ def test_a_table_without_a_key_keeps_equal_rows(spark, any_store):
 def test_a_write_that_stops_half_way_is_invisible(spark, store):
     table = store.table("notes", NOTES)
     table.append(frame(spark, NOTES.ddl, [("a", 1)]))
-    table.replace(frame(spark, NOTES.ddl, [("half", 0)]))
-    Path(store.folder, "notes.parquet", "00000002.snapshot", "_SUCCESS").unlink()
+    table.fill(Folder(spark, f"{table.folder.path}/_of_a_killed_job"), frame(spark, NOTES.ddl, [("half", 0)]))
     with pytest.raises(SPARK_ERRORS):
         table.replace(table.read().selectExpr("key", "int(raise_error('stop')) AS value"))
     table.append(frame(spark, NOTES.ddl, [("b", 2)]))
@@ -100,17 +89,11 @@ def test_the_database_applies_the_filter(database, capsys):
     assert "PushedFilters: [*IsNotNull(ranyn), *Not(EqualTo(ranyn,true))]" in capsys.readouterr().out
 
 
-def execute(store, statement):
-    with store.database.connect(store.spark) as connection:
-        connection.createStatement().executeUpdate(statement)
-
-
 @pytest.mark.parametrize("value", [1, 2])
-def test_the_database_refuses_a_second_row_under_a_key(spark, database, value):
+def test_the_database_skips_a_second_row_under_a_key(spark, database, value):
     table = database.table("notes", NOTES)
     table.append_unseen(frame(spark, NOTES.ddl, [("a", 1)]), ["key"])
-    with pytest.raises(SPARK_ERRORS):
-        table.append_unseen(frame(spark, NOTES.ddl, [("a", value)]), ["key"])
+    assert table.append_unseen(frame(spark, NOTES.ddl, [("a", value)]), ["key"]).isEmpty()
     assert_same_rows(table.read(), [("a", 1)])
 
 
@@ -135,25 +118,10 @@ def test_an_existing_table_keeps_its_layout_defaults_and_constraints(spark, data
         existing.read("articles")
 
 
-def test_rows_doubled_in_a_keyless_table_are_reported(spark, database, monkeypatch):
-    execute(database, 'CREATE TABLE notes ("key" VARCHAR(9), "value" INT)')
-    insert = DatabaseTable._insert
-    monkeypatch.setattr(DatabaseTable, "_insert", lambda table, rows: insert(table, rows.union(rows)))
-    with pytest.raises(RuntimeError, match="2 rows, not 1"):
-        database.table("notes", NOTES).append(frame(spark, NOTES.ddl, [("a", 1)]))
-
-
-def test_a_task_that_runs_again_after_its_commit_doubles_nothing(spark, database, monkeypatch):
-    insert = DatabaseTable._insert
-
-    def insert_one_row_twice(table, rows):
-        monkeypatch.undo()
-        insert(table, rows.limit(1))
-        insert(table, rows)
-
-    monkeypatch.setattr(DatabaseTable, "_insert", insert_one_row_twice)
-    rows = [(str(number), number) for number in range(250)]
-    database.table("notes", NOTES).append(frame(spark, NOTES.ddl, rows))
+def test_a_task_that_runs_again_after_its_commit_doubles_nothing(spark, database):
+    table, rows = database.table("notes", NOTES), [(str(number), number) for number in range(250)]
+    table.fill = lambda staging, batch: [staging.fill(part) for part in (batch.limit(1), batch)]
+    table.append(frame(spark, NOTES.ddl, rows))
     assert_same_rows(database.table("notes", NOTES).read(), rows)
 
 
