@@ -17,6 +17,27 @@ from gleanery.llm.expressions import let, running_sums
 
 CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.35, 0.25
+# The countries of the IBAN registry (ISO 13616), by the number of characters in their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -48,6 +69,16 @@ def passes_mod_97(match: Column) -> Column:
     return F.length(moved).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so a word in capitals may follow it. Failing that, any length is tried."""
+    of_country = (
+        rf"(?<=(?:{'|'.join(countries.split())})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    of_any_length = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<!\w\w)[A-Z][0-9]{{2}}(?:{'|'.join(of_country)}|{of_any_length})\b"
+
+
 def _is_routing_number(match: Column) -> Column:
     return _weighted_sum(match, lambda digit, place: digit * F.lit([3, 7, 1])[place % 3]) % 10 == 0
 
@@ -103,7 +134,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.85,
         passes_mod_97,
         supporting=("account", "bank", "compte", "cuenta", "iban", "konto"),

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gleanery.llm.personal_data import find_personal_data
+from gleanery.llm.personal_data import IBAN_COUNTRIES, find_personal_data
 from gleanery.llm.queries import personal_data_report
 from tests.llm.corpus import ODD_ROWS, documents, sample_folder, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -59,7 +59,21 @@ def test_the_report_counts_and_digests_every_document(spark):
         spans = plain_spans(row.text)
         digest = hashlib.sha256(",".join("%s:%d:%d" % span for span in spans).encode()).hexdigest()
         expected.append((row.doc_id, *(sum(span[0] == kind for span in spans) for kind in PLAIN), digest))
-    assert_same_rows(personal_data_report(spark, sample_folder()).drop("spans"), expected)
+    report = rows_of(personal_data_report(spark, sample_folder()))
+    assert_same_rows([row[:6] for row in report], expected)
+    assert all(2 * row.n_spans == row.spans.count(":") for row in report)
+
+
+def test_an_iban_of_every_country_is_found_whatever_word_follows_it(spark):
+    draw, cases = random.Random(2), []
+    for length, country in [(length, code) for length, codes in IBAN_COUNTRIES.items() for code in codes.split()]:
+        account = "".join(draw.choices("0123456789AB", k=length - 4))
+        check = 98 - int("".join(str(int(char, 36)) for char in f"{account}{country}00")) % 97
+        for digits, after in ((check, "BIC GKCCBEBB"), (check, "EUR 50"), (check - 1, "EUR 50")):
+            iban = draw.choice(["", " ", " "]).join(re.findall(".{1,4}", f"{country}{digits:02d}{account}"))
+            cases.append((f"IBAN {iban} {after}", [(5, 5 + len(iban))] if digits == check else []))
+    found = spans_of(spark, [text for text, _ in cases])
+    assert [[span[1:3] for span in spans if span[0] == "iban"] for spans in found] == [spans for _, spans in cases]
 
 
 def test_checksums_confirm_and_context_moves_the_score(spark):
