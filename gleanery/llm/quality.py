@@ -10,11 +10,13 @@ Zipf's law those bins are about equally full, so that even a short text fills th
 
 from __future__ import annotations
 
+import json
 import sys
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,9 @@ from gleanery.llm.documents import texts_of
 from gleanery.llm.tiles import Columns, map_parts
 from gleanery.llm.words import Words, plain, text_slices
 from gleanery.operators.bloom import may_be_among
+from gleanery.operators.keys import union_records
 from gleanery.operators.skew import on_all_cores, skew_join
-from gleanery.scratch import materialize, materialize_counted, scratch_scope
+from gleanery.scratch import materialize, materialize_alone, materialize_counted
 from gleanery.session import broadcast_with_code
 
 CLASSES = ("small", "capital", "other letter", "digit", "space", "punctuation", "symbol", "other sign", "unprintable")
@@ -46,11 +49,19 @@ _REPORT = (
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's shares of each of ``CLASSES``, and of each bin of its common ``words``."""
+    """A language's shares of each of ``CLASSES``, and of each bin of its common ``words``, in ``n_texts`` texts."""
 
     class_shares: np.ndarray
     words: list[str]
     word_shares: np.ndarray
+    n_texts: float
+
+
+class References(NamedTuple):
+    """The references of the ``largest`` languages, and a table with the ``evidence`` for each other ``lang``, if any."""
+
+    largest: Mapping[str, Reference]
+    others: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -60,6 +71,9 @@ class Rules:
     Short texts stray further by chance, so the square of a distance may exceed that of its limit by an allowance
     divided by the text's number of characters or words. A text may come near one limit but not near both: on average
     the two squares may reach ``max_joint_share`` of what is allowed.
+
+    One stray text among ``n`` moves their reference by about ``1 / n``, so the square of that is allowed on top. A
+    language with a text or two can thus reject none of them, and grows stricter with each further one.
     """
 
     min_words: int = 50
@@ -72,14 +86,14 @@ class Rules:
 
 
 def learn_references(
-    documents: DataFrame, n_common: int = 31, min_words: int = 50, min_documents: int = 5, max_languages: int = 1000
-) -> dict[str, Reference]:
-    """The reference of each ``lang``, from all its texts of at least ``min_words`` words.
+    documents: DataFrame, n_common: int = 31, min_words: int = 50, n_broadcast: int = 1000
+) -> References:
+    """The reference of every ``lang``, from all its texts of at least ``min_words`` words, however few they are.
 
     Each text weighs the same, but of copies and near copies only one counts, lest they pass for their language.
-    A language needs ``min_documents`` such texts; the ``max_languages`` with the most get a reference. Texts without
-    a language get one, under ``''``, only if no language does. Class shares are averaged by their square roots, so
-    that a minority of junk barely moves them.
+    Class shares are averaged by their square roots, so that a minority of junk barely moves them. Texts without a
+    language get a reference, under ``''``, only if no language has more. The ``n_broadcast`` largest are sent to every
+    task and the others are joined to their texts, with the same verdicts.
     """
     spark = documents.sparkSession
     texts = texts_of(documents, "coalesce(string(lang), '') AS lang").drop("doc_id")
@@ -94,43 +108,50 @@ def learn_references(
                 sums = []
         yield from _summed(sums).to_batches() if sums else ()
 
-    with scratch_scope(spark):
+    def evidence() -> DataFrame:
         shares = _one_per_crowd(texts).mapInArrow(gather, "lang string, item string, share double")
-        totals = materialize(shares.groupBy("lang", "item").agg(F.sum("share").alias("share")))
-        sizes = totals.where(f"item = '#' AND share >= {min_documents}").orderBy(F.desc("share"), "lang")
-        largest = totals.join(F.broadcast(sizes.limit(max_languages).select("lang")), "lang")
+        totals = shares.groupBy("lang", "item").agg(F.sum("share").alias("share"))
         commonest = Window.partitionBy("lang", F.expr("item LIKE '#%'")).orderBy(F.desc(F.round("share", 6)), "item")
-        ranked = largest.withColumn("rank", F.row_number().over(commonest))
-        found = ranked.where(f"rank <= {max(n_common, len(CLASSES) + 1)}").collect()
+        ranked = totals.withColumn("rank", F.row_number().over(commonest))
+        leading = ranked.where(f"rank <= {max(n_common, len(CLASSES) + 1)}")
+        languages = leading.where(f"rank <= {n_common} OR item LIKE '#%'").groupBy("lang")
+        listed = F.expr("to_json(sort_array(collect_list(struct(rank, item, share)))) AS evidence")
+        return languages.agg(F.expr("max(if(item = '#', share, 0)) AS n_texts"), listed).where("n_texts > 0")
 
-    items: dict[str, dict[str, float]] = {}
-    for row in sorted(found, key=lambda row: (row.lang, row["rank"])):
-        items.setdefault(row.lang, {})[row.item] = row.share
-    return {lang: _reference(shares, n_common) for lang, shares in items.items() if lang or len(items) == 1}
+    table, n_languages = materialize_alone(spark, evidence)
+    found = table.orderBy(F.desc("n_texts"), "lang").limit(n_broadcast).collect()
+    largest = {row.lang: _reference(row.evidence) for row in found if row.lang or row is found[0]}
+    return References(largest, table.where("lang != ''").drop("n_texts") if n_languages > n_broadcast else None)
 
 
-def judge_quality(documents: DataFrame, references: Mapping[str, Reference], rules: Rules = Rules()) -> DataFrame:
+def judge_quality(documents: DataFrame, references: References, rules: Rules = Rules()) -> DataFrame:
     """Per row: all its columns in the struct ``row``, then its counts, its verdicts and its two distances.
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` those in
     ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
     three-word windows that occur twice or more. ``base_failed`` means too few words or too many repeated ones.
 
-    A text that passes is ``kept`` if both distances from its language are within the limits. One whose ``lang`` is
-    null or has no reference is held against the nearest reference; without any it is kept. Distances are null where
-    none was taken. A null text counts as empty, and texts of any length are read whole. Rows are judged one by one,
-    so repeated rows and null ids pass through, and an empty table gives no rows.
+    A text that passes is ``kept`` if both distances from its language are within the limits, or if its language has no
+    reference; it is never held against another's. One whose ``lang`` is null or empty is held against the nearest of
+    the largest languages. Distances are null where none was taken. A null text counts as empty, and texts of any length
+    are read whole. Rows are judged one by one, so repeated rows and null ids pass through, and an empty table gives no
+    rows.
     """
-    shared = broadcast_with_code(documents.sparkSession, (_class_table(), dict(references)))
+    shared = broadcast_with_code(documents.sparkSession, (_class_table(), dict(references.largest)))
 
-    def report(langs: pa.Array, texts: pa.Array) -> pa.Array:
-        parts = text_slices([pa.record_batch({"lang": langs, "text": texts})])
+    def report(langs: pa.Array, texts: pa.Array, evidence: pa.Array) -> pa.Array:
+        parts = text_slices([pa.record_batch({"lang": langs, "text": texts, "evidence": evidence})])
         return pa.concat_arrays([_report(part, *shared.value, rules) for part in parts])
 
-    judge = F.arrow_udf(report, _REPORT)
-    verdict = judge(F.expr("coalesce(string(row.lang), '')"), F.expr("make_valid_utf8(coalesce(row.text, ''))"))
+    rows = on_all_cores(documents.selectExpr("struct(*) AS row", "coalesce(string(lang), '') AS lang"))
+    if references.others is None:
+        rows = rows.withColumn("evidence", F.lit(None).cast("string"))
+    else:
+        is_sent = F.col("lang").isin("", *references.largest)
+        rows = union_records(rows.where(is_sent), skew_join(rows.where(~is_sent), references.others, ["lang"], "left"))
+    verdict = F.arrow_udf(report, _REPORT)("lang", F.expr("make_valid_utf8(coalesce(row.text, ''))"), "evidence")
     # Behind a generator, a filter on the verdict cannot make Spark compute it twice.
-    return on_all_cores(documents.selectExpr("struct(*) AS row")).select("row", F.inline(F.array(verdict)))
+    return rows.select("row", F.inline(F.array(verdict)))
 
 
 def drop_low_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -231,12 +252,13 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
     return sums.rename_columns({"share_sum": "share"})
 
 
-def _reference(shares: dict[str, float], n_common: int) -> Reference:
+def _reference(evidence: str) -> Reference:
+    shares = {entry["item"]: entry["share"] for entry in json.loads(evidence)}
     classes = np.array([shares[f"#{name}"] for name in CLASSES]) ** 2
-    words = [item for item in shares if not item.startswith("#")][:n_common]
+    words = [item for item in shares if not item.startswith("#")]
     common = np.array([shares[word] for word in words]) / shares["#"]
     binned = np.bincount(_word_bins(len(words)), np.append(common, max(1 - common.sum(), 0)))
-    return Reference(classes / classes.sum(), words, binned)
+    return Reference(classes / classes.sum(), words, binned, shares["#"])
 
 
 def _word_bins(n_common: int) -> np.ndarray:
@@ -244,23 +266,27 @@ def _word_bins(n_common: int) -> np.ndarray:
     return np.array([*(rank.bit_length() - 1 for rank in range(1, n_common + 1)), n_common.bit_length()])
 
 
-def _report(part: pa.RecordBatch, table: np.ndarray, references: dict[str, Reference], rules: Rules) -> pa.Array:
+def _report(part: pa.RecordBatch, table: np.ndarray, largest: dict[str, Reference], rules: Rules) -> pa.Array:
     words, classes = Words(part["text"]), _class_counts(part["text"], table)
     n_words, n_repeat_words = words.per_text, _count_repeated_words(words)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
 
     plain_words, langs = Words(plain(part["text"])), part["lang"].to_numpy(zero_copy_only=False)
-    homeless = np.array([lang not in references for lang in langs])
+    joined = dict(zip(langs, part["evidence"].to_pylist()))
+    own = {lang: _reference(evidence) for lang, evidence in joined.items() if evidence}
+    homeless, most_texts = langs == "", max((reference.n_texts for reference in largest.values()), default=1)
+    references = own | {lang: largest[lang] for lang in largest if lang in joined or "" in joined}
     # How far a text is from the nearest reference so far, with 1 at the limit.
     strain, distances = np.full(len(part), np.inf), np.full((len(part), 2), np.nan)
-    for lang in references if homeless.any() else references.keys() & set(langs):
-        chosen = np.flatnonzero(((langs == lang) | homeless) & ~base_failed & (n_words > 0))
+    for lang in references:
+        chosen = np.flatnonzero(((langs == lang) | homeless & (lang in largest)) & ~base_failed & (n_words > 0))
+        doubt = np.where(homeless[chosen], most_texts, references[lang].n_texts) ** -2.0
         common = _common_word_counts(plain_words, chosen, references[lang].words)
         by_chars = jensen_shannon(classes[chosen], references[lang].class_shares)
         by_words = jensen_shannon(common, references[lang].word_shares)
         shares = [
-            by_chars**2 / (rules.max_char_distance**2 + rules.char_allowance / classes[chosen].sum(axis=1)),
-            by_words**2 / (rules.max_word_distance**2 + rules.word_allowance / n_words[chosen]),
+            by_chars**2 / (rules.max_char_distance**2 + rules.char_allowance / classes[chosen].sum(axis=1) + doubt),
+            by_words**2 / (rules.max_word_distance**2 + rules.word_allowance / n_words[chosen] + doubt),
         ]
         worse = np.max([*shares, np.mean(shares, axis=0) / rules.max_joint_share], axis=0)
         nearer = worse < strain[chosen]

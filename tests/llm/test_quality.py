@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gleanery.llm.quality import drop_low_quality, jensen_shannon, judge_quality, learn_references
+from gleanery.llm.quality import References, drop_low_quality, jensen_shannon, judge_quality, learn_references
 from gleanery.llm.queries import quality_report
 from gleanery.operators import bloom
 from tests.llm.corpus import COMMON_WORDS, ODD_ROWS, documents, prose, sample_folder, sample_rows, words_of
@@ -40,18 +40,18 @@ def test_counts_on_odd_texts_and_at_the_limits(spark):
     unique = [f"w{number}" for number in range(50)]
     texts += map(" ".join, [unique, unique[1:], unique + ["a"] * 50, unique + ["a"] * 51])
     rows = [*ODD_ROWS, *enumerate(texts)]
-    judged = judge_quality(documents(spark, rows), {})
+    judged = judge_quality(documents(spark, rows), References({}))
     assert_same_rows(judged.select("row.doc_id", *COUNTS), [(row[0], *plain_counts(row[1])) for row in rows])
     assert judged.where("kept = base_failed").count() == 0
 
 
 def test_each_histogram_catches_its_own_kind_of_junk(spark):
     references = learn_references(documents(spark, [(number, prose(number, 200)) for number in range(30)]))
-    assert references.keys() == {"en"} and set(references["en"].words[:20]) == set(COMMON_WORDS)
+    assert references.largest.keys() == {"en"} and set(references.largest["en"].words[:20]) == set(COMMON_WORDS)
 
     text = prose(99, 300)
     rare = " ".join(word for word in text.split() if word not in COMMON_WORDS)
-    rows = [(1, text), (2, text.upper()), (3, rare), (4, text, None, None), (5, rare, None, "xx"), (6, prose(98, 50))]
+    rows = [(1, text), (2, text.upper()), (3, rare), (4, text, None, None), (5, rare, None, None), (6, prose(98, 50))]
     judged = judge_quality(documents(spark, rows), references)
     assert_same_rows(
         judged.selectExpr("row.doc_id", "kept", "char_distance > 0.3", "word_distance > 0.35"),
@@ -59,6 +59,24 @@ def test_each_histogram_catches_its_own_kind_of_junk(spark):
     )
 
 
+def test_a_rare_language_is_judged_by_its_own_texts_whether_it_is_broadcast_or_joined(spark):
+    def written_in(first_letter, seed):
+        return prose(seed, 150).translate({ord("a") + n: ord(first_letter) + n for n in range(26)})
+
+    rows = [(n, prose(n, 150)) for n in range(40)]
+    for lang, first_letter, n_texts in (("ka", "ა", 1), ("he", "א", 2), ("hy", "ա", 4), ("ru", "а", 9)):
+        rows += [(len(rows) + n, written_in(first_letter, n), "web", lang) for n in range(n_texts)]
+    table = documents(spark, [*rows, (99, written_in("а", 99).upper(), "web", "ru")])
+    references = learn_references(table)
+    judged = rows_of(judge_quality(table, references).selectExpr("row.doc_id", "kept", "word_distance"))
+    assert {row.doc_id for row in judged if not row.kept} == {99}
+
+    joined = judge_quality(table, learn_references(table, n_broadcast=1))
+    assert_same_rows(joined.selectExpr("row.doc_id", "kept", "word_distance"), judged)
+    unknown = judge_quality(documents(spark, [(1, written_in("ก", 1), "web", "th")]), references)
+    assert_same_rows(unknown.select("kept", "word_distance"), [(True, None)])
+
+
 def test_a_crowd_of_junk_copies_does_not_become_the_language(spark):
     junk = " | ".join(word.upper() for word in prose(97, 400).split() if word not in COMMON_WORDS)
     rows = [(n, prose(n, 200)) for n in range(30)] + [(n, f"{junk} {n % 50}") for n in range(30, 330)]
@@ -70,7 +88,7 @@ def test_copies_leave_the_references_as_they_are_however_full_the_filters(spark,
     monkeypatch.setattr(bloom, "KEYS_PER_WORD", keys_per_word)
     rows = [(n, prose(n, 60)) for n in range(200)]
     copies = [(n + 200, text) for n, text in rows[:60]] + [(None, rows[0][1])] * 100
-    learned = learn_references(documents(spark, rows + copies))["en"]
+    learned = learn_references(documents(spark, rows + copies)).largest["en"]
     counts = Counter(word for _, text in rows for word in text.split())
     commonest = sorted(counts.values(), reverse=True)
     assert learned.word_shares[:2] == pytest.approx(np.array([commonest[0], sum(commonest[1:3])]) / counts.total())
@@ -78,7 +96,7 @@ def test_copies_leave_the_references_as_they_are_however_full_the_filters(spark,
 
 def test_different_texts_with_a_common_passage_all_count(spark):
     rows = [(n, f"{prose(n, 80)} {prose(1000 + n % 10, 30)}") for n in range(100)]
-    learned = learn_references(documents(spark, rows))["en"]
+    learned = learn_references(documents(spark, rows)).largest["en"]
     counts = Counter(word for _, text in rows for word in text.split())
     commonest = sorted(counts.values(), reverse=True)
     assert learned.word_shares[:2] == pytest.approx(np.array([commonest[0], sum(commonest[1:3])]) / counts.total())
