@@ -5,11 +5,14 @@ projection trees. In each step the neighbours of a vector, and those that have i
 each other. A list that is full of links is enlarged. When a step finds no new link, an audit compares some vectors
 with all others; if too many links are missing, new trees are planted and the descent goes on.
 
-A vector that fills even the longest list is in a crowd. Its links are counted exactly, in tiles of its component.
+A vector that fills even the longest list is in a crowd, and its list can no longer lead out of it. Its links are counted
+exactly, in tiles: against its own component, and against every vector of another crowd that the crowd's centre and
+radius cannot rule out. Crowds that turn out to be linked are joined. The final counts are audited once more, in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,13 +26,15 @@ from gleanery.llm.sampling import bounded_sample
 from gleanery.llm.tiles import Columns, columns_of, map_parts, map_tiles, runs, tiled
 from gleanery.operators.graph import connected_components
 from gleanery.operators.skew import shuffle_partitions, skew_join
-from gleanery.scratch import materialize, materialize_alone, materialize_measured
+from gleanery.scratch import materialize, materialize_alone, materialize_counted, materialize_measured
 
 VECTORS_PER_BLOCK = 512
 MAX_FORESTS = 20
 _PROPOSALS = "node bigint, neighbour bigint, similarity double, capacity int"
 # Proposals with this capacity enter no list. They say that two vectors are connected, which a full list might forget.
 _SPANNING = 0
+# Added to an angle, in radians, for what rounding may have taken from it.
+_ANGLE_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -49,10 +54,13 @@ def find_embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent(
     """Link vectors whose cosine, in double precision, reaches the threshold.
 
     Returns, per row, ``vec_id``, ``n_links`` (the other rows linked to it), ``component_id`` (the least id that links
-    lead to), ``kept`` (whether that is its own), and the ``audit_recall`` of the run. An ``embedding`` that is null,
-    empty or zero, or has a null or non-finite component, links with nothing; nor do vectors of different lengths.
-    Equal vectors are searched for once and link with each other. A repeated row is a further vector, and a null id
-    names a component only if it has no other. Other columns are ignored, and an empty table gives no rows.
+    lead to) and ``kept`` (whether that is its own). ``audit_recall`` is the mean share of their true links that the
+    audited vectors got, and null if they have none.
+
+    An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do
+    vectors of different lengths. Equal vectors are searched for once and link with each other, and a cosine that ties
+    with the threshold is a link. A repeated row is a further vector, and a null id names a component only if it has no
+    other. Other columns are ignored, and an empty table gives no rows.
     """
     usable = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"if({usable}, embedding, NULL) AS vector")
@@ -63,22 +71,33 @@ def _classify(rows: DataFrame, descent: Descent) -> DataFrame:
     usable = rows.where("vector IS NOT NULL")
     nodes = usable.groupBy("vector").agg(F.count("*").alias("n_rows"), F.min("vec_id").alias("least_id"))
     nodes = materialize(nodes.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")}))
-    lists, spanning, recall = _descend(nodes, descent)
+    truth = materialize(_audited_counts(nodes, descent))
+    lists, spanning = _descend(nodes, truth, descent)
     labelled = nodes.join(connected_components(spanning), "node", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
 
+    counts, bridges = _count_links(labelled, lists, descent)
+    if bridges is not None:
+        joined = skew_join(labelled, connected_components(bridges).toDF("component", "joined"), ["component"], "left")
+        labelled = materialize(joined.withColumn("component", F.coalesce("joined", "component")))
+    share = F.expr("avg(least(coalesce(n_linked, 0) / n_true_rows, 1))")
+    recall = F.lit(truth.join(counts, "node", "left").agg(share).first()[0]).cast("double")
+
     names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    counted = skew_join(labelled, names, ["component"]).join(_count_links(labelled, lists, descent), "node", "left")
+    counted = skew_join(labelled, names, ["component"]).join(counts, "node", "left")
     judged = usable.join(counted, "vector").selectExpr(
         "vec_id", "n_rows - 1 + coalesce(n_linked, 0) AS n_links", "component_id"
     )
     everyone = judged.union(rows.where("vector IS NULL").selectExpr("vec_id", "0L", "vec_id"))
-    return everyone.select("*", F.expr("vec_id <=> component_id AS kept"), F.lit(recall).alias("audit_recall"))
+    return everyone.select("*", F.expr("vec_id <=> component_id AS kept"), recall.alias("audit_recall"))
+
 
+def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame]:
+    """The final lists, and edges ``(a, b)`` that connect the ends of every link ever seen.
 
-def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The final lists, edges ``(a, b)`` that connect the ends of every link ever seen, and the audited recall."""
-    truth, lists, spanning = materialize(_audited_counts(nodes, descent)), None, []
+    The descent is done when the audited vectors' lists hold as many of their links as a list can.
+    """
+    lists, spanning = None, []
     vectors = nodes.selectExpr("node", "vector", "length", f"{descent.neighbours} AS capacity", "-2D AS bar")
     compare = partial(_proposals, threshold=descent.threshold)
     news = F.expr(f"count_if(fresh AND similarity >= {descent.threshold}D AND n_links < {descent.max_neighbours})")
@@ -100,7 +119,7 @@ def _descend(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         share = f"least(coalesce(n_links, 0) / least(n_true, {descent.max_neighbours}), 1)"
         recall = found.agg(F.expr(f"coalesce(avg({share}), 1D)")).first()[0]
         if recall >= descent.min_recall:
-            return lists, reduce(DataFrame.union, spanning).distinct(), recall
+            return lists, reduce(DataFrame.union, spanning).distinct()
     raise RuntimeError(f"Recall is {recall:.3f} after {MAX_FORESTS} forests. Use more neighbours or larger leaves.")
 
 
@@ -195,39 +214,90 @@ def _merge(lists: DataFrame | None, proposals: DataFrame, descent: Descent) -> D
 
 
 def _audited_counts(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """``n_true``, the number of links by comparison with all vectors, for those of a random sample that have any."""
-    vectors = nodes.select("node", "vector", "length")
+    """For those of a random sample that have links: to how many vectors and rows, by comparison with all."""
+    vectors = nodes.select("node", "vector", "length", "n_rows")
     sample = bounded_sample(vectors, descent.audit_size, "vector").toArrow()
     blocks = [(part["node"].to_numpy(), _units(part["vector"])) for part in _by_length(sample.to_batches())]
     audited = nodes.sparkSession.sparkContext.broadcast(blocks)
 
     def count(part: pa.RecordBatch) -> Iterator[Columns]:
-        others, units = part["node"].to_numpy(), _units(part["vector"])
+        (others, n_rows), units = columns_of(part, "node", "n_rows"), _units(part["vector"])
         for node, asking in audited.value:
             if asking.shape[1] == units.shape[1]:
-                n_true = ((asking @ units.T >= descent.threshold) & (node[:, None] != others)).sum(axis=1)
-                yield node[n_true > 0], n_true[n_true > 0]
+                linked = (asking @ units.T >= descent.threshold) & (node[:, None] != others)
+                has_any = linked.any(axis=1)
+                yield node[has_any], linked[has_any].sum(axis=1), linked[has_any] @ n_rows
+
+    counts = map_parts(vectors, _by_length, count, "node bigint, n_true bigint, n_true_rows bigint")
+    return counts.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("n_true", "n_true_rows")))
 
-    counts = map_parts(vectors, _by_length, count, "node bigint, n_true bigint")
-    return counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
 
+def _count_links(nodes: DataFrame, lists: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame | None]:
+    """Each node's ``n_linked`` rows with another vector, and any components ``(a, b)`` that prove to be linked.
 
-def _count_links(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
-    """``n_linked``, the rows with another vector that each node is linked to."""
-    crowded = lists.where(f"rank = 1 AND n_links = {descent.max_neighbours}").selectExpr("node", "true AS probes")
-    links = lists.where(F.col("similarity") >= descent.threshold).select("node", "neighbour")
-    listed = links.union(links.select("neighbour", "node")).distinct().join(crowded, "node", "left_anti")
-    from_lists = listed.join(nodes.selectExpr("node AS neighbour", "n_rows"), "neighbour").select("node", "n_rows")
+    A link with a crowded vector at either end is counted in tiles, and all others are taken from the lists.
+    """
+    is_full = f"rank = 1 AND n_links = {descent.max_neighbours}"
+    crowded, n_crowded = materialize_counted(lists.where(is_full).selectExpr("node", "true AS crowded"))
+    links = lists.where(F.col("similarity") >= descent.threshold).where(f"n_links < {descent.max_neighbours}")
+    links = skew_join(links, crowded.selectExpr("node AS neighbour"), ["neighbour"], "left_anti")
+    listed = links.select("node", "neighbour").union(links.select("neighbour", "node")).distinct()
+    found = listed.join(nodes.selectExpr("node AS neighbour", "n_rows"), "neighbour").select("node", "n_rows")
+
+    bridges = None
+    if n_crowded:
+        in_tiles = _links_of_crowds(nodes.join(crowded, "node", "left").fillna({"crowded": False}), descent.threshold)
+        in_tiles, measured = materialize_measured(in_tiles, n_bridges=F.expr("count_if(a != b)"))
+        found = found.union(in_tiles.select("node", "n_rows"))
+        bridges = in_tiles.where("a != b").select("a", "b").distinct() if measured["n_bridges"] else None
+    return materialize(found.groupBy("node").agg(F.sum("n_rows").alias("n_linked"))), bridges
+
+
+def _links_of_crowds(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Parts of each ``node``'s count as ``n_rows``, each with two components ``a`` and ``b`` that are linked."""
 
     def count(tile: pa.RecordBatch) -> Iterator[Columns]:
-        node, n_rows, probes, target = columns_of(tile, "node", "n_rows", "probes", "target")
+        node, n_rows, component, crowded = columns_of(tile, "node", "n_rows", "component", "crowded")
+        probes, targets = map(np.flatnonzero, columns_of(tile, "probes", "target"))
         units = _units(tile["vector"])
-        linked = (units[probes] @ units[target].T >= descent.threshold) & (node[probes, None] != node[target])
-        yield node[probes], linked @ n_rows[target]
+        linked = (units[probes] @ units[targets].T >= threshold) & (node[probes, None] != node[targets])
+        yield node[probes], linked @ n_rows[targets], component[probes], component[probes]
+        # A crowded target counts its links itself, when it is a probe.
+        gains, reached = np.where(crowded[targets], 0, n_rows[probes] @ linked), linked.any(axis=0)
+        own = np.repeat(component[probes[:1]], reached.sum())
+        yield node[targets[reached]], gains[reached], own, component[targets[reached]]
+
+    crowds = nodes.where("crowded").select("component").distinct()
+    members = materialize(skew_join(nodes, crowds, ["component"]).drop("least_id"))
+    at_home = members.selectExpr("*", "component AS group", "crowded AS probes")
+    visiting = members.join(_visitors(members, threshold), "node").withColumn("probes", F.lit(False))
+    seats = materialize(at_home.unionByName(visiting).withColumn("target", F.lit(True)).drop("length"))
+    return map_tiles(tiled(seats, VECTORS_PER_BLOCK), count, "node bigint, n_rows bigint, a bigint, b bigint")
+
+
+def _visitors(members: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` that may be linked with a crowded vector of another component, the ``group``.
+
+    Angles obey the triangle inequality, so it lies within the crowd's radius and one link of the crowd's centre. The
+    centre is the node that names the component. The work grows with the crowds times their members.
+    """
 
-    seats = nodes.join(crowded, "node", "left").selectExpr(
-        "component AS group", "node", "n_rows", "vector", "probes IS TRUE AS probes", "true AS target"
-    )
-    seats = materialize(skew_join(seats, seats.where("probes").select("group").distinct(), ["group"]))
-    from_tiles = map_tiles(tiled(seats, VECTORS_PER_BLOCK), count, "node bigint, n_rows bigint")
-    return from_lists.union(from_tiles).groupBy("node").agg(F.sum("n_rows").alias("n_linked"))
+    def angles(part: pa.RecordBatch) -> Iterator[Columns]:
+        cosines = np.einsum("ij,ij->i", _units(part["vector"]), _units(part["centre"]))
+        yield part["component"].to_numpy(), np.arccos(cosines.clip(-1, 1))
+
+    def within_reach(tile: pa.RecordBatch) -> Iterator[Columns]:
+        node, component, radius = columns_of(tile, "node", "component", "radius")
+        centres, targets = map(np.flatnonzero, columns_of(tile, "probes", "target"))
+        units, reach = _units(tile["vector"]), radius[centres, None] + math.acos(threshold) + _ANGLE_SLACK
+        near = np.arccos((units[centres] @ units[targets].T).clip(-1, 1)) <= reach
+        centre, target = np.nonzero(near & (component[centres, None] != component[targets]))
+        yield node[targets[target]], component[centres[centre]]
+
+    centres = members.where("node = component").selectExpr("component", "vector AS centre")
+    around = skew_join(members.where("crowded").select("component", "vector", "length"), centres, ["component"])
+    radii = map_parts(around, _by_length, angles, "node bigint, angle double").groupBy("node")
+    marked = members.join(radii.agg(F.max("angle").alias("radius")), "node", "left")
+    roles = ("bigint(length) AS group", "radius IS NOT NULL AS probes", "true AS target", "nvl(radius, 0D) AS radius")
+    seats = materialize(marked.selectExpr("node", "component", "vector", *roles))
+    return map_tiles(tiled(seats, VECTORS_PER_BLOCK), within_reach, "node bigint, group bigint")
