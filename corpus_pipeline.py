@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.llm.line_dedup import drop_repeated_lines
 from gleanery.llm.mixing import mix_documents
 from gleanery.llm.near_duplicates import drop_near_duplicates
-from gleanery.llm.quality import drop_low_quality
+from gleanery.llm.quality import Rules, drop_low_quality
 from gleanery.llm.queries import packed_pieces, read_corpus, usual_mix
 from gleanery.scratch import materialize_alone, scratch_scope
 from gleanery.session import start_session
@@ -28,22 +28,34 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines that resemble an earlier line, with null ids last, and drop documents that lose all their words."""
-    return drop_repeated_lines(docs)
+    """Cut out lines that resemble an earlier line, and drop documents that are then too short for the quality rules.
+
+    Null ids come last. Null and empty texts pass unchanged, and texts of any length are compared whole.
+    """
+    return drop_repeated_lines(docs, min_words_left=Rules().min_words)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each class of near copies, and one of rows that repeat."""
+    """Keep the document with the least id from each class of near copies, and one of rows that repeat.
+
+    Texts of any length are compared whole. Null, empty and blank texts form one class, of which one row stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that each source, null too, gets its target. Copies keep the id."""
+    """Take each document never, once or twice, so that each source, null too, gets its target. Copies keep the id.
+
+    Null and empty texts have no words and are not taken. A text of any length is taken whole or not at all.
+    """
     return mix_documents(docs, usual_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, each copy on its own, and give each piece with its ids a place in a sequence."""
+    """Tokenize every row, each copy on its own, and give each piece with its ids a place in a sequence.
+
+    A null or empty text is one piece of just the end id. A text longer than a sequence is cut into several.
+    """
     return packed_pieces(docs)
 
 

@@ -80,14 +80,19 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 1
     )
 
 
-def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
-    """``documents`` after :func:`dedup_lines`, without those that lose all their words. ``n_chars`` is kept right."""
+def drop_repeated_lines(
+    documents: DataFrame, threshold: float = 0.8, min_words: int = 1, min_words_left: int = 1
+) -> DataFrame:
+    """``documents`` after :func:`dedup_lines`, without those that it cuts to fewer than ``min_words_left`` words.
+
+    A document that loses no line always stays. ``n_chars`` is kept right.
+    """
     cleaned = dedup_lines(documents, threshold, min_words)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(WORD)
-    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
+    is_stub = (F.size("removed_lines") > 0) & ~F.col("text").rlike(rf"\A(?>\s*{WORD}){{{min_words_left:d}}}")
+    return cleaned.where(~is_stub).select(row.alias("row")).select("row.*")
 
 
 def _later_matches(texts: DataFrame, ratio: Fraction, min_words: int) -> DataFrame:

@@ -57,7 +57,8 @@ def plan_mix(
     (``size`` times ``copies``), then the columns that :func:`mix_documents` joins on. Null is a source of its own.
     A text without words, null too, is not taken. Rows equal in id, source and text all count, and each is rounded
     on its own. Null ids are allowed, other columns are ignored, and an empty table gives no rows. The result
-    depends on the rows and ``seed``, but not on their order.
+    depends on the rows and ``seed``, but not on their order: ties in the rounding fall by a hash of the document.
+    Texts of any length are counted whole, and a very long one is taken or left whole.
     """
     sized = texts_of(documents, "string(source) AS source", *IDENTITY).withColumn(
         "size", F.regexp_count("text", F.lit(WORD)).cast("bigint")

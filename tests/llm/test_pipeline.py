@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 from tests.support import rows_of
 
 
@@ -14,7 +14,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = [(n, f"{prose(n, 60)}\n{prose(n + 500, 60)}", "abc"[n % 3]) for n in range(100, 130)]
     shouting, copy = (200, prose(200, 99).upper()), (201, clean[0][1])
     quoting, reflowed = (202, f"{prose(101, 60)}\n{prose(202, 70)}"), (203, clean[2][1].replace("\n", " "))
-    raw = documents(spark, [*ODD_ROWS, *clean, shouting, copy, quoting, reflowed])
+    stub, just_enough = ((n, f"{prose(103, 60)}\n{prose(n, n_words)}") for n, n_words in ((204, 49), (205, 50)))
+    raw = documents(spark, [*ODD_ROWS, *clean, shouting, copy, quoting, reflowed, stub, just_enough])
     raw.write.parquet(f"{tmp_path}/documents.parquet")
     for _ in range(2):
         corpus_pipeline.write_stages(spark, str(tmp_path), f"{tmp_path}/out")
@@ -23,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     given, good, unrepeated, distinct, mixed = (Counter(row.doc_id for row in rows_of(table)) for table in tables[:-1])
     assert given - good == Counter([1, 2, 3, 4, None, 200])
-    assert good - unrepeated == Counter([201])
+    assert good - unrepeated == Counter([201, 204])
     assert tables[2].where("doc_id = 202").first().text == prose(202, 70)
     assert unrepeated - distinct == Counter([6, 203])
     assert mixed.keys() <= distinct.keys() and mixed[100] == 2
@@ -49,3 +50,12 @@ def test_a_rerun_skips_complete_stages_and_repeats_the_one_that_broke_off(spark,
 def test_a_corpus_with_nothing_to_keep_runs_through(spark, tmp_path):
     documents(spark, ODD_ROWS[:3]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize(
+    ("stage", "n_blank_rows"), [("line_dedup", 4), ("near_dedup", 1), ("mix_sources", 0), ("pack_sequences", 4)]
+)
+def test_each_later_stage_alone_does_with_odd_rows_what_it_says(spark, stage, n_blank_rows):
+    rows = rows_of(dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, ODD_ROWS), "unused"))
+    assert sum(row.length == 1 if stage == "pack_sequences" else not words_of(row.text) for row in rows) == n_blank_rows
+    assert any(row.doc_id == 5 for row in rows)
