@@ -15,6 +15,7 @@ from gleanery.llm.quality import judge_quality, learn_references
 from gleanery.llm.token_counts import count_tokens
 from gleanery.llm.token_store import read_token_store, with_checksums, write_token_store
 from gleanery.llm.tokens import tokenizer_file
+from gleanery.llm.toxicity import fit_severity, score_toxicity
 from gleanery.llm.url_filter import judge_urls, rule_table
 from gleanery.llm.whitening import fit_whitening, identity_error, quantize, whiten
 from gleanery.scratch import scratch_path
@@ -47,6 +48,7 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 
@@ -73,6 +75,13 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     return find_embedding_duplicates(read_corpus(spark, folder, "embeddings"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity from 0 to 2, learned from ``labels`` that only say whether a text is toxic."""
+    documents, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
+    model = fit_severity(documents, labels.selectExpr("doc_id", "toxic AS grade"), split_into=2)
+    return score_toxicity(documents, model)
+
+
 def packed_pieces(documents: DataFrame) -> DataFrame:
     """The pieces of ``documents`` in sequences of 4,096 tokens, each with a checksum ahead of its ids."""
     pieces = pack_documents(documents, tokenizer_file("word_bpe_49k.json"), end_id=1, capacity=4096)

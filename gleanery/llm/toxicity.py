@@ -1,14 +1,19 @@
 """The severity of toxic text by cumulative-link ordinal regression (McCullagh, 1980) on sparse word features.
 
-One weight per feature gives a text its score, and ordered thresholds cut the scores into grades:
-``P(grade > k) = sigmoid(score - threshold[k])``. Weights are sparse and never negative, so no choice of harmless
-words can cancel an insult.
+One weight per feature gives a passage its score, and ordered thresholds cut the scores into grades:
+``P(grade > k) = sigmoid(score - threshold[k])``. A text is as severe as its worst passage. Weights are sparse and never
+negative, so no harmless words that follow can lower a grade.
+
+Labels belong to whole texts. A first fit on those shows which passage of each toxic example is its worst, and the model
+is then fitted on these passages. Harmless examples stay whole, since all their passages are known to be harmless.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,71 +21,186 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.arrays import bounds_of, distinct_within, owners
+from gleanery.llm.arrays import bounds_of, distinct_within, from_binary, owners, ranges, run_starts, to_binary
 from gleanery.llm.documents import texts_of
 from gleanery.llm.sampling import bounded_sample
 from gleanery.llm.tiles import Columns, columns_of, map_parts
 from gleanery.llm.words import Words, plain, text_slices
+from gleanery.operators.keys import count_per_key
 from gleanery.operators.skew import broadcast_if_small
 from gleanery.scratch import materialize, materialize_counted, scratch_scope
 
 STEM_BYTES = 5
-MAX_SWEEPS, TOLERANCE = 200, 1e-2
+# A passage starts every so many words, and is twice as long.
+STRIDE = 50
+# In the first fit, a word counts for less in a text that is longer than this.
+LONG_TEXT_WORDS = 500
+FEATURES_PER_STEP = 1000
+MAX_SWEEPS, TOLERANCE = 2000, 1e-2
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashed ``features`` with their ``weights``, and the ``thresholds`` between the ascending ``grades``."""
+    """The hashed ``features`` with their ``weights``, and the ``thresholds`` between the ascending ``grades``.
+
+    ``settled`` says whether the fit had stopped moving when it ended.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
+    settled: bool = True
+
+    def worst_passages(self, hashes: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text of :func:`word_features`: its highest score, and the first word of the first such passage."""
+        n_passages = np.maximum(-(-n_words // STRIDE), 1)
+        firsts = bounds_of(n_passages)[:-1]
+        word, feature = _occurrences(hashes, self.features)
+        text = np.searchsorted(bounds_of(n_words), word, side="right") - 1
+        later = firsts[text] + (word - bounds_of(n_words)[text]) // STRIDE
+        has_earlier = later > firsts[text]
+        passage, feature = np.append(later, later[has_earlier] - 1), np.append(feature, feature[has_earlier])
+        passage, feature, n_times = _cells(passage, feature, len(self.features))
+        scores = np.bincount(passage, np.sqrt(n_times) * self.weights[feature], minlength=n_passages.sum())
+        worst = np.lexsort((-scores, owners(n_passages)))[firsts]
+        return scores[worst].astype(np.float64), (worst - firsts) * STRIDE
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """For each text and each grade but the highest, the probability of a higher one."""
-        text, feature, value = _feature_values(texts, self.features)
-        scores = np.bincount(text, value * self.weights[feature], minlength=len(texts))
-        return _sigmoid(scores[:, None] - self.thresholds)
+        return _sigmoid(self.worst_passages(*word_features(texts))[0][:, None] - self.thresholds)
+
+
+class Fit(NamedTuple):
+    """``pulls`` says for each example how fast the log-likelihood would grow with its score."""
+
+    weights: np.ndarray
+    thresholds: np.ndarray
+    pulls: np.ndarray
+    settled: bool
 
 
 def fit_severity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 1000, penalty: float = 0.3
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    penalty: float = 0.3,
+    min_support: int = 2,
+    split_into: int = 1,
 ) -> SeverityModel:
     """Learn from ``labels``, which give some ``doc_id`` an integer ``grade``, with 0 for harmless.
 
-    The model is fitted on a random sample of at most ``max_examples`` whole texts, in which copies count once. Spark
-    picks the ``max_features`` words and word stems that most clearly go with a grade above 0, and only their values
-    are collected. ``penalty`` weighs the sum of the weights against the log-likelihood.
+    The model is fitted on a random sample of at most ``max_examples`` whole texts, in which copies count once. Every
+    word and word stem that ``min_support`` of its toxic examples have can get a weight. ``penalty`` weighs the sum of
+    the weights against the log-likelihood. If the labels only say yes or no, the toxic examples can be ``split_into``
+    that many grades of equal size, by the score of their worst passage in the first fit.
 
     Labels with a null id or grade, or without a document, are ignored. Of several grades for an id or a text, the
     highest counts. With one grade the model always predicts it, and with none it predicts 0.
     """
-    spark = documents.sparkSession
     graded = labels.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id")
     drawn = bounded_sample(graded.agg(F.expr("bigint(max(grade)) AS grade")), max_examples, "doc_id")
-    with scratch_scope(spark):
+    with scratch_scope(documents.sparkSession):
         labelled = texts_of(documents).join(broadcast_if_small(*materialize_counted(drawn)), "doc_id")
         # An id with several texts gives one example, which keeps the sample within its bound.
         one_each = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        examples = materialize(one_each.groupBy("text").agg(F.max("grade").alias("grade"), F.min("doc_id").alias("id")))
+        texts = one_each.groupBy("text").agg(F.max("grade").alias("grade"), F.min("doc_id").alias("id"))
+        examples = materialize(texts.mapInArrow(_hashed, "id bigint, grade bigint, hashes binary"))
         ids, grades = columns_of(examples.select("id", "grade").toArrow().sort_by("id"), "id", "grade")
-        levels, outcomes = np.unique(grades, return_inverse=True)
-        if len(levels) < 2:
-            return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), np.append(levels, 0)[:1])
-        features = _telling_features(examples, levels[0], np.bincount(outcomes > 0), max_features)
+        if len(np.unique(grades)) < 2:
+            return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), np.append(grades, 0)[:1])
+
+        first = _fit(examples, ids, grades, penalty, min_support)
+        passages = materialize(_worst_passages(examples, first, harmless=grades.min()))
+        if split_into > 1 and np.array_equal(np.unique(grades), [0, 1]):
+            (scores,) = columns_of(passages.select("id", "score").toArrow().sort_by("id"), "score")
+            cuts = np.quantile(scores[grades > 0], np.arange(1, split_into) / split_into)
+            grades = grades * (1 + np.searchsorted(cuts, scores))
+        model = _fit(passages, ids, grades, penalty, min_support)
+    if not model.settled:
+        log.warning("The severity model was still moving after %d sweeps.", MAX_SWEEPS)
+    return model
+
 
-        def values(part: pa.RecordBatch) -> Iterator[Columns]:
-            text, feature, value = _feature_values(part["text"], features)
-            yield feature, part["id"].to_numpy()[text], value
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        hashes, n_words = word_features(part["text"])
+        yield pa.record_batch({"id": part["id"], "grade": part["grade"], "hashes": to_binary(hashes, 2 * n_words)})
 
-        matrix = map_parts(examples, text_slices, values, "feature bigint, id bigint, value double").toArrow()
 
-    feature, example, value = columns_of(matrix, "feature", "id", "value")
-    order, bounds = np.lexsort((example, feature)), bounds_of(np.bincount(feature, minlength=len(features)))
-    columns = [(np.searchsorted(ids, example[cells]), value[cells]) for cells in np.split(order, bounds[1:])[:-1]]
-    weights, thresholds = fit_cumulative_logit(columns, outcomes, penalty)
-    return SeverityModel(features[weights > 0], weights[weights > 0], thresholds, levels)
+def _unpacked(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = from_binary(part["hashes"], np.uint64)
+    return hashes, counts // 2
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return text_slices(batches, 2**23, column="hashes")
+
+
+def _worst_passages(examples: DataFrame, model: SeverityModel, harmless: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            hashes, n_words = _unpacked(part)
+            scores, starts = model.worst_passages(hashes, n_words)
+            is_toxic = part["grade"].to_numpy() > harmless
+            counts = 2 * np.where(is_toxic, np.minimum(n_words - starts, 2 * STRIDE), n_words)
+            kept = to_binary(hashes[ranges(2 * (bounds_of(n_words)[:-1] + starts * is_toxic), counts)], counts)
+            yield pa.record_batch({"id": part["id"], "score": scores, "hashes": kept})
+
+    return examples.mapInArrow(cut, "id bigint, score double, hashes binary")
+
+
+def _fit(examples: DataFrame, ids: np.ndarray, grades: np.ndarray, penalty: float, min_support: int) -> SeverityModel:
+    """The best model over all features, although only the values of a few are ever collected.
+
+    Spark works out for every feature whether a weight would gain more than its penalty. Those that gain most are
+    taken into the fit, ``FEATURES_PER_STEP`` at a time, until no other would gain.
+    """
+    levels, outcomes = np.unique(grades, return_inverse=True)
+    features, columns = np.zeros(0, np.uint64), []
+    fit = fit_cumulative_logit(columns, outcomes, penalty)
+    cells = materialize(_supported_cells(examples, ids, outcomes > 0, min_support))
+    while len(entering := _most_gaining(cells, fit.pulls, penalty, features)):
+        found = cells.where(f"feature IN ({', '.join(f'{feature}L' for feature in entering)})").toArrow()
+        ordered = found.sort_by([("feature", "ascending"), ("example", "ascending")])
+        feature, example, value = columns_of(ordered, "feature", "example", "value")
+        columns += zip(*(np.split(column, run_starts(feature)[1:]) for column in (example, value)))
+        features = np.append(features, np.sort(entering).view(np.uint64))
+        fit = fit_cumulative_logit(columns, outcomes, penalty, start=fit)
+    return SeverityModel(features[fit.weights > 0], fit.weights[fit.weights > 0], fit.thresholds, levels, fit.settled)
+
+
+def _supported_cells(examples: DataFrame, ids: np.ndarray, is_toxic: np.ndarray, min_support: int) -> DataFrame:
+    """The ``value`` in each ``example``, numbered by its place in ``ids``, of each ``feature`` with enough support."""
+
+    def values(part: pa.RecordBatch) -> Iterator[Columns]:
+        hashes, n_words = _unpacked(part)
+        feature, n_times, counts = distinct_within(hashes, 2 * n_words)
+        example = np.repeat(np.searchsorted(ids, part["id"].to_numpy()).astype(np.int32), counts)
+        damping = np.repeat(np.maximum(n_words / LONG_TEXT_WORDS, 1), counts)
+        yield feature.view(np.int64), example, np.sqrt(n_times / damping), is_toxic[example]
+
+    cells = map_parts(examples, _slices, values, "feature bigint, example int, value double, is_toxic boolean")
+    support = count_per_key(cells.where("is_toxic"), ["feature"], "n").where(F.col("n") >= min_support).drop("n")
+    return cells.join(broadcast_if_small(*materialize_counted(support)), "feature").drop("is_toxic")
+
+
+def _most_gaining(cells: DataFrame, pulls: np.ndarray, penalty: float, known: np.ndarray) -> np.ndarray:
+    """Features that are not ``known`` and whose slope exceeds the penalty, by the gain of a step along it."""
+
+    def slopes(part: pa.RecordBatch) -> Iterator[Columns]:
+        (example, value), coded = columns_of(part, "example", "value"), part["feature"].dictionary_encode()
+        codes, features = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        is_new = ~np.isin(features, known.view(np.int64))
+        yield features[is_new], np.bincount(codes, value * pulls[example])[is_new], np.bincount(codes, value**2)[is_new]
+
+    parts = map_parts(cells, iter, slopes, "feature bigint, slope double, weight double").groupBy("feature")
+    totals = parts.agg((F.sum("slope") - penalty).alias("excess"), F.sum("weight").alias("weight"))
+    # Gains are cut to single precision, so that the order of adding cannot break a tie.
+    best = totals.where(F.col("excess") > TOLERANCE).orderBy(F.expr("-float(excess * excess / weight)"), "feature")
+    return best.limit(FEATURES_PER_STEP).toArrow()["feature"].to_numpy()
 
 
 def score_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
@@ -104,17 +224,21 @@ def score_toxicity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def fit_cumulative_logit(
-    columns: list[tuple[np.ndarray, np.ndarray]], outcomes: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
+    columns: list[tuple[np.ndarray, np.ndarray]], outcomes: np.ndarray, penalty: float, start: Fit | None = None
+) -> Fit:
     """Weights and thresholds by cyclic Newton steps. A column is the examples that have a feature, and its values.
 
     ``outcomes`` holds each of 0, 1, ... at least once. An example lies between two thresholds, and its likelihood is
-    ``sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))``.
+    ``sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))``. ``start`` is a fit of the first columns.
     """
     sizes = np.bincount(outcomes)
     at_most = np.cumsum(sizes)[:-1] / len(outcomes)
     cuts = np.concatenate([[-np.inf], np.log(at_most / (1 - at_most)), [np.inf]])
     weights, scores = np.zeros(len(columns)), np.zeros(len(outcomes))
+    if start:
+        cuts[1:-1], weights[: len(start.weights)] = start.thresholds, start.weights
+    for number in np.flatnonzero(weights):
+        scores[columns[number][0]] += weights[number] * columns[number][1]
     settled = True
     for _ in range(MAX_SWEEPS):
         # Features without weight are looked at only when the others have settled.
@@ -136,7 +260,8 @@ def fit_cumulative_logit(
         settled = largest_step < TOLERANCE
         if settled and everything:
             break
-    return weights, cuts[1:-1]
+    pulls = _sigmoid(cuts[outcomes] - scores) - _sigmoid(scores - cuts[outcomes + 1])
+    return Fit(weights, cuts[1:-1], pulls, bool(settled and everything))
 
 
 def _threshold_step(cuts: np.ndarray, cut: int, scores: np.ndarray, outcomes: np.ndarray, sizes: np.ndarray) -> float:
@@ -154,35 +279,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(x / 2)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes per word, of itself and of its stem, and how many each text has."""
+def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two hashes per word, of itself and of its stem, and how many words each text has."""
     words = Words(plain(texts))
-    return np.column_stack([words.hashes, ~words.stem_hashes(STEM_BYTES)]).ravel(), 2 * words.per_text
+    return np.column_stack([words.hashes, ~words.stem_hashes(STEM_BYTES)]).ravel(), words.per_text
 
 
-def _feature_values(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, feature and value of each non-zero cell. A value grows with the count and falls slowly with length."""
-    hashes, counts = _features(texts)
+def _occurrences(hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the word and of the feature wherever one of ``features`` occurs."""
     places = pc.index_in(pa.array(hashes), pa.array(features)).fill_null(-1).to_numpy()
     found = np.flatnonzero(places >= 0)
-    feature, n_times, n_features = distinct_within(places[found], np.diff(np.searchsorted(found, bounds_of(counts))))
-    text = owners(n_features)
-    return text, feature.astype(np.int64), np.sqrt(n_times) / (1 + counts[text] / 1000) ** 0.5
-
-
-def _telling_features(examples: DataFrame, harmless: int, sizes: np.ndarray, n_features: int) -> np.ndarray:
-    """The features whose presence goes most clearly with a grade above ``harmless``, by a likelihood-ratio test."""
-
-    def count(part: pa.RecordBatch) -> Iterator[Columns]:
-        present, _, counts = distinct_within(*_features(part["text"]))
-        coded = pa.array(present.view(np.int64)).dictionary_encode()
-        codes, toxic = coded.indices.to_numpy(), np.repeat(part["grade"].to_numpy() > harmless, counts)
-        yield coded.dictionary.to_numpy(), np.bincount(codes), np.bincount(codes, toxic)
-
-    counts = map_parts(examples, text_slices, count, "feature bigint, n bigint, n_toxic double")
-    totals = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    n, n_toxic, rate = F.col("n"), F.col("n_toxic"), float(sizes[1] / sizes.sum())
-    cells = (n_toxic, n * rate), (n - n_toxic, n * (1 - rate))
-    evidence = sum(F.coalesce(seen * F.log(seen / expected), F.lit(0.0)) for seen, expected in cells)
-    best = totals.where((n_toxic >= 2) & (n_toxic > n * rate)).orderBy(evidence.desc(), "feature").limit(n_features)
-    return np.array([row.feature for row in best.collect()], np.int64).view(np.uint64)
+    return found // 2, places[found].astype(np.int64)
+
+
+def _cells(rows: np.ndarray, columns: np.ndarray, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different pair of a row and a column, and how often it occurs."""
+    cells, n_times = np.unique(rows * n_columns + columns, return_counts=True)
+    return *np.divmod(cells, n_columns), n_times

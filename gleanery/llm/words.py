@@ -21,10 +21,12 @@ _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with about ``n_bytes`` of ``text``, so that working arrays stay small."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices with about ``n_bytes`` of ``column``, so that working arrays stay small."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
         cuts = [*run_starts(ends // n_bytes), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
 
