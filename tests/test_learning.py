@@ -63,7 +63,7 @@ def test_two_nearly_equal_long_bylines_cost_no_more_than_their_links(spark):
     bylines = spark.range(10_001).selectExpr("explode(array('a', 'b')) AS pmid", "id AS authorid")
     links = bylines.where("NOT (pmid = 'a' AND authorid = 0 OR pmid = 'b' AND authorid = 10000)")
     suggested = collaborators.recommend_collaborators(links, n_lanes=4).select("authorid", "suggested_id")
-    assert set(rows_of(suggested)) <= {(0, 10_000), (10_000, 0)}
+    assert_same_rows(suggested, [(0, 10_000), (10_000, 0)])
 
 
 def test_planted_namesakes_are_recovered_with_precision_and_recall_above_nine_tenths(spark):
