@@ -18,7 +18,7 @@ Where no such stretch exists, the left chunk is encoded again with a wider overl
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import chain
@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
+from gleanery.llm.arrays import bounds_of
 from gleanery.llm.documents import texts_of
 from gleanery.llm.tokens import Encoder
 from gleanery.llm.words import text_slices
@@ -49,6 +51,9 @@ _FIGURES = ("n_bytes", "n_tokens", "n_splices", "n_widenings")
 _TALLY = pa.struct([(name, pa.int64()) for name in _FIGURES[1:]])
 _PIECE_SPACE = "▁"
 
+Encoding = tuple[Sequence[int], np.ndarray, np.ndarray]
+"""Each token's id, its start and end in characters, and whether it is known to open a word."""
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -202,13 +207,17 @@ def stable_cut(left: Chunk, right: Chunk, latest: int, guard: int) -> tuple[int,
 
 def _encode(vocabulary: Vocabulary, text: str, start: int, end: int) -> Chunk:
     ids, offsets, opens_word = vocabulary.encode(text[start:end])
-    spans = start + np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(ids)).reshape(-1, 2)
+    spans = start + offsets
     # Tokens that share the bytes of one character have no place between them.
     between_characters = (spans[1:, 0] >= spans[:-1, 1]) & (spans[1:, 0] > spans[:-1, 0])
     edges = 1 + np.flatnonzero(between_characters & (opens_word[1:] | vocabulary.cuts_within_words))
     return Chunk(start, min(end, len(text)), np.column_stack([np.array(ids, np.int64), spans, opens_word]), edges)
 
 
+def _pairs(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
 class JsonVocabulary:
     """A file of the ``tokenizers`` library. It is read where this is made, and parsed once in each worker."""
 
@@ -220,10 +229,9 @@ class JsonVocabulary:
         """The number of tokens of each short text. The library is not asked again about a word that it has seen."""
         return (self._remembering.encode(texts)[1] - 1).tolist() if len(texts) else []
 
-    def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-        """Each token's id, its span in characters, and whether it opens a word."""
+    def encode(self, text: str) -> Encoding:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return encoding.ids, encoding.offsets, np.diff(encoding.word_ids, prepend=-1) != 0
+        return encoding.ids, _pairs(encoding.offsets), np.diff(encoding.word_ids, prepend=-1) != 0
 
     @cached_property
     def guard(self) -> int:
@@ -245,6 +253,36 @@ class JsonVocabulary:
         return tokenizer
 
 
+class ByteVocabulary(JsonVocabulary):
+    """A plain byte-level BPE, whose tokens spell out the text, so that their offsets follow from their lengths.
+
+    Starts of words need not be compared: its pattern puts them by fewer than ``LOOKAHEAD`` characters on either side.
+    """
+
+    @staticmethod
+    def fits(tokenizer: Tokenizer) -> bool:
+        model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+        if not (isinstance(model, BPE) and isinstance(splitter, ByteLevel)) or tokenizer.normalizer is not None:
+            return False
+        added = tokenizer.get_added_tokens_decoder().values()
+        strips = any(token.lstrip or token.rstrip or token.single_word for token in added)
+        marks = splitter.add_prefix_space or model.end_of_word_suffix or model.continuing_subword_prefix
+        return not (strips or marks) and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+
+    def encode(self, text: str) -> Encoding:
+        ids = self._remembering.encode(pa.array([text]))[0][:-1]
+        bounds = bounds_of(self._n_bytes[ids])
+        # In UTF-8, every byte opens a character unless it begins with the bits 10.
+        n_opened = np.cumsum(np.frombuffer(text.encode(), np.uint8) >> 6 != 0b10)
+        return ids, np.column_stack([n_opened[bounds[:-1]] - 1, n_opened[bounds[1:] - 1]]), np.zeros(len(ids), bool)
+
+    @cached_property
+    def _n_bytes(self) -> np.ndarray:
+        sizes = {id_: len(token) for token, id_ in self._tokenizer.get_vocab().items()}
+        sizes |= {id_: len(token.content.encode()) for id_, token in self._tokenizer.get_added_tokens_decoder().items()}
+        return np.array([sizes.get(id_, 0) for id_ in range(max(sizes) + 1)])
+
+
 class PieceVocabulary:
     """A file of the ``sentencepiece`` library, with the methods of :class:`JsonVocabulary`."""
 
@@ -257,11 +295,11 @@ class PieceVocabulary:
     def count(self, texts: pa.Array) -> list[int]:
         return [len(self._processor.encode(text)) for text in texts.to_pylist()]
 
-    def encode(self, text: str) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
+    def encode(self, text: str) -> Encoding:
         encoding = self._processor.encode(text, return_type="offset_mapping")
         neighbours = zip(["", *encoding["pieces"]], encoding["pieces"])
         opens = (piece.startswith(_PIECE_SPACE) and not before.endswith(_PIECE_SPACE) for before, piece in neighbours)
-        return encoding["ids"], encoding["offsets"], np.fromiter(opens, bool)
+        return encoding["ids"], _pairs(encoding["offsets"]), np.fromiter(opens, bool)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -272,4 +310,6 @@ Vocabulary = JsonVocabulary | PieceVocabulary
 
 
 def open_vocabulary(path: str) -> Vocabulary:
-    return PieceVocabulary(path) if str(path).endswith(".model") else JsonVocabulary(path)
+    if str(path).endswith(".model"):
+        return PieceVocabulary(path)
+    return ByteVocabulary(path) if ByteVocabulary.fits(Tokenizer.from_file(str(path))) else JsonVocabulary(path)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from gleanery.llm.queries import token_count_report
-from gleanery.llm.token_counts import Chunking, count_section, count_tokens, open_vocabulary
+from gleanery.llm.token_counts import ByteVocabulary, Chunking, count_section, count_tokens, open_vocabulary
 from gleanery.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_folder, sample_rows
 from tests.support import assert_same_rows, rows_of
@@ -62,6 +62,14 @@ def test_any_chunking_gives_the_count_of_the_whole_text(name, repeats, size, ove
     assert vocabulary(name).count(pa.array([text, ""])) == [whole_count(name)(text), 0]
 
 
+def test_offsets_from_the_lengths_of_tokens_are_those_of_the_library():
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTES))
+    assert isinstance(vocabulary(BYTES), ByteVocabulary) and not isinstance(vocabulary(WORDS), ByteVocabulary)
+    for text in [*HARD_TEXTS, "", "".join(random.Random(2).choices(FRAGMENTS, k=20_000))]:
+        (ids, offsets, _), whole = vocabulary(BYTES).encode(text), tokenizer.encode(text, add_special_tokens=False)
+        assert ids.tolist() == whole.ids and list(map(tuple, offsets.tolist())) == whole.offsets
+
+
 def test_prose_and_one_long_word_are_spliced_at_every_chunk_without_widening():
     for text in (prose(1, 9000)[:50_000], "".join(random.Random(1).choices("acgt", k=50_000))):
         assert count_section(text, True, True, vocabulary(BYTES), Chunking()) == (whole_count(BYTES)(text), 6, 0)
