@@ -12,13 +12,15 @@ from pyspark.sql import SparkSession
 
 from gleanery.functions.urls import AddressPattern
 from gleanery.jobs import articles, crawl, harvest, ingest, upkeep
+from gleanery.operators import schedule
+from gleanery.operators.queue import pending_articles
 from gleanery.plans import all_queries
-from gleanery.schemas import HARVEST_TABLES
+from gleanery.schemas import FETCH_TABLES, HARVEST_TABLES
 from gleanery.session import start_session
 from gleanery.sites import DEFAULT_SITE, LIVE_SITE, Site
 from gleanery.sources.database import DatabaseStore
 from gleanery.sources.jdbc import Database, scan_table
-from gleanery.sources.parquet import ParquetStore, read_table
+from gleanery.sources.parquet import ParquetStore, read_table, read_tables
 from gleanery.sources.tables import Store
 from gleanery.streaming import loads
 from gleanery.streaming.files import read_landed
@@ -62,6 +64,14 @@ def run_crawl(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def run_plan(spark: SparkSession, args: Namespace) -> None:
+    """Plan the next crawl from the table crawl_seeds beside the pages, the stored glossary and the queue."""
+    store, seeds = _store(spark, args), read_table(spark, args.pages, "crawl_seeds")
+    pending = pending_articles(store.read("article_queue"), store.read("articles"))
+    due = schedule.due_addresses(seeds, store.read("healthterms"), pending, _site(args))
+    schedule.plan_cycle(due, read_tables(spark, args.pages, *FETCH_TABLES), args.per_second).write.parquet(args.out)
+
+
 def run_discover(spark: SparkSession, args: Namespace) -> None:
     """Load the glossary, the codes and the queue from landed pages. Meant to run hourly."""
     harvest.discovery_cycle(args.pages, _store(spark, args), _site(args))
@@ -101,8 +111,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_adopt(spark: SparkSession, args: Namespace) -> None:
-    """Begin a store from existing Parquet copies of its six tables."""
-    ParquetStore(spark, args.store).copy_from(args.tables, *HARVEST_TABLES)
+    """Begin a store from existing Parquet copies of its six tables, or an archive from the four fetch tables."""
+    ParquetStore(spark, args.store).copy_from(args.tables, *(FETCH_TABLES if args.fetches else HARVEST_TABLES))
 
 
 def run_import(spark: SparkSession, args: Namespace) -> None:
@@ -171,6 +181,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
     options = {
         run_crawl: [pages, any_store, _site_options(LIVE_SITE), batch],
+        run_plan: [pages, any_store, site, _folder_option("--out", "a new folder for the plan")],
         run_discover: [pages, any_store, site],
         run_articles: [pages, any_store, site, batch],
         run_backfill: [pages, any_store, site],
@@ -202,6 +213,8 @@ def build_parser() -> ArgumentParser:
     parsers[run_crawl].add_argument(
         "--resume-runs", type=float, default=0, metavar="MINUTES", help="finish dictionaries and books begun so lately"
     )
+    parsers[run_plan].add_argument("--per-second", type=int, default=5, metavar="N", help="requests to one host")
+    parsers[run_adopt].add_argument("--fetches", action="store_true", help="copy the fetch tables instead")
     parsers[run_stream].add_argument("table", choices=STREAMS)
     parsers[run_stream].add_argument("--every", metavar="INTERVAL", help="such as '1 hour'; else stop when caught up")
     parsers[run_import].add_argument("table", choices=HARVEST_TABLES)

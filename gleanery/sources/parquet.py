@@ -220,7 +220,7 @@ class ParquetTable(Table):
     def _bucket_folders(self, version: Version, column: str, buckets: Collection[int]) -> list[str]:
         """Numbers of buckets are powers of two, so a bucket of a larger version lies within one of a smaller."""
         root, wanted = self._bucketed_by(version, column), {bucket % version.n_buckets for bucket in buckets}
-        if len(wanted) == version.n_buckets:
+        if 2 * len(wanted) > version.n_buckets:
             return [root]
         folders = (f"{root}/{_BUCKET}={bucket}" for bucket in sorted(wanted))
         return [folder for folder in folders if Folder(self.spark, folder).exists()]

@@ -12,7 +12,7 @@ from gleanery.cli import main
 from gleanery.jobs import articles, harvest, ingest, upkeep
 from gleanery.operators.authors import new_authors
 from gleanery.operators.fetches import apply_fetch_policy
-from gleanery.plans import steps
+from gleanery.plans import crawl_health_sql, steps
 from gleanery.schemas import HARVEST_TABLES
 from gleanery.sources.database import DatabaseStore
 from gleanery.sources.jdbc import Database
@@ -113,6 +113,14 @@ def test_upkeep_logging_and_export_can_be_repeated(spark, store, awkward_tables,
     assert upkeep.mark_queue_done(store.read("articles"), store).where("changed").isEmpty()
 
 
+def test_an_adopted_archive_holds_the_same_pages_and_gives_the_same_plan(spark, store, awkward_tables, tmp_path):
+    main(["adopt", "--fetches", "--tables", awkward_tables.folder, "--store", store.folder])
+    assert_same_rows(store.read("code_pages"), awkward_tables.code_pages)
+    store.copy_from(awkward_tables.folder, "crawl_seeds")
+    main(["plan", "--pages", store.folder, "--store", awkward_tables.folder, "--out", f"{tmp_path}/plan"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/plan"), awkward_tables.sql(crawl_health_sql.PLAN_CRAWL_CYCLE))
+
+
 def test_lines_that_do_not_fit_are_quarantined_once(store, tmp_path):
     record = {"seq": 1, "pmid": "1", "url": "u", "status": 200, "html": "x"}
     good = json.dumps({**record, "fetched_at": "2024-03-01T00:00:00.000001Z"})
