@@ -5,7 +5,7 @@ projection trees. In each step the neighbours of a vector, and those that have i
 each other. A list that is full of links is enlarged. When a step finds no new link, an audit compares some vectors
 with all others; if too many links are missing, new trees are planted and the descent goes on.
 
-A vector that fills even the longest list is in a crowd, and its list can no longer lead out of it. Its links are counted
+A vector that fills even the longest list is in a crowd, out of which its list can no longer lead. Its links are counted
 exactly, in tiles: against its own component, and against every vector of another crowd that the crowd's centre and
 radius cannot rule out. Crowds that turn out to be linked are joined. The final counts are audited once more, in full.
 """

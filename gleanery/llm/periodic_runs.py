@@ -159,7 +159,7 @@ class _ClassLists:
         self._width = 0
 
     def absorb(self, other: _ClassLists, reach: int) -> list[tuple[int, int]]:
-        """Take in a sibling. Returns first place and distance of the pairs between the two that lie within ``reach``."""
+        """Take in a sibling. Returns first place and distance of the pairs across the two within ``reach``."""
         if not reach <= self._width <= _MAX_SLACK * reach:
             self._stretches, self._width = {}, reach
             self._file(self.members)

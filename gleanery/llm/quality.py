@@ -58,7 +58,7 @@ class Reference:
 
 
 class References(NamedTuple):
-    """The references of the ``largest`` languages, and a table with the ``evidence`` for each other ``lang``, if any."""
+    """The references of the ``largest`` languages, and a table of the ``evidence`` for any other ``lang``."""
 
     largest: Mapping[str, Reference]
     others: DataFrame | None = None

@@ -229,7 +229,8 @@ def fit_cumulative_logit(
     """Weights and thresholds by cyclic Newton steps. A column is the examples that have a feature, and its values.
 
     ``outcomes`` holds each of 0, 1, ... at least once. An example lies between two thresholds, and its likelihood is
-    ``sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))``. ``start`` is a fit of the first columns.
+    ``sigmoid(score - lower) * sigmoid(upper - score) * (1 - exp(lower - upper))``. ``start`` is an earlier fit, of
+    the first columns.
     """
     sizes = np.bincount(outcomes)
     at_most = np.cumsum(sizes)[:-1] / len(outcomes)

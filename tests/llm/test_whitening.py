@@ -96,4 +96,5 @@ def test_components_of_equal_variance_still_whiten(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1, 2]), (2, [1, 2])]], ids=["empty", "null", "all alike"])
 def test_a_table_without_variance_gives_no_rows(spark, tmp_path, rows):
     report = report_on(spark, tmp_path, rows)
-    assert report.isEmpty() and [kind for _, kind in report.dtypes] == "bigint int bigint bigint".split() + ["double"] * 3
+    assert report.isEmpty()
+    assert [kind for _, kind in report.dtypes] == "bigint int bigint bigint".split() + ["double"] * 3
