@@ -106,8 +106,8 @@ def backfill_articles(queue: DataFrame, pages: DataFrame, store: Store, site: Si
 def look_up_authors(records: DataFrame, store: Store) -> DataFrame:
     """What the store knows of each name on the ``records``. It is asked by key, and nothing in it changes.
 
-    ``n_pending`` counts the records with the name. ``authorid`` is its least stored id, or null. ``n_links`` counts that
-    id's rows in ``publications``, repeats included, and ``n_articles`` their different articles.
+    ``n_pending`` counts the records with the name. ``authorid`` is its least stored id, or null. ``n_links`` counts
+    that id's rows in ``publications``, repeats included, and ``n_articles`` their different articles.
     """
     names = materialize(count_per_key(article_authors(records), ["authorname"], "n_pending"))
     named = store.table("authors").lookup(names, ["authorname"])

@@ -149,7 +149,11 @@ def test_an_empty_batch_makes_no_version(spark, store):
 
 @pytest.mark.parametrize(
     ("write", "adds_keys", "expected"),
-    [("append", False, [("a", 11), ("b", 2)]), ("append", True, [("a", 11), ("b", 12)]), ("replace", False, [("b", 12)])],
+    [
+        ("append", False, [("a", 11), ("b", 2)]),
+        ("append", True, [("a", 11), ("b", 12)]),
+        ("replace", False, [("b", 12)]),
+    ],
 )
 def test_a_rewrite_loses_nothing_that_is_written_meanwhile(spark, store, write, adds_keys, expected):
     table = store.table("notes", NOTES)
