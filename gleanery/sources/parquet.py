@@ -79,7 +79,9 @@ class ParquetTable(Table):
         return [version.rows for version in self.versions()]
 
     def read(self) -> DataFrame:
-        return self._scan(self.current_folders())
+        if not (folders := self.current_folders()):
+            self._refuse_other_data()
+        return self._scan(folders)
 
     def near(self, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
         return self._near(self.versions(), batch, keys).select(*(columns or self.schema.columns))
@@ -186,10 +188,13 @@ class ParquetTable(Table):
 
     def _workspace(self) -> TemporaryFolder:
         if not any(self.folder.glob(_VERSIONS)):
-            if self.folder.is_file() or not all(path.endswith(_SUFFIX) for path in self.folder.glob("[^_.]*")):
-                raise FileExistsError(f"{self.folder.path} holds other data; copy it into a new store instead.")
+            self._refuse_other_data()
         return TemporaryFolder(self.spark, self.folder.path, prefix="_drafts")
 
+    def _refuse_other_data(self) -> None:
+        if self.folder.is_file() or not all(path.endswith(_SUFFIX) for path in self.folder.glob("[^_.]*")):
+            raise FileExistsError(f"{self.folder.path} holds other data; copy it into a new store instead.")
+
     def _scan(self, folders: Sequence[str], columns: str | None = None) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], columns).limit(0) if columns else self.schema.empty(self.spark)

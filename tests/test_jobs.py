@@ -116,8 +116,8 @@ def test_upkeep_logging_and_export_can_be_repeated(spark, store, awkward_tables,
 def test_an_adopted_archive_holds_the_same_pages_and_gives_the_same_plan(spark, store, awkward_tables, tmp_path):
     main(["adopt", "--fetches", "--tables", awkward_tables.folder, "--store", store.folder])
     assert_same_rows(store.read("code_pages"), awkward_tables.code_pages)
-    store.copy_from(awkward_tables.folder, "crawl_seeds")
-    main(["plan", "--pages", store.folder, "--store", awkward_tables.folder, "--out", f"{tmp_path}/plan"])
+    store.copy_from(awkward_tables.folder, "crawl_seeds", "healthterms", "article_queue", "articles")
+    main(["plan", "--pages", store.folder, "--store", store.folder, "--out", f"{tmp_path}/plan"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/plan"), awkward_tables.sql(crawl_health_sql.PLAN_CRAWL_CYCLE))
 
 

@@ -76,6 +76,8 @@ def test_a_plain_parquet_folder_is_read_but_never_written_to(spark, tmp_path):
     assert_same_rows(read_table(spark, tmp_path, "stop_words"), [("a",)])
     with pytest.raises(FileExistsError):
         ParquetStore(spark, tmp_path).table("stop_words").append(words)
+    with pytest.raises(FileExistsError):
+        ParquetStore(spark, tmp_path).read("stop_words")
 
 
 def test_a_missing_input_is_an_error_but_a_missing_stored_table_is_empty(spark, store):
