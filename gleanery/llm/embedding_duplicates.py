@@ -5,6 +5,9 @@ projection trees. In each step the neighbours of a vector, and those that have i
 each other. A list that is full of links is enlarged. When a step finds no new link, an audit compares some vectors
 with all others; if too many links are missing, new trees are planted and the descent goes on.
 
+Vectors travel to leaves and neighbourhoods as sketches of one byte per entry, whose rounding has a known bound. Only
+those with a cosine too near the threshold for that bound meet again whole, so a sketch never decides a link wrongly.
+
 A vector that fills even the longest list is in a crowd, out of which its list can no longer lead. Its links are counted
 exactly, in tiles: against its own component, and against every vector of another crowd that the crowd's centre and
 radius cannot rule out. Crowds that turn out to be linked are joined. The final counts are audited once more, in full.
@@ -13,7 +16,7 @@ radius cannot rule out. Crowds that turn out to be linked are joined. The final
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gleanery.llm.sampling import bounded_sample
-from gleanery.llm.tiles import Columns, columns_of, map_parts, map_tiles, runs, tiled
+from gleanery.llm.tiles import Columns, Kernel, columns_of, map_parts, map_tiles, runs, tiled
 from gleanery.operators.graph import connected_components
 from gleanery.operators.skew import shuffle_partitions, skew_join
 from gleanery.scratch import materialize, materialize_alone, materialize_counted, materialize_measured
@@ -33,6 +36,9 @@ MAX_FORESTS = 20
 _PROPOSALS = "node bigint, neighbour bigint, similarity double, capacity int"
 # Proposals with this capacity enter no list. They say that two vectors are connected, which a full list might forget.
 _SPANNING = 0
+# Nor do those with this one. They ask that the whole vector be sent to the tile that stands in the neighbour's place.
+_IN_DOUBT = -1
+_DIGEST = "struct(xxhash64(vector), xxhash64('again', vector)) AS digest"
 # Added to an angle, in radians, for what rounding may have taken from it.
 _ANGLE_SLACK = 1e-6
 
@@ -84,8 +90,9 @@ def _classify(rows: DataFrame, descent: Descent) -> DataFrame:
     recall = F.lit(truth.join(counts, "node", "left").agg(share).first()[0]).cast("double")
 
     names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    counted = skew_join(labelled, names, ["component"]).join(counts, "node", "left")
-    judged = usable.join(counted, "vector").selectExpr(
+    digested = labelled.selectExpr("node", "component", "n_rows", _DIGEST)
+    counted = skew_join(digested, names, ["component"]).join(counts, "node", "left")
+    judged = skew_join(usable.selectExpr("vec_id", _DIGEST), counted, ["digest"]).selectExpr(
         "vec_id", "n_rows - 1 + coalesce(n_linked, 0) AS n_links", "component_id"
     )
     everyone = judged.union(rows.where("vector IS NULL").selectExpr("vec_id", "0L", "vec_id"))
@@ -97,22 +104,19 @@ def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> tuple[Data
 
     The descent is done when the audited vectors' lists hold as many of their links as a list can.
     """
-    lists, spanning = None, []
-    vectors = nodes.selectExpr("node", "vector", "length", f"{descent.neighbours} AS capacity", "-2D AS bar")
-    compare = partial(_proposals, threshold=descent.threshold)
+    lists, spanning, sketched = None, [], materialize(_with_sketches(nodes.select("node", "vector", "length")))
+    vectors = sketched.selectExpr("*", f"{descent.neighbours} AS capacity", "-2D AS bar")
     news = F.expr(f"count_if(fresh AND similarity >= {descent.threshold}D AND n_links < {descent.max_neighbours})")
     for forest in range(MAX_FORESTS):
-        leaves = partial(_leaves, size=descent.leaf_size)
-        proposals = map_parts(_in_tree_order(vectors, forest, descent), leaves, compare, _PROPOSALS)
+        meet = partial(map_parts, _in_tree_order(vectors, forest, descent), partial(_leaves, size=descent.leaf_size))
         n_steps, n_news = 0, None
         while n_steps < 2 or n_news:
-            proposals = materialize(proposals)
+            proposals = _propose(meet, vectors, descent.threshold)
             spanning.append(proposals.where(f"capacity = {_SPANNING}").selectExpr("node AS a", "neighbour AS b"))
             lists, measured = materialize_measured(_merge(lists, proposals, descent), n_news=news)
             demands = lists.where("rank = 1").select("node", "capacity", "bar")
-            vectors = nodes.select("node", "vector", "length").join(demands, "node", "left")
-            vectors = vectors.fillna({"capacity": descent.neighbours, "bar": -2.0})
-            proposals = map_tiles(skew_join(_neighbourhoods(lists, descent), vectors, ["node"]), compare, _PROPOSALS)
+            vectors = sketched.join(demands, "node", "left").fillna({"capacity": descent.neighbours, "bar": -2.0})
+            meet = partial(map_tiles, skew_join(_neighbourhoods(lists, descent), vectors.drop("vector"), ["node"]))
             n_steps, n_news = n_steps + 1, measured["n_news"]
 
         found = truth.join(lists.where("rank = 1"), "node", "left")
@@ -123,6 +127,30 @@ def _descend(nodes: DataFrame, truth: DataFrame, descent: Descent) -> tuple[Data
     raise RuntimeError(f"Recall is {recall:.3f} after {MAX_FORESTS} forests. Use more neighbours or larger leaves.")
 
 
+def _propose(meet: Callable[[Kernel, str], DataFrame], vectors: DataFrame, threshold: float) -> DataFrame:
+    """What the tiles of ``meet`` propose by their sketches, and by the whole ``vectors`` where those leave doubt."""
+    by_sketch = meet(partial(_sketched_proposals, threshold=threshold), _PROPOSALS)
+    by_sketch, measured = materialize_measured(by_sketch, any_doubt=F.expr(f"any(capacity = {_IN_DOUBT})"))
+    if not measured["any_doubt"]:
+        return by_sketch
+    seats = by_sketch.where(f"capacity = {_IN_DOUBT}").selectExpr("node", "neighbour AS tile").distinct()
+    whole = skew_join(seats, vectors.drop("sketch"), ["node"])
+    exact = materialize(map_tiles(whole, partial(_exact_proposals, threshold=threshold), _PROPOSALS))
+    return by_sketch.where(f"capacity != {_IN_DOUBT}").union(exact)
+
+
+def _with_sketches(vectors: DataFrame) -> DataFrame:
+    """Add each vector's ``sketch``: its entries scaled so that the largest is 127, and rounded to signed bytes."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _by_length(batches):
+            units = _units(part["vector"])
+            codes = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True)).astype(np.int8)
+            yield part.append_column("sketch", pa.array([row.tobytes() for row in codes], pa.binary()))
+
+    return vectors.mapInArrow(sketch, f"{vectors.schema.toDDL()}, sketch binary")
+
+
 def _units(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length, scaled to norm 1 without overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -138,7 +166,7 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_tree_order(vectors: DataFrame, forest: int, descent: Descent) -> DataFrame:
-    """Each vector once per tree, sorted by its path: the side that it takes at each of 64 random hyperplanes."""
+    """Each sketch once per tree, sorted by its vector's path: the side it takes at each of 64 random hyperplanes."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _by_length(batches):
@@ -149,7 +177,7 @@ def _in_tree_order(vectors: DataFrame, forest: int, descent: Descent) -> DataFra
             yield part.append_column("paths", pa.ListArray.from_arrays(bounds, paths))
 
     walked = vectors.mapInArrow(walk, f"{vectors.schema.toDDL()}, paths array<bigint>")
-    planted = walked.select(*vectors.columns, F.posexplode("paths").alias("tree", "path"))
+    planted = walked.select(*vectors.drop("vector").columns, F.posexplode("paths").alias("tree", "path"))
     planted = planted.withColumn("tree", F.expr(f"length * {descent.n_trees}L + tree"))
     order = ("tree", "path", "node")
     return planted.repartitionByRange(shuffle_partitions(vectors), *order).sortWithinPartitions(*order)
@@ -175,11 +203,37 @@ def _neighbourhoods(lists: DataFrame, descent: Descent) -> DataFrame:
     return changed.where("fresh").selectExpr("tile", "explode(array_append(others, tile)) AS node")
 
 
-def _proposals(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
+def _sketched_proposals(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
+    """The proposals of pairs that surely are links or surely are none, and a new tile for the ends of all others.
+
+    Rounding moves each entry by at most a half, which bounds the angle between a vector and its sketch.
+    """
+    codes = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.int8).reshape(len(tile), -1).astype(np.float64)
+    products = codes @ codes.T
+    norms = np.sqrt(products.diagonal())
+    similarity = products / np.outer(norms, norms)
+
+    blur = 2 * math.asin(min(math.sqrt(codes.shape[1]) / 2 / norms.min(), 1)) + _ANGLE_SLACK
+    widest, narrowest = math.acos(threshold) + blur, math.acos(threshold) - blur
+    low, high = math.cos(widest) if widest < math.pi else -2, math.cos(narrowest) if narrowest > 0 else 2
+    in_doubt = (low <= similarity) & (similarity <= high)
+    np.fill_diagonal(in_doubt, False)
+    if in_doubt.any():
+        ends = np.sort(tile["node"].to_numpy()[in_doubt.any(axis=1)])
+        name = hash(tuple(ends.tolist()))
+        yield ends, np.full(len(ends), name), np.zeros(len(ends)), np.full(len(ends), _IN_DOUBT, np.int32)
+        similarity[in_doubt] = -np.inf
+    yield from _proposals(tile, similarity, threshold)
+
+
+def _exact_proposals(tile: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
+    units = _units(tile["vector"])
+    return _proposals(tile, units @ units.T, threshold)
+
+
+def _proposals(tile: pa.RecordBatch, similarity: np.ndarray, threshold: float) -> Iterator[Columns]:
     """For each vector of a tile, the others that would enter its list; and edges that span the tile's links."""
     node, capacity, bar = columns_of(tile, "node", "capacity", "bar")
-    units = _units(tile["vector"])
-    similarity = units @ units.T
     np.fill_diagonal(similarity, -np.inf)
 
     nearest = np.argsort(-similarity, axis=1)[:, : capacity.max()]
