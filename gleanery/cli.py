@@ -20,7 +20,7 @@ from gleanery.session import start_session
 from gleanery.sites import DEFAULT_SITE, LIVE_SITE, Site
 from gleanery.sources.database import DatabaseStore
 from gleanery.sources.jdbc import Database, scan_table
-from gleanery.sources.parquet import ParquetStore, read_table, read_tables
+from gleanery.sources.parquet import ParquetStore, open_archive, read_table, read_tables
 from gleanery.sources.tables import Store
 from gleanery.streaming import loads
 from gleanery.streaming.files import read_landed
@@ -79,13 +79,13 @@ def run_discover(spark: SparkSession, args: Namespace) -> None:
 
 def run_articles(spark: SparkSession, args: Namespace) -> None:
     """Load the pending articles, their authors and links from landed pages."""
-    store, pages = _store(spark, args), read_table(spark, args.pages, "article_pages")
+    store, pages = _store(spark, args), open_archive(spark, args.pages, "article_pages")
     articles.load_articles(store.read("article_queue"), pages, store, _site(args), args.batch_size)
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Load every queued article that is not stored, whatever its flag."""
-    store, pages = _store(spark, args), read_table(spark, args.pages, "article_pages")
+    store, pages = _store(spark, args), open_archive(spark, args.pages, "article_pages")
     articles.backfill_articles(store.read("article_queue"), pages, store, _site(args))
 
 

@@ -6,6 +6,9 @@ article done, and each write adds only what is missing. A load that stopped is f
 Loads may overlap. Each write skips the keys that another has stored by the time it commits, and links are made from
 the ids that the store then holds, so a name has one id whichever load added it. The stored tables are only looked into
 by key, so a load costs about what its batch holds.
+
+``pages`` may be any DataFrame of fetches. Given as a store's table, they too are only looked into, by the addresses
+that are pending, and the pages of articles that were loaded long ago cost nothing.
 """
 
 from __future__ import annotations
@@ -22,7 +25,9 @@ from gleanery.operators.queue import next_batch, open_requests
 from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
-from gleanery.sources.tables import Numbering, Store
+from gleanery.sources.tables import Numbering, Store, Table
+
+Pages = Table | DataFrame
 
 
 class ArticleLoad(NamedTuple):
@@ -74,10 +79,13 @@ def loadable_requests(
 
 
 def read_records(
-    requests: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
+    requests: DataFrame, pages: Pages, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
 ) -> DataFrame:
     """Parse the pages of the :func:`loadable_requests`, once for all of ``WRITES``."""
     stored = store.table("articles").near(requests, ["pmid"], columns=["pmid"])
+    if isinstance(pages, Table):
+        requests, stored = materialize(new_rows(requests, stored, ["pmid"])), stored.limit(0)
+        pages = pages.near(requests, ["url"])
     wanted = loadable_requests(requests, pages, stored, batch_size)
     return materialize(parse_answers(wanted, pages, site))
 
@@ -88,7 +96,7 @@ def store_records(records: DataFrame, store: Store) -> ArticleLoad:
 
 
 def load_articles(
-    queue: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
+    queue: DataFrame, pages: Pages, store: Store, site: Site = DEFAULT_SITE, batch_size: int | None = None
 ) -> ArticleLoad:
     """Load the pending articles whose pages have landed, or only the first ``batch_size`` of them.
 
@@ -98,7 +106,7 @@ def load_articles(
     return store_records(read_records(open_requests(queue), pages, store, site, batch_size), store)
 
 
-def backfill_articles(queue: DataFrame, pages: DataFrame, store: Store, site: Site = DEFAULT_SITE) -> ArticleLoad:
+def backfill_articles(queue: DataFrame, pages: Pages, store: Store, site: Site = DEFAULT_SITE) -> ArticleLoad:
     """Load every queued article that is not stored, even where its flag says that it is done."""
     return store_records(read_records(queue, pages, store, site), store)
 

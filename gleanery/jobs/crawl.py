@@ -14,10 +14,12 @@ from gleanery.functions.urls import search_url
 from gleanery.jobs.articles import load_articles
 from gleanery.jobs.discovery import run_discovery
 from gleanery.operators.codes import extract_code_links
+from gleanery.operators.fetches import fetch_history
 from gleanery.operators.glossary import ENTRY_ORDER, complete_run_entries, first_terms
 from gleanery.operators.keys import first_per_key, last_per_key, new_rows
 from gleanery.operators.ordering import number_rows
 from gleanery.operators.queue import pending_articles
+from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize, materialize_counted
 from gleanery.sites import LIVE_SITE, Site
 from gleanery.sources.tables import Store
@@ -33,7 +35,7 @@ _SEARCH_ORDER = (*ENTRY_ORDER, "page")
 class Crawler:
     """Asks ``source`` for pages and appends them to the fetch tables of ``archive``.
 
-    Each method returns the rows that it landed. ``seq`` and ``run_id`` continue from those already there.
+    Each fetching method returns what it landed. ``seq`` and ``run_id`` continue from those already there.
     Answers are committed after every ``requests_per_commit`` requests, so a failure repeats at most that many.
     A lasting answer to a search is reused for ``search_max_age``, so a restart goes on where the searches stopped.
     Likewise, a dictionary or code book goes on with the last run that began at its first address, if that was within
@@ -88,15 +90,21 @@ class Crawler:
 
         A batch takes those asked for least often, so articles that keep failing do not crowd out the rest.
         """
-        history = (
-            self.archive.read("article_pages")
-            .groupBy("url")
-            .agg(F.count("*").alias("n_attempts"), F.bool_or(~is_transient()).alias("answered"))
-        )
-        due = pending.select("pmid", "url").distinct().join(history, "url", "left").where("answered IS NOT TRUE")
+        due = self.article_history(pending).where("NOT answered").select("pmid", "url", "n_attempts")
         batch = due if batch_size is None else due.orderBy("n_attempts", "pmid").limit(batch_size)
         return self._land("article_pages", batch, ["pmid", "url"])
 
+    def article_history(self, pending: DataFrame) -> DataFrame:
+        """Each different ``pmid`` and ``url`` of ``pending`` with its :func:`fetch_history`. Nothing is fetched.
+
+        The archive is asked for these addresses only. One that it lacks has no attempts and no last fetch.
+        """
+        requests = materialize(pending.select("pmid", "url").distinct())
+        fetches = self.archive.table("article_pages").near(requests, ["url"], columns=["url", "seq", "status"])
+        history = fetch_history(skew_join(fetches, requests.select("url").distinct(), ["url"], "left_semi"))
+        known = requests.join(history, "url", "left").fillna({"n_attempts": 0, "answered": False})
+        return known.select("pmid", *history.columns)
+
     def _highest(self, name: str, column: str) -> int:
         return self.archive.table(name).highest(column) or 0
 
@@ -156,4 +164,4 @@ def crawl_and_harvest(
 
     queue = store.read("article_queue")
     crawler.articles(pending_articles(queue, store.read("articles")), batch_size)
-    load_articles(queue, crawler.archive.read("article_pages"), store, site)
+    load_articles(queue, crawler.archive.table("article_pages"), store, site)

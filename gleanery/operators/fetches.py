@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.functions.outcomes import is_failed, is_ok
+from gleanery.functions.outcomes import is_failed, is_ok, is_transient
 from gleanery.functions.times import SECOND, floor_time, format_log_time
 from gleanery.operators.bloom import may_be_among
 from gleanery.operators.keys import first_per_key, union_records
@@ -44,6 +44,17 @@ def all_fetches(tables: Mapping[str, DataFrame], *columns: Column | str) -> Data
     return union_records(*named).distinct()
 
 
+def fetch_history(pages: DataFrame) -> DataFrame:
+    """For each ``url``: its ``n_attempts`` without copies, whether any was ``answered`` for good, and the last by seq."""
+    attempts = pages.select("url", "seq", "status").distinct().groupBy("url")
+    return attempts.agg(
+        F.count("*").alias("n_attempts"),
+        F.bool_or(~is_transient()).alias("answered"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("status", "seq").alias("last_status"),
+    )
+
+
 def failed_runs(pages: DataFrame) -> DataFrame:
     """``run_id``, ``url``, ``status`` and ``reason`` of the first failed fetch of each run that has one."""
     failures = pages.where(is_failed()).selectExpr("run_id", "seq", "url", "status", "'failed' AS reason")

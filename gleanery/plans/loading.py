@@ -114,6 +114,16 @@ def load_articles_in_batches(spark: SparkSession, folder: str, n_batches: int =
     return union_records(*(load().articles.withColumn("batch", F.lit(number)) for number in range(1, n_batches + 1)))
 
 
+def load_articles_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles that working off the queue adds, when their pages are found through the index of a store's archive.
+
+    The load opens no file of the archive without a fetch of a pending address, not even to choose among the fetches.
+    """
+    store = scratch_store(spark).copy_from(folder, "article_pages", *ARTICLE_TABLES)
+    queue = read_table(spark, folder, "article_queue")
+    return article_jobs.load_articles(queue, store.table("article_pages"), store).articles
+
+
 def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that one store gains when the article load and the backfill write to it at the same time.
 

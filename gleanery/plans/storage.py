@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gleanery.jobs import articles as article_jobs
 from gleanery.jobs import discovery, harvest, ingest, upkeep
+from gleanery.jobs.crawl import Crawler
 from gleanery.operators import audits
 from gleanery.operators.articles import parse_answers
 from gleanery.operators.keys import union_records
@@ -20,7 +21,7 @@ from gleanery.sources import tables
 from gleanery.sources.archive import attach_pages
 from gleanery.sources.jdbc import scan_table
 from gleanery.sources.landing import write_json_lines
-from gleanery.sources.parquet import read_archive, read_table, read_tables, scratch_store
+from gleanery.sources.parquet import open_archive, read_table, read_tables, scratch_store
 from gleanery.sources.trial import trial_store, trial_table
 
 
@@ -32,7 +33,7 @@ def pending_article_batches(spark: SparkSession, folder: str, batch_size: int =
 
 def attach_stored_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What each queued request gets when it is served from the stored crawl instead of the web."""
-    queue, archive = read_table(spark, folder, "article_queue"), read_archive(spark, folder, "article_pages")
+    queue, archive = read_table(spark, folder, "article_queue"), open_archive(spark, folder, "article_pages")
     return attach_pages(queue.select("pmid", "url"), archive).selectExpr(
         "pmid", "url", "found", "seq", "status", "error", "fetched_at", "length(html) AS html_length"
     )
@@ -50,6 +51,15 @@ def replay_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pending_fetch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each pending article was asked for and how that last ended, looked up in an archive's index.
+
+    Those that were ``answered`` wait for a load, and the others for the crawler.
+    """
+    crawler = Crawler(scratch_store(spark).copy_from(folder, "article_pages"))
+    return crawler.article_history(pending_articles(*read_tables(spark, folder, "article_queue", "articles")))
+
+
 def ingest_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the article fetches over as JSON files, take them in again, and show the verdict on each."""
     landing = scratch_path(spark, "landing")

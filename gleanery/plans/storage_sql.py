@@ -1,6 +1,6 @@
 """The results of :mod:`gleanery.plans.storage` as plain SQL."""
 
-from gleanery.plans.common_sql import WHITE_SPACE
+from gleanery.plans.common_sql import TRANSIENT, WHITE_SPACE
 
 _FULLEST_ARTICLES = """
 SELECT * FROM articles
@@ -22,6 +22,14 @@ SELECT q.pmid, q.url, seq IS NOT NULL AS found, seq, CASE WHEN seq IS NULL THEN
 FROM article_queue q LEFT JOIN latest USING (url)
 """
 
+PENDING_FETCH_HISTORY = f"""
+SELECT q.pmid, url, count(seq) AS n_attempts, bool_or(NOT {TRANSIENT}) AS answered, max(seq) AS last_seq,
+    arg_max_null(status, seq) AS last_status
+FROM article_queue q LEFT JOIN (SELECT DISTINCT url, seq, status FROM article_pages) USING (url)
+WHERE NOT ranyn AND q.pmid NOT IN (SELECT pmid FROM articles)
+GROUP BY ALL
+"""
+
 INGEST_LANDED_FILES = f"""
 SELECT seq, pmid, status, error, fetched_at, CAST(length(html) AS INTEGER) AS html_length, count(*) AS copies,
     CASE WHEN NOT regexp_full_match(pmid, '[0-9]+') THEN 'bad_pmid'

@@ -12,22 +12,26 @@ from gleanery.operators.skew import fits_broadcast, shuffle_partitions, skew_joi
 from gleanery.schemas import ANSWER_COLUMNS
 from gleanery.scratch import materialize, materialize_counted, scratch_path
 from gleanery.sources.folders import is_file_scan
+from gleanery.sources.parquet import FetchTable
 from gleanery.sources.shelves import PLACE, SHELF, SHELF_SIZE, on_shelves, read_shelves, write_shelves
 
 MAX_REQUESTS_PER_SHELF = 4 * SHELF_SIZE
 
 
-def attach_pages(requests: DataFrame, archive: DataFrame) -> DataFrame:
+def attach_pages(requests: DataFrame, archive: FetchTable | DataFrame) -> DataFrame:
     """Answer each row's ``url`` with its latest fetch in ``archive``, as :func:`fetch_pages` would from the web.
 
     An address that was never fetched gets status 404, and ``found`` is false. Requests without a ``seq`` of their
     own take that of the stored fetch. One stored row is chosen for each by the narrow columns, so copies never
     multiply a request, and bodies are read only from the files that hold chosen rows.
 
-    Few requests are broadcast. Many are dealt to the buckets of the archive, if it comes from
-    :func:`~gleanery.sources.parquet.read_archive` of a store. Of any other archive, the chosen pages are first written
-    into such buckets by the tasks that read them, so copy a crawl into a store if it is replayed often.
+    Few requests are broadcast; if the archive is a store's table, only to the files that its index names. Many are
+    dealt to that table's buckets. Of any other archive, the chosen pages are first written into such buckets by the
+    tasks that read them, so copy a crawl into a store if it is replayed often.
     """
+    if isinstance(archive, FetchTable):
+        requests = materialize(requests)
+        archive = archive.near(requests, ["url"]) if fits_broadcast(requests) else archive.read_shelved()
     pages = _placed(archive)
     latest = last_per_key(pages.select("url", "fetched_at", "seq", FILE, SHELF, PLACE), ["url"], ["fetched_at", "seq"])
     asked = requests.selectExpr("url", "struct(*) AS request")

@@ -6,6 +6,7 @@ A write is drafted in a hidden folder, and committed by renaming that to the tab
     authors.parquet/00000001.version/by_authorid/key_bucket=3/    the same rows, bucketed by a further one
     authors.parquet/00000002.version/rows/                        a small write
     authors.parquet/00000002.version/_version.json                what it replaces, its buckets and highest values
+    article_pages.parquet/00000001.version/_index/by_url/         which files of a fetch table hold each address
 
 A write that stops half way is therefore invisible, and a DataFrame keeps showing the rows it was read with. Only one
 writer gets a number. Another finds it taken, checks its draft against the versions that came between, and tries the
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -25,17 +26,21 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.keys import new_rows, union_records
+from gleanery.operators.pruning import MAX_LISTED_FILES
 from gleanery.operators.skew import shuffle_partitions
 from gleanery.schemas import FETCH_TABLES, TABLES, TableSchema
-from gleanery.scratch import materialize, materialize_measured, scratch_path
+from gleanery.scratch import materialize, scratch_path
 from gleanery.session import side_by_side
-from gleanery.sources import shelves, tables
+from gleanery.sources import buckets, shelves, tables
 from gleanery.sources.folders import Folder, TemporaryFolder
 from gleanery.sources.tables import Numbering, Store, Table
 
 BUCKET_BYTES = 32 * 2**20
-_BUCKET, _FACTS, _SUFFIX = "key_bucket", "_version.json", ".version"
+_FACTS, _SUFFIX = "_version.json", ".version"
 _VERSIONS = f"[0-9]*{_SUFFIX}"
+# The underscore hides the index from readers of the pages.
+_INDEX = "_index/by_url"
+_INDEX_BYTES_PER_PAGE = 32
 
 
 @dataclass(frozen=True)
@@ -49,6 +54,7 @@ class Version:
     highest: Mapping[str, int | None]
     number: int = 0
     replaces: int = 0
+    n_index_buckets: int = 0
 
     @property
     def rows(self) -> str:
@@ -152,13 +158,11 @@ class ParquetTable(Table):
         plain = self._draft(workspace, rows, 1, lambda observed, path: observed.write.parquet(path))
         if not self.schema.lookups or not plain.n_rows or plain.n_bytes <= self.bucket_bytes:
             return plain
-        n_buckets = 2 ** ((plain.n_bytes - 1) // self.bucket_bytes).bit_length()
+        n_buckets = buckets.count_for(plain.n_bytes, self.bucket_bytes)
         draft = replace(plain, path=_draft_path(workspace), n_buckets=n_buckets)
+        written = self._scan([plain.rows], rows.schema.toDDL())
         for column in self.schema.lookups:
-            dealt = self._scan([plain.rows], rows.schema.toDDL()).withColumn(_BUCKET, _bucket(column, n_buckets))
-            # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
-            ordered = dealt.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, column)
-            ordered.write.partitionBy(_BUCKET).parquet(self._bucketed_by(draft, column))
+            buckets.write(written, column, n_buckets, self._bucketed_by(draft, column))
         return draft
 
     def _draft(
@@ -205,11 +209,10 @@ class ParquetTable(Table):
         batch = self.schema.with_key_types(batch, keys).select(*keys)
         folders, n_bytes = [version.rows for version in versions], sum(version.n_bytes for version in versions)
         if column := self._bucket_column(versions, keys):
-            touched = F.collect_set(_bucket(column, max(version.n_buckets for version in versions)))
-            batch, measured = materialize_measured(batch.distinct(), buckets=touched)
-            buckets = measured["buckets"]
-            folders = [folder for version in versions for folder in self._bucket_folders(version, column, buckets)]
-            n_bytes = sum(version.n_bytes * min(len(buckets) / version.n_buckets, 1) for version in versions)
+            batch, touched = buckets.touched_by(batch, column, max(version.n_buckets for version in versions))
+            roots = [(self._bucketed_by(version, column), version.n_buckets) for version in versions]
+            folders = [folder for root in roots for folder in buckets.folders(self.spark, *root, touched)]
+            n_bytes = sum(version.n_bytes * min(len(touched) / version.n_buckets, 1) for version in versions)
         stored = self._scan(folders)
         return tables.rows_near(stored, batch, keys) if n_bytes > tables.LARGE_TABLE_BYTES else stored
 
@@ -222,26 +225,29 @@ class ParquetTable(Table):
         has_buckets = any(version.n_buckets > 1 for version in versions)
         return next((column for column in self.schema.lookups if column in keys and has_buckets), None)
 
-    def _bucket_folders(self, version: Version, column: str, buckets: Collection[int]) -> list[str]:
-        """Numbers of buckets are powers of two, so a bucket of a larger version lies within one of a smaller."""
-        root, wanted = self._bucketed_by(version, column), {bucket % version.n_buckets for bucket in buckets}
-        if 2 * len(wanted) > version.n_buckets:
-            return [root]
-        folders = (f"{root}/{_BUCKET}={bucket}" for bucket in sorted(wanted))
-        return [folder for folder in folders if Folder(self.spark, folder).exists()]
-
     def _bucketed_by(self, version: Version, column: str) -> str:
         is_main = version.n_buckets == 1 or column == self.schema.lookups[0]
         return version.rows if is_main else f"{version.path}/by_{column}"
 
 
 class FetchTable(ParquetTable):
-    """A table of pages, which are kept on :mod:`~gleanery.sources.shelves` in the order in which they land."""
+    """A table of pages, which are kept on :mod:`~gleanery.sources.shelves` in the order in which they land.
+
+    Each version is committed with an index, bucketed by ``url``, of the files that hold each address. Looking up
+    addresses reads their buckets of it, and then neither lists nor opens any file of pages but theirs. An address that
+    is fetched without end has one entry per file.
+    """
 
     def fill(self, workspace: Folder, rows: DataFrame) -> Version:
         n_buckets = shuffle_partitions(rows)
         write = partial(shelves.write_shelves, n_buckets=n_buckets)
-        return self._draft(workspace, shelves.on_new_shelves(rows), n_buckets, write)
+        draft = self._draft(workspace, shelves.on_new_shelves(rows), n_buckets, write)
+        if not draft.n_rows:
+            return draft
+        n_index_buckets = buckets.count_for(draft.n_rows * _INDEX_BYTES_PER_PAGE, self.bucket_bytes)
+        entries = self._scan([draft.rows]).selectExpr("url", "_metadata.file_name AS file").distinct()
+        buckets.write(entries, "url", n_index_buckets, f"{draft.path}/{_INDEX}")
+        return replace(draft, n_index_buckets=n_index_buckets)
 
     def read_shelved(self) -> DataFrame:
         """All rows with their shelves and places, for :func:`~gleanery.sources.archive.attach_pages`.
@@ -249,7 +255,7 @@ class FetchTable(ParquetTable):
         Spark joins them in place if they were written with one number of shuffle partitions, or tidied since.
         """
         versions, columns = self.versions(), f"{self.schema.ddl}, {shelves.SHELF_COLUMNS}"
-        number = F.expr("try_cast(left(substring_index(_metadata.file_path, '/', -3), 8) AS int)")
+        number = _version_of_file(depth=2)
         scans = [
             shelves.read_shelves(self.spark, self.folder.path, columns, n_buckets).where(
                 number.isin([version.number for version in versions if version.n_buckets == n_buckets])
@@ -258,13 +264,41 @@ class FetchTable(ParquetTable):
         ]
         return union_records(*scans) if scans else self._scan([], columns)
 
+    def _near(self, versions: Sequence[Version], batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if not (indexed := _indexed(versions, keys)):
+            return super()._near(versions, batch, keys)
+        others = [version.rows for version in versions if not version.n_index_buckets]
+        return self._scan([*others, *self._files_holding(indexed, self.schema.with_key_types(batch, ["url"]))])
+
+    def _narrows(self, versions: Sequence[Version], keys: Sequence[str]) -> bool:
+        return bool(_indexed(versions, keys)) or super()._narrows(versions, keys)
+
+    def _files_holding(self, versions: Sequence[Version], batch: DataFrame) -> list[str]:
+        """The files with a fetch of any ``url`` of the batch or, if they are too many to name, the versions whole."""
+        n_buckets = max(version.n_index_buckets for version in versions)
+        urls, touched = buckets.touched_by(batch.select("url"), "url", n_buckets)
+        roots = [(f"{version.path}/{_INDEX}", version.n_index_buckets) for version in versions]
+        if not (folders := [folder for root in roots for folder in buckets.folders(self.spark, *root, touched)]):
+            return []
+        entries = self._scan(folders, "url string, file string").withColumn("number", _version_of_file(depth=4))
+        files = entries.join(urls, "url", "left_semi").select("number", "file").distinct().take(MAX_LISTED_FILES + 1)
+        rows = {version.number: version.rows for version in versions}
+        if len(files) > MAX_LISTED_FILES:
+            return list(rows.values())
+        return [f"{rows[number]}/{file}" for number, file in sorted(files)]
+
+
+def _indexed(versions: Sequence[Version], keys: Sequence[str]) -> list[Version]:
+    return [version for version in versions if version.n_index_buckets and "url" in keys]
 
-def _draft_path(workspace: Folder) -> str:
-    return f"{workspace.path}/_{uuid.uuid4().hex}"
 
+def _version_of_file(depth: int) -> Column:
+    """The number of the version that a row is read from, if its file lies ``depth`` levels below that folder."""
+    return F.expr(f"try_cast(left(substring_index(_metadata.file_path, '/', {-depth - 1}), 8) AS int)")
 
-def _bucket(column: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(n_buckets))
+
+def _draft_path(workspace: Folder) -> str:
+    return f"{workspace.path}/_{uuid.uuid4().hex}"
 
 
 def _last_number(versions: Sequence[Version]) -> int:
@@ -315,10 +349,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(table.schema.ddl).parquet(table.folder.path)
 
 
-def read_archive(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like :func:`read_table` for a fetch table that is to answer requests. A store's comes with its shelves."""
+def open_archive(spark: SparkSession, folder: str, name: str) -> FetchTable | DataFrame:
+    """A fetch table to find pages in: a store's table itself, which has an index, or else a scan of plain files."""
     table = ParquetStore(spark, folder).table(name)
-    return table.read_shelved() if table.versions() else read_table(spark, folder, name)
+    return table if table.versions() else read_table(spark, folder, name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

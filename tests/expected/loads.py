@@ -132,6 +132,9 @@ def lookup_authors_in_database(tables):
         yield name, authorid, n_pending, len(links.get(authorid, [])), len(set(links.get(authorid, [])))
 
 
+load_articles_from_archive = load_articles
+
+
 def load_articles_in_batches(tables):
     rows = sorted(load_articles(tables))
     return [(*row, number // math.ceil(len(rows) / 3) + 1) for number, row in enumerate(rows)]

@@ -1,5 +1,6 @@
 """What a small job reads of large tables, by the metrics of its scans. All pages and rows are made up for the tests."""
 
+import json
 import re
 from typing import NamedTuple
 
@@ -7,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gleanery.jobs import articles
+from gleanery.jobs.crawl import Crawler
 from gleanery.operators import pruning
 from gleanery.operators.pruning import FILE, Selection
-from gleanery.sources import archive
+from gleanery.sources import archive, parquet
 from gleanery.sources.archive import attach_pages
+from gleanery.sources.folders import Folder
 from gleanery.sources.jdbc import scan_table
-from gleanery.sources.parquet import ParquetStore, read_archive
+from gleanery.sources.parquet import ParquetStore, open_archive
 from gleanery.sources.tables import insert_if_absent, scan_where
 from gleanery.sources.trial import trial_store
 from gleanery.streaming import loads
@@ -97,6 +100,70 @@ def test_within_a_file_of_a_store_only_the_ranges_of_the_wanted_pages_are_read(s
     assert [(scan.n_files, scan.n_rows) for scan in scans if "html" in scan.columns] == [(1, 2 * 128)]
 
 
+@pytest.fixture(scope="module", params=[N_ARTICLES // 4, N_ARTICLES])
+def indexed_archive(request, spark, tmp_path_factory):
+    """A store whose pages lie in five or twenty files of a hundred each, in a folder whose name needs escaping."""
+    kept = ParquetStore(spark, tmp_path_factory.mktemp("crawl") / "kept 100%", bucket_bytes=1000)
+    pages = frame(spark, "article_pages", map(page, range(request.param))).hint("broadcast")
+    in_order = spark.range(0, 10 * request.param, 10, request.param // 100).toDF("seq").join(pages, "seq")
+    kept.table("article_pages").append(in_order)
+    assert len(kept.read("article_pages").inputFiles()) == request.param // 100
+    return kept
+
+
+def test_what_a_load_reads_of_an_indexed_archive_does_not_grow_with_it(spark, store, indexed_archive, watch):
+    done = [number for number in range(N_ARTICLES) if number not in (3, 410)]
+    store.table("articles").append(frame(spark, "articles", [(pmid(number), "t", "u", "a", "j") for number in done]))
+    scans = watch("article_pages.parquet")
+    load = articles.load_articles(queue_of(spark, range(N_ARTICLES)), indexed_archive.table("article_pages"), store)
+    assert_same_rows(load.articles.select("title"), [("Title 3",), ("Title 410",)])
+    of_pages = [scan for scan in scans if "article_pages.parquet" in scan.source]
+    assert [(scan.source.count("part-"), scan.n_files, scan.n_rows) for scan in of_pages] == [(2, 2, 200)] * 2
+
+
+def test_a_lookup_reads_only_its_buckets_of_the_index(spark, indexed_archive, monkeypatch):
+    table, asked_for = indexed_archive.table("article_pages"), []
+    scan = table._scan
+    monkeypatch.setattr(table, "_scan", lambda paths, *columns: asked_for.append(paths) or scan(paths, *columns))
+    asked = frame(spark, "url string", [(page(7)[2],), (page(7)[2],), (None,), (f"{SITE}never/",)])
+    assert_same_rows(table.lookup(asked, ["url"]), [page(7)])
+    of_index, of_pages = asked_for
+    assert len(of_index) <= 3 and all("by_url/key_bucket=" in path for path in of_index) and len(of_pages) == 1
+    assert table.lookup(asked.limit(0), ["url"]).isEmpty()
+
+
+def test_few_requests_are_replayed_from_their_own_files(spark, indexed_archive, watch):
+    scans = watch("article_pages.parquet")
+    answered = attach_pages(queue_of(spark, [5, 5, 250, N_ARTICLES]), indexed_archive.table("article_pages"))
+    expected = [*[(pmid(5), page(5)[4])] * 2, (pmid(250), page(250)[4]), (pmid(N_ARTICLES), None)]
+    assert_same_rows(answered.select("pmid", "html"), expected)
+    assert [scan.n_files for scan in (*scans, *measure(answered)) if "article_pages.parquet" in scan.source] == [2, 2]
+
+
+def test_addresses_in_too_many_files_to_name_are_still_all_found(spark, indexed_archive, monkeypatch):
+    monkeypatch.setattr(parquet, "MAX_LISTED_FILES", 2)
+    found = indexed_archive.table("article_pages").lookup(queue_of(spark, range(0, 500, 50)), ["url"])
+    assert_same_rows(found, map(page, range(0, 500, 50)))
+
+
+def test_the_history_of_an_address_spans_versions_with_and_without_an_index(spark, store):
+    def attempt(number, seq, status):
+        return seq, *page(number)[1:3], status, *page(number)[4:]
+
+    table = store.table("article_pages")
+    table.append(frame(spark, "article_pages", [attempt(1, 1, 200)]))
+    table.replace(frame(spark, "article_pages", [attempt(1, 2, 503), attempt(2, 3, 200)]))
+    table.append(frame(spark, "article_pages", [attempt(1, 4, None), attempt(1, 4, None), attempt(2, 5, 429)]))
+    unindexed = Folder(spark, table.versions()[0].path)
+    facts = json.loads(unindexed.read_text("_version.json"))
+    del facts["n_index_buckets"]
+    unindexed.write_text("_version.json", json.dumps(facts))
+
+    history = Crawler(ParquetStore(spark, store.folder)).article_history(queue_of(spark, [1, 1, 2, 3]))
+    expected = [(pmid(1), 2, False, 4, None), (pmid(2), 2, True, 5, 429), (pmid(3), 0, False, None, None)]
+    assert_same_rows(history.drop("url"), expected)
+
+
 def test_ranges_hold_every_wanted_fetch_and_leave_out_the_widest_gaps(spark, monkeypatch):
     def ranges(*seqs):
         return Selection.of(frame(spark, f"seq bigint, {FILE} bigint", [(seq, 0) for seq in seqs])).ranges()
@@ -123,7 +190,7 @@ def test_without_broadcasts_requests_go_to_the_pages(spark, store, configure, pl
     if kept_in == "store":
         for part in ("seq < 9000", "seq >= 8000"):
             store.table("article_pages").append(plain_archive.where(part))
-    pages = read_archive(spark, store.folder, "article_pages") if kept_in == "store" else plain_archive
+    pages = open_archive(spark, store.folder, "article_pages") if kept_in == "store" else plain_archive
     pages = pages.union(pages) if kept_in == "no files" else pages
 
     answered = attach_pages(queue_of(spark, range(0, N_ARTICLES + 1, 4)).select("pmid", "url"), pages)
