@@ -52,7 +52,7 @@ def compact_articles(store: ParquetStore) -> DataFrame:
 def tidy(store: ParquetStore) -> None:
     """Compact the articles, flag the queue, and merge the versions of every other table, dropping superseded rows.
 
-    A lookup reads one bucket of each version, so this is what keeps it cheap while streams add small ones.
+    A lookup reads one bucket of each version. Streams merge their small ones themselves, and this merges the rest.
     """
     if store.table("articles").versions():
         mark_queue_done(compact_articles(store), store)

@@ -45,7 +45,7 @@ def all_fetches(tables: Mapping[str, DataFrame], *columns: Column | str) -> Data
 
 
 def fetch_history(pages: DataFrame) -> DataFrame:
-    """For each ``url``: its ``n_attempts`` without copies, whether any was ``answered`` for good, and the last by seq."""
+    """For each ``url``: its ``n_attempts`` without copies, whether any was ``answered`` for good, and the last."""
     attempts = pages.select("url", "seq", "status").distinct().groupBy("url")
     return attempts.agg(
         F.count("*").alias("n_attempts"),

@@ -36,6 +36,8 @@ from gleanery.sources.folders import Folder, TemporaryFolder
 from gleanery.sources.tables import Numbering, Store, Table
 
 BUCKET_BYTES = 32 * 2**20
+MIN_VERSIONS_MERGED = 8
+MAX_BYTES_MERGED = 2**30
 _FACTS, _SUFFIX = "_version.json", ".version"
 _VERSIONS = f"[0-9]*{_SUFFIX}"
 # The underscore hides the index from readers of the pages.
@@ -45,7 +47,11 @@ _INDEX_BYTES_PER_PAGE = 32
 
 @dataclass(frozen=True)
 class Version:
-    """One write. Once it has a ``number``, it adds its rows and supersedes all versions up to ``replaces``."""
+    """One write. Once it has a ``number``, it adds its rows and supersedes all versions up to ``replaces``.
+
+    One that ``merges`` others only stands in for them. If a rewrite that was under way then supersedes some of those,
+    the rest count again by themselves, so a merge never makes a rewrite start over.
+    """
 
     path: str
     n_rows: int
@@ -55,6 +61,7 @@ class Version:
     number: int = 0
     replaces: int = 0
     n_index_buckets: int = 0
+    merges: Sequence[int] = ()
 
     @property
     def rows(self) -> str:
@@ -70,14 +77,20 @@ class ParquetTable(Table):
 
     def versions(self) -> list[Version]:
         """The versions that make up the table now, oldest first."""
-        current, replaced = [], 0
+        current, replaced, merged = [], 0, set()
         for path in self.folder.glob(_VERSIONS):
+            number = int(path.rpartition("/")[2].removesuffix(_SUFFIX))
+            if number <= replaced:
+                break
+            if number in merged:
+                continue
             if path not in self._known:
                 self._known[path] = Version(path, **json.loads(Folder(self.spark, path).read_text(_FACTS)))
-            if self._known[path].number <= replaced:
-                break
-            current.append(self._known[path])
-            replaced = max(replaced, current[-1].replaces)
+            version = self._known[path]
+            if min(version.merges, default=number) > replaced:
+                current.append(version)
+                merged.update(version.merges)
+                replaced = max(replaced, version.replaces)
         return current[::-1]
 
     def current_folders(self) -> list[str]:
@@ -142,14 +155,31 @@ class ParquetTable(Table):
         with self._workspace() as workspace:
             while True:
                 versions = self.versions()
-                read = _last_number(versions)
+                read, replaced = _last_number(versions), _last_replaced(versions)
                 rows = self.schema.conform(change(self._scan([version.rows for version in versions])), also=remarks)
                 draft = self.fill(workspace, rows)
-                while not any(version.number > read and (version.replaces or adds_keys) for version in versions):
+                while _last_replaced(versions) == replaced and not (adds_keys and _last_number(versions) > read):
                     if (folders := self._commit(draft, _last_number(versions) + 1, replaces=read)) is not None:
                         return self._scan(folders, rows.schema.toDDL())
                     versions = self.versions()
 
+    def merge_small_versions(self) -> None:
+        """Put one version in the place of those that are :func:`worth_merging`, if any are. No row changes.
+
+        Others may write meanwhile. If one of them merges or replaces any of these versions first, nothing is committed.
+        """
+        if not (parts := worth_merging(self.versions())):
+            return
+        order = self.schema.lookups[:1] or self.schema.keys or list(self.schema.columns)[:1]
+        merges = sorted(number for part in parts for number in (part.number, *part.merges))
+        with self._workspace() as workspace:
+            draft = self.fill(workspace, self._scan([part.rows for part in parts]).orderBy(*order))
+            draft, versions = replace(draft, merges=merges), self.versions()
+            while {part.number for part in parts} <= {version.number for version in versions}:
+                if self._commit(draft, _last_number(versions) + 1, replaces=_last_replaced(parts)) is not None:
+                    return
+                versions = self.versions()
+
     def fill(self, workspace: Folder, rows: DataFrame) -> Version:
         """Write a draft. Each call has a folder of its own, in which Spark keeps one attempt of each task.
 
@@ -288,6 +318,20 @@ class FetchTable(ParquetTable):
         return [f"{rows[number]}/{file}" for number, file in sorted(files)]
 
 
+def worth_merging(versions: Sequence[Version]) -> list[Version]:
+    """As many of the smallest versions as fit ``MAX_BYTES_MERGED``, provided that none has over half of their rows.
+
+    So each merge at least doubles the version that a row is in, and after n equal appends a row has been copied at most
+    log2(n) times. Fewer than ``MIN_VERSIONS_MERGED`` + log2(n) versions remain, beside those that outgrew the limit.
+    """
+    smallest, n_taken, n_rows, n_bytes = sorted(versions, key=lambda version: version.n_rows), 0, 0, 0
+    for count, version in enumerate(smallest, 1):
+        n_rows, n_bytes = n_rows + version.n_rows, n_bytes + version.n_bytes
+        if count >= MIN_VERSIONS_MERGED and n_bytes <= MAX_BYTES_MERGED and 2 * version.n_rows <= n_rows:
+            n_taken = count
+    return smallest[:n_taken]
+
+
 def _indexed(versions: Sequence[Version], keys: Sequence[str]) -> list[Version]:
     return [version for version in versions if version.n_index_buckets and "url" in keys]
 
@@ -305,6 +349,10 @@ def _last_number(versions: Sequence[Version]) -> int:
     return versions[-1].number if versions else 0
 
 
+def _last_replaced(versions: Sequence[Version]) -> int:
+    return max((version.replaces for version in versions), default=0)
+
+
 def _highest(versions: Sequence[Version], column: str) -> int | None:
     return max((value for version in versions if (value := version.highest[column]) is not None), default=None)
 
@@ -326,6 +374,9 @@ class ParquetStore(Store):
             table = self._tables[name] = kind(self.spark, f"{self.folder}/{name}.parquet", schema, self.bucket_bytes)
         return table
 
+    def merge_small_versions(self) -> None:
+        side_by_side(self.spark, [table.merge_small_versions for table in list(self._tables.values())])
+
     def copy_from(self, folder: str, *names: str) -> ParquetStore:
         """Set the named tables to the rows that they have in ``folder``."""
 

@@ -89,6 +89,10 @@ class Store(ABC):
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    @abstractmethod
+    def merge_small_versions(self) -> None:
+        """Keep the tables opened through this store cheap to look into after many small writes. No row changes."""
+
 
 def scan_where(source: Table | DataFrame, column: str, value: object) -> DataFrame:
     """The rows in which ``column`` equals ``value`` exactly. The file reader or the database applies the filter.

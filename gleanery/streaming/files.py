@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.schemas import TABLES
 from gleanery.scratch import scratch_scope
+from gleanery.sources.tables import Store
 
 
 def read_landed(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -38,3 +39,15 @@ def for_each_batch(
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(run).start()
+
+
+def load_each_batch(
+    stream: DataFrame, load: Callable[[DataFrame], object], store: Store, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`for_each_batch` for a ``load`` that writes to ``store``, whose small writes are merged as it goes."""
+
+    def load_and_merge(batch: DataFrame) -> None:
+        load(batch)
+        store.merge_small_versions()
+
+    return for_each_batch(stream, load_and_merge, checkpoint, every)

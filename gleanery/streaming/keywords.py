@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gleanery.operators.articles import abstract_texts
 from gleanery.operators.keywords import KeywordSettings, score_keywords
 from gleanery.sources.parquet import ParquetStore
-from gleanery.streaming.files import for_each_batch
+from gleanery.streaming.files import load_each_batch
 
 
 def revise_keywords(articles: DataFrame, store: ParquetStore, settings: KeywordSettings) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_keywords(
     articles: DataFrame, store: ParquetStore, checkpoint: str, settings: KeywordSettings, every: str | None = None
 ) -> StreamingQuery:
     """Revise the key phrases as article rows land, in any order."""
-    return for_each_batch(articles, lambda batch: revise_keywords(batch, store, settings), checkpoint, every)
+    return load_each_batch(articles, lambda batch: revise_keywords(batch, store, settings), store, checkpoint, every)
 
 
 def current_keywords(store: ParquetStore) -> DataFrame:

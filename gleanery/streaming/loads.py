@@ -13,28 +13,28 @@ from gleanery.jobs.articles import load_articles
 from gleanery.jobs.discovery import load_codes, load_glossary, queue_search_hits
 from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store
-from gleanery.streaming.files import for_each_batch
+from gleanery.streaming.files import load_each_batch
 
 
 def stream_glossary(
     pages: DataFrame, store: Store, checkpoint: str, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
     """Add unseen terms as whole scrape runs land."""
-    return for_each_batch(pages, lambda batch: load_glossary(batch, store, site), checkpoint, every)
+    return load_each_batch(pages, lambda batch: load_glossary(batch, store, site), store, checkpoint, every)
 
 
 def stream_codes(
     pages: DataFrame, store: Store, checkpoint: str, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
     """Add unseen codes as whole crawls of code books land."""
-    return for_each_batch(pages, lambda batch: load_codes(batch, store, site), checkpoint, every)
+    return load_each_batch(pages, lambda batch: load_codes(batch, store, site), store, checkpoint, every)
 
 
 def stream_discovery(
     pages: DataFrame, store: Store, checkpoint: str, every: str | None = None, site: Site = DEFAULT_SITE
 ) -> StreamingQuery:
     """Queue unseen articles as result pages land."""
-    return for_each_batch(pages, lambda batch: queue_search_hits(batch, store, site), checkpoint, every)
+    return load_each_batch(pages, lambda batch: queue_search_hits(batch, store, site), store, checkpoint, every)
 
 
 def stream_articles(
@@ -49,4 +49,4 @@ def stream_articles(
     def load(batch: DataFrame) -> None:
         load_articles(store.table("article_queue").lookup(batch, ["url"]), batch, store, site)
 
-    return for_each_batch(pages, load, checkpoint, every)
+    return load_each_batch(pages, load, store, checkpoint, every)

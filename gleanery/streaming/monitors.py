@@ -20,7 +20,7 @@ from gleanery.operators.skew import skew_join
 from gleanery.scratch import materialize
 from gleanery.sites import DEFAULT_SITE, Site
 from gleanery.sources.tables import Store, absent_from
-from gleanery.streaming.files import for_each_batch
+from gleanery.streaming.files import load_each_batch
 
 _OUTCOMES = {
     "n_info": "status = 200",
@@ -40,7 +40,7 @@ def stream_fetch_health(
     """
     hour = F.unix_seconds(floor_time("fetched_at", HOUR)).alias("hour")
     named = (pages.select(hour, F.lit(name).alias("source"), "seq", "status") for name, pages in streams.items())
-    return for_each_batch(union_records(*named), lambda batch: _count_outcomes(batch, store), checkpoint, every)
+    return load_each_batch(union_records(*named), lambda batch: _count_outcomes(batch, store), store, checkpoint, every)
 
 
 def _count_outcomes(batch: DataFrame, store: Store) -> None:
@@ -73,7 +73,7 @@ def stream_discovery_lag(
     """
     found = extract_search_hits(search_pages, site).selectExpr("pmid", "fetched_at AS found_at")
     loaded = apply_fetch_policy(article_pages, "skip").selectExpr("pmid", "fetched_at AS loaded_at")
-    return for_each_batch(union_records(found, loaded), lambda batch: _match(batch, store), checkpoint, every)
+    return load_each_batch(union_records(found, loaded), lambda batch: _match(batch, store), store, checkpoint, every)
 
 
 def earliest_sightings(events: DataFrame) -> DataFrame:
