@@ -85,3 +85,14 @@ def test_planted_namesakes_are_recovered_with_precision_and_recall_above_nine_te
     joined = {(a, b) for a, b in pairs if a.person == b.person}
     same = {(a, b) for a, b in pairs if truth[a.pmid] == truth[b.pmid]}
     assert len(joined & same) >= 0.9 * len(joined) and len(joined & same) >= 0.9 * len(same)
+
+
+def test_introduced_pairs_are_cut_down_before_they_are_written_and_lists_change_nothing(spark, monkeypatch):
+    chance, written, write = random.Random(4), [], collaborators.materialize
+    links = frame(spark, "publications", [(f"p{n}", a) for n in range(150) for a in chance.sample(range(200), 5)])
+    monkeypatch.setattr(collaborators, "materialize", lambda rows: written.append(write(rows)) or written[-1])
+    suggested = rows_of(collaborators.recommend_collaborators(links, n_lanes=8))
+    assert max(table.count() for table in written) <= 8 * 200
+
+    monkeypatch.setattr(collaborators, "MAX_LISTED", 3)
+    assert_same_rows(collaborators.recommend_collaborators(links, n_lanes=8), suggested)
