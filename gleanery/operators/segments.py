@@ -2,7 +2,8 @@
 
 A document is a ``(doc_id, text)`` row with an id of its own. ``begin`` and ``end`` are the offsets of a piece's
 first and last character in the text, in code points from 0. Only whole texts are shuffled: their pieces stay in
-the document's partition, where every later step that is keyed by ``doc_id`` finds them.
+the document's partition, where every later step that is keyed by ``doc_id`` finds them. Partitions grow in number
+with the texts, not in size, so those steps sort in memory.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import SPACE, WHITE_SPACE, has_content, strip_text
-from gleanery.operators.skew import spread
+from gleanery.operators.skew import spread_texts
 
 # The punctuation that is split off the edges of a word.
 CONTEXT_CHARS = "()?!.,"
@@ -35,7 +36,7 @@ def split_sentences(docs: DataFrame) -> DataFrame:
     abstracts are often wrapped.
     """
     cut = F.split(F.rtrim("text", F.lit(WHITE_SPACE)), _SENTENCE_END)
-    pieces = spread(docs, "doc_id").select("doc_id", F.posexplode(cut).alias("sentence", "piece"))
+    pieces = spread_texts(docs).select("doc_id", F.posexplode(cut).alias("sentence", "piece"))
     placed = pieces.withColumns({"text": strip_text("piece"), "end": F.expr(_end_of_piece("sentence"))})
     return placed.selectExpr("doc_id", "sentence", "end - length(text) + 1 AS begin", "end", "text")
 
@@ -60,7 +61,7 @@ def tokenize(docs: DataFrame, context_chars: str = CONTEXT_CHARS, n_before: int
     cut = F.split(F.rtrim(F.regexp_replace("text", _UNUSUAL_SPACE, " ")), _SENTENCE_END)
     # A plain posexplode would make Spark add a filter that cuts every text a second time.
     sentences = (
-        spread(docs, "doc_id")
+        spread_texts(docs)
         .select("doc_id", cut.alias("cut"))
         .selectExpr("*", "size(cut) AS n_sentences")
         .selectExpr("doc_id", "n_sentences", "posexplode_outer(cut) AS (sentence, text)")
