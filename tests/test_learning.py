@@ -96,3 +96,14 @@ def test_introduced_pairs_are_cut_down_before_they_are_written_and_lists_change_
 
     monkeypatch.setattr(collaborators, "MAX_LISTED", 3)
     assert_same_rows(collaborators.recommend_collaborators(links, n_lanes=8), suggested)
+
+
+def test_centres_too_large_to_collect_take_the_same_steps_on_the_executors(spark, monkeypatch):
+    chance, models, fit = random.Random(5), [], subjects.KMeans.fit
+    monkeypatch.setattr(subjects.KMeans, "fit", lambda *given: models.append(fit(*given)) or models[-1])
+    docs = documents(spark, [" ".join(f"w{chance.randrange(60)}" for _ in range(9)) for _ in range(60)] + ["12"])
+    expected = rows_of(subjects.cluster_documents(docs, (), n_clusters=3))
+
+    monkeypatch.setattr(subjects, "MAX_COLLECTED_BYTES", 0)
+    assert_same_rows(subjects.cluster_documents(docs, (), n_clusters=3), expected)
+    assert models[0].summary.numIter > 1 and models[1].summary.numIter == 0
