@@ -33,8 +33,10 @@ def breadth_first(seeds: DataFrame, step: Step) -> DataFrame:
     hops, n_unseen = 0, None
     while n_unseen != 0:
         hops += 1
-        arrivals = step(frontier.select("node")).groupBy("node").agg(F.expr("min(via) AS via"))
-        unseen = arrivals.join(reached, "node", "left_anti").selectExpr("node", f"{hops} AS hops", "via")
+        arrivals = materialize(step(frontier.select("node")).groupBy("node").agg(F.expr("min(via) AS via")))
+        # Spark may broadcast the right side of a join, which must not be all that was reached at every hop anew.
+        seen = reached.join(arrivals, "node", "left_semi")
+        unseen = arrivals.join(seen, "node", "left_anti").selectExpr("node", f"{hops} AS hops", "via")
         frontier, n_unseen = materialize_counted(unseen, f"{levels}/{hops}")
         # All levels are read as one table, so the plan stays the same size however deep the search goes.
         reached = spark.read.schema(frontier.schema).parquet(levels, recursiveFileLookup=True)

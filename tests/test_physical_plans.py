@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gleanery.operators import skew
+from gleanery.operators import graph, skew
 from gleanery.operators.ordering import OrderedScan
 from gleanery.plans import all_queries, storage_sql
 from gleanery.sources import tables
@@ -124,3 +124,23 @@ def test_looking_at_a_neighbour_shuffles_the_rows_once_after_slicing_them(spark,
     scanned = scan.with_previous(sliced, "before", F.col("id"))
     assert len(scanned.collect()) == 1000
     assert 1000 <= shuffled_rows(scanned._jdf.queryExecution().executedPlan()) <= 1020
+
+
+def broadcast_rows(node):
+    """How many rows all broadcasts of an executed plan collected."""
+    own = node.metrics().apply("numOutputRows").value() if node.nodeName() == "BroadcastExchange" else 0
+    return own + sum(broadcast_rows(node.children().apply(n)) for n in range(node.children().size()))
+
+
+def test_a_search_does_not_broadcast_all_that_it_reached_at_every_hop(spark, configure, monkeypatch):
+    def count_and_write(rows, path):
+        rows.collect()
+        sent.append(broadcast_rows(rows._jdf.queryExecution().executedPlan()))
+        return write(rows, path)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sent, write = [], graph.materialize_counted
+    monkeypatch.setattr(graph, "materialize_counted", count_and_write)
+    chain = spark.range(999, 1003).selectExpr("id AS source", "id + 1 AS target", "id AS via")
+    assert graph.breadth_first(spark.range(1000).toDF("node"), graph.along_edges(chain)).count() == 1004
+    assert sum(sent[1:]) < 100
