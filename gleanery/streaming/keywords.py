@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gleanery.operators.articles import abstract_texts
 from gleanery.operators.keywords import KeywordSettings, score_keywords
+from gleanery.scratch import materialize
 from gleanery.sources.parquet import ParquetStore
 from gleanery.streaming.files import load_each_batch
 
@@ -28,6 +29,8 @@ def revise_keywords(articles: DataFrame, store: ParquetStore, settings: KeywordS
     improved = offered.join(current, "doc_id", "left").where(
         "revision IS NULL OR length(text) > length(abstract) OR (length(text) = length(abstract) AND text > abstract)"
     )
+    # A micro-batch names no files, so only its written texts tell how many tasks their scoring needs.
+    improved = materialize(improved)
     as_list = F.expr("collect_list(struct(keywords, n_occurrences, score, rank)) AS phrases")
     revised = improved.join(score_keywords(improved, settings).groupBy("doc_id").agg(as_list), "doc_id", "left")
     return table.append(
