@@ -27,17 +27,17 @@ def corpus_keywords(keywords: DataFrame, terms: DataFrame, min_articles: int = 2
 
 
 def keywords_per_term(keywords: DataFrame, queue: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` phrases most common among the articles that each search term found."""
-    labelled = keywords.join(queue.selectExpr("pmid AS doc_id", "term"), "doc_id")
-    # Each article has exactly one phrase of rank 1, so counting those counts the articles.
-    phrases = materialize(
-        labelled.groupBy("term", "keywords").agg(
-            F.expr("count(*) AS n_articles"), F.expr("count_if(rank = 1) AS n_led")
-        )
-    )
-    totals = phrases.groupBy("term").agg(F.expr("sum(n_led) AS n_all"))
-    best = top_per_key(phrases, ["term"], [F.desc("n_articles"), "keywords"], n)
-    return best.join(totals, "term").selectExpr("term", "rank", "keywords", "n_articles", "n_articles / n_all AS share")
+    """The ``n`` phrases most common among the articles that each search term found.
+
+    A term's articles are counted along with its phrases, so the counts are read once and need not be stored.
+    """
+    labelled = keywords.join(queue.where("term IS NOT NULL").selectExpr("pmid AS doc_id", "term"), "doc_id")
+    # Each article has exactly one phrase of rank 1. A null beside it counts the articles, and leads the term's list.
+    marked = labelled.selectExpr("term", "explode(if(rank = 1, array(keywords, NULL), array(keywords))) AS keywords")
+    counts = count_per_key(marked, ["term", "keywords"], "n_articles")
+    best = top_per_key(counts, ["term"], [F.desc("n_articles"), F.asc_nulls_first("keywords")], n + 1)
+    share = "n_articles / max(n_articles) OVER (PARTITION BY term) AS share"
+    return best.selectExpr("term", "rank - 1 AS rank", "keywords", "n_articles", share).where("rank > 0")
 
 
 def keyword_cooccurrence(keywords: DataFrame, n_leading: int = 10, min_articles: int = 3) -> DataFrame:
